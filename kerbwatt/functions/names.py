@@ -18,14 +18,16 @@ _BOM_DEBRIS = "ï»¿"
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def _decomposed(text: Column, compatibility: bool) -> Column:
-    """Unicode NFD, or NFKD if ``compatibility`` is set."""
-    call = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
-    return F.when(F.isnotnull(text), call)
+def _stripped(
+    source: ColumnOrName, text: Column, unwanted: str = r"\p{Mn}", compatibility: bool = False
+) -> Column:
+    """``text`` in Unicode NFD, or NFKD for ``compatibility``, without the unwanted characters.
 
-
-def _unaccented(text: Column, compatibility: bool = False) -> Column:
-    return F.regexp_replace(_decomposed(text, compatibility), r"\p{Mn}+", "")
+    ``text`` derives from ``source``; if that is all ASCII, there is nothing to do.
+    """
+    decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
+    beyond_ascii = F.octet_length(source) > F.length(source)
+    return F.when(beyond_ascii, F.regexp_replace(decomposed, unwanted, "")).otherwise(text)
 
 
 def _single_spaced(text: Column) -> Column:
@@ -33,7 +35,7 @@ def _single_spaced(text: Column) -> Column:
 
 
 def _folded(name: ColumnOrName, compatibility: bool = False) -> Column:
-    return _unaccented(F.upper(trimmed(name)), compatibility)
+    return _stripped(name, F.upper(trimmed(name)), compatibility=compatibility)
 
 
 def basic(name: ColumnOrName) -> Column:
@@ -58,8 +60,7 @@ def no_punct(name: ColumnOrName) -> Column:
 
 def ascii_lower(name: ColumnOrName) -> Column:
     """Lower-case ASCII with inner spacing kept: ``Peñalta Nº 1`` gives ``penalta no 1``."""
-    decomposed = _decomposed(trimmed(F.lower(name)), compatibility=True)
-    return F.regexp_replace(decomposed, r"\P{ASCII}+", "")
+    return _stripped(name, trimmed(F.lower(name)), r"\P{ASCII}", compatibility=True)
 
 
 NAME_FORMS = (basic, tight_hyphen, spaced_hyphen, no_punct, ascii_lower)
@@ -67,7 +68,7 @@ NAME_FORMS = (basic, tight_hyphen, spaced_hyphen, no_punct, ascii_lower)
 
 def plain_header(header: ColumnOrName) -> Column:
     """A file header trimmed, in lower case, without accents or byte-order-mark debris."""
-    return F.lower(trimmed(_unaccented(replaced(header, _BOM_DEBRIS))))
+    return F.lower(trimmed(_stripped(header, replaced(header, _BOM_DEBRIS))))
 
 
 def sql_header(header: ColumnOrName) -> Column:

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The characters with Unicode's White_Space property, and the same set for regular expressions.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
-    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+# Any Unicode white space, as a regular expression.
 SPACE = r"\p{IsWhite_Space}"
 
 
@@ -23,9 +20,21 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_of(names: Iterable[str]) -> Column:
+    """The named columns as one array."""
+    return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """Strip outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
+
+
+def trimmed_if_needed(name: str) -> Column:
+    """:func:`trimmed` for huge tables: cells with printable ASCII at both ends are skipped."""
+    printable = "BETWEEN X'21' AND X'7E'"
+    ends = (f"substring(binary(`{name}`), {position}, 1) {printable}" for position in (1, -1))
+    return F.when(F.expr(" AND ".join(ends)), F.col(name)).otherwise(trimmed(name))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

@@ -40,8 +40,8 @@ def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     the output of a one-row generator stay where they are, so each value is computed once.
     """
     parsed = F.explode(F.array(F.struct(*named(columns)))).alias("_parsed")
-    others = [f"`{name}`" for name in rows.columns if name not in columns]
-    return rows.select("*", parsed).selectExpr(*others, "_parsed.*")
+    replaced = ", ".join(["_parsed", *(f"`{name}`" for name in rows.columns if name in columns)])
+    return rows.select("*", parsed).selectExpr(f"* EXCEPT ({replaced})", "_parsed.*")
 
 
 def with_constants(rows: DataFrame, **constants: object) -> DataFrame:

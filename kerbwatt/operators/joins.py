@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatt.operators.columns import named
+
 
 def lookup(
     rows: DataFrame,
@@ -36,10 +38,9 @@ def collapse(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     The other columns keep their values where the key has a single row and are null where it has
     several, so an ambiguous key can never resolve to an arbitrary row.
     """
-    n = F.count(F.lit(1))
-    single = n == 1
-    values = [F.when(single, F.max(name)).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(n.alias(count), *values)
+    others = (name for name in rows.columns if name not in keys)
+    values = {name: f"if(count(*) = 1, max(`{name}`), NULL)" for name in others}
+    return rows.groupBy(*keys).agg(*named({count: "count(*)", **values}))
 
 
 def unique_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

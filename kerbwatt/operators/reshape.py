@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from kerbwatt.functions.text import array_of
 
 RANGE_STEP = 4_096
 
@@ -16,14 +17,20 @@ def unpivot_series(rows: DataFrame, series: Mapping[str, Sequence[str]], index:
     ``{"value": ["d01", "d02"], "flag": ["v01", "v02"]}`` gives two rows with a ``value`` and a
     ``flag``. Pairs never leave their row, so repeated input rows do not multiply each other.
     """
-    arrays = [
-        F.expr(f"array({', '.join(f'`{member}`' for member in members)})").alias(name)
-        for name, members in series.items()
-    ]
+    first, *others = series
     unpivoted = {member for members in series.values() for member in members}
-    others = [f"`{name}`" for name in rows.columns if name not in unpivoted]
-    entries = F.posexplode(F.arrays_zip(*arrays)).alias("_position", "_entry")
-    return rows.select("*", entries).selectExpr(*others, f"_position + 1 AS `{index}`", "_entry.*")
+    kept = [f"`{name}`" for name in rows.columns if name not in unpivoted]
+    # The arrays are never empty; the outer form spares them a filter that would build them twice.
+    return (
+        rows.withColumns({name: array_of(members) for name, members in series.items()})
+        .selectExpr("*", f"posexplode_outer(`{first}`) AS (_position, _value)")
+        .selectExpr(
+            *kept,
+            f"_position + 1 AS `{index}`",
+            f"_value AS `{first}`",
+            *(f"`{name}`[_position] AS `{name}`" for name in others),
+        )
+    )
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

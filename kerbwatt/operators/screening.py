@@ -4,52 +4,81 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import stack
 from kerbwatt.operators.joins import repeated_rows, unique_rows
-from kerbwatt.runtime import literal_table
+from kerbwatt.runtime import materialize
 
 QUARANTINED = "quarantined"
 REPORTED = "reported"
 FINDINGS_SCHEMA = "action string, reason string, record string"
 _EXAMPLES = 5
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class DataQualityError(ValueError):
     """A strict run met data that breaks a rule."""
 
 
-@dataclass(frozen=True)
-class _Finding:
+class Audit(NamedTuple):
+    """A job's accepted ``rows`` and its ``findings``, which are ``None`` if it has no rules.
+
+    A finding is the ``action`` taken, the ``reason``, and the offending ``record`` as JSON.
+    """
+
+    rows: DataFrame
+    findings: DataFrame | None
+
+    def raise_if_quarantined(self, subject: str) -> None:
+        """Stop, with a count and an example for each reason, if any row is quarantined."""
+        if self.findings is not None:
+            broken = describe_findings(self.findings.where(F.col("action") == QUARANTINED))
+            if broken:
+                raise DataQualityError(f"{subject}: " + "; ".join(broken))
+
+
+class _Check(NamedTuple):
     action: str
     reason: str | Column
-    rows: Callable[[], DataFrame]
+    offenders: Step
 
-    def records(self) -> DataFrame:
+    def findings(self, rows: DataFrame) -> DataFrame:
         record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         columns = (F.lit(self.action), F.lit(self.reason), record)
-        return self.rows().select(*columns).toDF("action", "reason", "record")
+        return self.offenders(rows).select(*columns).toDF("action", "reason", "record")
+
+
+class _Share(NamedTuple):
+    """Marks rows that both the result and later checks are derived from."""
 
 
 @dataclass(frozen=True)
 class Screened:
-    """The ``rows`` that passed a job's rules, and the means to list those that did not.
+    """A ``source`` table and the transformations and rules that a job applies to it, in order.
 
-    Findings are planned only when asked for, so a caller that needs just the rows pays nothing
-    for them.
+    Callers that only need the accepted :attr:`rows` pay nothing for the findings.
     """
 
-    rows: DataFrame
-    checks: tuple[_Finding, ...] = ()
+    source: DataFrame
+    steps: tuple[Step | _Check | _Share, ...] = ()
+
+    def _then(self, step: Step | _Check | _Share) -> Screened:
+        return Screened(self.source, (*self.steps, step))
 
     def transform(self, step: Callable[..., DataFrame], *args: object) -> Screened:
-        """Apply ``step`` to the rows and keep the findings so far."""
-        return replace(self, rows=step(self.rows, *args))
+        """Apply ``step(rows, *args)``."""
+        return self._then(lambda rows: step(rows, *args))
+
+    def shared(self) -> Screened:
+        """Have an audit compute the rows up to here once, rather than again for each rule."""
+        return self._then(_Share())
 
     def require(self, rules: Mapping[str, Column]) -> Screened:
         """Keep the rows that meet all rules; quarantine the rest under the first broken one.
@@ -57,36 +86,39 @@ class Screened:
         ``rules`` maps the reason for failing to the condition for passing. Null fails.
         """
         passes = reduce(operator.and_, rules.values())
-        reason = F.coalesce(
-            *(F.when(rule, None).otherwise(reason) for reason, rule in rules.items())
-        )
-        noted = self.quarantine(reason, lambda: self.rows.where(~passes.eqNullSafe(True)))
-        return replace(noted, rows=self.rows.where(passes))
+        reason = F.coalesce(*(F.when(rule, None).otherwise(why) for why, rule in rules.items()))
+        noted = self.quarantine(reason, lambda rows: rows.where(~passes.eqNullSafe(True)))
+        return noted.transform(lambda rows: rows.where(passes))
 
     def require_unique(self, keys: Sequence[str], reason: str) -> Screened:
         """Quarantine every row that shares its key with another."""
-        noted = self.quarantine(reason, lambda: repeated_rows(self.rows, keys))
+        noted = self.quarantine(reason, lambda rows: repeated_rows(rows, keys))
         return noted.transform(unique_rows, keys)
 
-    def quarantine(self, reason: str | Column, rows: Callable[[], DataFrame]) -> Screened:
-        """Record rows that the job leaves out by other means."""
-        return replace(self, checks=(*self.checks, _Finding(QUARANTINED, reason, rows)))
-
-    def report(self, reason: str | Column, rows: Callable[[], DataFrame]) -> Screened:
-        """Record a warning. Unlike quarantined rows, it never stops a strict run."""
-        return replace(self, checks=(*self.checks, _Finding(REPORTED, reason, rows)))
-
-    def findings(self) -> DataFrame:
-        """One row per finding: the ``action`` taken, the ``reason`` and the ``record`` as JSON."""
-        if not self.checks:
-            return literal_table(self.rows.sparkSession, [], FINDINGS_SCHEMA)
-        return stack(check.records() for check in self.checks)
-
-    def raise_if_quarantined(self, subject: str) -> None:
-        """Stop, with a count and an example for each reason, if any row is quarantined."""
-        broken = describe_findings(self.findings().where(F.col("action") == QUARANTINED))
-        if broken:
-            raise DataQualityError(f"{subject}: " + "; ".join(broken))
+    def quarantine(self, reason: str | Column, offenders: Step) -> Screened:
+        """Record ``offenders(rows)``, which the job leaves out by other means."""
+        return self._then(_Check(QUARANTINED, reason, offenders))
+
+    def report(self, reason: str | Column, offenders: Step) -> Screened:
+        """Record ``offenders(rows)`` as a warning, which never stops a strict run."""
+        return self._then(_Check(REPORTED, reason, offenders))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows that pass all rules, as a lazy plan."""
+        return reduce(lambda rows, step: step(rows), filter(callable, self.steps), self.source)
+
+    def audit(self) -> Audit:
+        """The rows that pass all rules, together with the findings."""
+        rows, findings = self.source, []
+        for step in self.steps:
+            if isinstance(step, _Check):
+                findings.append(step.findings(rows))
+            elif isinstance(step, _Share):
+                rows = materialize(rows)
+            else:
+                rows = step(rows)
+        return Audit(rows, stack(findings) if findings else None)
 
 
 def describe_findings(findings: DataFrame) -> list[str]:

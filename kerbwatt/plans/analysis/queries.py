@@ -17,7 +17,6 @@ from kerbwatt.plans.analysis import (
     sites,
 )
 from kerbwatt.plans.gold.layer import Gold
-from kerbwatt.plans.silver import air
 from kerbwatt.plans.silver.layer import CHARGERS, HOUSING, Silver
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.raw import RawTables
@@ -194,6 +193,5 @@ def approx_no2_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the median and peak percentiles of daily NO2 per district and year."""
-    raw = RawTables(spark, data_dir)
-    stations = air.active_stations(raw["air_stations"], raw["air_readings"], settings.run_date)
-    return air_monitoring.no2_quantiles(raw["air_readings"], stations.rows)
+    silver = Silver(spark, data_dir, settings)
+    return air_monitoring.no2_quantiles(silver.raw["air_readings"], silver.stations().rows)

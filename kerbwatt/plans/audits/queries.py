@@ -54,7 +54,7 @@ def orphan_zone_keys(
 
 def _star_tables(silver: Silver) -> dict[star.StarTable, DataFrame]:
     """The keyed tables of the star, built exactly as for storing but only checkpointed."""
-    gold = Gold(silver.spark, silver.materialized(), silver.settings)
+    gold = Gold(silver.spark, silver.materialized(list(layer.TABLES)), silver.settings)
     return star.build_tables(gold, keep=lambda _, rows: materialize(rows))
 
 
@@ -130,13 +130,13 @@ def quarantine_summary(
 ) -> DataFrame:
     """Count, per silver table and reason, what a load would quarantine or warn about."""
     silver = Silver(spark, data_dir, settings)
-
-    def summarise(name: str) -> DataFrame:
-        findings = layer.TABLES[name].build(silver).findings()
-        grouped = findings.groupBy(F.lit(name).alias("table_name"), "action", "reason")
-        return materialize(grouped.agg(F.count(F.lit(1)).alias("findings")))
-
-    return stack(concurrently(spark, [partial(summarise, name) for name in layer.TABLES]))
+    audits = concurrently(spark, [partial(silver.audit, name) for name in layer.TABLES])
+    findings = stack(
+        audit.findings.select(F.lit(name).alias("table_name"), "action", "reason")
+        for name, audit in zip(layer.TABLES, audits)
+        if audit.findings is not None
+    )
+    return findings.groupBy(*findings.columns).agg(F.count(F.lit(1)).alias("findings"))
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:

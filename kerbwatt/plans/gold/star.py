@@ -146,9 +146,10 @@ def publish_views(warehouse: Warehouse, settings: Settings) -> None:
     )
 
 
-def store_star(warehouse: Warehouse, settings: Settings) -> list[str]:
-    """Build the gold layer from the warehouse's silver tables; name the star's tables."""
-    tables = build_tables(Gold(warehouse.spark, warehouse, settings), warehouse.replace)
+def store_star(gold: Gold, warehouse: Warehouse) -> list[str]:
+    """Replace all facts and both views, verify the keys, and name the star's tables."""
+    settings = gold.settings
+    tables = build_tables(gold, warehouse.replace)
 
     def forecast_and_views() -> None:
         warehouse.replace(FORECAST, fleet_forecast(yearly_fleet(tables[FLEET_HISTORY]), settings))

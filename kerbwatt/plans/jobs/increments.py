@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatt.operators.columns import stack
+from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.screening import FINDINGS_SCHEMA, Screened
 from kerbwatt.plans.silver import fleet
@@ -70,21 +71,23 @@ class SiteStore:
 
     def changes(self, delivery: str, chargers: DataFrame) -> DataFrame:
         """Record a delivery of cleaned sites, and return the new current rows of those sites."""
-        listed = materialize(chargers.select(*StructType.fromDDL(_SITE_SCHEMA).names))
-        screened = Screened(listed).require({"site has no id": F.isnotnull("id_punto")})
-        ids = screened.rows.select("id_punto", "row_id")
+        listed = Screened(chargers.select(*StructType.fromDDL(_SITE_SCHEMA).names)).shared()
+        identified, findings = listed.require({"site has no id": F.isnotnull("id_punto")}).audit()
+        ids = identified.select("id_punto", "row_id")
         unseen = ids.distinct().join(self.seen.read(), ["id_punto", "row_id"], "left_anti")
         concurrently(
             self.spark,
             [
                 lambda: self.seen.append(delivery, unseen),
-                lambda: self.quarantine.append(delivery, screened.findings()),
+                lambda: self.quarantine.append(delivery, findings),
             ],
         )
 
-        stored = self.sites.read(keys_of=ids).drop("versions")
-        newest = keep_first(stack([screened.rows, stored]), ["id_punto"], [F.desc("row_id")])
-        versions = self.seen.read().groupBy("id_punto").agg(F.count(F.lit(1)).alias("versions"))
+        touched = ids.select("id_punto").distinct()
+        stored = self.sites.read(keys_of=touched).drop("versions")
+        newest = keep_first(stack([identified, stored]), ["id_punto"], [F.desc("row_id")])
+        history = lookup(self.seen.read(), touched, ["id_punto"], "left_semi")
+        versions = history.groupBy("id_punto").agg(F.count(F.lit(1)).alias("versions"))
         return newest.join(versions, "id_punto")
 
     def upsert(self, delivery: str, chargers: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.aggregates import weighted_sums
 from kerbwatt.functions.numbers import comma_number, integer
 from kerbwatt.functions.periods import period_key, period_month, period_year
-from kerbwatt.functions.text import first_token, trimmed
+from kerbwatt.functions.text import array_of, first_token, trimmed
 from kerbwatt.operators.columns import with_parsed
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.reshape import unpivot_series
@@ -32,9 +32,9 @@ def _site_id() -> Column:
     return first_token("punto_muestreo", "_")
 
 
-def _is_valid(flag: Column) -> Column:
+def _valid_value(text: Column, flag: Column) -> Column:
     # The first test settles nearly every cell without trimming.
-    return (flag == VALID_FLAG) | (trimmed(flag) == VALID_FLAG)
+    return F.when((flag == VALID_FLAG) | (trimmed(flag) == VALID_FLAG), comma_number(text))
 
 
 def with_typed_keys(readings: DataFrame) -> DataFrame:
@@ -60,14 +60,13 @@ def valid_days(readings: DataFrame) -> DataFrame:
     A day is valid by its flag and a readable value alone; the calendar is not consulted.
     """
     days = unpivot_series(readings, {"valor": DAY_VALUES, "flag": DAY_FLAGS}, "dia")
-    flagged = days.where(_is_valid(F.col("flag"))).drop("flag")
-    return with_parsed(flagged, {"valor": comma_number("valor")}).where("valor IS NOT NULL")
+    value = _valid_value(F.col("valor"), F.col("flag"))
+    return with_parsed(days, {"valor": value}).where("valor IS NOT NULL").drop("flag")
 
 
 def day_values() -> Column:
     """A raw row's 31 values as an array, with null for each day that is not valid."""
-    values, flags = (F.expr(f"array({', '.join(names)})") for names in (DAY_VALUES, DAY_FLAGS))
-    return F.zip_with(values, flags, lambda text, flag: F.when(_is_valid(flag), comma_number(text)))
+    return F.zip_with(array_of(DAY_VALUES), array_of(DAY_FLAGS), _valid_value)
 
 
 def valid_day_bits() -> Column:
@@ -157,6 +156,7 @@ def active_stations(stations: DataFrame, readings: DataFrame, run_date: date) ->
     """One row per site id that belongs to exactly one active station, and the reverse."""
     return (
         Screened(match_stations(stations, readings, run_date))
+        .shared()
         .require(
             {
                 "station has no site id": F.isnotnull(SITE),
@@ -184,16 +184,14 @@ def zone_measures() -> list[Column]:
     ]
 
 
-def no2_by_zone(
-    stations: DataFrame, readings: DataFrame, years: Sequence[int], run_date: date
-) -> Screened:
-    """Monthly NO2 per zone, from the valid days of its active stations."""
-
-    def summarise(active: DataFrame) -> DataFrame:
-        placed = lookup(station_month_no2(readings, years), station_places(active), [SITE], "inner")
-        places = (F.min(name).alias(name) for name in PLACE)
-        zones = placed.groupBy("cod_bar", "id_tiempo").agg(*places, *zone_measures())
-        return zones.select(
+def no2_by_zone(active: DataFrame, station_months: DataFrame, run_date: date) -> DataFrame:
+    """Monthly NO2 per zone, from the months of its active stations."""
+    places = (F.min(name).alias(name) for name in PLACE)
+    return (
+        lookup(station_months, station_places(active), [SITE], "inner")
+        .groupBy("cod_bar", "id_tiempo")
+        .agg(*places, *zone_measures())
+        .select(
             "cod_bar",
             *PLACE,
             "id_tiempo",
@@ -205,5 +203,4 @@ def no2_by_zone(
             period_month("id_tiempo").alias("mes"),
             F.lit(run_date).alias("fecha_carga"),
         )
-
-    return active_stations(stations, readings, run_date).transform(summarise)
+    )

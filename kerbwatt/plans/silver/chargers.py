@@ -17,8 +17,9 @@ SOURCE = "Ayuntamiento de Madrid"
 ADDRESS_SUFFIX = "Madrid, Spain"
 
 # Ratings in a lower-cased description: "2 equipos de 7.4 kw", typos included, or a bare "50 kw".
-_RATING = rf"(?<![0-9])([0-9]++(?:\.[0-9]++)?){SPACE}*+kw"
-_COUNTED_RATING = rf"(?<![0-9])([0-9]++){SPACE}*+equipos?n?{SPACE}*+(?:de{SPACE}*+)?{_RATING}"
+_DIGITS = "[0-9](?<![0-9][0-9])[0-9]*+"
+_RATING = rf"({_DIGITS}(?:\.[0-9]++)?){SPACE}*+kw"
+_COUNTED_RATING = rf"({_DIGITS}){SPACE}*+equipos?n?{SPACE}*+(?:de{SPACE}*+)?{_RATING}"
 
 # Fast chargers carry an auxiliary AC socket of this power, which is not the unit's rating.
 _AUXILIARY_KW = 22.0
@@ -150,7 +151,7 @@ def charger_dimension(
             F.lit(SOURCE).alias("fuente"),
         )
     )
-    return Screened(sites).report("names fit no single zone", lambda: unmatched_places(sites))
+    return Screened(sites).shared().report("names fit no single zone", unmatched_places)
 
 
 def unmatched_places(chargers: DataFrame) -> DataFrame:

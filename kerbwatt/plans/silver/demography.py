@@ -64,13 +64,14 @@ def locate_sections(indicator_grid: DataFrame, bridge: DataFrame) -> DataFrame:
 def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame) -> Screened:
     """:func:`locate_sections` without the sections that have no zone, which are quarantined."""
 
-    def files_without_weight() -> DataFrame:
+    def files_without_weight(_: DataFrame) -> DataFrame:
         weighted = _sheet_headers(indicator_grid).where(F.array_contains("names", WEIGHT))
         files = indicator_grid.select("file_name").distinct()
         return files.join(weighted, "file_name", "left_anti")
 
     return (
         Screened(locate_sections(indicator_grid, bridge))
+        .shared()
         .require(
             {
                 "section has no district": F.isnotnull("distrito_id"),
@@ -116,11 +117,9 @@ def demography_by_zone(sections: Screened, zone_list: DataFrame) -> Screened:
     """The six measures per zone, as means of its sections weighted by population density."""
     means = [zero_filled_mean(name, WEIGHT).alias(name) for name in MEASURES]
     key = "concat(coddis, '_', cod_barrio) AS clave_barrio_dem"
-    sections = sections.transform(section_columns)
     return (
-        sections.quarantine(
-            "zone name fits no single code", lambda: uncoded_sections(sections.rows, zone_list)
-        )
+        sections.transform(section_columns)
+        .quarantine("zone name fits no single code", lambda rows: uncoded_sections(rows, zone_list))
         .transform(_per_zone, zone_list, means)
         .transform(lambda zones: zones.selectExpr(key, *_ZONE, "cod_barrio", *MEASURES))
     )
@@ -164,5 +163,5 @@ def weighted_indicators(sections: DataFrame, zone_list: DataFrame) -> Screened:
     packed = F.array(*means).cast("array<struct<indicator: string, weighted_mean: double>>")
     zones = _per_zone(sections, zone_list, [packed.alias("means")])
     return Screened(zones.select(*_ZONE, "cod_barrio", F.inline("means"))).report(
-        "indicator is not numeric", lambda: census.where("NOT is_numeric")
+        "indicator is not numeric", lambda _: census.where("NOT is_numeric")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total, weighted_sums
 from kerbwatt.functions.numbers import integer
-from kerbwatt.functions.text import contains_any, trimmed
+from kerbwatt.functions.text import contains_any, trimmed_if_needed
 from kerbwatt.operators.columns import named, with_constants, with_parsed
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def with_age(register: DataFrame, age_year: int) -> DataFrame:
 
 def category(name: str) -> Column:
     """A name or category of the register in its standard spelling."""
-    return F.upper(trimmed(name))
+    return F.upper(trimmed_if_needed(name))
 
 
 def in_known_zones(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def tenure_rows(housing_grid: DataFrame) -> Screened:
         ),
     )
 
-    def incomplete_files() -> DataFrame:
+    def incomplete_files(_: DataFrame) -> DataFrame:
         files = housing_grid.select("file_name").distinct().join(headers, "file_name", "left")
         missing = F.coalesce("missing", required).alias("missing")
         return files.select("file_name", missing).where("size(missing) > 0")
@@ -117,7 +117,7 @@ def zones_by_name_pair(zone_list: DataFrame) -> DataFrame:
     return collapse(zones, NAME_PAIR, "listed")
 
 
-def compare_row_counts(rows: DataFrame, zone_list: DataFrame) -> DataFrame:
+def _compare_row_counts(rows: DataFrame, zone_list: DataFrame) -> DataFrame:
     """One row with the number of ``housing_rows`` and of ``listed_zones``."""
     both = stack([rows.selectExpr("true AS housing"), zone_list.selectExpr("false AS housing")])
     return both.selectExpr(
@@ -128,12 +128,18 @@ def compare_row_counts(rows: DataFrame, zone_list: DataFrame) -> DataFrame:
 def housing_by_zone(housing_grid: DataFrame, zone_list: DataFrame, run_date: date) -> Screened:
     """One row per zone that matches the zone list one to one and whose tenures add up."""
     zones = zones_by_name_pair(zone_list)
-    housing = (
+
+    def shortfall(rows: DataFrame) -> DataFrame:
+        return _compare_row_counts(rows, zone_list).where("housing_rows < listed_zones")
+
+    return (
         tenure_rows(housing_grid)
         .transform(with_name_pair, "distrito", "barrio")
+        .shared()
         .require({"district name is missing": F.isnotnull("distrito")})
         .require_unique(NAME_PAIR, "zone is reported more than once")
         .transform(lambda rows: with_tenure_shares(rows.join(zones, list(NAME_PAIR), "left")))
+        .shared()
         .require(
             {
                 "names are not in the zone list": F.isnotnull("listed"),
@@ -143,12 +149,9 @@ def housing_by_zone(housing_grid: DataFrame, zone_list: DataFrame, run_date: dat
             }
         )
         .require_unique(["cod_bar"], "repeated zone code")
+        .report("fewer rows than listed zones", shortfall)
         .transform(_present, run_date)
     )
-    return housing.report(
-        "fewer rows than listed zones",
-        lambda: compare_row_counts(housing.rows, zone_list).where("housing_rows < listed_zones"),
-    )
 
 
 def _present(zones: DataFrame, run_date: date) -> DataFrame:

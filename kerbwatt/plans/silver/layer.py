@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatt.operators.screening import Screened
+from kerbwatt.operators.screening import Audit, Screened
 from kerbwatt.plans.silver import air, chargers, demography, fleet, housing, traffic
 from kerbwatt.plans.silver.geography import zone_dimension
 from kerbwatt.plans.silver.months import month_dimension
 from kerbwatt.plans.silver.sections import section_bridge
-from kerbwatt.runtime import concurrently, materialize
+from kerbwatt.runtime import concurrently, materialize, spread
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.raw import RawTables
 from kerbwatt.sources.warehouse import Layout, Warehouse
@@ -38,8 +38,8 @@ class Silver:
         self.settings = settings
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The accepted rows of a table, by its stored name."""
-        return TABLES[name].build(self).rows
+        """The accepted rows of a table, by its stored name. A strict run audits them first."""
+        return self.audit(name).rows if self.settings.strict else TABLES[name].build(self).rows
 
     def geography(self) -> Screened:
         """The zones on the map."""
@@ -52,7 +52,7 @@ class Silver:
     def chargers(self) -> Screened:
         """Every listing of a charging site."""
         return chargers.charger_dimension(
-            self.raw["charging_sites"],
+            spread(self.raw["charging_sites"], "row_id"),
             chargers.zone_codes_by_name(self.raw["zone_list"]),
             self.settings.zone_name_corrections,
         )
@@ -84,46 +84,49 @@ class Silver:
         """Income and age structure, per zone."""
         return demography.demography_by_zone(self.sections(), self.raw["zone_list"])
 
+    def stations(self) -> Screened:
+        """The active air-quality stations."""
+        stations, readings = self.raw["air_stations"], self.raw["air_readings"]
+        return air.active_stations(stations, readings, self.settings.run_date)
+
     def air_quality(self) -> Screened:
         """NO2 per zone and month."""
-        stations, readings = self.raw["air_stations"], self.raw["air_readings"]
-        return air.no2_by_zone(stations, readings, self.settings.air_years, self.settings.run_date)
+        months = air.station_month_no2(self.raw["air_readings"], self.settings.air_years)
+        return self.stations().transform(air.no2_by_zone, months, self.settings.run_date)
 
     def traffic(self) -> Screened:
         """Weekday traffic per zone and month."""
         report, weights = self.raw["traffic_report"], self.raw["belt_weights"]
         return traffic.traffic_by_zone(report, weights, self.settings.year, self.settings.run_date)
 
-    def materialized(self) -> dict[str, DataFrame]:
-        """The accepted rows of all tables, computed once for jobs that use them many times."""
+    def materialized(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """The accepted rows of the named tables, computed once and side by side."""
 
         def compute(name: str) -> DataFrame:
             return materialize(self[name])
 
-        steps = [partial(compute, name) for name in TABLES]
-        return dict(zip(TABLES, concurrently(self.spark, steps)))
+        steps = [partial(compute, name) for name in names]
+        return dict(zip(names, concurrently(self.spark, steps)))
 
-    def prepare(self, names: Sequence[str]) -> dict[str, Screened]:
-        """Check the inputs of the named tables, and in a strict run their rows. Writes nothing."""
+    def audit(self, name: str) -> Audit:
+        """A table's rows and findings. In a strict run, any quarantined row raises an error."""
+        audit = TABLES[name].build(self).audit()
+        if self.settings.strict:
+            audit.raise_if_quarantined(name)
+        return audit
 
-        def plan(name: str) -> Screened:
-            table = TABLES[name].build(self)
-            if self.settings.strict:
-                table.raise_if_quarantined(name)
-            return table
+    def store(self, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Replace the named tables and their quarantine tables, and return them as stored.
 
+        Nothing is written until all inputs have been found and all tables have passed their audit.
+        """
         self.raw.verify(source for name in names for source in TABLES[name].inputs)
-        return dict(zip(names, concurrently(self.spark, [partial(plan, name) for name in names])))
-
-    def store(self, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Replace the named tables and their quarantine tables, once all checks have passed."""
-        tables = self.prepare(names)
-        writes = [
-            partial(warehouse.replace, name, table.rows, TABLES[name].layout)
-            for name, table in tables.items()
-        ]
-        findings = [partial(warehouse.keep_findings, *entry) for entry in tables.items()]
-        return dict(zip(names, concurrently(self.spark, [*writes, *findings])))
+        audits = concurrently(self.spark, [partial(self.audit, name) for name in names])
+        tables, findings = [], []
+        for name, audit in zip(names, audits):
+            tables.append(partial(warehouse.replace, name, audit.rows, TABLES[name].layout))
+            findings.append(partial(warehouse.keep_findings, name, audit))
+        return dict(zip(names, concurrently(self.spark, [*tables, *findings])))
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.plans.silver import air, chargers, demography, fleet, housing, layer, traffic
 from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.plans.silver.sections import section_claims
+from kerbwatt.runtime import spread
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.delimited import write_csv
 from kerbwatt.sources.raw import RawTables
@@ -31,7 +32,7 @@ def dim_geography(
 
 def charger_unit_powers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the power of every charging unit, as read from its site's description."""
-    return chargers.unit_powers(RawTables(spark, data_dir)["charging_sites"])
+    return chargers.unit_powers(spread(RawTables(spark, data_dir)["charging_sites"], "row_id"))
 
 
 def dim_chargers(
@@ -151,10 +152,9 @@ def active_stations(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the active air-quality stations with their zone and the site id of their readings."""
-    raw = RawTables(spark, data_dir)
-    raw.verify(["air_stations"])
-    stations = air.active_stations(raw["air_stations"], raw["air_readings"], settings.run_date)
-    return Warehouse(spark, location).admit("active_stations", stations, settings.strict)
+    silver = Silver(spark, data_dir, settings)
+    silver.raw.verify(["air_stations"])
+    return Warehouse(spark, location).admit("active_stations", silver.stations(), settings.strict)
 
 
 def silver_air_quality(

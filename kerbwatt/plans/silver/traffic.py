@@ -119,6 +119,6 @@ def traffic_by_zone(
         .transform(_allocate, weights, year, run_date)
         .quarantine(
             "belt weight has an unreadable code",
-            lambda: weights.where("cod_bar IS NULL OR cod_dis IS NULL"),
+            lambda _: weights.where("cod_bar IS NULL OR cod_dis IS NULL"),
         )
     )

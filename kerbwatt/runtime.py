@@ -69,6 +69,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a small scan out over all cores by a unique ``key``, ahead of costly per-row work.
+
+    Spark sizes tasks by bytes, so it gives a few megabytes of dense input to a single task. A
+    scan that has more tasks than there are cores is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 
 class SectionPatch(NamedTuple):
@@ -59,7 +59,7 @@ class Settings:
     """Parameters shared by all jobs.
 
     Attributes:
-        run_date: Stamped on loaded rows. It never comes from the clock, so reruns are equal.
+        run_date: Stamped on loaded rows. Jobs never read the clock, so reruns are equal.
         first_year: First year of the calendar and of the history behind the forecast.
         year: The year that is scored.
         horizon_year: Last forecast year; chargers are sized for it.
@@ -83,6 +83,16 @@ class Settings:
         if not self.first_year <= self.year < self.horizon_year:
             raise ValueError("years must satisfy first_year <= year < horizon_year")
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from plain values, such as a parsed TOML file."""
+        patches = values.get("section_patches", SECTION_PATCHES)
+        nested = {
+            "economics": Economics(**values.get("economics", {})),
+            "section_patches": tuple(SectionPatch(*patch) for patch in patches),
+        }
+        return cls(**{**values, **nested})
+
     @property
     def age_year(self) -> int:
         """The year in which vehicle ages are taken."""

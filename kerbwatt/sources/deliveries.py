@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.runtime import literal_table
+from kerbwatt.sources.paths import glob
 
 _FOLDER = re.compile(r"/version=(\d+)/delivery=([\w.-]+)/snapshot=(true|false)/attempt=\w+$")
 
@@ -46,11 +47,9 @@ class _DeliveryTable:
         return next((commit.delivery for commit in reversed(self._commits())), None)
 
     def _commits(self) -> list[_Commit]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/*/*/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
         commits = []
-        for marker in file_system.globStatus(markers) or ():
-            folder = marker.getPath().getParent().toString()
+        for marker in glob(self.spark, f"{self.path}/version=*/*/*/*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
             version, delivery, snapshot = _FOLDER.search(folder).groups()
             commits.append(_Commit(int(version), delivery, snapshot == "true", folder))
         return sorted(commits)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.operators.columns import nullify_non_finite
-from kerbwatt.operators.screening import Screened, describe_findings
+from kerbwatt.operators.screening import Audit, Screened, describe_findings
 from kerbwatt.runtime import scratch_location
 
 log = logging.getLogger(__name__)
@@ -85,18 +85,19 @@ class Warehouse:
         stored = self.spark.table(self.qualified(name))
         return stored.select(*rows.columns) if layout.folders else stored
 
-    def keep_findings(self, name: str, screened: Screened) -> None:
+    def keep_findings(self, name: str, audit: Audit) -> None:
         """Replace ``quarantine_<name>`` by a job's findings, and log how many there are."""
-        if screened.checks:
-            for line in describe_findings(self.replace(f"quarantine_{name}", screened.findings())):
+        if audit.findings is not None:
+            for line in describe_findings(self.replace(f"quarantine_{name}", audit.findings)):
                 log.warning("%s: %s", name, line)
 
     def admit(self, name: str, screened: Screened, strict: bool) -> DataFrame:
         """A job's accepted rows, after keeping its findings or, if strict, stopping at them."""
+        audit = screened.audit()
         if strict:
-            screened.raise_if_quarantined(name)
-        self.keep_findings(name, screened)
-        return screened.rows
+            audit.raise_if_quarantined(name)
+        self.keep_findings(name, audit)
+        return audit.rows
 
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Replace a view in the namespace. This session can also use it by its bare name."""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import stack
@@ -12,8 +10,8 @@ from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.screening import FINDINGS_SCHEMA, Screened
 from kerbwatt.plans.silver import air
 from kerbwatt.plans.silver.air import SITE
+from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import materialize
-from kerbwatt.settings import DEFAULTS
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
 from kerbwatt.streaming.feed import Feed
 
@@ -43,26 +41,20 @@ class ZoneNo2Feed(Feed):
 
     raw_table = "air_readings"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        active_stations: DataFrame,
-        years: Sequence[int] = DEFAULTS.air_years,
-    ) -> None:
-        super().__init__(spark, location)
-        self.years = years
-        self.zone_of_site = materialize(air.station_places(active_stations).select(SITE, "cod_bar"))
+    def __init__(self, city: Silver, location: str) -> None:
+        super().__init__(city, location)
+        places = air.station_places(city.stations().rows)
+        self.zone_of_site = materialize(places.select(SITE, "cod_bar"))
         self.stations = KeyedTable(
-            spark, f"{location}/station_months", _STATION_MONTH_SCHEMA, air.STATION_MONTH
+            self.spark, f"{location}/stations", _STATION_MONTH_SCHEMA, air.STATION_MONTH
         )
-        self.zones = KeyedTable(spark, f"{location}/zone_months", _ZONE_MONTH_SCHEMA, _ZONE_MONTH)
+        self.zones = KeyedTable(self.spark, f"{location}/zones", _ZONE_MONTH_SCHEMA, _ZONE_MONTH)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
-        return air.station_month_no2(arriving, self.years)
+        return air.station_month_no2(arriving, self.settings.air_years)
 
     def store(self, delivery: str, batch: DataFrame) -> None:
-        changed = materialize(batch.join(self.zone_of_site, SITE, "left")).dropna(subset="cod_bar")
+        changed = lookup(materialize(batch), self.zone_of_site, [SITE], "inner")
         self.stations.upsert(delivery, changed)
         touched = changed.select(*_ZONE_MONTH).distinct()
         members = lookup(self.stations.read(), touched, _ZONE_MONTH, "left_semi")
@@ -77,10 +69,10 @@ class ReadingCorrectionsFeed(Feed):
 
     raw_table = "air_readings"
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        self.latest = KeyedTable(spark, f"{location}/latest_months", _LATEST_SCHEMA, _SERIES_MONTH)
-        self.quarantine = AppendTable(spark, f"{location}/quarantine", FINDINGS_SCHEMA)
+    def __init__(self, city: Silver, location: str) -> None:
+        super().__init__(city, location)
+        self.latest = KeyedTable(self.spark, f"{location}/latest", _LATEST_SCHEMA, _SERIES_MONTH)
+        self.quarantine = AppendTable(self.spark, f"{location}/quarantine", FINDINGS_SCHEMA)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return air.with_typed_keys(air.row_totals(arriving))
@@ -89,10 +81,10 @@ class ReadingCorrectionsFeed(Feed):
         if self.latest.has(delivery):
             return
         rules = {f"{name} is missing or unreadable": F.isnotnull(name) for name in _SERIES_MONTH}
-        screened = Screened(materialize(batch)).require(rules)
-        self.quarantine.append(delivery, screened.findings())
+        complete, findings = Screened(batch).shared().require(rules).audit()
+        self.quarantine.append(delivery, findings)
 
-        arriving = screened.rows.withColumns(
+        arriving = complete.withColumns(
             {"media_mes": F.try_divide("suma_valores", "dias_validos"), "versions": F.lit(1)}
         )
         winning = ("line_no", "dias_validos", "media_mes")

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbwatt.operators.columns import named, stack
 from kerbwatt.operators.joins import lookup
 from kerbwatt.plans.jobs.increments import SiteStore
 from kerbwatt.plans.silver.chargers import SUPPLY, charger_dimension, zone_codes_by_name
+from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import materialize
-from kerbwatt.settings import DEFAULTS
 from kerbwatt.sources.deliveries import KeyedTable
 from kerbwatt.streaming.feed import Feed
 
@@ -26,25 +24,18 @@ class ChargerSupplyFeed(Feed):
 
     raw_table = "charging_sites"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        zone_list: DataFrame,
-        corrections: Mapping[str, str] = DEFAULTS.zone_name_corrections,
-    ) -> None:
-        super().__init__(spark, location)
-        self.corrections = corrections
-        self.zone_codes = materialize(zone_codes_by_name(zone_list))
-        self.site_store = SiteStore(spark, location)
-        self.supply = KeyedTable(spark, f"{location}/zone_supply", _SUPPLY_SCHEMA, ["cod_bar"])
+    def __init__(self, city: Silver, location: str) -> None:
+        super().__init__(city, location)
+        self.zone_codes = materialize(zone_codes_by_name(city.raw["zone_list"]))
+        self.site_store = SiteStore(self.spark, location)
+        self.supply = KeyedTable(self.spark, f"{location}/supply", _SUPPLY_SCHEMA, ["cod_bar"])
 
     def store(self, delivery: str, batch: DataFrame) -> None:
         sites = self.site_store.sites
         if sites.has(delivery):
             return
-        cleaned = charger_dimension(batch, self.zone_codes, self.corrections).rows
-        changed = materialize(self.site_store.changes(delivery, cleaned))
+        cleaned = charger_dimension(batch, self.zone_codes, self.settings.zone_name_corrections)
+        changed = materialize(self.site_store.changes(delivery, cleaned.rows))
         # The sites are written last, so a replay still sees the zones that they moved out of.
         self.supply.upsert(delivery, _supply_after(sites.read(), changed))
         sites.upsert(delivery, changed)
@@ -58,5 +49,6 @@ def _supply_after(sites: DataFrame, changed: DataFrame) -> DataFrame:
     zones = stack([sites.join(changed, "id_punto", "left_semi"), changed]).select("cod_bar")
     touched = materialize(zones.distinct())
     after = stack([sites.join(changed, "id_punto", "left_anti"), changed])
-    supply = after.groupBy("cod_bar").agg(*named(SUPPLY))
+    members = lookup(after, touched, ["cod_bar"], "left_semi", match_nulls=True)
+    supply = members.groupBy("cod_bar").agg(*named(SUPPLY))
     return lookup(touched, supply, ["cod_bar"], match_nulls=True)

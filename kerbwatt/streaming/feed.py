@@ -5,15 +5,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.sources.raw import SCHEMAS
 
 
 class Feed(ABC):
     """Follows an inbox of Parquet files of one raw table, and keeps tables at ``location``.
 
+    ``city`` supplies the settings, and the zones and stations that arriving rows are matched
+    against; those are read once, when the feed is created.
+
     Spark's checkpoint lies at the same location. After a stop the unfinished batch is replayed
     with the same rows and name, and :meth:`store` makes that harmless, so input is neither lost
     nor counted twice.
@@ -21,8 +25,9 @@ class Feed(ABC):
 
     raw_table: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
+    def __init__(self, city: Silver, location: str) -> None:
+        self.spark = city.spark
+        self.settings = city.settings
         self.location = location
 
     def transform(self, arriving: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total
@@ -11,6 +11,7 @@ from kerbwatt.operators.screening import FINDINGS_SCHEMA
 from kerbwatt.plans.bronze import files
 from kerbwatt.plans.silver import fleet
 from kerbwatt.plans.silver.fleet import HISTORY_COUNTS, ZONE_YEAR
+from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import concurrently, materialize
 from kerbwatt.sources import sheets
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
@@ -22,9 +23,9 @@ class FleetHistoryFeed(Feed):
 
     raw_table = "vehicle_register"
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
-        self.totals = KeyedTable(spark, f"{location}/fleet_totals", fleet.HISTORY_SCHEMA, ZONE_YEAR)
+    def __init__(self, city: Silver, location: str) -> None:
+        super().__init__(city, location)
+        self.totals = KeyedTable(self.spark, f"{location}/totals", fleet.HISTORY_SCHEMA, ZONE_YEAR)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         lots = fleet.with_measures(fleet.in_known_zones(arriving)).where("ejercicio IS NOT NULL")
@@ -43,25 +44,25 @@ class RegisterFileFeed(Feed):
 
     raw_table = "source_files"
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location)
+    def __init__(self, city: Silver, location: str) -> None:
+        super().__init__(city, location)
         row_schema = ", ".join(f"{name} string" for name in ("file_name", *files.REGISTER_COLUMNS))
         ledger_schema = "file_name string, status string, row_count bigint, total_vehiculos bigint"
-        self.rows = AppendTable(spark, f"{location}/register_rows", row_schema)
-        self.quarantine = AppendTable(spark, f"{location}/quarantine", FINDINGS_SCHEMA)
-        self.ledger = AppendTable(spark, f"{location}/ledger", ledger_schema)
+        self.rows = AppendTable(self.spark, f"{location}/register_rows", row_schema)
+        self.quarantine = AppendTable(self.spark, f"{location}/quarantine", FINDINGS_SCHEMA)
+        self.ledger = AppendTable(self.spark, f"{location}/ledger", ledger_schema)
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(F.col("dataset") == files.REGISTER_DATASET)
 
     def store(self, delivery: str, batch: DataFrame) -> None:
         chunks = materialize(files.with_plain_names(sheets.decode(batch)))
-        register = files.register_rows(chunks)
+        register = files.register_rows(chunks).audit()
         concurrently(
             self.spark,
             [
                 lambda: self.rows.append(delivery, register.rows),
-                lambda: self.quarantine.append(delivery, register.findings()),
+                lambda: self.quarantine.append(delivery, register.findings),
             ],
         )
         # The ledger comes last, so it never lists a file whose rows are not stored.

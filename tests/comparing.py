@@ -26,8 +26,8 @@ def expected(spec, data_dir):
 
 def _ordered(table):
     def key(row):
-        exact = [(value is None, value) for value, rough in zip(row, is_float) if not rough]
-        close = [(value is None, round(value or 0, 5)) for value, rough in zip(row, is_float) if rough]
+        exact = [(cell is None, cell) for cell, rough in zip(row, is_float) if not rough]
+        close = [(cell is None, round(cell or 0, 5)) for cell, rough in zip(row, is_float) if rough]
         return exact, close
 
     is_float = [pa.types.is_floating(field.type) for field in table.schema]
