@@ -2,6 +2,7 @@
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,9 @@ def run_sql(statement, data_dir):
     """A DuckDB statement's result over a folder of raw tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return pa.table(connection.sql(statement))
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from kerbwatt.runtime import build_session
+from tests.building import rewrite_city, roughen
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,36 @@ def small_city():
 def city():
     """Raw tables of a city with 131 zones."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_city(city, tmp_path_factory):
+    """The larger city with shuffled, repeated and spoilt rows."""
+    return rewrite_city(city, tmp_path_factory.mktemp("rough_city"), roughen)
+
+
+@pytest.fixture(scope="session")
+def empty_city(small_city, tmp_path_factory):
+    """Raw tables without any rows."""
+    return rewrite_city(small_city, tmp_path_factory.mktemp("empty_city"), lambda *_: [])
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes Spark settings for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps Spark from merging small partitions, so that small inputs span several."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
