@@ -49,7 +49,7 @@ def _nearest_within(
         block, f"{name} AS suggestion", f"explode({_signatures(name, edits, in_place)}) AS piece"
     )
     best = (
-        sought.join(known, [block, "piece"])
+        sought.join(known.hint("merge"), [block, "piece"])
         .withColumn("distance", F.levenshtein(name, "suggestion", edits))
         .where("distance >= 0")
         .groupBy(block, name)

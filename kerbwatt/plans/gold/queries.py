@@ -21,7 +21,7 @@ from kerbwatt.sources.warehouse import Warehouse
 def _store(
     table: star.StarTable, build: Callable[[Gold], DataFrame], gold: Gold, location: str | None
 ) -> DataFrame:
-    return star.store_fact(Warehouse(gold.spark, location), gold, table, build(gold))
+    return star.store_fact(gold, Warehouse(gold.spark, location), table, build)
 
 
 def fact_zone_month(
@@ -78,9 +78,12 @@ def fact_scores(
 
     Tables are replaced with their columns, so an older one without the NO2 score gains it.
     """
-    gold, warehouse = Gold.from_raw(spark, data_dir, settings), Warehouse(spark, location)
-    wide = warehouse.replace(star.WIDE.name, gold.wide_fact())
-    return star.store_fact(warehouse, gold, star.SCORES, score_fact(wide, settings.weights))
+    warehouse = Warehouse(spark, location)
+
+    def scores(gold: Gold) -> DataFrame:
+        return score_fact(warehouse.replace(star.WIDE.name, gold.wide_fact()), settings.weights)
+
+    return star.store_fact(Gold.from_raw(spark, data_dir, settings), warehouse, star.SCORES, scores)
 
 
 def fleet_forecast(

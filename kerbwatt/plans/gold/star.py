@@ -17,7 +17,7 @@ from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.plans.gold.payback import payback_sql
 from kerbwatt.plans.gold.scoring import SCORE, score_fact, scorecard_sql
 from kerbwatt.plans.silver import layer as silver
-from kerbwatt.runtime import concurrently
+from kerbwatt.runtime import concurrently, materialize
 from kerbwatt.settings import Settings
 from kerbwatt.sources.warehouse import Warehouse
 
@@ -124,11 +124,24 @@ def verify_keys(
         log.warning("%s: %d values in %d rows break key %s, see %s", table, values, rows, key, name)
 
 
-def store_fact(warehouse: Warehouse, gold: Gold, table: StarTable, rows: DataFrame) -> DataFrame:
-    """Replace a single fact, verify its keys and return it as stored."""
-    stored = warehouse.replace(table.name, rows)
-    dimensions = {DIMENSION_OF[link]: gold.silver[DIMENSION_OF[link].name] for link in table.links}
-    verify_keys(warehouse, {table: stored, **dimensions}, f"{VIOLATIONS}_{table.name}")
+def store_fact(
+    gold: Gold, warehouse: Warehouse, table: StarTable, build: Callable[[Gold], DataFrame]
+) -> DataFrame:
+    """Replace a single fact by ``build(gold)``, verify its keys and return it as stored."""
+
+    def keys_of(dimension: StarTable) -> DataFrame:
+        return materialize(gold.silver[dimension.name].select(dimension.primary_key))
+
+    dimensions = [DIMENSION_OF[link] for link in table.links]
+    stored, *keys = concurrently(
+        gold.spark,
+        [
+            lambda: warehouse.replace(table.name, build(gold)),
+            *(partial(keys_of, dimension) for dimension in dimensions),
+        ],
+    )
+    tables = {table: stored, **dict(zip(dimensions, keys))}
+    verify_keys(warehouse, tables, f"{VIOLATIONS}_{table.name}")
     return stored
 
 

@@ -92,7 +92,7 @@ def zone_months(
     """One row per zone of ``spine`` and month of ``year``. A source without a value gives null."""
     joined = spine
     for _, per_zone in reduced:
-        joined = joined.join(per_zone, ZONE, "left")
+        joined = joined.join(per_zone.hint("merge"), ZONE, "left")
     return (
         joined.selectExpr("*", f"{year} AS anio", f"explode(sequence(1, {_MONTHS})) AS mes")
         .withColumn(MONTH, period_key("anio", "mes"))

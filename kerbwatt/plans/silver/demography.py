@@ -56,9 +56,10 @@ def locate_sections(indicator_grid: DataFrame, bridge: DataFrame) -> DataFrame:
     measured = lookup(sections, _sheet_headers(indicator_grid), ["file_name"]).withColumns(
         {"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **measures}
     )
-    return keep_first(measured, ["nexo"], ["file_name", "row_idx"]).join(
-        bridge.select("nexo", "distrito_nombre", "nombre_barrio"), "nexo", "left"
-    )
+    # Both sides are already sorted by section. Left alone, Spark would size the bridge by the
+    # unexpanded outline and could broadcast far more than it thinks.
+    zones = bridge.select("nexo", "distrito_nombre", "nombre_barrio").hint("merge")
+    return keep_first(measured, ["nexo"], ["file_name", "row_idx"]).join(zones, "nexo", "left")
 
 
 def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame) -> Screened:

@@ -127,7 +127,7 @@ def _compare_row_counts(rows: DataFrame, zone_list: DataFrame) -> DataFrame:
 
 def housing_by_zone(housing_grid: DataFrame, zone_list: DataFrame, run_date: date) -> Screened:
     """One row per zone that matches the zone list one to one and whose tenures add up."""
-    zones = zones_by_name_pair(zone_list)
+    zones = zones_by_name_pair(zone_list).hint("merge")
 
     def shortfall(rows: DataFrame) -> DataFrame:
         return _compare_row_counts(rows, zone_list).where("housing_rows < listed_zones")

@@ -29,14 +29,15 @@ def belt_months(report: DataFrame) -> Screened:
     """Two rows per month line of the report: the outer belt, and the rest of the city."""
     lines = report.select("line_no", F.split("line_text", ";").alias("cells"))
     header = lines.where(F.col("line_no") == _HEADER_LINE).select(F.transform("cells", trimmed))
+    (names,) = header.first() or ([""],)
     is_average = F.lower(trimmed(cell(1))).eqNullSafe(_AVERAGE_LABEL)
     year_lines = with_parsed(
         lines.where((F.col("line_no") > _HEADER_LINE) & matches(cell(0), "[0-9]{4}") & ~is_average),
         {"ano": cell(0).cast("int"), "mes": month_number(cell(1))},
     )
-    has_columns = F.array_contains("names", _WHOLE_CITY) & F.array_contains("names", _OUTER_BELT)
+    has_columns = F.lit(_WHOLE_CITY in names and _OUTER_BELT in names)
     return (
-        Screened(year_lines.withColumn("names", header.scalar()))
+        Screened(year_lines.withColumn("names", F.lit(names)))
         .require(
             {
                 f"header lacks '{_WHOLE_CITY}' or '{_OUTER_BELT}'": has_columns,
