@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import SPACE, ColumnOrName, replaced, trimmed
 
-# What a byte-order mark looks like after being read as Latin-1 and saved again.
+# A leading byte-order mark, and what one looks like after being read as Latin-1 and saved again.
+BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _BOM_DEBRIS = "ï»¿"
 
 # Spark SQL has no Unicode normalisation function, but Spark 4 ships the ICU library.
@@ -68,7 +69,8 @@ NAME_FORMS = (basic, tight_hyphen, spaced_hyphen, no_punct, ascii_lower)
 
 def plain_header(header: ColumnOrName) -> Column:
     """A file header trimmed, in lower case, without accents or byte-order-mark debris."""
-    return F.lower(trimmed(_stripped(header, replaced(header, _BOM_DEBRIS))))
+    unmarked = F.regexp_replace(header, f"{BYTE_ORDER_MARK}|{_BOM_DEBRIS}", "")
+    return F.lower(trimmed(_stripped(header, unmarked)))
 
 
 def sql_header(header: ColumnOrName) -> Column:

@@ -77,9 +77,10 @@ def repeated_join_keys(silver: Silver) -> DataFrame:
         "station_site": (air.station_sites(raw["air_readings"]).distinct(), ["estacion"]),
         "active_station": (active, ["estacion"]),
     }
-    return stack(
-        repeated_keys(rows.dropna(subset=list(keys)), keys).select(
-            F.lit(name).alias("check_name"), F.concat_ws("|", *keys).alias("join_key"), "n"
+    join_keys = stack(
+        rows.dropna(subset=list(keys)).select(
+            F.lit(name).alias("check_name"), F.concat_ws("|", *keys).alias("join_key")
         )
         for name, (rows, keys) in sides.items()
     )
+    return repeated_keys(join_keys, join_keys.columns)

@@ -99,12 +99,16 @@ class Silver:
         report, weights = self.raw["traffic_report"], self.raw["belt_weights"]
         return traffic.traffic_by_zone(report, weights, self.settings.year, self.settings.run_date)
 
+    def _verify_inputs(self, names: Sequence[str]) -> None:
+        self.raw.verify(source for name in names for source in TABLES[name].inputs)
+
     def materialized(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The accepted rows of the named tables, computed once and side by side."""
 
         def compute(name: str) -> DataFrame:
             return materialize(self[name])
 
+        self._verify_inputs(names)
         steps = [partial(compute, name) for name in names]
         return dict(zip(names, concurrently(self.spark, steps)))
 
@@ -120,7 +124,7 @@ class Silver:
 
         Nothing is written until all inputs have been found and all tables have passed their audit.
         """
-        self.raw.verify(source for name in names for source in TABLES[name].inputs)
+        self._verify_inputs(names)
         audits = concurrently(self.spark, [partial(self.audit, name) for name in names])
         tables, findings = [], []
         for name, audit in zip(names, audits):

@@ -70,13 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small scan out over all cores by a unique ``key``, ahead of costly per-row work.
+    """Share a scan of few files out over all cores by a unique ``key``, ahead of costly work.
 
-    Spark sizes tasks by bytes, so it gives a few megabytes of dense input to a single task. A
-    scan that has more tasks than there are cores is left alone.
+    Spark sizes tasks by bytes and cannot split a row group, so it may give all of a dense input
+    to a single task. An input with a file for every core is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,12 +1,23 @@
-"""Listing files on whatever file system the cluster uses."""
+"""Paths on whatever file system the cluster uses. PySpark has no calls of its own for these."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, in order. PySpark has no call for this."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+    """The paths that match a Hadoop glob pattern, in order."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,25 +76,29 @@ def required_columns(table: str) -> list[str]:
     return [name for name in SCHEMAS[table].names if name not in _OPTIONAL.get(table, ())]
 
 
-@dataclass(frozen=True)
 class RawTables:
     """A folder that holds each raw table as ``<name>.parquet``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The table under its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        """The table under its declared schema. Its files are listed only the first time.
 
-    def verify(self, tables: Iterable[str]) -> None:
-        """Stop unless all these tables exist with their required columns. Reads only footers."""
-        concurrently(self.spark, [partial(self._verify, table) for table in sorted(set(tables))])
+        A missing table or required column is an error; read blindly, it would pass for nulls.
+        """
+        if table not in self._opened:
+            stored = self.spark.read.parquet(self.path(table))
+            require_columns(stored.columns, required_columns(table), self.path(table))
+            self._opened[table] = stored.to(SCHEMAS[table])
+        return self._opened[table]
 
-    def _verify(self, table: str) -> None:
-        found = self.spark.read.parquet(self.path(table)).columns
-        require_columns(found, required_columns(table), self.path(table))
+    def verify(self, tables: Iterable[str]) -> None:
+        """Stop unless all these tables exist with their required columns. Reads no rows."""
+        concurrently(self.spark, [partial(self.__getitem__, name) for name in sorted(set(tables))])

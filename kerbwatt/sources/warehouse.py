@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.operators.columns import nullify_non_finite
 from kerbwatt.operators.screening import Audit, Screened, describe_findings
 from kerbwatt.runtime import scratch_location
+from kerbwatt.sources.paths import absolute, glob
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,7 @@ class Warehouse:
         self, spark: SparkSession, location: str | None = None, namespace: str | None = None
     ) -> None:
         self.spark = spark
-        self.location = location or scratch_location(spark)
+        self.location = absolute(spark, location) if location else scratch_location(spark)
         self.namespace = namespace or (
             DEFAULT_NAMESPACE if location else f"{DEFAULT_NAMESPACE}_scratch_{self.location[-12:]}"
         )
@@ -65,9 +66,11 @@ class Warehouse:
         return f"{self.location}/{name}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A stored table or a view. A table unknown to the catalog is read from its folder."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            return self.spark.read.parquet(self.path(name))
+        """A table straight from its folder, whether or not this session's catalog knows it."""
+        return self.spark.read.parquet(self.path(name))
+
+    def by_name(self, name: str) -> DataFrame:
+        """A table or view as SQL sees it."""
         return self.spark.table(self.qualified(name))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -80,10 +83,15 @@ class Warehouse:
             format="parquet",
             mode="overwrite",
             partitionBy=list(layout.folders) or None,
+            partitionOverwriteMode="static",
             path=self.path(name),
         )
-        stored = self.spark.table(self.qualified(name))
-        return stored.select(*rows.columns) if layout.folders else stored
+        if not layout.folders:
+            return self.by_name(name)
+        if not glob(self.spark, f"{self.path(name)}/*=*"):
+            # No rows means no folders, and so no file to tell a later reader the columns.
+            rows.limit(0).write.parquet(self.path(name), mode="append")
+        return self.by_name(name).select(*rows.columns)
 
     def keep_findings(self, name: str, audit: Audit) -> None:
         """Replace ``quarantine_<name>`` by a job's findings, and log how many there are."""
@@ -102,6 +110,6 @@ class Warehouse:
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Replace a view in the namespace. This session can also use it by its bare name."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        view = self.spark.table(self.qualified(name))
+        view = self.by_name(name)
         view.createOrReplaceTempView(name)
         return view

@@ -12,6 +12,7 @@ from kerbwatt.runtime import literal_table
 from kerbwatt.sources.database import Database
 from kerbwatt.sources.delimited import read_csv, write_csv
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
+from kerbwatt.sources.raw import RawTables, required_columns
 from kerbwatt.sources.warehouse import Layout, Warehouse
 from tests.comparing import rows_of
 
@@ -68,10 +69,21 @@ def test_replacing_a_table_changes_its_columns_and_nulls_infinities(spark, tmp_p
     assert rows_of(spark.sql("SELECT * FROM replacing.scores")) == [(None,), (None,), (1.5,)]
 
 
-def test_a_table_can_be_read_without_the_catalog_that_wrote_it(spark, tmp_path):
-    rows = literal_table(spark, [(1, "Sol")], PAIR)
-    Warehouse(spark, str(tmp_path), "first_session").replace("zones", rows)
-    assert rows_of(Warehouse(spark, str(tmp_path), "second_session")["zones"]) == [(1, "Sol")]
+@pytest.mark.parametrize("rows", [[(1, "Sol")], []])
+def test_a_table_can_be_read_without_the_catalog_that_wrote_it(spark, tmp_path, rows):
+    by_name = Layout(folders=("name",))
+    Warehouse(spark, str(tmp_path)).replace("zones", literal_table(spark, rows, PAIR), by_name)
+    assert rows_of(Warehouse(spark, str(tmp_path), "another_session")["zones"]) == rows
+
+
+def test_a_raw_table_may_lack_optional_columns_only(spark, tmp_path):
+    raw = RawTables(spark, str(tmp_path))
+    filled = {name: F.lit("1") for name in required_columns("air_stations")}
+    for table in ("air_stations", "belt_weights"):
+        spark.range(1).withColumns(filled).write.parquet(raw.path(table))
+    assert rows_of(raw["air_stations"], "estacion", "lat") == [("1", None)]
+    with pytest.raises(MissingColumnsError, match="peso_area"):
+        raw.verify(["belt_weights"])
 
 
 @pytest.mark.usefixtures("many_partitions")
