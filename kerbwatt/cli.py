@@ -1,4 +1,4 @@
-"""The command line: list and run queries, land published files, and follow feeds."""
+"""The command line: land files, run queries, publish the results, and follow feeds."""
 
 from __future__ import annotations
 
@@ -26,6 +26,7 @@ from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import build_session
 from kerbwatt.settings import Settings
 from kerbwatt.sources.database import Database
+from kerbwatt.sources.warehouse import Warehouse
 from kerbwatt.streaming.air import ReadingCorrectionsFeed, ZoneNo2Feed
 from kerbwatt.streaming.chargers import ChargerSupplyFeed
 from kerbwatt.streaming.fleet import FleetHistoryFeed, RegisterFileFeed
@@ -106,6 +107,12 @@ def _land(options: argparse.Namespace) -> None:
     land_files(build_session(options.master), options.published, options.data_dir, strict)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    database = _database()
+    warehouse = Warehouse(build_session(options.master), options.location)
+    publish.publish_warehouse(warehouse, database, _settings(options))
+
+
 def _follow(options: argparse.Namespace) -> None:
     city = Silver(build_session(options.master), options.data_dir, _settings(options))
     feed = FEEDS[options.feed](city, options.location)
@@ -125,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the queries").set_defaults(action=_list)
 
-    run = command("run", _run, "run a query on a folder of raw tables")
+    run = command("run", _run, "run a query on raw tables or a loaded warehouse")
     run.add_argument("query", choices=queries(), metavar="query")
     run.add_argument("data_dir")
     run.add_argument("--location", help="where the query stores its tables")
@@ -144,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("published")
     land.add_argument("data_dir")
 
+    copy = command("publish", _publish, "copy a loaded warehouse to the database KERBWATT_JDBC_URL")
+    copy.add_argument("location")
+
     follow = command("follow", _follow, "keep a stored table current from an inbox of raw files")
     follow.add_argument("feed", choices=FEEDS)
     follow.add_argument("data_dir", help="raw tables with the zones and stations to match against")

@@ -84,5 +84,4 @@ def recode(value: ColumnOrName, mapping: Mapping) -> Column:
 
 def zero_padded(code: ColumnOrName, width: int) -> Column:
     """A code as text of at least ``width`` digits. Unlike ``lpad``, it never cuts a longer one."""
-    digits = column(code).cast("string")
-    return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+    return F.when(F.isnotnull(code), F.format_string(f"%0{width}d", code))

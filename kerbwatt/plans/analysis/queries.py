@@ -1,4 +1,4 @@
-"""Analyses on a folder of raw tables. They only read; none changes or stores a table."""
+"""Analyses on raw tables or a loaded warehouse. They only read; none changes or stores a table."""
 
 from __future__ import annotations
 
@@ -26,21 +26,21 @@ def top_zones_year(
     spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the zones with the best yearly priority score."""
-    return rankings.best_of_year(Gold.from_raw(spark, data_dir, settings).scorecard, k)
+    return rankings.best_of_year(Gold.open(spark, data_dir, settings).scorecard, k)
 
 
 def top_zones_month(
     spark: SparkSession, data_dir: str, month: int = 1, k: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the best zones of one month, showing the score without and with NO2."""
-    return rankings.best_of_month(Gold.from_raw(spark, data_dir, settings).scored_months, month, k)
+    return rankings.best_of_month(Gold.open(spark, data_dir, settings).scored_months, month, k)
 
 
 def top_zones_rented(
     spark: SparkSession, data_dir: str, k: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the zones with the highest share of rented homes, which most need public charging."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return rankings.most_rented(gold.zone_months(rankings.RENTAL_MEASURES), k)
 
 
@@ -48,7 +48,7 @@ def top_zones_per_district(
     spark: SparkSession, data_dir: str, k: int = 3, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the best zones of every district with their investment and payback."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return rankings.best_per_district(gold.payback, gold.scorecard, k)
 
 
@@ -56,32 +56,32 @@ def score_sensitivity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how each zone's yearly score and rank move when one criterion counts double."""
-    months = Gold.from_raw(spark, data_dir, settings).scored_months
+    months = Gold.open(spark, data_dir, settings).scored_months
     return rankings.weight_sensitivity(months, settings.weights)
 
 
 def no2_rank_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each zone's yearly rank without and with the NO2 criterion."""
-    return rankings.no2_effect(Gold.from_raw(spark, data_dir, settings).scored_months)
+    return rankings.no2_effect(Gold.open(spark, data_dir, settings).scored_months)
 
 
 def pareto_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shortlist the zones that no other beats on all six criteria, whatever the weights."""
-    return rankings.unbeaten_zones(Gold.from_raw(spark, data_dir, settings).scorecard)
+    return rankings.unbeaten_zones(Gold.open(spark, data_dir, settings).scorecard)
 
 
 def criteria_correlation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how far the scoring criteria overlap across zones."""
-    return rankings.criteria_overlap(Gold.from_raw(spark, data_dir, settings).scorecard)
+    return rankings.criteria_overlap(Gold.open(spark, data_dir, settings).scorecard)
 
 
 def charger_supply_gap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare the public charging power each zone will need with the power already installed."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     housing, chargers = gold.silver[HOUSING], gold.silver[CHARGERS]
     return rollout.supply_gap(gold.forecast(), housing, chargers, settings.economics)
 
@@ -96,7 +96,7 @@ def payback_scenarios(
 ) -> DataFrame:
     """Recompute each zone's payback under a grid of prices, energy costs and coverage factors."""
     scenarios = rollout.scenario_grid(settings.economics, prices, costs, coverages)
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return rollout.scenario_outcomes(gold.payback_under(scenarios))
 
 
@@ -107,20 +107,20 @@ def budget_rollout(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Order the zones by priority and cut the running investment into budget phases."""
-    return rollout.budget_phases(Gold.from_raw(spark, data_dir, settings).payback, phase_budget)
+    return rollout.budget_phases(Gold.open(spark, data_dir, settings).payback, phase_budget)
 
 
 def allocate_chargers(
     spark: SparkSession, data_dir: str, stock_per_zone: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Share a limited stock of new chargers among zones by score, need and what they have."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return rollout.share_out_chargers(gold.payback, gold.scorecard, stock_per_zone)
 
 
 def district_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll score, demand, chargers and investment up to districts and the whole city."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return rollout.district_totals(gold.payback, gold.scorecard)
 
 
@@ -128,7 +128,7 @@ def dashboard_extracts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precompute the priority, investment, monthly and fleet panels at every geographic level."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     payback = gold.payback
     fleet = stack([gold.yearly_fleet, gold.forecast()])
     return dashboard.extracts(gold.scored_months, gold.scorecard, payback, fleet, settings.year)
@@ -136,7 +136,7 @@ def dashboard_extracts(
 
 def fleet_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track each zone's low-emission fleet from year to year."""
-    return fleet_trends.yearly_growth(Gold.from_raw(spark, data_dir, settings).yearly_fleet)
+    return fleet_trends.yearly_growth(Gold.open(spark, data_dir, settings).yearly_fleet)
 
 
 def fleet_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -149,7 +149,7 @@ def forecast_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Test the fleet forecast on the scored year, against a guess that nothing changes."""
-    yearly = Gold.from_raw(spark, data_dir, settings).yearly_fleet
+    yearly = Gold.open(spark, data_dir, settings).yearly_fleet
     return fleet_trends.backtest(yearly, settings.first_year, settings.year)
 
 

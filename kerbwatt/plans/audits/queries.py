@@ -26,7 +26,7 @@ def profile_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count how many rows of the wide fact have each indicator."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return coverage.overall(gold.zone_months(coverage.OVERALL_COUNTS.values()))
 
 
@@ -34,13 +34,13 @@ def profile_by_period(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show month by month how many zones have NO2, traffic, vehicle and income data."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return coverage.by_month(gold.zone_months(coverage.MONTHLY_COUNTS.values()))
 
 
 def profile_extent(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the size, time span and number of zones of the wide fact."""
-    return coverage.extent(Gold.from_raw(spark, data_dir, settings).zone_months(measures=()))
+    return coverage.extent(Gold.open(spark, data_dir, settings).zone_months(measures=()))
 
 
 def orphan_zone_keys(

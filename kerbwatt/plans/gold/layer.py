@@ -31,8 +31,8 @@ class Gold:
         self.settings = settings
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Gold:
-        """Plans that go all the way back to a folder of raw tables."""
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Gold:
+        """Plans over a folder of raw tables, or over the silver tables of a loaded warehouse."""
         return cls(spark, silver.Silver(spark, data_dir, settings), settings)
 
     def _join_sources(

@@ -1,4 +1,4 @@
-"""Gold jobs on a folder of raw tables.
+"""Gold jobs on raw tables or a loaded warehouse.
 
 Jobs with a ``location`` replace their table there, or in a scratch folder if none is given, and
 return it as stored. Values that break a key are stored beside it and logged, never removed.
@@ -28,14 +28,14 @@ def fact_zone_month(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the wide fact: every indicator for each zone and month of the scored year."""
-    return _store(star.WIDE, Gold.wide_fact, Gold.from_raw(spark, data_dir, settings), location)
+    return _store(star.WIDE, Gold.wide_fact, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_chargers(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the charging-site fact. Repeated and unmatched sites stay."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return _store(star.CHARGERS, Gold.charger_fact, gold, location)
 
 
@@ -43,7 +43,7 @@ def fact_demography(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the per-zone fact of income, age structure and housing tenure."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return _store(star.DEMOGRAPHY, Gold.demography_fact, gold, location)
 
 
@@ -51,7 +51,7 @@ def fact_fleet_history(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the yearly fleet fact, for the zones that are on the map."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return _store(star.FLEET_HISTORY, Gold.fleet_history_fact, gold, location)
 
 
@@ -59,7 +59,7 @@ def fact_air_quality(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the monthly NO2 fact."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return _store(star.AIR_QUALITY, Gold.air_quality_fact, gold, location)
 
 
@@ -67,7 +67,7 @@ def fact_traffic(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the monthly traffic fact."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return _store(star.TRAFFIC, Gold.traffic_fact, gold, location)
 
 
@@ -83,33 +83,33 @@ def fact_scores(
     def scores(gold: Gold) -> DataFrame:
         return score_fact(warehouse.replace(star.WIDE.name, gold.wide_fact()), settings.weights)
 
-    return star.store_fact(Gold.from_raw(spark, data_dir, settings), warehouse, star.SCORES, scores)
+    return star.store_fact(Gold.open(spark, data_dir, settings), warehouse, star.SCORES, scores)
 
 
 def fleet_forecast(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each zone's forecast low-emission fleet for the years up to the horizon."""
-    forecast = Gold.from_raw(spark, data_dir, settings).forecast()
+    forecast = Gold.open(spark, data_dir, settings).forecast()
     return Warehouse(spark, location).replace(star.FORECAST, forecast)
 
 
 def priority_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score each zone and month from 0 to 100 for new chargers, on six criteria."""
-    return Gold.from_raw(spark, data_dir, settings).scored_months.select(ZONE, MONTH, SCORE)
+    return Gold.open(spark, data_dir, settings).scored_months.select(ZONE, MONTH, SCORE)
 
 
 def priority_score_no2(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score each zone and month with NO2 as a seventh criterion, which favours polluted zones."""
-    months = Gold.from_raw(spark, data_dir, settings).scored_months
+    months = Gold.open(spark, data_dir, settings).scored_months
     return months.select(ZONE, MONTH, SCORE_WITH_NO2)
 
 
 def zone_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise the year per zone, and publish that to the session as ``v_scoring_barrio``."""
-    scorecard = Gold.from_raw(spark, data_dir, settings).scorecard
+    scorecard = Gold.open(spark, data_dir, settings).scorecard
     scorecard.createOrReplaceTempView(star.SCORECARD_VIEW)
     return scorecard
 
@@ -119,6 +119,6 @@ def charger_payback(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     The assumptions are those of ``settings.economics``.
     """
-    payback = Gold.from_raw(spark, data_dir, settings).payback
+    payback = Gold.open(spark, data_dir, settings).payback
     payback.createOrReplaceTempView(star.PAYBACK_VIEW)
     return payback

@@ -55,6 +55,17 @@ DEMOGRAPHY = StarTable("fact_demografia", "fact_demography", "id_fact_dem", (ZON
 FLEET_HISTORY = StarTable(
     "fact_vehiculos_historico", "fact_fleet_history", "id_fact_veh_hist", (ZONE,), (ZONE, "anio")
 )
+TABLES = (
+    GEOGRAPHY,
+    CALENDAR,
+    WIDE,
+    SCORES,
+    AIR_QUALITY,
+    TRAFFIC,
+    CHARGERS,
+    DEMOGRAPHY,
+    FLEET_HISTORY,
+)
 
 FORECAST = "fact_prediccion_vehiculos"
 SCORECARD_VIEW = "v_scoring_barrio"

@@ -1,4 +1,4 @@
-"""Models on a folder of raw tables. The same rows always give the same result."""
+"""Models on raw tables or a loaded warehouse. The same rows always give the same result."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ from kerbwatt.settings import DEFAULTS, Settings
 
 def adoption_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn the low-emission share to expect of each zone, to spot those that lag."""
-    return estimates.expected_adoption(Gold.from_raw(spark, data_dir, settings).scorecard)
+    return estimates.expected_adoption(Gold.open(spark, data_dir, settings).scorecard)
 
 
 def no2_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate monthly NO2 for all zones, most of which have no station."""
-    gold = Gold.from_raw(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings)
     return estimates.estimated_no2(gold.zone_months([estimates.NO2_LABEL, *estimates.NO2_FEATURES]))
 
 
@@ -25,4 +25,4 @@ def zone_segments(
     spark: SparkSession, data_dir: str, segments: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group zones with similar scoring profiles, so that each group can get its own plan."""
-    return segment_zones(Gold.from_raw(spark, data_dir, settings).scorecard, segments)
+    return segment_zones(Gold.open(spark, data_dir, settings).scorecard, segments)

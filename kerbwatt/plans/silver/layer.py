@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from kerbwatt.plans.silver.months import month_dimension
 from kerbwatt.plans.silver.sections import section_bridge
 from kerbwatt.runtime import concurrently, materialize, spread
 from kerbwatt.settings import DEFAULTS, Settings
+from kerbwatt.sources.paths import glob
 from kerbwatt.sources.raw import RawTables
 from kerbwatt.sources.warehouse import Layout, Warehouse
 
@@ -30,7 +31,11 @@ TRAFFIC = "silver_trafico_barrio_mes_m40"
 
 
 class Silver:
-    """The silver tables of one folder of raw tables, as lazy plans."""
+    """The silver tables of a folder of raw tables, as lazy plans.
+
+    The folder may also be a warehouse that a full refresh has loaded. Tables asked for by name
+    are then read as stored, which spares analyses the cleaning.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
@@ -39,8 +44,15 @@ class Silver:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The accepted rows of a table, by its stored name. A strict run audits them first."""
+        if self._is_warehouse:
+            return self.spark.read.parquet(f"{self.raw.folder}/{name}")
         return self.audit(name).rows if self.settings.strict else TABLES[name].build(self).rows
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        has_raw_tables = glob(self.spark, self.raw.path("*"))
+        return not has_raw_tables and bool(glob(self.spark, f"{self.raw.folder}/{GEOGRAPHY}"))
+
     def geography(self) -> Screened:
         """The zones on the map."""
         return zone_dimension(self.raw["zone_geography"])
@@ -99,16 +111,12 @@ class Silver:
         report, weights = self.raw["traffic_report"], self.raw["belt_weights"]
         return traffic.traffic_by_zone(report, weights, self.settings.year, self.settings.run_date)
 
-    def _verify_inputs(self, names: Sequence[str]) -> None:
-        self.raw.verify(source for name in names for source in TABLES[name].inputs)
-
     def materialized(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The accepted rows of the named tables, computed once and side by side."""
 
         def compute(name: str) -> DataFrame:
             return materialize(self[name])
 
-        self._verify_inputs(names)
         steps = [partial(compute, name) for name in names]
         return dict(zip(names, concurrently(self.spark, steps)))
 
@@ -122,9 +130,9 @@ class Silver:
     def store(self, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
         """Replace the named tables and their quarantine tables, and return them as stored.
 
-        Nothing is written until all inputs have been found and all tables have passed their audit.
+        Planning a table checks its inputs, so nothing is written until all inputs have been found
+        and all tables have passed their audit.
         """
-        self._verify_inputs(names)
         audits = concurrently(self.spark, [partial(self.audit, name) for name in names])
         tables, findings = [], []
         for name, audit in zip(names, audits):
@@ -135,27 +143,22 @@ class Silver:
 
 @dataclass(frozen=True)
 class SilverTable:
-    """How a table is built, which raw tables that takes, and how it is laid out in storage."""
+    """How a table is built, and how it is laid out in storage."""
 
     build: Callable[[Silver], Screened]
-    inputs: tuple[str, ...]
     layout: Layout = Layout()
 
 
 _BY_YEAR_AND_ZONE = Layout(folders=("ejercicio",), order=("cod_barrio",))
 
 TABLES = {
-    GEOGRAPHY: SilverTable(Silver.geography, ("zone_geography",)),
-    CALENDAR: SilverTable(Silver.calendar, ()),
-    CHARGERS: SilverTable(
-        Silver.chargers, ("charging_sites", "zone_list"), Layout(order=("cod_bar", "row_id"))
-    ),
-    FLEET: SilverTable(Silver.fleet, ("vehicle_register",), _BY_YEAR_AND_ZONE),
-    FLEET_HISTORY: SilverTable(Silver.fleet_history, ("vehicle_register",), _BY_YEAR_AND_ZONE),
-    HOUSING: SilverTable(Silver.housing, ("housing_grid", "zone_list")),
-    DEMOGRAPHY: SilverTable(
-        Silver.demography, ("section_indicator_grid", "section_outline_grid", "zone_list")
-    ),
-    AIR_QUALITY: SilverTable(Silver.air_quality, ("air_stations", "air_readings")),
-    TRAFFIC: SilverTable(Silver.traffic, ("traffic_report", "belt_weights")),
+    GEOGRAPHY: SilverTable(Silver.geography),
+    CALENDAR: SilverTable(Silver.calendar),
+    CHARGERS: SilverTable(Silver.chargers, Layout(order=("cod_bar", "row_id"))),
+    FLEET: SilverTable(Silver.fleet, _BY_YEAR_AND_ZONE),
+    FLEET_HISTORY: SilverTable(Silver.fleet_history, _BY_YEAR_AND_ZONE),
+    HOUSING: SilverTable(Silver.housing),
+    DEMOGRAPHY: SilverTable(Silver.demography),
+    AIR_QUALITY: SilverTable(Silver.air_quality),
+    TRAFFIC: SilverTable(Silver.traffic),
 }

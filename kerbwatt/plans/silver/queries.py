@@ -2,7 +2,8 @@
 
 Jobs with a ``location`` write there, or to a scratch folder if none is given: their findings as
 ``quarantine_<name>`` and, for the dimension and silver tables, the table itself. With
-``settings.strict`` they stop before writing if any row would be quarantined.
+``settings.strict`` they stop before writing if any row would be quarantined. All of them stop if
+a raw table or one of its required columns is missing.
 """
 
 from __future__ import annotations
@@ -152,9 +153,8 @@ def active_stations(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the active air-quality stations with their zone and the site id of their readings."""
-    silver = Silver(spark, data_dir, settings)
-    silver.raw.verify(["air_stations"])
-    return Warehouse(spark, location).admit("active_stations", silver.stations(), settings.strict)
+    stations = Silver(spark, data_dir, settings).stations()
+    return Warehouse(spark, location).admit("active_stations", stations, settings.strict)
 
 
 def silver_air_quality(

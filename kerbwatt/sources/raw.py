@@ -67,6 +67,9 @@ SCHEMAS = {
     for table, names in _COLUMNS.items()
 }
 
+# The tables that a full refresh reads. Undecoded files are ingested by jobs of their own.
+DECODED_TABLES = tuple(table for table in SCHEMAS if table != "source_files")
+
 # Columns that a table may lack; they are then read as null.
 _OPTIONAL = {"air_stations": ("nombre_estacion", "lat", "lon", "fecha_extraccion")}
 
@@ -101,4 +104,4 @@ class RawTables:
 
     def verify(self, tables: Iterable[str]) -> None:
         """Stop unless all these tables exist with their required columns. Reads no rows."""
-        concurrently(self.spark, [partial(self.__getitem__, name) for name in sorted(set(tables))])
+        concurrently(self.spark, [partial(self.__getitem__, name) for name in tables])

@@ -8,6 +8,7 @@ import pytest
 from kerbwatt import cli
 from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.settings import SectionPatch, Settings
+from kerbwatt.sources.database import Database
 from tests.comparing import assert_meets_spec, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -37,6 +38,24 @@ def test_run_stores_at_the_location_with_todays_date(spark, small_city, tmp_path
     assert started <= stored.first().fecha_carga <= date.today()
 
 
+def test_a_loaded_warehouse_can_be_queried_and_published(spark, small_city, tmp_path, monkeypatch):
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
+    cli.main(["run", "full_refresh", small_city, "--location", warehouse])
+    cli.main(["run", "district_rollup", warehouse, "--output", output])
+    assert_meets_spec(spark.read.parquet(output), "district_rollup", small_city)
+
+    database = Database.in_process()
+    monkeypatch.setenv("KERBWATT_JDBC_URL", database.url)
+    cli.main(["publish", warehouse])
+    published = {
+        "dim_tiempo": "dim_calendar",
+        "fact_indicadores_zonales": "fact_zone_month",
+        "v_modelo_economico": "charger_payback",
+    }
+    for table, spec in published.items():
+        assert_meets_spec(database.read(spark, table), spec, small_city)
+
+
 def test_run_refuses_what_a_query_cannot_use(small_city, monkeypatch):
     with pytest.raises(SystemExit, match="location"):
         cli.main(["run", "daily_readings", small_city, "--location", "anywhere"])
