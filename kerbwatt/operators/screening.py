@@ -55,7 +55,7 @@ class _Check(NamedTuple):
         return self.offenders(rows).select(*columns).toDF("action", "reason", "record")
 
 
-class _Share(NamedTuple):
+class _Share:
     """Marks rows that both the result and later checks are derived from."""
 
 
@@ -106,7 +106,11 @@ class Screened:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows that pass all rules, as a lazy plan."""
-        return reduce(lambda rows, step: step(rows), filter(callable, self.steps), self.source)
+        rows = self.source
+        for step in self.steps:
+            if not isinstance(step, _Check | _Share):
+                rows = step(rows)
+        return rows
 
     def audit(self) -> Audit:
         """The rows that pass all rules, together with the findings."""

@@ -52,6 +52,12 @@ def top_zones_per_district(
     return rankings.best_per_district(gold.payback, gold.scorecard, k)
 
 
+def score_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each zone's yearly score into the points that come from each criterion."""
+    months = Gold.open(spark, data_dir, settings).scored_months
+    return rankings.score_sources(months, settings.weights)
+
+
 def score_sensitivity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

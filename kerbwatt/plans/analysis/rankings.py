@@ -66,6 +66,20 @@ def best_per_district(payback: DataFrame, scorecard: DataFrame, k: int) -> DataF
     )
 
 
+def score_sources(scored_months: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Per zone and criterion, the points it adds to the yearly score and the months it counted."""
+    parts = (
+        F.struct(
+            F.lit(name).alias("criterio"),
+            F.avg(points).alias("aportacion"),
+            F.count(name).alias("meses_con_dato"),
+        )
+        for name, points in scoring.score_parts(weights).items()
+    )
+    zones = scored_months.groupBy(ZONE).agg(F.array(*parts).alias("parts"))
+    return zones.select(ZONE, F.inline("parts"))
+
+
 def _ranked_scenarios(yearly: DataFrame, kept: list[str]) -> DataFrame:
     """One row per zone and score column of ``yearly``, with the zone's rank by that score."""
     scores = yearly.unpivot(kept, None, "scenario", "scoring")

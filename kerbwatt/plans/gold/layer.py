@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.plans.gold import facts, scoring, wide
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
-from kerbwatt.plans.gold.payback import payback_sql, scenarios_sql
+from kerbwatt.plans.gold.payback import payback_sql
 from kerbwatt.plans.silver import layer as silver
 from kerbwatt.runtime import concurrently, materialize
 from kerbwatt.settings import DEFAULTS, Economics, Settings
@@ -109,16 +109,13 @@ class Gold:
         yearly = self.spark.sql(scoring.scorecard_sql("{months}"), months=self.scored_months)
         return materialize(yearly)
 
-    def _economic_model(self, template: Callable[..., str], assumptions: object) -> DataFrame:
+    def payback_under(self, scenarios: Sequence[Economics]) -> DataFrame:
+        """Chargers needed, investment, margin and payback time per zone and ``scenario``."""
         scorecard, forecast = concurrently(self.spark, [lambda: self.scorecard, self.forecast])
-        query = template("{scorecard}", "{forecast}", self.settings.horizon_year, assumptions)
+        query = payback_sql("{scorecard}", "{forecast}", self.settings.horizon_year, scenarios)
         return self.spark.sql(query, scorecard=scorecard, forecast=forecast)
 
     @cached_property
     def payback(self) -> DataFrame:
-        """Chargers needed, investment, margin and payback time per zone."""
-        return self._economic_model(payback_sql, self.settings.economics)
-
-    def payback_under(self, scenarios: Sequence[Economics]) -> DataFrame:
-        """:attr:`payback` once for each scenario, which is given in the struct ``scenario``."""
-        return self._economic_model(scenarios_sql, scenarios)
+        """:meth:`payback_under` the economics of the settings."""
+        return self.payback_under([self.settings.economics])

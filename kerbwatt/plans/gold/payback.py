@@ -33,7 +33,7 @@ def _literal(economics: Economics) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def scenarios_sql(
+def payback_sql(
     scorecard: str, forecast: str, horizon_year: int, scenarios: Sequence[Economics]
 ) -> str:
     """One row per zone with a forecast for ``horizon_year`` and per ``scenario``."""
@@ -66,8 +66,6 @@ def scenarios_sql(
     """
 
 
-def payback_sql(scorecard: str, forecast: str, horizon_year: int, economics: Economics) -> str:
-    """The model under one set of assumptions, best score first and unscored zones before all."""
-    model = scenarios_sql(scorecard, forecast, horizon_year, [economics])
-    order = "scoring DESC NULLS FIRST, fk_cod_bar"
-    return f"SELECT * EXCEPT (scenario) FROM ({model}) ORDER BY {order}"
+def ranked_sql(model: str) -> str:
+    """The published form of a single scenario: best score first, and unscored zones before all."""
+    return f"SELECT * EXCEPT (scenario) FROM {model} ORDER BY scoring DESC NULLS FIRST, fk_cod_bar"

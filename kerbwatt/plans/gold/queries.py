@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.plans.gold import star
 from kerbwatt.plans.gold.facts import MONTH, ZONE
 from kerbwatt.plans.gold.layer import Gold
+from kerbwatt.plans.gold.payback import ranked_sql
 from kerbwatt.plans.gold.scoring import SCORE, SCORE_WITH_NO2, score_fact
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.warehouse import Warehouse
@@ -119,6 +120,6 @@ def charger_payback(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     The assumptions are those of ``settings.economics``.
     """
-    payback = Gold.open(spark, data_dir, settings).payback
+    payback = spark.sql(ranked_sql("{model}"), model=Gold.open(spark, data_dir, settings).payback)
     payback.createOrReplaceTempView(star.PAYBACK_VIEW)
     return payback

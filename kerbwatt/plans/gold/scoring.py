@@ -63,20 +63,34 @@ INPUTS = (
 )
 
 
-def score(weights: Mapping[str, float], criteria: Sequence[Criterion] = CRITERIA) -> Column:
-    """The score of a row from :func:`with_scores`. Criteria not named in ``weights`` weigh 1."""
+def _weighted_terms(
+    weights: Mapping[str, float], criteria: Sequence[Criterion]
+) -> tuple[dict[str, str], str]:
+    """SQL for what each criterion earns, and for the most that the present ones could earn."""
     known = [criterion.name for criterion in ALL_CRITERIA]
     for name, weight in weights.items():
         if name not in known or not 0 <= weight < math.inf:
             raise ValueError(f"bad weight {name}={weight}: weigh any of {known} with 0 or more")
 
-    earned, possible = [], []
+    earned, possible = {}, []
     for criterion in criteria:
         weight = f"{float(weights.get(criterion.name, 1))!r}D"
         merit = criterion.name if criterion.benefit else f"(1 - {criterion.name})"
-        earned.append(f"coalesce({weight} * {merit}, 0)")
+        earned[criterion.name] = f"coalesce({weight} * {merit}, 0)"
         possible.append(f"if({criterion.name} IS NULL, 0, {weight})")
-    return F.expr(f"100 * try_divide({' + '.join(earned)}, {' + '.join(possible)})")
+    return earned, " + ".join(possible)
+
+
+def score(weights: Mapping[str, float], criteria: Sequence[Criterion] = CRITERIA) -> Column:
+    """The score of a row from :func:`with_scores`. Criteria not named in ``weights`` weigh 1."""
+    earned, possible = _weighted_terms(weights, criteria)
+    return F.expr(f"100 * try_divide({' + '.join(earned.values())}, {possible})")
+
+
+def score_parts(weights: Mapping[str, float]) -> dict[str, Column]:
+    """The points that each criterion adds to :func:`score`."""
+    earned, possible = _weighted_terms(weights, CRITERIA)
+    return {name: F.expr(f"100 * try_divide({part}, {possible})") for name, part in earned.items()}
 
 
 def with_scores(zone_months: DataFrame, weights: Mapping[str, float]) -> DataFrame:

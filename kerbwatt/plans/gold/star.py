@@ -14,7 +14,7 @@ from kerbwatt.operators.keys import ForeignKey, UniqueKey, offending_keys
 from kerbwatt.plans.gold.facts import MONTH, ZONE
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
 from kerbwatt.plans.gold.layer import Gold
-from kerbwatt.plans.gold.payback import payback_sql
+from kerbwatt.plans.gold.payback import payback_sql, ranked_sql
 from kerbwatt.plans.gold.scoring import SCORE, score_fact, scorecard_sql
 from kerbwatt.plans.silver import layer as silver
 from kerbwatt.runtime import concurrently, materialize
@@ -164,10 +164,9 @@ def publish_views(warehouse: Warehouse, settings: Settings) -> None:
         JOIN {warehouse.qualified(SCORES.name)} AS scores ON scores.id_fact = wide.id_fact
     )"""
     scorecard, forecast = map(warehouse.qualified, (SCORECARD_VIEW, FORECAST))
+    payback = payback_sql(scorecard, forecast, settings.horizon_year, [settings.economics])
     warehouse.publish_view(SCORECARD_VIEW, scorecard_sql(scored_months))
-    warehouse.publish_view(
-        PAYBACK_VIEW, payback_sql(scorecard, forecast, settings.horizon_year, settings.economics)
-    )
+    warehouse.publish_view(PAYBACK_VIEW, ranked_sql(f"({payback})"))
 
 
 def store_star(gold: Gold, warehouse: Warehouse) -> list[str]:

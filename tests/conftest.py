@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.runtime import build_session
+from kerbwatt.settings import DEFAULTS
 from tests.building import rewrite_city, roughen
 
 
@@ -72,3 +74,20 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps Spark from merging small partitions, so that small inputs span several."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def gold_by_folder():
+    return {}
+
+
+@pytest.fixture
+def shared_gold(monkeypatch, gold_by_folder):
+    """Lets all queries on a city start from one computation of its scores, to save time."""
+    open_gold = Gold.open
+
+    def open_once(spark, data_dir, settings):
+        assert settings == DEFAULTS
+        return gold_by_folder.setdefault(data_dir, open_gold(spark, data_dir))
+
+    monkeypatch.setattr(Gold, "open", open_once)

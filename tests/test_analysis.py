@@ -7,6 +7,8 @@ from kerbwatt.plans.analysis import geocoding, queries, rankings, rollout
 from kerbwatt.runtime import literal_table
 from tests.comparing import expected, rows_of
 
+pytestmark = pytest.mark.usefixtures("shared_gold")
+
 POINTS = "ubicacion string, cod_dis bigint, cod_bar bigint, lat double, lon double"
 
 

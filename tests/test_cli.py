@@ -47,13 +47,12 @@ def test_a_loaded_warehouse_can_be_queried_and_published(spark, small_city, tmp_
     database = Database.in_process()
     monkeypatch.setenv("KERBWATT_JDBC_URL", database.url)
     cli.main(["publish", warehouse])
-    published = {
-        "dim_tiempo": "dim_calendar",
-        "fact_indicadores_zonales": "fact_zone_month",
-        "v_modelo_economico": "charger_payback",
-    }
-    for table, spec in published.items():
-        assert_meets_spec(database.read(spark, table), spec, small_city)
+    for table, key, spec in [
+        ("dim_tiempo", "id", "dim_calendar"),
+        ("fact_indicadores_zonales", "id_fact", "fact_zone_month"),
+        ("v_modelo_economico", "fk_cod_bar", "charger_payback"),
+    ]:
+        assert_meets_spec(database.read(spark, table, key), spec, small_city)
 
 
 def test_run_refuses_what_a_query_cannot_use(small_city, monkeypatch):

@@ -11,6 +11,8 @@ from kerbwatt.plans.audits.queries import approx_register_profile
 from kerbwatt.plans.models import estimates, queries, segments
 from tests.comparing import expected, rows_of
 
+pytestmark = pytest.mark.usefixtures("shared_gold")
+
 
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))

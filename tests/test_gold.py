@@ -4,7 +4,7 @@ import pytest
 
 from kerbwatt.plans.gold import scoring
 from kerbwatt.plans.gold.forecast import FORECAST, fleet_forecast
-from kerbwatt.plans.gold.payback import payback_sql
+from kerbwatt.plans.gold.payback import payback_sql, ranked_sql
 from kerbwatt.runtime import literal_table
 from kerbwatt.settings import DEFAULTS, Economics
 from tests.comparing import rows_of
@@ -71,8 +71,9 @@ def payback(spark, zones, economics):
         "fk_cod_bar bigint, nombre_barrio string, nombre_distrito string, anio int, "
         f"scoring_final double, pct_alquiler double, {FORECAST} double",
     )
+    model = payback_sql("{scorecard}", "{forecast}", 2028, [economics])
     return spark.sql(
-        payback_sql("{scorecard}", "{forecast}", 2028, economics),
+        ranked_sql(f"({model})"),
         scorecard=table.drop("anio", FORECAST),
         forecast=table.select("fk_cod_bar", "anio", FORECAST),
     ).collect()

@@ -131,7 +131,7 @@ def test_publishing_twice_leaves_each_row_once(spark):
     rows = [(2**40 + number, "Peñalta " * (number % 100) or None) for number in range(2_500)]
     for _ in range(2):
         database.replace("zones", literal_table(spark, rows, PAIR))
-    assert rows_of(database.read(spark, "zones")) == rows
+    assert rows_of(database.read(spark, "zones", "code")) == rows
 
 
 def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
@@ -146,7 +146,7 @@ def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", send_twice_at_first)
     database = Database.in_process()
     database.replace("zones", literal_table(spark, [(1, "Sol")], PAIR))
-    assert rows_of(database.read(spark, "zones")) == [(1, "Sol")]
+    assert rows_of(database.read(spark, "zones", "code")) == [(1, "Sol")]
 
 
 def test_a_database_hides_its_login_and_refuses_odd_names(spark):
@@ -155,4 +155,4 @@ def test_a_database_hides_its_login_and_refuses_odd_names(spark):
     assert "invented" not in repr(database)
     assert "db.example" not in repr(database)
     with pytest.raises(ValueError, match="identifier"):
-        database.read(spark, "zones; --")
+        database.read(spark, "zones; --", "code")

@@ -5,6 +5,8 @@ import pytest
 from kerbwatt import cli, specs
 from tests.comparing import assert_meets_spec
 
+pytestmark = pytest.mark.usefixtures("shared_gold")
+
 QUERIES = cli.queries()
 
 
