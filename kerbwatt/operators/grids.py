@@ -2,17 +2,22 @@
 
 Every file has a header of its own, and there may be millions of files. Headers are therefore
 data that is joined to the rows; they never become the schema of a DataFrame.
+
+One file may hold a large part of all rows, so the unit of work is a block of a file's rows. What
+a block needs from the rest of its file, the header and the heading above it, is passed to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import ColumnOrName, empty_to_null, trimmed
-from kerbwatt.operators.joins import lookup
+
+BLOCK_ROWS = 8_192
+_BLOCK = ["file_name", "block"]
 
 
 def cell(position: int) -> Column:
@@ -25,6 +30,36 @@ def cell_under(name: str, names: ColumnOrName = "names") -> Column:
     return F.get("cells", (F.array_position(names, name) - 1).cast("int"))
 
 
+def in_blocks(grid: DataFrame) -> DataFrame:
+    """Add the ``block`` of its file that each row lies in."""
+    return grid.withColumn("block", F.expr(f"row_idx div {BLOCK_ROWS}"))
+
+
+def forward_fill(blocked: DataFrame, name: str) -> DataFrame:
+    """Replace nulls in column ``name`` by the nearest value above them in the same file.
+
+    Blocks are filled independently. Only the last value of each is carried over to later ones.
+    """
+    closing = F.expr(f"max_by(`{name}`, if(`{name}` IS NULL, NULL, row_idx)) AS _carried")
+    by_block = Window.partitionBy("file_name").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(_BLOCK)
+        .agg(closing)
+        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier))
+        .where("_carried IS NOT NULL")
+    )
+    above = Window.partitionBy(_BLOCK).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
+    filled = F.coalesce(F.last(name, ignorenulls=True).over(above), "_carried")
+    return blocked.join(carried, _BLOCK, "left").withColumn(name, filled).drop("_carried")
+
+
+def with_headers(blocked: DataFrame, headers: DataFrame, grid: DataFrame, how: str) -> DataFrame:
+    """Join rows of ``grid`` to their file's row in ``headers``, of which each block gets a copy."""
+    copies = in_blocks(grid).select(_BLOCK).distinct().join(headers, "file_name")
+    return blocked.join(copies, _BLOCK, how).drop("block")
+
+
 def two_row_headers(grid: DataFrame, upper_row: int) -> DataFrame:
     """Per file, ``header``: the trimmed ``upper`` and ``lower`` label of every column.
 
@@ -81,8 +116,9 @@ def promote_headers(grid: DataFrame, upper_row: int, leading_names: Sequence[str
     # Cells to the right of the header continue the numbering of its unnamed columns.
     known = F.coalesce(names, leading)
     overhang = _numbered(F.lit(""), F.expr("coalesce(unnamed, 0) + col_idx") - F.size(known))
+    body = in_blocks(grid.where(F.col("row_idx") > upper_row + 1))
     return (
-        lookup(grid.where(F.col("row_idx") > upper_row + 1), headers, ["file_name"])
+        with_headers(body, headers, grid, "left")
         .select("*", F.posexplode("cells").alias("col_idx", "cell_text"))
         .where("cell_text IS NOT NULL")
         .withColumn("column_name", F.coalesce(F.get(known, "col_idx"), overhang))

@@ -12,41 +12,10 @@ from kerbwatt.functions.text import ColumnOrName
 from kerbwatt.operators.joins import lookup
 from kerbwatt.runtime import literal_table, materialize
 
-FILL_BLOCK_ROWS = 65_536
-
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def forward_fill(
-    rows: DataFrame, name: str, sheet: str, position: str, block_rows: int = FILL_BLOCK_ROWS
-) -> DataFrame:
-    """Replace nulls in column ``name`` by the nearest value above them in the same sheet.
-
-    Sheets are cut into blocks of ``block_rows`` positions that are filled independently. Only
-    each block's last value is passed on to later blocks, so a long sheet uses many tasks.
-    """
-    blocked = rows.withColumn("_block", F.expr(f"`{position}` div {block_rows}"))
-    block = [sheet, "_block"]
-
-    closing = F.max_by(name, F.when(F.isnotnull(name), F.col(position)))
-    earlier = Window.partitionBy(sheet).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*block)
-        .agg(closing.alias("_carried"))
-        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier))
-        .where("_carried IS NOT NULL")
-    )
-
-    above = Window.partitionBy(*block).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocked.withColumn(name, F.last(name, ignorenulls=True).over(above))
-        .join(carried, block, "left")
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_block", "_carried")
-    )
-
-
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``place``. Each task sends on only its best k."""
     best = rows.orderBy(*order).limit(k)

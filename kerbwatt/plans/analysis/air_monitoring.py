@@ -18,10 +18,12 @@ _PLAUSIBLE_YEARS = (1900, 2100)
 def no2_quantiles(readings: DataFrame, active_stations: DataFrame) -> DataFrame:
     """The estimated median and upper percentiles of daily NO2 per district and year."""
     months = air.with_typed_keys(air.no2_only(readings)).where("ano IS NOT NULL")
-    placed = lookup(months, active_stations.select(SITE, "cod_dis").dropna(), [SITE], "inner")
+    districts = active_stations.select(SITE, "cod_dis").dropna()
     estimates = F.percentile_approx("valor", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        air.valid_days(placed)
+        lookup(months.withColumn("valid", air.valid_values()), districts, [SITE], "inner")
+        .withColumn("valor", F.explode_outer("valid"))
+        .where("valor IS NOT NULL")
         .groupBy("cod_dis", "ano")
         .agg(
             F.count("valor").alias("n_lecturas"),
@@ -48,7 +50,8 @@ def data_capture(readings: DataFrame) -> DataFrame:
         for month in range(1, 13)
     ]
     return (
-        dated.withColumn("days", air.valid_day_bits())
+        air.valid_days(dated)
+        .withColumn("days", F.expr("shiftleft(1L, dia - 1)"))
         .groupBy(SITE, "magnitud", "ano")
         .agg(F.expr(f"concat({', '.join(months)}) AS marks"))
         .where("contains(marks, '1')")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total, weighted_sums
-from kerbwatt.operators.columns import named
+from kerbwatt.operators.columns import named, with_parsed
 from kerbwatt.plans.gold.facts import ZONE
 from kerbwatt.plans.gold.forecast import trend_sums, trend_value
 from kerbwatt.plans.silver import fleet
@@ -40,17 +40,18 @@ def composition(register: DataFrame, age_year: int) -> DataFrame:
     """
     label = F.expr("CASE WHEN flag_cero THEN 'CERO' WHEN flag_eco THEN 'ECO' ELSE 'RESTO' END")
     years, aged = weighted_sums("edad_vehiculo", "contador")
+    keys = fleet.cleaned_keys()
     as_spelt = (
-        fleet.with_age(fleet.with_measures(register), age_year)
-        .groupBy(*fleet.ZONE_YEAR, "tipo_vehiculo", label.alias("etiqueta"))
+        fleet.with_age(fleet.with_measures(register.where(fleet.has_zone(keys.get))), age_year)
+        .groupBy("ejercicio", "cod_distrito", "tipo_vehiculo", label.alias("etiqueta"))
         .agg(*named({"vehiculos": total("contador"), "years": years, "aged": aged}))
     )
     parts = ("cod_distrito", "tipo_vehiculo", "etiqueta")
     subsets = chain.from_iterable(combinations(parts, size) for size in range(len(parts) + 1))
+    cleaned = {name: keys[name] for name in ("ejercicio", "cod_distrito")}
     return (
-        fleet.in_known_zones(as_spelt)
+        with_parsed(as_spelt, {**cleaned, "tipo_vehiculo": fleet.category("tipo_vehiculo")})
         .where("ejercicio IS NOT NULL")
-        .withColumn("tipo_vehiculo", fleet.category("tipo_vehiculo"))
         .groupingSets([("ejercicio", *subset) for subset in subsets], "ejercicio", *parts)
         .agg(
             F.grouping_id().cast("int").alias("nivel"),

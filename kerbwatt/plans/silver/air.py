@@ -64,18 +64,9 @@ def valid_days(readings: DataFrame) -> DataFrame:
     return with_parsed(days, {"valor": value}).where("valor IS NOT NULL").drop("flag")
 
 
-def day_values() -> Column:
-    """A raw row's 31 values as an array, with null for each day that is not valid."""
-    return F.zip_with(array_of(DAY_VALUES), array_of(DAY_FLAGS), _valid_value)
-
-
-def valid_day_bits() -> Column:
-    """A raw row's valid days as one number, in which bit 0 stands for day 1."""
-
-    def shift_in(bits: Column, value: Column) -> Column:
-        return bits * 2 + F.isnotnull(value).cast("bigint")
-
-    return F.aggregate(F.reverse(day_values()), F.lit(0).cast("bigint"), shift_in)
+def valid_values() -> Column:
+    """The values of a raw row's valid days, as an array."""
+    return F.array_compact(F.zip_with(array_of(DAY_VALUES), array_of(DAY_FLAGS), _valid_value))
 
 
 def row_totals(readings: DataFrame) -> DataFrame:
@@ -83,7 +74,7 @@ def row_totals(readings: DataFrame) -> DataFrame:
     days = F.size("valid")
     added = F.aggregate("valid", F.lit(0.0), lambda total, value: total + value)
     return (
-        readings.withColumn("valid", F.array_compact(day_values()))
+        readings.withColumn("valid", valid_values())
         .withColumns({"dias_validos": days.cast("bigint"), "suma_valores": F.when(days > 0, added)})
         .drop("valid", *DAY_VALUES, *DAY_FLAGS)
     )

@@ -115,41 +115,45 @@ def charger_dimension(
     ``zone_codes`` comes from :func:`zone_codes_by_name`. The list's own ``cod_bar`` is only the
     zone's number within its district, which is why names have to be matched.
     """
-    keyed = (
-        charging_sites.withColumnRenamed("cod_bar", "num_barrio")
-        .withColumns({"district_key": basic("distrito"), "zone_key": basic("barrio")})
-        .withColumn("zone_key", F.coalesce(recode("zone_key", corrections), "zone_key"))
-    )
-    located = lookup(keyed, zone_codes, _PLACE_KEYS)
     total_kw = F.aggregate("banks", F.lit(0.0), lambda kw, bank: kw + bank["units"] * bank["kw"])
-    unknown = F.lit(None).cast("double")
-    sites = (
-        _with_banks(located)
+    # The text is worked on before the lookup, whose shuffle may crowd one zone's sites together.
+    described = (
+        _with_banks(charging_sites)
         .withColumns({name: trimmed(name) for name in _TEXT_COLUMNS})
-        .select(
-            "row_id",
-            "id_punto",
-            "operador",
-            "distrito",
-            "barrio",
-            "cod_dis",
-            integer("num_barrio").alias("num_barrio"),
-            "cod_bar",
-            "ubicacion",
-            F.concat_ws(", ", "ubicacion", "distrito", F.lit(ADDRESS_SUFFIX)).alias(
-                "direccion_completa"
-            ),
-            "emplazamiento",
-            "numero_equipos",
-            "caracteristicas_equipo",
-            F.to_json(_unit_ratings()).alias("potencias_equipos_kw"),
-            F.when(F.size("banks") > 0, total_kw).alias("potencia_total_kw"),
-            F.array_max("banks.kw").alias("potencia_max_kw"),
-            unknown.alias("latitud"),
-            unknown.alias("longitud"),
-            "horario",
-            F.lit(SOURCE).alias("fuente"),
+        .withColumns(
+            {
+                "district_key": basic("distrito"),
+                "zone_key": basic("barrio"),
+                "num_barrio": integer("cod_bar"),
+                "potencias_equipos_kw": F.to_json(_unit_ratings()),
+                "potencia_total_kw": F.when(F.size("banks") > 0, total_kw),
+                "potencia_max_kw": F.array_max("banks.kw"),
+            }
         )
+        .withColumn("zone_key", F.coalesce(recode("zone_key", corrections), "zone_key"))
+        .drop("cod_bar")
+    )
+    sites = lookup(described, zone_codes, _PLACE_KEYS).selectExpr(
+        "row_id",
+        "id_punto",
+        "operador",
+        "distrito",
+        "barrio",
+        "cod_dis",
+        "num_barrio",
+        "cod_bar",
+        "ubicacion",
+        f"concat_ws(', ', ubicacion, distrito, '{ADDRESS_SUFFIX}') AS direccion_completa",
+        "emplazamiento",
+        "numero_equipos",
+        "caracteristicas_equipo",
+        "potencias_equipos_kw",
+        "potencia_total_kw",
+        "potencia_max_kw",
+        "double(NULL) AS latitud",
+        "double(NULL) AS longitud",
+        "horario",
+        f"'{SOURCE}' AS fuente",
     )
     return Screened(sites).shared().report("names fit no single zone", unmatched_places)
 

@@ -12,7 +12,7 @@ from kerbwatt.functions.text import SPACE, leading, matches
 from kerbwatt.operators import grids
 from kerbwatt.operators.columns import with_parsed
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.ordering import forward_fill, keep_first
+from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.screening import Screened
 from kerbwatt.runtime import materialize
 
@@ -45,15 +45,14 @@ def _sheet_headers(indicator_grid: DataFrame) -> DataFrame:
 
 def locate_sections(indicator_grid: DataFrame, bridge: DataFrame) -> DataFrame:
     """The first sheet row of every section, with its measures and its zone, null if unknown."""
-    rows = indicator_grid.withColumns(
+    rows = grids.in_blocks(indicator_grid).withColumns(
         {"distrito_id": leading(grids.cell(0), "[0-9]{2,}+"), "seccion_id": grids.cell(1)}
     )
-    sections = forward_fill(rows, "distrito_id", "file_name", "row_idx").where(
-        matches("seccion_id", "[0-9]{3}")
-    )
+    sections = grids.forward_fill(rows, "distrito_id").where(matches("seccion_id", "[0-9]{3}"))
+    headed = grids.with_headers(sections, _sheet_headers(indicator_grid), indicator_grid, "left")
     measures = {name: plain_number(grids.cell_under(name)) for name in (WEIGHT, *MEASURES)}
     # A section without a district is keyed by its number alone, which the bridge cannot hold.
-    measured = lookup(sections, _sheet_headers(indicator_grid), ["file_name"]).withColumns(
+    measured = headed.withColumns(
         {"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **measures}
     )
     # Both sides are already sorted by section. Left alone, Spark would size the bridge by the

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ SOURCE = "Padrón de vehículos - Ayuntamiento de Madrid"
 
 ZONE_YEAR = ("cod_barrio", "cod_distrito", "barrio", "distrito", "ejercicio")
 
+# What the register puts for a vehicle whose zone it does not know.
+_UNKNOWN_CODE = 0
+_UNKNOWN_NAME = "--"
+
 # Each flag is set if its column holds one of the keywords. Flags may overlap.
 _FLAG_KEYWORDS = {
     "flag_cero": ("clasificacion_ambiental", ["CERO"]),
@@ -78,18 +82,26 @@ def category(name: str) -> Column:
     return F.upper(trimmed_if_needed(name))
 
 
-def in_known_zones(rows: DataFrame) -> DataFrame:
-    """Clean the zone and year columns, and drop the rows that the register could not place."""
-    cleaned = {
+def cleaned_keys() -> dict[str, Column]:
+    """The zone and year columns with typed codes and standard spelling."""
+    return {
         "cod_barrio": integer("cod_barrio"),
         "cod_distrito": integer("cod_distrito"),
         "barrio": category("barrio"),
         "distrito": category("distrito"),
         "ejercicio": integer("ejercicio", "int"),
     }
-    return with_parsed(rows, cleaned).where(
-        "cod_barrio != 0 AND cod_distrito != 0 AND barrio IS DISTINCT FROM '--'"
-    )
+
+
+def has_zone(key: Callable[[str], Column]) -> Column:
+    """Whether the register could place a row, whose cleaned columns are given by ``key(name)``."""
+    coded = (key("cod_barrio") != _UNKNOWN_CODE) & (key("cod_distrito") != _UNKNOWN_CODE)
+    return coded & ~key("barrio").eqNullSafe(_UNKNOWN_NAME)
+
+
+def in_known_zones(rows: DataFrame) -> DataFrame:
+    """Clean the zone and year columns, and drop the rows that the register could not place."""
+    return with_parsed(rows, cleaned_keys()).where(has_zone(F.col))
 
 
 def clean_register(register: DataFrame, age_year: int) -> DataFrame:

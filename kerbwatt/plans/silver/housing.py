@@ -12,7 +12,7 @@ from kerbwatt.functions.numbers import grouped_integer, integer
 from kerbwatt.functions.text import SPACE, after_leading, replaced
 from kerbwatt.operators import grids
 from kerbwatt.operators.columns import stack
-from kerbwatt.operators.joins import collapse, lookup
+from kerbwatt.operators.joins import collapse
 from kerbwatt.operators.screening import Screened
 
 # Provenance stamped on every row.
@@ -55,10 +55,11 @@ def tenure_rows(housing_grid: DataFrame) -> Screened:
         .select("file_name", F.transform("header", tenure).alias("names"))
         .withColumn("missing", F.array_except(required, "names"))
     )
-    zone_rows = housing_grid.where(
+    zone_rows = grids.in_blocks(housing_grid).where(
         (F.col("row_idx") > _UPPER_HEADER_ROW + 1) & grids.cell(2).rlike(rf"\A{_ZONE_CODE}")
     )
-    rows = lookup(zone_rows, headers.where("size(missing) = 0"), ["file_name"], "inner").select(
+    complete = headers.where("size(missing) = 0")
+    rows = grids.with_headers(zone_rows, complete, housing_grid, "inner").select(
         "file_name",
         "row_idx",
         after_leading(grids.cell(1), _DISTRICT_CODE).alias("distrito"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import after_leading, leading, matches, replaced, trimmed, zero_padded
 from kerbwatt.operators.columns import stack
-from kerbwatt.operators.grids import cell
-from kerbwatt.operators.ordering import forward_fill, keep_first
+from kerbwatt.operators.grids import cell, forward_fill, in_blocks
+from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.reshape import explode_range
 from kerbwatt.runtime import literal_table
 from kerbwatt.settings import SectionPatch
@@ -47,7 +47,7 @@ def section_claims(outline_grid: DataFrame) -> DataFrame:
 
     compact = replaced(replaced(replaced("ranges", "De "), " y ", ","), " ")
     pieces = (
-        forward_fill(outline, "district", "file_name", "row_idx")
+        forward_fill(in_blocks(outline), "district")
         .where(F.col("label").rlike(rf"\A{_ZONE_ID}"))
         .select(
             "file_name",

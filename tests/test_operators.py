@@ -48,7 +48,8 @@ def test_missing_columns_are_named():
 
 
 @pytest.mark.parametrize("block_rows", [1, 7, 10_000])
-def test_forward_fill_is_the_same_for_any_block_size(spark, block_rows):
+def test_forward_fill_is_the_same_for_any_block_size(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(grids, "BLOCK_ROWS", block_rows)
     chance, rows, wanted = random.Random(1), [], []
     for sheet in "abc":
         last = None
@@ -58,8 +59,8 @@ def test_forward_fill_is_the_same_for_any_block_size(spark, block_rows):
             rows.append((sheet, position, value))
             wanted.append((sheet, position, last))
     chance.shuffle(rows)
-    table = literal_table(spark, rows, "sheet string, position bigint, value string")
-    filled = ordering.forward_fill(table, "value", "sheet", "position", block_rows)
+    table = literal_table(spark, rows, "file_name string, row_idx bigint, value string")
+    filled = grids.forward_fill(grids.in_blocks(table), "value").drop("block")
     assert rows_of(filled) == wanted
 
 
@@ -117,7 +118,8 @@ def test_ranges_expand_whole_even_when_long_or_at_the_limit(spark):
     assert rows_of(numbers, "n") == list(zip([*range(1, 10_001), top - 1, top]))
 
 
-def test_two_row_headers_name_every_cell(spark):
+def test_two_row_headers_name_every_cell(spark, monkeypatch):
+    monkeypatch.setattr(grids, "BLOCK_ROWS", 1)
     sheets = grid(
         spark,
         full={

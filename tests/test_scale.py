@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatt import runtime
+from kerbwatt.operators import grids
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
 from kerbwatt.plans.silver import layer
 from kerbwatt.plans.silver.layer import Silver
-from tests.comparing import executed_plan
+from tests.comparing import assert_meets_spec, executed_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -59,6 +60,15 @@ def test_silver_plans_force_no_broadcast_and_stay_in_the_jvm(spark, small_city,
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "spec"), [(layer.HOUSING, "silver_housing"), (layer.DEMOGRAPHY, "silver_demography")]
+)
+def test_files_that_span_many_blocks_read_the_same(spark, city, monkeypatch, configure, name, spec):
+    configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr(grids, "BLOCK_ROWS", 3)
+    assert_meets_spec(Silver(spark, city)[name], spec, city)
+
+
 def test_the_register_is_filtered_at_the_scan_and_summed_before_it_is_cleaned(spark, small_city):
     plan = final_plan(Silver(spark, small_city)[layer.FLEET].select("cod_barrio", "vehiculos_eco"))
     before_first_shuffle = plan.rpartition("Exchange")[2]
