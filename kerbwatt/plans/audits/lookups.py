@@ -40,7 +40,8 @@ def unmatched(silver: Silver) -> DataFrame:
         return _misses("housing", unknown, "distrito", "barrio")
 
     def sections_and_their_zones() -> DataFrame:
-        located = demography.locate_sections(raw["section_indicator_grid"], silver.bridge())
+        sheets, income_header = raw["section_indicator_grid"], silver.settings.income_header
+        located = demography.locate_sections(sheets, silver.bridge(), income_header)
         sections = materialize(located.select("distrito_id", "seccion_id", "nombre_barrio"))
         zoneless = sections.where("nombre_barrio IS NULL")
         zoned = sections.where("nombre_barrio IS NOT NULL")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.operators.columns import named
 from kerbwatt.operators.ordering import with_row_numbers
+from kerbwatt.plans.silver.demography import INCOME
 from kerbwatt.plans.silver.fleet import HISTORY_COUNTS
 
 ZONE = "fk_cod_bar"
@@ -38,10 +39,10 @@ def keyed(silver: DataFrame) -> DataFrame:
     return silver.toDF(*(_KEY_NAMES.get(name, name) for name in silver.columns))
 
 
-def demographic_means(income_indicator: str, ages: Iterable[str]) -> dict[str, str]:
+def demographic_means(ages: Iterable[str]) -> dict[str, str]:
     """Aggregates for income and the named age measures; ``indice_x`` reads ``indice_de_x``."""
     means = {name: f"avg({name.replace('_', '_de_')})" for name in ages}
-    return {"renta_media_hogar": f"avg(`{income_indicator}`)", **means}
+    return {"renta_media_hogar": f"avg({INCOME})", **means}
 
 
 def charger_fact(chargers: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def charger_fact(chargers: DataFrame) -> DataFrame:
     return with_row_numbers(sites, ["row_id"], "id_fact_recarga")
 
 
-def demography_fact(demography: DataFrame, housing: DataFrame, income_indicator: str) -> DataFrame:
+def demography_fact(demography: DataFrame, housing: DataFrame) -> DataFrame:
     """One row per zone and district with demographic figures, and the zone's housing if known."""
     ages = (
         "indice_juventud",
@@ -77,7 +78,7 @@ def demography_fact(demography: DataFrame, housing: DataFrame, income_indicator:
     zones = (
         keyed(demography)
         .groupBy(ZONE, DISTRICT)
-        .agg(*named(demographic_means(income_indicator, ages)))
+        .agg(*named(demographic_means(ages)))
         .join(keyed(housing).select(ZONE, *TENURE_SHARES, *named(dwellings)), ZONE, "left")
     )
     return with_row_numbers(zones, [ZONE, DISTRICT], "id_fact_dem")

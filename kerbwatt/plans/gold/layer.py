@@ -40,7 +40,7 @@ class Gold:
     ) -> DataFrame:
         """Reduce the sources side by side. Each is cut off from its long lineage before joining."""
         year = self.settings.year
-        sources = wide.sources(self.settings.income_indicator, measures)
+        sources = wide.sources(measures)
 
         def reduce(source: wide.Source) -> DataFrame:
             return materialize(source.per_zone(self.silver[source.table], year))
@@ -68,8 +68,7 @@ class Gold:
 
     def demography_fact(self) -> DataFrame:
         """Income, ages and tenure per zone."""
-        demography, housing = self.silver[silver.DEMOGRAPHY], self.silver[silver.HOUSING]
-        return facts.demography_fact(demography, housing, self.settings.income_indicator)
+        return facts.demography_fact(self.silver[silver.DEMOGRAPHY], self.silver[silver.HOUSING])
 
     def mapped_fleet_history(self) -> DataFrame:
         """The rows of the fleet-history fact without ids."""

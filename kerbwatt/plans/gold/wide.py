@@ -50,7 +50,7 @@ def _each(function: str, *names: str) -> dict[str, str]:
     return {name: f"{function}({name})" for name in names}
 
 
-def sources(income_indicator: str, only: Collection[str] | None = None) -> list[Source]:
+def sources(only: Collection[str] | None = None) -> list[Source]:
     """The sources of all measures in column order, or just what is needed for those in ``only``."""
     air = {name: name for name in facts.NO2_MEANS} | {
         "dias_validos_no2": "dias_validos_total",
@@ -63,7 +63,7 @@ def sources(income_indicator: str, only: Collection[str] | None = None) -> list[
         Source(silver.AIR_QUALITY, air, monthly=True),
         Source(silver.TRAFFIC, {name: name for name in facts.TRAFFIC_MEASURES}, monthly=True),
         Source(silver.HOUSING, _each("max", *dwellings, *facts.TENURE_SHARES)),
-        Source(silver.DEMOGRAPHY, facts.demographic_means(income_indicator, ages)),
+        Source(silver.DEMOGRAPHY, facts.demographic_means(ages)),
         Source(silver.FLEET, _each("sum", *vehicles) | _each("avg", *facts.FLEET_SHARES)),
         Source(silver.CHARGERS, SUPPLY),
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,20 +25,30 @@ _SITE_SCHEMA = (
 
 
 class FleetHistoryStore:
-    """The fleet history at a location, which takes in one register delivery at a time."""
+    """The fleet history at a location, which takes in each yearly register file once.
+
+    A delivery is named after the file years in it, so storing it also records them as merged.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         schema = f"{fleet.HISTORY_SCHEMA}, merge_action string, merged_by string"
         self.table = KeyedTable(spark, f"{location}/fleet_history", schema, ZONE_YEAR)
 
-    def merge(self, delivery: str, register_rows: DataFrame) -> None:
-        """Add the rows to the stored counts, unless a delivery of this name was merged before.
+    def merged_years(self) -> set[int]:
+        """The file years that the history already counts."""
+        return {int(year) for delivery in self.table.deliveries() for year in delivery.split("_")}
+
+    def merge(self, register: DataFrame, file_years: Iterable[int]) -> None:
+        """Add the rows of those files to the stored counts, skipping files merged before.
 
         Only the stored totals of the groups concerned are consulted, never earlier register rows.
         """
-        if self.table.has(delivery):
+        new_years = sorted(set(file_years) - self.merged_years())
+        if not new_years:
             return
-        arriving = materialize(fleet.history_counts(register_rows))
+        delivery = "_".join(map(str, new_years))
+        new_rows = register.where(F.col("file_year").isin(new_years))
+        arriving = materialize(fleet.history_counts(new_rows))
         merged = (
             stack([arriving, self.table.read(keys_of=arriving)])
             .groupBy(*ZONE_YEAR)
@@ -50,7 +62,7 @@ class FleetHistoryStore:
 
     def read(self) -> DataFrame:
         """The history, with whether the latest delivery inserted, updated or kept each row."""
-        is_latest = F.col("merged_by") == self.table.latest_delivery()
+        is_latest = F.col("merged_by").isin(self.table.deliveries()[-1:])
         action = F.when(is_latest, F.col("merge_action")).otherwise("kept")
         return self.table.read().select(*HISTORY_COLUMNS, action.alias("merge_action"))
 
@@ -92,7 +104,7 @@ class SiteStore:
 
     def upsert(self, delivery: str, chargers: DataFrame) -> None:
         """Insert the delivery's new sites and update those for which it has a newer row."""
-        if not self.sites.has(delivery):
+        if delivery not in self.sites.deliveries():
             self.sites.upsert(delivery, self.changes(delivery, chargers))
 
 
@@ -105,7 +117,8 @@ def merge_register_file(
     """
     register = RawTables(spark, data_dir)["vehicle_register"]
     store = FleetHistoryStore(spark, location or scratch_location(spark))
-    if store.table.latest_delivery() is None:
-        store.merge("initial", register.where(F.col("file_year") != file_year))
-    store.merge(f"file-{file_year}", register.where(F.col("file_year") == file_year))
+    if not store.merged_years():
+        all_years = register.agg(F.collect_set("file_year")).first()[0]
+        store.merge(register, set(all_years) - {file_year})
+    store.merge(register, [file_year])
     return store.read()

@@ -17,8 +17,9 @@ from kerbwatt.operators.screening import Screened
 from kerbwatt.runtime import materialize
 
 WEIGHT = "densidad_habitantes_ha"
+INCOME = "media"
 MEASURES = (
-    "media",
+    INCOME,
     "indice_de_juventud",
     "indice_de_envejecimiento",
     "indice_de_dependencia",
@@ -43,14 +44,15 @@ def _sheet_headers(indicator_grid: DataFrame) -> DataFrame:
     return headers.select("file_name", F.transform("header", name).alias("names"))
 
 
-def locate_sections(indicator_grid: DataFrame, bridge: DataFrame) -> DataFrame:
+def locate_sections(indicator_grid: DataFrame, bridge: DataFrame, income_header: str) -> DataFrame:
     """The first sheet row of every section, with its measures and its zone, null if unknown."""
     rows = grids.in_blocks(indicator_grid).withColumns(
         {"distrito_id": leading(grids.cell(0), "[0-9]{2,}+"), "seccion_id": grids.cell(1)}
     )
     sections = grids.forward_fill(rows, "distrito_id").where(matches("seccion_id", "[0-9]{3}"))
     headed = grids.with_headers(sections, _sheet_headers(indicator_grid), indicator_grid, "left")
-    measures = {name: plain_number(grids.cell_under(name)) for name in (WEIGHT, *MEASURES)}
+    headers = {name: name for name in (WEIGHT, *MEASURES)} | {INCOME: income_header}
+    measures = {name: plain_number(grids.cell_under(header)) for name, header in headers.items()}
     # A section without a district is keyed by its number alone, which the bridge cannot hold.
     measured = headed.withColumns(
         {"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **measures}
@@ -61,7 +63,7 @@ def locate_sections(indicator_grid: DataFrame, bridge: DataFrame) -> DataFrame:
     return keep_first(measured, ["nexo"], ["file_name", "row_idx"]).join(zones, "nexo", "left")
 
 
-def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame) -> Screened:
+def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame, income_header: str) -> Screened:
     """:func:`locate_sections` without the sections that have no zone, which are quarantined."""
 
     def files_without_weight(_: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame) -> Screened:
         return files.join(weighted, "file_name", "left_anti")
 
     return (
-        Screened(locate_sections(indicator_grid, bridge))
+        Screened(locate_sections(indicator_grid, bridge, income_header))
         .shared()
         .require(
             {

@@ -90,7 +90,8 @@ class Silver:
 
     def sections(self) -> Screened:
         """The demographic sheet row of each census section that has a zone."""
-        return demography.zoned_sections(self.raw["section_indicator_grid"], self.bridge())
+        sheets = self.raw["section_indicator_grid"]
+        return demography.zoned_sections(sheets, self.bridge(), self.settings.income_header)
 
     def demography(self) -> Screened:
         """Income and age structure, per zone."""

@@ -65,7 +65,7 @@ class Settings:
         horizon_year: Last forecast year; chargers are sized for it.
         strict: Stop before writing if any input row would be quarantined.
         weights: Score weight by criterion name; a criterion that is not listed weighs 1.
-        income_indicator: The demographic column that holds mean household income.
+        income_header: SQL-safe header of the demographic column with mean household income.
     """
 
     run_date: date = date(2026, 4, 15)
@@ -74,7 +74,7 @@ class Settings:
     horizon_year: int = 2028
     strict: bool = False
     weights: Mapping[str, float] = field(default_factory=dict)
-    income_indicator: str = "media"
+    income_header: str = "media"
     economics: Economics = Economics()
     zone_name_corrections: Mapping[str, str] = field(default_factory=ZONE_NAME_CORRECTIONS.copy)
     section_patches: tuple[SectionPatch, ...] = SECTION_PATCHES

@@ -38,13 +38,9 @@ class _DeliveryTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
 
-    def has(self, delivery: str) -> bool:
-        """Whether a delivery of this name has been stored in full."""
-        return any(commit.delivery == delivery for commit in self._commits())
-
-    def latest_delivery(self) -> str | None:
-        """The name of the last delivery that was stored in full."""
-        return next((commit.delivery for commit in reversed(self._commits())), None)
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that were stored in full, oldest first."""
+        return [commit.delivery for commit in self._commits()]
 
     def _commits(self) -> list[_Commit]:
         commits = []

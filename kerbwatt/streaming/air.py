@@ -78,7 +78,7 @@ class ReadingCorrectionsFeed(Feed):
         return air.with_typed_keys(air.row_totals(arriving))
 
     def store(self, delivery: str, batch: DataFrame) -> None:
-        if self.latest.has(delivery):
+        if delivery in self.latest.deliveries():
             return
         rules = {f"{name} is missing or unreadable": F.isnotnull(name) for name in _SERIES_MONTH}
         complete, findings = Screened(batch).shared().require(rules).audit()

@@ -32,7 +32,7 @@ class ChargerSupplyFeed(Feed):
 
     def store(self, delivery: str, batch: DataFrame) -> None:
         sites = self.site_store.sites
-        if sites.has(delivery):
+        if delivery in sites.deliveries():
             return
         cleaned = charger_dimension(batch, self.zone_codes, self.settings.zone_name_corrections)
         changed = materialize(self.site_store.changes(delivery, cleaned.rows))

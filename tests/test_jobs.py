@@ -136,8 +136,8 @@ def test_stored_lookups_skip_other_years_and_zones(spark, city):
 
 
 def test_a_register_file_is_merged_once(spark, rough_city, empty_city, tmp_path):
-    for data_dir in (rough_city, rough_city, empty_city):
-        merged = increments.merge_register_file(spark, data_dir, str(tmp_path))
+    for data_dir, file_year in [(rough_city, 2025)] * 2 + [(rough_city, 2023), (empty_city, 2025)]:
+        merged = increments.merge_register_file(spark, data_dir, str(tmp_path), file_year)
         assert_meets_spec(merged, "merged_fleet_totals", rough_city)
     later = increments.merge_register_file(spark, empty_city, str(tmp_path), file_year=2026)
     assert rows_of(later, "merge_action") == [("kept",)] * merged.count()
