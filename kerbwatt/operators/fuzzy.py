@@ -1,55 +1,94 @@
 """Finding the nearest name by edit distance without comparing every pair.
 
-A name cut into k + 1 pieces keeps at least one of them whole under k edits, and close to its
-place. Joining on those pieces therefore misses no match (Li, Deng, Wang and Feng, "Pass-Join",
-VLDB 2011).
+Names are joined on signatures that any two names within k edits are sure to share:
+
+- Deleting at most k characters from each makes them equal. Such variants match little besides
+  true neighbours, however many names there are, but there are many of them.
+- Cut into k + 1 pieces, one name keeps a piece whole and close to its place in the other (Li, Deng,
+  Wang and Feng, "Pass-Join", VLDB 2011). Pieces serve where the variants would be too many.
+
+The search widens one edit at a time, for just the names that have found nothing yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import stack
+from kerbwatt.operators.joins import lookup
 from kerbwatt.runtime import materialize
 
+# Within these limits a name has at most about two thousand variants.
+_VARIANT_EDITS = 2
+_VARIANT_LENGTH = 64
+
+
+def _variants(name: str, edits: int) -> Column:
+    """Hashes of all that is left of a name after deleting up to ``edits`` characters."""
+
+    def with_one_less(text: Column) -> Column:
+        # The position past the end deletes nothing, which keeps the text itself.
+        positions = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1))
 
-def _signatures(text: str, edits: int, cuts: list[tuple[int, int, int]]) -> str:
-    """SQL for the hashes of the pieces of ``text``, one for each cut.
+    variants = F.array(name)
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
+    return F.transform(variants, lambda variant: F.xxhash64(variant))
 
-    A cut names how much longer the text is than the name sought, which piece of that name is
-    meant, and how far the piece has moved.
+
+def _pieces(name: str, edits: int, cuts: list[tuple[int, int, int]]) -> Column:
+    """Hashes of pieces of a name, one for each cut.
+
+    A cut says how much longer this name is than its partner, which of the partner's pieces is
+    meant, and how far that piece has moved.
     """
-    table = ", ".join(f"struct({g} AS growth, {p} AS piece, {s} AS shift)" for g, p, s in cuts)
-    length = f"(length({text}) - cut.growth)"
-    start, end = (f"int((cut.piece + {step}) * {length} div {edits + 1})" for step in (0, 1))
-    piece = f"substring({text}, {start} + cut.shift + 1, {end} - {start})"
-    signature = f"xxhash64({length}, cut.piece, {piece})"
-    return f"array_distinct(transform(array({table}), cut -> {signature}))"
 
+    def piece(cut: Column) -> Column:
+        length, number, shift = F.length(name) - cut[0], cut[1], cut[2]
+        start, end = (((number + step) * length / (edits + 1)).cast("int") for step in (0, 1))
+        return F.xxhash64(length, number, F.substring(name, start + shift + 1, end - start))
 
-def _nearest_within(
-    names: DataFrame, catalogue: DataFrame, block: str, name: str, edits: int
-) -> DataFrame:
-    """``names`` with ``_best``, the least (distance, suggestion) within ``edits``, or null."""
-    in_place = [(0, piece, 0) for piece in range(edits + 1)]
+    table = F.expr(f"array({', '.join(f'array{cut}' for cut in cuts)})")
+    return F.array_distinct(F.transform(table, piece))
+
+
+def _signatures(name: str, edits: int) -> tuple[Column, Column]:
+    """The signatures of a sought name, and those of a listed name."""
+    in_place = [(0, number, 0) for number in range(edits + 1)]
     # Some whole piece has at most as many edits before it as there are pieces before it, and
     # likewise after it, which bounds its shift from both ends.
     moved = [
-        (growth, piece, shift)
+        (growth, number, shift)
         for growth in range(-edits, edits + 1)
-        for piece in range(edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(growth - shift) <= edits - piece
+        for number in range(edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(growth - shift) <= edits - number
     ]
-    sought = names.dropna(subset=[block, name]).selectExpr(
-        block, name, f"explode({_signatures(name, edits, moved)}) AS piece"
+    sought, listed = _pieces(name, edits, moved), _pieces(name, edits, in_place)
+    if edits > _VARIANT_EDITS:
+        return sought, listed
+    length, variants = F.length(name), _variants(name, edits)
+    return (
+        F.when(length <= _VARIANT_LENGTH, variants).otherwise(sought),
+        F.when(length <= _VARIANT_LENGTH + edits, F.concat(variants, listed)).otherwise(listed),
     )
-    known = catalogue.selectExpr(
-        block, f"{name} AS suggestion", f"explode({_signatures(name, edits, in_place)}) AS piece"
+
+
+def _nearest_within(
+    names: DataFrame, catalogue: DataFrame, block: str, name: str, edits: int
+) -> DataFrame:
+    """``names`` with ``_best``, the least (distance, suggestion) within ``edits``, or null."""
+    of_sought, of_listed = _signatures(name, edits)
+    sought = names.select(block, name).dropna().withColumn("signature", F.explode(of_sought))
+    listed = (
+        lookup(catalogue, names.select(block).distinct(), [block], "left_semi")
+        .repartition(catalogue.sparkSession.sparkContext.defaultParallelism, block, name)
+        .select(block, F.col(name).alias("suggestion"), F.explode(of_listed).alias("signature"))
     )
     best = (
-        sought.join(known.hint("merge"), [block, "piece"])
+        sought.join(listed.hint("merge"), ["signature", block])
         .withColumn("distance", F.levenshtein(name, "suggestion", edits))
         .where("distance >= 0")
         .groupBy(block, name)
@@ -66,17 +105,11 @@ def nearest_names(
     Both tables have the columns ``block`` and ``name``. Ties go to the first suggestion in
     code-point order; with none within ``max_edits``, both new columns are null.
     """
-    names = materialize(names)
-    catalogue = catalogue.select(block, name).dropna().distinct()
-    found = _nearest_within(names, catalogue, block, name, min(max_edits, 1))
-    if max_edits > 1:
-        # Most misspellings are one edit away, where pieces are long and match little else.
-        found = materialize(found)
-        further = found.where("_best IS NULL").drop("_best")
-        found = stack(
-            [
-                found.where("_best IS NOT NULL"),
-                _nearest_within(further, catalogue, block, name, max_edits),
-            ]
-        )
-    return found.select(*names.columns, "_best.suggestion", "_best.distance")
+    catalogue = materialize(catalogue.select(block, name).dropna().distinct())
+    open_names, settled = materialize(names), []
+    for edits in range(1, max_edits):
+        tried = materialize(_nearest_within(open_names, catalogue, block, name, edits))
+        settled.append(tried.where("_best IS NOT NULL"))
+        open_names = tried.where("_best IS NULL").drop("_best")
+    settled.append(_nearest_within(open_names, catalogue, block, name, max_edits))
+    return stack(settled).select(*names.columns, "_best.suggestion", "_best.distance")

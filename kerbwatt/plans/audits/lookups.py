@@ -40,8 +40,7 @@ def unmatched(silver: Silver) -> DataFrame:
         return _misses("housing", unknown, "distrito", "barrio")
 
     def sections_and_their_zones() -> DataFrame:
-        sheets, income_header = raw["section_indicator_grid"], silver.settings.income_header
-        located = demography.locate_sections(sheets, silver.bridge(), income_header)
+        located = demography.with_zone(silver.sheet_sections().rows, silver.bridge())
         sections = materialize(located.select("distrito_id", "seccion_id", "nombre_barrio"))
         zoneless = sections.where("nombre_barrio IS NULL")
         zoned = sections.where("nombre_barrio IS NOT NULL")

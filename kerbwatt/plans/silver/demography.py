@@ -44,44 +44,44 @@ def _sheet_headers(indicator_grid: DataFrame) -> DataFrame:
     return headers.select("file_name", F.transform("header", name).alias("names"))
 
 
-def locate_sections(indicator_grid: DataFrame, bridge: DataFrame, income_header: str) -> DataFrame:
-    """The first sheet row of every section, with its measures and its zone, null if unknown."""
+def sheet_sections(indicator_grid: DataFrame, income_header: str) -> Screened:
+    """The first sheet row of every section, with its measures and the names of all its cells."""
     rows = grids.in_blocks(indicator_grid).withColumns(
         {"distrito_id": leading(grids.cell(0), "[0-9]{2,}+"), "seccion_id": grids.cell(1)}
     )
     sections = grids.forward_fill(rows, "distrito_id").where(matches("seccion_id", "[0-9]{3}"))
-    headed = grids.with_headers(sections, _sheet_headers(indicator_grid), indicator_grid, "left")
-    headers = {name: name for name in (WEIGHT, *MEASURES)} | {INCOME: income_header}
-    measures = {name: plain_number(grids.cell_under(header)) for name, header in headers.items()}
+    headers = _sheet_headers(indicator_grid)
+    sources = {name: name for name in (WEIGHT, *MEASURES)} | {INCOME: income_header}
+    measures = {name: plain_number(grids.cell_under(source)) for name, source in sources.items()}
     # A section without a district is keyed by its number alone, which the bridge cannot hold.
-    measured = headed.withColumns(
+    measured = grids.with_headers(sections, headers, indicator_grid, "left").withColumns(
         {"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **measures}
     )
-    # Both sides are already sorted by section. Left alone, Spark would size the bridge by the
-    # unexpanded outline and could broadcast far more than it thinks.
-    zones = bridge.select("nexo", "distrito_nombre", "nombre_barrio").hint("merge")
-    return keep_first(measured, ["nexo"], ["file_name", "row_idx"]).join(zones, "nexo", "left")
-
-
-def zoned_sections(indicator_grid: DataFrame, bridge: DataFrame, income_header: str) -> Screened:
-    """:func:`locate_sections` without the sections that have no zone, which are quarantined."""
 
     def files_without_weight(_: DataFrame) -> DataFrame:
-        weighted = _sheet_headers(indicator_grid).where(F.array_contains("names", WEIGHT))
+        weighted = headers.where(F.array_contains("names", WEIGHT))
         files = indicator_grid.select("file_name").distinct()
         return files.join(weighted, "file_name", "left_anti")
 
-    return (
-        Screened(locate_sections(indicator_grid, bridge, income_header))
-        .shared()
-        .require(
-            {
-                "section has no district": F.isnotnull("distrito_id"),
-                "section is in no zone": F.isnotnull("nombre_barrio"),
-            }
-        )
-        .report("file lacks the density column", files_without_weight)
-    )
+    first = keep_first(measured, ["nexo"], ["file_name", "row_idx"])
+    return Screened(first).report("file lacks the density column", files_without_weight)
+
+
+def with_zone(sections: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Add the names of each section's district and zone; null if the bridge lacks it."""
+    # Both sides are already sorted by section. Left alone, Spark would size the bridge by the
+    # unexpanded outline and could broadcast far more than it thinks.
+    zones = bridge.select("nexo", "distrito_nombre", "nombre_barrio").hint("merge")
+    return sections.join(zones, "nexo", "left")
+
+
+def zoned_sections(sections: Screened, bridge: DataFrame) -> Screened:
+    """The sections with their zone. Those that have none are quarantined."""
+    rules = {
+        "section has no district": F.isnotnull("distrito_id"),
+        "section is in no zone": F.isnotnull("nombre_barrio"),
+    }
+    return sections.transform(with_zone, bridge).shared().require(rules)
 
 
 def section_columns(sections: DataFrame) -> DataFrame:

@@ -88,10 +88,15 @@ class Silver:
         """The zone of each census section."""
         return section_bridge(self.raw["section_outline_grid"], self.settings.section_patches)
 
-    def sections(self) -> Screened:
-        """The demographic sheet row of each census section that has a zone."""
+    def sheet_sections(self) -> Screened:
+        """The demographic sheet row of each census section."""
         sheets = self.raw["section_indicator_grid"]
-        return demography.zoned_sections(sheets, self.bridge(), self.settings.income_header)
+        return demography.sheet_sections(sheets, self.settings.income_header)
+
+    def sections(self) -> Screened:
+        """The census sections that have a zone."""
+        sections, bridge = concurrently(self.spark, [self.sheet_sections, self.bridge])
+        return demography.zoned_sections(sections, bridge)
 
     def demography(self) -> Screened:
         """Income and age structure, per zone."""

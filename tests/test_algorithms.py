@@ -81,8 +81,10 @@ def edit_distance(left, right):
     )
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 3])
-def test_nearest_names_miss_no_match(spark, max_edits):
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
+def test_nearest_names_miss_no_match(spark, monkeypatch, max_edits):
+    # Names then fall on both sides of the switch from variants to pieces.
+    monkeypatch.setattr("kerbwatt.operators.fuzzy._VARIANT_LENGTH", 5)
     chance = random.Random(7)
 
     def some_names(count):

@@ -203,7 +203,7 @@ def zoned_sections(spark, bridge):
             7: [None, "003", None, "..", "4"],
         },
     )
-    return demography.zoned_sections(sheets, bridge, "media")
+    return demography.zoned_sections(demography.sheet_sections(sheets, "media"), bridge)
 
 
 def test_demography_weights_sections_by_density(spark, zoned_sections):
@@ -218,9 +218,9 @@ def test_demography_weights_sections_by_density(spark, zoned_sections):
     ]
 
 
-def test_income_can_come_from_another_column(spark, bridge):
+def test_income_can_come_from_another_column(spark):
     sheets = grid(spark, a={5: [None, None, "Media", "Renta neta"], 6: ["01", "001", "44", "9000"]})
-    assert demography.zoned_sections(sheets, bridge, "renta_neta").rows.first().media == 9000
+    assert demography.sheet_sections(sheets, "renta_neta").rows.first().media == 9000
 
 
 def test_a_new_numeric_column_is_averaged_and_a_spoilt_one_reported(spark, zoned_sections):
