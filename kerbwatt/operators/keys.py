@@ -64,7 +64,7 @@ def count_key_values(tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey])
 
 
 def summarise_keys(key_values: DataFrame) -> DataFrame:
-    """One row per key of :func:`count_key_values`: its null rows, repeats and verdict."""
+    """One row per key of :func:`count_key_values`: its null rows, repeats and outcome."""
     repeated = F.expr("key_value IS NOT NULL AND n > 1")
     return key_values.groupBy("table_name", "key_kind").agg(
         total("n").alias("row_count"),
@@ -103,7 +103,7 @@ def count_foreign_values(tables: Mapping[str, DataFrame], keys: Sequence[Foreign
 
 
 def summarise_foreign_keys(foreign_values: DataFrame) -> DataFrame:
-    """One row per key of :func:`count_foreign_values`: its null rows, orphans and verdict."""
+    """One row per key of :func:`count_foreign_values`: its null rows, orphans and outcome."""
     return foreign_values.groupBy("table_name", "column_name").agg(
         total("n").alias("row_count"),
         total("n", where=F.isnull("key_value")).alias("null_rows"),

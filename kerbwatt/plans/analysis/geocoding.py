@@ -1,8 +1,8 @@
 """Coordinates for charging sites, from a table of known points instead of a web service.
 
 A site takes the mean position of the known points that share the most with its address: the same
-house, else the same street, zone or district. ``precision`` says which, so that a map can tell a
-surveyed position from a rough one.
+house, else the same street, zone or district. ``precision`` says which, so that a map can tell an
+exact position from a rough one.
 """
 
 from __future__ import annotations

@@ -181,7 +181,7 @@ def geocode_charging_sites(
     """Place each charging site as precisely as the known points allow.
 
     The air-quality stations are the only points in the raw tables, which is mostly enough for a
-    zone or district. ``address_points`` names a Parquet table of surveyed addresses to add.
+    zone or district. ``address_points`` names a Parquet table of located addresses to add.
     """
     silver = Silver(spark, data_dir, settings)
     points = geocoding.station_points(silver.raw["air_stations"])

@@ -13,7 +13,7 @@ from kerbwatt.runtime import materialize
 ROW_RULES = ("zone_found", "zone_unique", "main_dwellings", "shares_sum")
 
 
-def judged_rows(housing_grid: DataFrame, zone_list: DataFrame) -> DataFrame:
+def checked_rows(housing_grid: DataFrame, zone_list: DataFrame) -> DataFrame:
     """Every zone row of the reports, with the array ``broken_rules``."""
     reported = housing.tenure_rows(housing_grid).rows
     rows = materialize(housing.with_name_pair(reported, "distrito", "barrio"))
@@ -32,12 +32,12 @@ def judged_rows(housing_grid: DataFrame, zone_list: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(judged: DataFrame, zone_list: DataFrame) -> DataFrame:
+def rule_totals(checked: DataFrame, zone_list: DataFrame) -> DataFrame:
     """The violations of each row rule, and by how many rows reports and zone list differ."""
     listed = zone_list.agg(F.count(F.lit(1))).scalar()
     counts = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in ROW_RULES)
     return (
-        judged.agg(*counts, F.count(F.lit(1)).alias("row_count"))
+        checked.agg(*counts, F.count(F.lit(1)).alias("row_count"))
         .withColumn("row_count", F.abs(F.col("row_count") - listed))
         .unpivot([], None, "rule_name", "violations")
         .withColumn("passed", F.col("violations") == 0)

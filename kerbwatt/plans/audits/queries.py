@@ -95,18 +95,18 @@ def check_housing_rules(
     :func:`housing_violations` lists the offending rows.
     """
     raw = RawTables(spark, data_dir)
-    judged = housing_rules.judged_rows(raw["housing_grid"], raw["zone_list"])
-    verdicts = housing_rules.verdicts(judged, raw["zone_list"])
+    checked = housing_rules.checked_rows(raw["housing_grid"], raw["zone_list"])
+    totals = housing_rules.rule_totals(checked, raw["zone_list"])
     if settings.strict:
-        raise_if_any(verdicts.where("NOT passed"), "housing rules fail")
-    return verdicts
+        raise_if_any(totals.where("NOT passed"), "housing rules fail")
+    return totals
 
 
 def housing_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of the housing reports that break a rule, with the rules they break."""
     raw = RawTables(spark, data_dir)
-    judged = housing_rules.judged_rows(raw["housing_grid"], raw["zone_list"])
-    broken = judged.where("size(broken_rules) > 0")
+    checked = housing_rules.checked_rows(raw["housing_grid"], raw["zone_list"])
+    broken = checked.where("size(broken_rules) > 0")
     return broken.withColumn("broken_rules", F.array_join("broken_rules", ","))
 
 

@@ -90,8 +90,7 @@ def daily_readings(readings: DataFrame) -> DataFrame:
 def station_month_no2(readings: DataFrame, years: Sequence[int]) -> DataFrame:
     """Mean NO2 and the number of valid days per station and month. Resent rows count again."""
     months = (
-        with_typed_keys(no2_only(readings))
-        .where(F.col("ano").isin(*years))
+        with_typed_keys(no2_only(readings).where(integer("ano", "int").isin(*years)))
         .withColumn("id_tiempo", period_key("ano", "mes"))
         .dropna(subset=list(STATION_MONTH))
     )

@@ -38,11 +38,11 @@ def test_a_site_takes_the_finest_position_known(spark):
     assert [row[-3:] for row in rows_of(placed)] == [site[-1] for site in sites]
 
 
-def test_surveyed_addresses_improve_on_the_stations(spark, city, tmp_path):
+def test_located_addresses_improve_on_the_stations(spark, city, tmp_path):
     sites = expected("dim_chargers", city).to_pandas().dropna(subset=["cod_dis", "ubicacion"])
     site = sites.iloc[0]
-    surveyed = [(site.ubicacion, int(site.cod_dis), None, 1.0, 2.0)]
-    literal_table(spark, surveyed, POINTS).write.parquet(str(tmp_path / "points"))
+    located = [(site.ubicacion, int(site.cod_dis), None, 1.0, 2.0)]
+    literal_table(spark, located, POINTS).write.parquet(str(tmp_path / "points"))
     placed = queries.geocode_charging_sites(spark, city, str(tmp_path / "points")).collect()
     assert len({row.row_id for row in placed}) == len(placed) == len(expected("dim_chargers", city))
     assert [row[-3:] for row in placed if row.row_id == site.row_id] == [(1.0, 2.0, "portal")]
