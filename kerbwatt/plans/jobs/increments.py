@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,20 +32,20 @@ class FleetHistoryStore:
         schema = f"{fleet.HISTORY_SCHEMA}, merge_action string, merged_by string"
         self.table = KeyedTable(spark, f"{location}/fleet_history", schema, ZONE_YEAR)
 
-    def merged_years(self) -> set[int]:
+    def merged_years(self) -> list[int]:
         """The file years that the history already counts."""
-        return {int(year) for delivery in self.table.deliveries() for year in delivery.split("_")}
+        return [int(year) for delivery in self.table.deliveries() for year in delivery.split("_")]
 
-    def merge(self, register: DataFrame, file_years: Iterable[int]) -> None:
-        """Add the rows of those files to the stored counts, skipping files merged before.
+    def merge(self, register_files: DataFrame) -> None:
+        """Add the rows of whole files to the stored counts, skipping files merged before.
 
         Only the stored totals of the groups concerned are consulted, never earlier register rows.
         """
-        new_years = sorted(set(file_years) - self.merged_years())
+        new_rows = register_files.where(~F.col("file_year").isin(self.merged_years()))
+        new_years = sorted(year for (year,) in new_rows.select("file_year").distinct().collect())
         if not new_years:
             return
         delivery = "_".join(map(str, new_years))
-        new_rows = register.where(F.col("file_year").isin(new_years))
         arriving = materialize(fleet.history_counts(new_rows))
         merged = (
             stack([arriving, self.table.read(keys_of=arriving)])
@@ -60,10 +58,10 @@ class FleetHistoryStore:
         )
         self.table.upsert(delivery, fleet.with_shares(merged))
 
-    def read(self) -> DataFrame:
-        """The history, with whether the latest delivery inserted, updated or kept each row."""
-        is_latest = F.col("merged_by").isin(self.table.deliveries()[-1:])
-        action = F.when(is_latest, F.col("merge_action")).otherwise("kept")
+    def read(self, file_year: int) -> DataFrame:
+        """The history, with whether merging that year's file inserted, updated or kept each row."""
+        changed = F.col("merged_by") == str(file_year)
+        action = F.when(changed, F.col("merge_action")).otherwise("kept")
         return self.table.read().select(*HISTORY_COLUMNS, action.alias("merge_action"))
 
 
@@ -118,7 +116,6 @@ def merge_register_file(
     register = RawTables(spark, data_dir)["vehicle_register"]
     store = FleetHistoryStore(spark, location or scratch_location(spark))
     if not store.merged_years():
-        all_years = register.agg(F.collect_set("file_year")).first()[0]
-        store.merge(register, set(all_years) - {file_year})
-    store.merge(register, [file_year])
-    return store.read()
+        store.merge(register.where(F.col("file_year") != file_year))
+    store.merge(register.where(F.col("file_year") == file_year))
+    return store.read(file_year)

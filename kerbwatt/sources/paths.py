@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Everything that a finished or interrupted Spark write leaves at the top of its folder.
+_SPARK_OUTPUT = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -21,3 +24,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in order."""
     file_system, path = _resolve(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
+
+
+def replaceable(spark: SparkSession, location: str) -> str:
+    """The location, once it is known to be new or to hold nothing but an earlier Spark output.
+
+    Overwriting empties a folder, so a mistyped location must not get that far.
+    """
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        written = file_system.globStatus(path.suffix(f"/{_SPARK_OUTPUT}")) or ()
+        if len(file_system.listStatus(path)) > len(written):
+            raise FileExistsError(f"{location} holds files that Spark did not write")
+    return location

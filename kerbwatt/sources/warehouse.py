@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.operators.columns import nullify_non_finite
 from kerbwatt.operators.screening import Audit, Screened, describe_findings
 from kerbwatt.runtime import scratch_location
-from kerbwatt.sources.paths import absolute, glob
+from kerbwatt.sources.paths import absolute, glob, replaceable
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class Warehouse:
             mode="overwrite",
             partitionBy=list(layout.folders) or None,
             partitionOverwriteMode="static",
-            path=self.path(name),
+            path=replaceable(self.spark, self.path(name)),
         )
         if not layout.folders:
             return self.by_name(name)

@@ -135,12 +135,18 @@ def test_stored_lookups_skip_other_years_and_zones(spark, city):
     assert "EqualTo(cod_barrio,14)" in plan
 
 
-def test_a_register_file_is_merged_once(spark, rough_city, empty_city, tmp_path):
-    for data_dir, file_year in [(rough_city, 2025)] * 2 + [(rough_city, 2023), (empty_city, 2025)]:
-        merged = increments.merge_register_file(spark, data_dir, str(tmp_path), file_year)
-        assert_meets_spec(merged, "merged_fleet_totals", rough_city)
-    later = increments.merge_register_file(spark, empty_city, str(tmp_path), file_year=2026)
-    assert rows_of(later, "merge_action") == [("kept",)] * merged.count()
+def test_a_register_file_is_merged_once_and_only_when_it_has_come(
+    spark, rough_city, empty_city, tmp_path
+):
+    def merge(data_dir, file_year):
+        return increments.merge_register_file(spark, data_dir, str(tmp_path), file_year)
+
+    assert merge(empty_city, 2025).isEmpty()
+    for data_dir in (rough_city, rough_city, empty_city):
+        assert_meets_spec(merge(data_dir, 2025), "merged_fleet_totals", rough_city)
+    for file_year in (2023, 2026):
+        unchanged = merge(rough_city, file_year).where("merge_action = 'kept'")
+        assert_meets_spec(unchanged.drop("merge_action"), "fleet_totals", rough_city)
 
 
 def test_site_deliveries_may_overlap_repeat_and_come_late(spark, rough_city, tmp_path):

@@ -69,6 +69,20 @@ def test_replacing_a_table_changes_its_columns_and_nulls_infinities(spark, tmp_p
     assert rows_of(spark.sql("SELECT * FROM replacing.scores")) == [(None,), (None,), (1.5,)]
 
 
+def test_other_peoples_files_are_never_overwritten(spark, tmp_path):
+    rows, notes = literal_table(spark, [(1, "Sol")], PAIR), tmp_path / "zones" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for overwrite in (
+        lambda: Warehouse(spark, str(tmp_path)).replace("zones", rows),
+        lambda: write_csv(rows, str(notes.parent)),
+        lambda: write_csv(rows, str(notes)),
+    ):
+        with pytest.raises(FileExistsError):
+            overwrite()
+    assert notes.read_text() == "keep"
+
+
 @pytest.mark.parametrize("rows", [[(1, "Sol")], []])
 def test_a_table_can_be_read_without_the_catalog_that_wrote_it(spark, tmp_path, rows):
     by_name = Layout(folders=("name",))
