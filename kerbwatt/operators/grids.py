@@ -50,8 +50,12 @@ def forward_fill(blocked: DataFrame, name: str) -> DataFrame:
         .where("_carried IS NOT NULL")
     )
     above = Window.partitionBy(_BLOCK).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.coalesce(F.last(name, ignorenulls=True).over(above), "_carried")
-    return blocked.join(carried, _BLOCK, "left").withColumn(name, filled).drop("_carried")
+    return (
+        blocked.withColumn(name, F.last(name, ignorenulls=True).over(above))
+        .join(carried, _BLOCK, "left")
+        .withColumn(name, F.coalesce(name, "_carried"))
+        .drop("_carried")
+    )
 
 
 def with_headers(blocked: DataFrame, headers: DataFrame, grid: DataFrame, how: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import zero_filled_mean
@@ -10,7 +10,7 @@ from kerbwatt.functions.names import no_punct, sql_header
 from kerbwatt.functions.numbers import integer, plain_number
 from kerbwatt.functions.text import SPACE, leading, matches
 from kerbwatt.operators import grids
-from kerbwatt.operators.columns import with_parsed
+from kerbwatt.operators.columns import named, with_parsed
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.screening import Screened
@@ -103,10 +103,14 @@ def with_zone_code(rows: DataFrame, zone_list: DataFrame) -> DataFrame:
     return lookup(keyed, codes, ["zone_key"]).drop("zone_key")
 
 
+def _by_zone(rows: DataFrame, *others: str) -> GroupedData:
+    district = F.col("distrito_id").try_cast("bigint").alias("coddis")
+    return rows.groupBy(district, "nombre_barrio", *others)
+
+
 def _per_zone(sections: DataFrame, zone_list: DataFrame, aggregates: list[Column]) -> DataFrame:
     """Aggregate first and look the code up afterwards: a zone has about twenty sections."""
-    district = F.col("distrito_id").try_cast("bigint").alias("coddis")
-    zones = sections.groupBy(district, "nombre_barrio").agg(*aggregates)
+    zones = _by_zone(sections).agg(*aggregates)
     return with_zone_code(zones, zone_list).where("cod_barrio IS NOT NULL")
 
 
@@ -127,21 +131,34 @@ def demography_by_zone(sections: Screened, zone_list: DataFrame) -> Screened:
     )
 
 
-def indicator_census(sections: DataFrame) -> DataFrame:
-    """Per column name in the sheets, how many cells are filled and how many are not numbers."""
-    cells = (
-        sections.select("cells", "names", F.posexplode("names").alias("position", "indicator"))
-        .where("indicator != '' AND array_position(names, indicator) = position + 1")
-        .selectExpr("indicator", "get(cells, position) AS text")
+def indicator_totals(sections: DataFrame) -> DataFrame:
+    """Per zone and column name in the sheets: its cells counted, summed, and summed by weight.
+
+    Unnamed columns, and all but the leftmost of equal names, fall under a null ``indicator``.
+    """
+    named_here = "name != '' AND array_position(names, name) = position + 1"
+    cells = sections.selectExpr("*", "posexplode_outer(names) AS (position, name)").withColumns(
+        {"indicator": F.expr(f"if({named_here}, name, NULL)"), "text": F.get("cells", "position")}
     )
-    states = {"filled": ~matches("text", f"{SPACE}*+"), "unread": F.isnull(plain_number("text"))}
+    parsed = {"filled": ~matches("text", f"{SPACE}*+"), "value": plain_number("text")}
     return (
-        with_parsed(cells, states)
-        .groupBy("indicator")
+        with_parsed(cells, parsed)
+        .groupBy("distrito_id", "nombre_barrio", "indicator")
         .agg(
-            F.count_if("filled").alias("filled_cells"),
-            F.count_if(F.expr("filled AND unread")).alias("unreadable_cells"),
+            F.count_if("filled").alias("filled"),
+            F.count("value").alias("readable"),
+            F.sum("value").alias("plain_sum"),
+            F.sum(F.col("value") * F.col(WEIGHT)).alias("weighted_sum"),
         )
+    )
+
+
+def indicator_census(totals: DataFrame) -> DataFrame:
+    """Per name in :func:`indicator_totals`, the cells that are filled and that are not numbers."""
+    return (
+        totals.where("indicator IS NOT NULL")
+        .groupBy("indicator")
+        .agg(*named({"filled_cells": "sum(filled)", "unreadable_cells": "sum(filled - readable)"}))
         .withColumn("is_numeric", F.col("unreadable_cells") == 0)
     )
 
@@ -152,18 +169,20 @@ def weighted_indicators(sections: DataFrame, zone_list: DataFrame) -> Screened:
     The columns are discovered from the sheets, so a new one needs no change here. Those that one
     unreadable cell rules out are reported.
     """
-    sections = materialize(
-        sections.select("distrito_id", "nombre_barrio", WEIGHT, "names", "cells")
-    )
-    census = materialize(indicator_census(sections))
-    # One row per distinct header name: the schema of the sheets, not their data.
-    numeric = census.where(F.col("is_numeric") & (F.col("indicator") != WEIGHT)).collect()
-    means = [
-        F.struct(F.lit(name), zero_filled_mean(plain_number(grids.cell_under(name)), WEIGHT))
-        for name in sorted(row["indicator"] for row in numeric)
-    ]
-    packed = F.array(*means).cast("array<struct<indicator: string, weighted_mean: double>>")
-    zones = _per_zone(sections, zone_list, [packed.alias("means")])
-    return Screened(zones.select(*_ZONE, "cod_barrio", F.inline("means"))).report(
-        "indicator is not numeric", lambda _: census.where("NOT is_numeric")
+    totals = materialize(indicator_totals(sections))
+    census = indicator_census(totals)
+    numeric = census.where(F.col("is_numeric") & (F.col("indicator") != WEIGHT))
+
+    zone_weight = F.sum(F.when(F.col("indicator") == WEIGHT, F.col("plain_sum"))).alias("weight")
+    sums = _by_zone(totals, "indicator").agg(F.sum("weighted_sum").alias("weighted_sum"))
+    mean = F.coalesce(F.try_divide("weighted_sum", "weight"), F.lit(0.0))
+    # Every zone gets every numeric column, also one that its own sheets lack.
+    means = (
+        _per_zone(totals, zone_list, [zone_weight])
+        .withColumn("wanted", numeric.agg(F.collect_list("indicator")).scalar())
+        .withColumn("indicator", F.explode("wanted"))
+        .join(sums.hint("merge"), [*_ZONE, "indicator"], "left")
+        .select(*_ZONE, "cod_barrio", "indicator", mean.alias("weighted_mean"))
     )
+    left_out = census.where("NOT is_numeric")
+    return Screened(means).report("indicator is not numeric", lambda _: left_out)

@@ -125,7 +125,8 @@ def discover_numeric_indicators(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find which demographic columns are wholly numeric, and how many cells spoil the others."""
-    return demography.indicator_census(Silver(spark, data_dir, settings).sections().rows)
+    sections = Silver(spark, data_dir, settings).sections().rows
+    return demography.indicator_census(demography.indicator_totals(sections))
 
 
 def weighted_indicators(
