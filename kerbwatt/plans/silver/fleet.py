@@ -106,21 +106,19 @@ def in_known_zones(rows: DataFrame) -> DataFrame:
 
 def clean_register(register: DataFrame, age_year: int) -> DataFrame:
     """The register row by row: typed codes, known zones only, category flags and age."""
-    return (
-        with_age(with_measures(in_known_zones(register)), age_year)
-        .withColumns({name: category(name) for name in _CATEGORIES})
-        .select(
-            "file_year",
-            "ejercicio",
-            "cod_distrito",
-            "distrito",
-            "cod_barrio",
-            "barrio",
-            *_CATEGORIES,
-            "contador",
-            "edad_vehiculo",
-            *_FLAG_KEYWORDS,
-        )
+    # In one projection with the flags, the generated method would be too large for the JIT.
+    lots = with_parsed(in_known_zones(register), {name: category(name) for name in _CATEGORIES})
+    return with_age(with_measures(lots), age_year).select(
+        "file_year",
+        "ejercicio",
+        "cod_distrito",
+        "distrito",
+        "cod_barrio",
+        "barrio",
+        *_CATEGORIES,
+        "contador",
+        "edad_vehiculo",
+        *_FLAG_KEYWORDS,
     )
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatt import runtime
+from kerbwatt import cli, runtime
 from kerbwatt.operators import grids
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
@@ -15,6 +15,7 @@ from kerbwatt.plans.silver.layer import Silver
 from tests.comparing import assert_meets_spec, executed_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+JIT_METHOD_BYTES = 8_000
 
 
 def final_plan(result):
@@ -78,6 +79,18 @@ def test_the_register_is_filtered_at_the_scan_and_summed_before_it_is_cleaned(sp
     assert "tipo_carburante" not in before_first_shuffle
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_register", "fleet_mix", "daily_readings", "station_data_capture"]
+)
+def test_the_largest_scans_generate_code_that_the_jvm_compiles(
+    spark, small_city, configure, capsys, name
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    cli.queries()[name](spark, small_city).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= JIT_METHOD_BYTES
+
+
 def session_without_checkpoint_folder(master, settings):
     chosen = []
     context = SimpleNamespace(
