@@ -3,74 +3,108 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping
-from functools import cached_property
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatt.llm.arrays import as_lists, bounds_of, from_lists
+from kerbwatt.llm.arrays import as_lists, from_lists
 from kerbwatt.llm.tasks import Columns, block_slices, share, text_function, with_fields
+from kerbwatt.llm.texts import TextBlock
 from kerbwatt.llm.transducer import MergeTransducer, Utf8Stream
-from kerbwatt.llm.vocabulary import WordCache
 
 # The pattern that the public 50k byte-level vocabularies split text by before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
+_OTHER, _LETTER, _NUMBER, _SPACE, _END_OF_TEXT = range(5)
 
 _DECODED_AT_ONCE = 1 << 16
-_LONGEST_LISTED_TEXT = 1 << 20
+_UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    points = np.r_[:0xD800, 0xE000:0x40000]
+    characters = pa.array(list(map(chr, points.tolist())))
+    classes = np.full(0x110000, _OTHER, np.uint8)
+    classes[points[pc.utf8_is_numeric(characters)]] = _NUMBER
+    classes[points[pc.utf8_is_alpha(characters)]] = _LETTER
+    classes[points[pc.match_substring_regex(characters, r"[\t-\r\x{85}\pZ]")]] = _SPACE
+    return classes
+
+
+def piece_starts(block: TextBlock) -> np.ndarray:
+    """Flags the bytes at which a match of ``SPLIT_PATTERN`` starts, for a whole block at once."""
+    classes = block.classify(_character_classes().take)
+    classes[block.bounds[1:] - 1] = _END_OF_TEXT
+    starts = classes != np.roll(classes, 1)
+
+    # Before a visible character, white space gives up its last character; a blank joins that piece.
+    last = np.flatnonzero((classes[:-1] == _SPACE) & (classes[1:] < _SPACE))
+    starts[last[block.data[last] == 0x20] + 1] = False
+    for _ in range(2):
+        last -= block.data[last] & 0xC0 == 0x80
+    starts[last] = True
+
+    quotes = np.flatnonzero(starts & (block.data == ord("'")))
+    for contraction in _CONTRACTIONS:
+        spelt = block.load(quotes, len(contraction)) == int.from_bytes(contraction, "little")
+        starts[quotes[spelt] + 1], starts[quotes[spelt] + len(contraction)] = False, True
+    return starts
 
 
 class BytePairCodec:
     """Encodes and decodes by a table of token ranks. It knows no special tokens."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self.transducer = MergeTransducer(ranks)
-        self.pattern = regex.compile(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         # The entry after the last id stands for all ids that the vocabulary lacks.
-        spellings = [by_id.get(rank, "�".encode()) for rank in range(max(by_id) + 2)]
+        spellings = [by_id.get(rank, _UNKNOWN_TOKEN) for rank in range(max(by_id) + 2)]
         self.spellings = pa.array(spellings, pa.large_binary())
 
-    @cached_property
-    def _piece_ids(self) -> WordCache:
-        return WordCache(lambda piece: self.transducer.run(piece.encode()))
-
-    def _packed_ids(self, text: str) -> bytes | bytearray:
-        if len(text) <= _LONGEST_LISTED_TEXT:
-            return b"".join(map(self._piece_ids.__getitem__, self.pattern.findall(text)))
-        ids = bytearray()
-        for piece in self.pattern.finditer(text):
-            ids += self._piece_ids[piece[0]]
-        return ids
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [self._packed_ids(text or "") for text in texts.to_pylist()]
-        bounds = bounds_of(np.array([len(ids) // 4 for ids in packed], np.int64))
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), bounds)
-
-    def stream(self, ids: np.ndarray, step: int = _DECODED_AT_ONCE) -> Iterator[str]:
-        """The text of a token sequence, ``step`` tokens at a time, in whole characters."""
+        block = TextBlock(texts)
+        separators = block.bounds[1:] - 1
+        data = np.delete(block.data, separators)
+        pieces = np.flatnonzero(np.append(np.delete(piece_starts(block), separators), True))
+        ids, bounds = self.transducer.run(data, pieces)
+        first_pieces = np.searchsorted(pieces, block.bounds - np.arange(len(block) + 1))
+        return as_lists(ids, bounds[first_pieces])
+
+    def _spell(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
+        """The bytes of these tokens end to end, and each token's bounds."""
         unknown = len(self.spellings) - 1
-        characters = Utf8Stream()
-        for start in range(0, len(ids), step):
-            chunk = ids[start : start + step]
-            chunk = np.where((chunk >= 0) & (chunk < unknown), chunk, unknown).astype(np.int32)
-            _, offsets, data = self.spellings.take(chunk).buffers()
-            size = np.frombuffer(offsets, np.int64)[len(chunk)]
-            yield characters.feed(data[:size].to_pybytes())
-        yield characters.close()
+        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        _, offsets, data = self.spellings.take(ids).buffers()
+        return memoryview(data), np.frombuffer(offsets, np.int64, len(ids) + 1)
+
+    def stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
+        """Decode ids as they arrive, giving for each chunk the characters that it completes."""
+        spelt = (self._spell(np.asarray(ids)) for ids in chunks)
+        return _characters(data[: bounds[-1]] for data, bounds in spelt)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of token ids."""
         ids, bounds = from_lists(id_lists)
-        rows = pairwise(bounds.tolist())
-        return pa.array(["".join(self.stream(ids[start:end])) for start, end in rows], pa.string())
+        data, token_bounds = self._spell(ids)
+        texts = []
+        for start, end in pairwise(token_bounds[bounds].tolist()):
+            cuts = pairwise([*range(start, end, _DECODED_AT_ONCE), end])
+            texts.append("".join(_characters(data[low:high] for low, high in cuts)))
+        return pa.array(texts, pa.string())
+
+
+def _characters(chunks: Iterable[memoryview]) -> Iterator[str]:
+    stream = Utf8Stream()
+    yield from map(stream.feed, chunks)
+    yield stream.close()
 
 
 def with_token_ids(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -71,16 +72,20 @@ class TextBlock:
         """Byte positions in the block as character positions."""
         return positions - np.searchsorted(self._continuation_bytes, positions)
 
-    @cached_property
-    def kinds(self) -> np.ndarray:
-        """For every byte, the kind of the character that it belongs to."""
-        table = kinds_of(np.arange(256)).tobytes()
-        kinds = np.frombuffer(bytearray(self.data).translate(table), np.uint8)
+    def classify(self, class_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """For every byte, the 8-bit class of the character that it belongs to."""
+        table = class_of(np.arange(256)).tobytes()
+        classes = np.frombuffer(bytearray(self.data).translate(table), np.uint8)
         beyond_ascii = np.flatnonzero(self.data >= 0x80)
         encoded = self.data[beyond_ascii]
         points = np.frombuffer(str(encoded, "utf-8").encode("utf-32-le"), "<u4")
-        kinds[beyond_ascii] = kinds_of(points)[np.cumsum(encoded >= 0xC0) - 1]
-        return kinds
+        classes[beyond_ascii] = class_of(points)[np.cumsum(encoded >= 0xC0) - 1]
+        return classes
+
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """For every byte, the kind of the character that it belongs to."""
+        return self.classify(kinds_of)
 
     @cached_property
     def _octets(self) -> np.ndarray:
@@ -96,9 +101,13 @@ class TextBlock:
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         return Words(self, starts, ends, np.searchsorted(starts, self.bounds))
 
+    def visible(self) -> np.ndarray:
+        """Flags the bytes that are not ASCII white space."""
+        return (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
+
     def spaced_words(self) -> Words:
         """The runs between ASCII white space, punctuation included."""
-        return self._runs((self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D)))
+        return self._runs(self.visible())
 
     def bare_words(self) -> Words:
         """The runs of letters and digits."""

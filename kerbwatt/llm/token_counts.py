@@ -8,22 +8,24 @@ the node of what is left over. No byte is read twice.
 
 from __future__ import annotations
 
-import re
 import string
 from collections import deque
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from kerbwatt.llm.arrays import bounds_of, row_counts, row_sums
+from kerbwatt.llm.automaton import LazyAutomaton
 from kerbwatt.llm.tasks import Columns, share, text_function, with_fields
-from kerbwatt.llm.vocabulary import WordCache
+from kerbwatt.llm.texts import TextBlock
 
 _WORD_START, _INSIDE_WORD, _DEAD_END = 0, 1, -1
+_UNKNOWN_WORD = -1
 
-_MARKS = re.escape(string.punctuation).encode()
-_WORD_OR_MARK = re.compile(rb"[%b]|[^\s%b]+" % (_MARKS, _MARKS))
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 class WordPieceCounter:
@@ -71,38 +73,42 @@ class WordPieceCounter:
 
         Single bytes may start a word too, so with all 256 of them no word is unknown.
         """
-        first = [token.removeprefix(b" ") for token in ranks if token[:1] == b" " or len(token) == 1]
-        return cls(first, [token for token in ranks if token[:1] != b" "])
-
-    def count_word(self, word: bytes) -> int:
-        """The number of pieces in a word, or 0 if the vocabulary cannot cover it."""
-        edge, failure, popped = self.edges.get, self.failure, self.popped
-        node, count = _WORD_START, 0
-        for byte in word:
-            while (child := edge(node << 8 | byte)) is None:
-                node, count = failure[node], count + popped[node]
-                if node == _DEAD_END:
-                    return 0
-            node = child
-        while node > _INSIDE_WORD:
-            node, count = failure[node], count + popped[node]
-        return count if node == _INSIDE_WORD else 0
+        first = [token[1:] for token in ranks if token.startswith(b" ")]
+        later = [token for token in ranks if not token.startswith(b" ")]
+        return cls(first + [token for token in later if len(token) == 1], later)
+
+    def _step(self, node: int, byte: int) -> tuple[int, tuple[int, ...], int]:
+        """The next node, the tokens popped on the way, and those that the word's end would add."""
+        count = 0
+        while node != _DEAD_END and node << 8 | byte not in self.edges:
+            node, count = self.failure[node], count + self.popped[node]
+        node = self.edges.get(node << 8 | byte, _DEAD_END)
+        rest, closing = node, 0
+        while rest > _INSIDE_WORD:
+            rest, closing = self.failure[rest], closing + self.popped[rest]
+        emitted = (count,) if count else ()
+        return node, (*emitted, closing if rest == _INSIDE_WORD else _UNKNOWN_WORD), len(emitted)
 
     @cached_property
-    def _counts(self) -> WordCache:
-        return WordCache(self.count_word)
+    def _automaton(self) -> LazyAutomaton:
+        return LazyAutomaton(_WORD_START, self._step)
 
     def count_texts(self, texts: pa.Array) -> Columns:
         """The words, tokens and unknown words of each text."""
-        split = _WORD_OR_MARK.findall if self.split_marks else bytes.split
-        result = {"n_words": [], "n_tokens": [], "n_unknown": []}
-        for text in texts.cast(pa.large_binary()).to_pylist():
-            counts = list(map(self._counts.__getitem__, split(text or b"")))
-            unknown = counts.count(0)
-            result["n_words"].append(len(counts))
-            result["n_tokens"].append(sum(counts) + unknown)
-            result["n_unknown"].append(unknown)
-        return result
+        block = TextBlock(texts)
+        visible = block.visible()
+        breaks = ~visible | _IS_MARK[block.data] if self.split_marks else ~visible
+        starts = visible & (breaks | np.roll(breaks, 1))
+        words = np.flatnonzero(np.append(starts[visible], True))
+        counts, bounds = self._automaton.run(block.data[visible], words)
+        unknown = counts[bounds[1:] - 1] == _UNKNOWN_WORD
+        pieces = np.where(unknown, 1, np.diff(bounds_of(counts)[bounds]))
+        by_text = np.searchsorted(np.flatnonzero(starts), block.bounds)
+        return {
+            "n_words": np.diff(by_text),
+            "n_tokens": row_sums(pieces, by_text, np.int64),
+            "n_unknown": row_counts(unknown, by_text),
+        }
 
 
 def _link_failures(

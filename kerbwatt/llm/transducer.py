@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Mapping
+from functools import cached_property
+
+import numpy as np
+
+from kerbwatt.llm.automaton import LazyAutomaton
 
 # One way in which the bytes since the last emitted token may yet turn out: the tokens up to some
 # boundary, and the bytes after it, which begin a longer token.
@@ -14,10 +18,6 @@ _State = tuple[_Hypothesis, ...]
 _START: _State = (((), b""),)
 
 
-def _packed(tokens: tuple[int, ...]) -> bytes:
-    return struct.pack(f"<{len(tokens)}I", *tokens)
-
-
 class MergeTransducer:
     """Reads a piece of text once, left to right, and emits its BPE tokens.
 
@@ -26,11 +26,10 @@ class MergeTransducer:
     non-deterministic transducer which guesses where tokens end. It is determinised by the subset
     construction: a state holds all guesses that are still alive, and a token is emitted as soon as
     they agree on it, which takes a lookahead bounded by the vocabulary. Only transitions that some
-    input takes are built, and the table starts afresh when it holds ``max_transitions``.
+    input takes are built.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1 << 18):
-        self.max_transitions = max_transitions
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ids = {token: rank for token, rank in ranks.items() if len(token) == 1}
         if len(self._ids) < 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -39,11 +38,6 @@ class MergeTransducer:
         for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
             self._add_merge(token, ranks[token])
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
-        self._states: list[_State] = []
-        self._numbers: dict[_State, int] = {}
-        self._final_outputs: list[bytes] = []
-        self._transitions: dict[int, tuple[int, bytes]] = {}
-        self._number(_START)
 
     def _add_merge(self, token: bytes, rank: int) -> None:
         """Find the two earlier tokens that the merges so far leave of this one."""
@@ -67,19 +61,11 @@ class MergeTransducer:
                 return True
         return False
 
-    def _number(self, state: _State) -> int:
-        """A state's place in the tables, shifted to leave room for an input byte."""
-        number = self._numbers.setdefault(state, len(self._states) << 8)
-        if number >> 8 == len(self._states):
-            self._states.append(state)
-            self._final_outputs.append(_packed(state[-1][0]))
-        return number
-
-    def _advance(self, state: _State, byte: bytes) -> tuple[_State, tuple[int, ...]]:
-        """The next state, whose last guess is the one that ends here, and the settled tokens."""
-        alive, complete = [], None
+    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...], int]:
+        """The next state, the tokens if the piece ends here, and how many of them are settled."""
+        alive, complete, read = [], None, bytes((byte,))
         for tokens, begun in state:
-            begun += byte
+            begun += read
             if begun in self._prefixes:
                 alive.append((tokens, begun))
             if complete is None and (token := self._ids.get(begun)) is not None:
@@ -90,25 +76,17 @@ class MergeTransducer:
             while tokens[:settled] != complete[:settled]:
                 settled -= 1
         alive.append((complete, b""))
-        return tuple([(tokens[settled:], begun) for tokens, begun in alive]), complete[:settled]
-
-    def _build_transition(self, key: int) -> tuple[int, bytes]:
-        state, emitted = self._advance(self._states[key >> 8], bytes([key & 0xFF]))
-        if len(self._transitions) >= self.max_transitions:
-            for table in (self._states, self._numbers, self._final_outputs, self._transitions):
-                table.clear()
-            self._number(_START)
-            return self._number(state), _packed(emitted)
-        self._transitions[key] = transition = self._number(state), _packed(emitted)
-        return transition
-
-    def run(self, piece: bytes) -> bytes:
-        """The token ids of a piece, as little-endian unsigned 32-bit integers."""
-        known, state, output = self._transitions.get, 0, bytearray()
-        for byte in piece:
-            state, emitted = known(state | byte) or self._build_transition(state | byte)
-            output += emitted
-        return bytes(output + self._final_outputs[state >> 8])
+        if settled:
+            alive = [(tokens[settled:], begun) for tokens, begun in alive]
+        return tuple(alive), complete, settled
+
+    @cached_property
+    def _automaton(self) -> LazyAutomaton:
+        return LazyAutomaton(_START, self._step)
+
+    def run(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of pieces that lie end to end, and the bounds of each piece's ids."""
+        return self._automaton.run(data, bounds)
 
 
 # Well-formed UTF-8, from table 3-7 of the Unicode Standard: for each range of first bytes, how
@@ -159,4 +137,4 @@ class Utf8Stream:
     def close(self) -> str:
         """U+FFFD if the stream ends inside a character, and otherwise nothing."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\N{REPLACEMENT CHARACTER}" if held else ""

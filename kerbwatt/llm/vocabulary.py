@@ -1,10 +1,9 @@
-"""Reading tokenizer vocabularies, and remembering what was worked out for frequent words."""
+"""Reading tokenizer vocabularies."""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -20,25 +19,3 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     file = Path(path) if path else Path(os.environ[FOLDER_VARIABLE], DEFAULT_RANK_FILE)
     entries = (line.split() for line in file.read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in entries}
-
-
-class WordCache(dict):
-    """Results of a function of short words, dropped all at once when there are ``capacity``.
-
-    A hit is a plain dictionary lookup, with none of the bookkeeping of an LRU cache; frequent
-    words are back within moments of a reset.
-    """
-
-    LONGEST_KEY = 64
-
-    def __init__(self, function: Callable, capacity: int = 1 << 18):
-        super().__init__()
-        self.function, self.capacity = function, capacity
-
-    def __missing__(self, word: str | bytes) -> object:
-        result = self.function(word)
-        if len(word) <= self.LONGEST_KEY:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[word] = result
-        return result
