@@ -5,8 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatt.llm.bpe import BytePairCodec, with_round_trip
 from kerbwatt.llm.language import train_language_model, with_language
-from kerbwatt.llm.tables import in_fold, read_documents
+from kerbwatt.llm.quality import train_quality_model, with_quality
+from kerbwatt.llm.tables import in_fold, read_documents, read_table
+from kerbwatt.llm.token_counts import WordPieceCounter, with_token_counts
+from kerbwatt.llm.toxicity import train_toxicity_model, with_toxicity
+from kerbwatt.llm.vocabulary import read_ranks
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, with a fifth of the labels held out."""
+    documents, held_out = read_documents(spark, data_dir), in_fold("doc_id", 5, 0)
+    model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return with_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        "toxic_spans",
+    )
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +34,26 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
     )
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document's length in words and in greedy word pieces of a rank file's vocabulary."""
+    counter = WordPieceCounter.from_ranks(read_ranks(ranks))
+    counted = with_token_counts(read_documents(spark, data_dir), counter)
+    return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Every document's BPE token count, with digests of its ids and of their decoded text."""
+    digests = with_round_trip(read_documents(spark, data_dir), BytePairCodec(read_ranks(ranks)))
+    return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from heuristics alone; ``predicted`` is 1 for good."""
+    documents = read_documents(spark, data_dir)
+    return with_quality(documents, train_quality_model(documents)).select(
+        "doc_id",
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.5).cast("int").alias("predicted"),
+    )
