@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.bpe import BytePairCodec, with_round_trip
+from kerbwatt.llm.class_model import score_texts, train_class_model
+from kerbwatt.llm.decontamination import benchmark_matches, contamination_report
 from kerbwatt.llm.language import train_language_model, with_language
+from kerbwatt.llm.near_duplicates import Likeness, near_duplicate_groups
 from kerbwatt.llm.quality import train_quality_model, with_quality
 from kerbwatt.llm.tables import in_fold, read_documents, read_table
 from kerbwatt.llm.token_counts import WordPieceCounter, with_token_counts
@@ -27,6 +30,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a copy of a benchmark item, and where."""
+    documents = read_documents(spark, data_dir)
+    matches = benchmark_matches(documents, read_table(spark, data_dir, "benchmark"))
+    return contamination_report(documents, matches)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class bigram model of all but a held-out seventh."""
+    documents, held_out = read_documents(spark, data_dir), in_fold("doc_id", 7, 2)
+    model = train_class_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the held-out fifth."""
     documents, held_out = read_documents(spark, data_dir), in_fold("doc_id", 5, 0)
@@ -43,6 +69,11 @@ def word_piece_counts(spark: SparkSession, data_dir: str, ranks: str | None = No
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a shingle similarity of 0.85."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Likeness(threshold=0.85))
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Every document's BPE token count, with digests of its ids and of their decoded text."""
     digests = with_round_trip(read_documents(spark, data_dir), BytePairCodec(read_ranks(ranks)))
