@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.bpe import BytePairCodec, with_round_trip
+from kerbwatt.llm.chat import audit_windows, format_conversations
 from kerbwatt.llm.class_model import score_texts, train_class_model
 from kerbwatt.llm.decontamination import benchmark_matches, contamination_report
 from kerbwatt.llm.language import train_language_model, with_language
 from kerbwatt.llm.near_duplicates import Likeness, near_duplicate_groups
+from kerbwatt.llm.neighbours import build_index, nearest_neighbours
 from kerbwatt.llm.quality import train_quality_model, with_quality
 from kerbwatt.llm.tables import in_fold, read_documents, read_table
-from kerbwatt.llm.token_counts import WordPieceCounter, with_token_counts
+from kerbwatt.llm.token_counts import WordPieceCounter, token_counts, with_token_counts
 from kerbwatt.llm.toxicity import train_toxicity_model, with_toxicity
 from kerbwatt.llm.vocabulary import read_ranks
 
@@ -53,6 +55,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for every twentieth id."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the held-out fifth."""
     documents, held_out = read_documents(spark, data_dir), in_fold("doc_id", 5, 0)
@@ -80,6 +88,15 @@ def byte_pair_digests(spark: SparkSession, data_dir: str, ranks: str | None = No
     return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def chat_digests(conversations: DataFrame, ranks: str | None = None) -> DataFrame:
+    """Format conversations as windows of word pieces, and digest what can be read back."""
+    spark, counter = conversations.sparkSession, WordPieceCounter.from_ranks(read_ranks(ranks))
+    windows = format_conversations(
+        conversations, lambda turn: token_counts(spark, counter, turn)["n_tokens"]
+    )
+    return audit_windows(windows)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learnt from heuristics alone; ``predicted`` is 1 for good."""
     documents = read_documents(spark, data_dir)
