@@ -3,7 +3,8 @@
 A document is a bag of sentences and is toxic if any of them is. Each sentence has a logistic score
 from the cues in it, a document's score is their noisy-or, ``1 - prod(1 - p)``, and the weights
 maximise the likelihood of the document labels. No sentence is ever labelled, yet the sentence
-scores then show where the offence is.
+scores then show where the offence is. A sentence without cues scores 0, so length alone never
+makes a text toxic.
 
 Cues are words and word stems, so that unseen inflections are caught. Spark counts them and keeps
 those that lean towards toxic documents; only their occurrences are collected for the fit.
@@ -12,6 +13,7 @@ those that lean towards toxic documents; only their occurrences are collected fo
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,11 +35,11 @@ _FILTER_BITS = 20
 
 # A cue is in at least two toxic documents, and this many times likelier there than elsewhere.
 _MIN_LIFT = 3
-# The log-odds of a sentence without cues, and the weight expected of a cue that is surely real.
-_BLANK_LOGIT, _FULL_WEIGHT = -11.0, 14.0
+# The bias expected beforehand, and the weight expected of a cue that is surely real.
+_PRIOR_BIAS, _FULL_WEIGHT = -11.0, 14.0
 _PRIOR_PRECISION = 0.02
-# The share of toxic labels that no sentence needs to account for.
-_LABEL_NOISE = 1e-3
+# The leak of the noisy-or: the share of texts that are called toxic though no sentence offends.
+_LEAK = 1e-3
 
 
 class _Sentences:
@@ -71,7 +73,7 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the cues, their weights, and the log-odds of a sentence without any."""
+    """The sorted keys of the cues, their weights, and the bias of the sentence scores."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -97,15 +99,17 @@ class ToxicityModel:
         """The noisy-or of each text, and its offending sentences."""
         sentences = _Sentences(texts)
         places, cues = self.occurrences(sentences)
-        logits = self.bias + np.bincount(places, self.weights[cues], sentences.bounds[-1])
-        scores = -np.expm1(-arrays.row_sums(np.logaddexp(0, logits), sentences.bounds))
-        owners, highest = arrays.owners_of(sentences.bounds), np.full(len(texts), -np.inf)
+        cued, sentence_of = np.unique(places, return_inverse=True)
+        logits = self.bias + np.bincount(sentence_of, self.weights[cues])
+        by_text = np.searchsorted(cued, sentences.bounds)
+        scores = -np.expm1(-_LEAK - arrays.row_sums(np.logaddexp(0, logits), by_text))
+        owners, highest = arrays.owners_of(by_text), np.full(len(texts), -np.inf)
         np.maximum.at(highest, owners, logits)
         bar = np.where(scores >= 0.5, np.minimum(highest, 0), 0)
         offending = np.flatnonzero(logits >= bar[owners])
-        fields = [*sentences.spans(offending), arrays.sigmoid(logits[offending])]
+        fields = [*sentences.spans(cued[offending]), arrays.sigmoid(logits[offending])]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
-        bounds = np.searchsorted(offending, sentences.bounds)
+        bounds = np.searchsorted(offending, by_text)
         return {"toxicity": scores, "toxic_spans": arrays.as_lists(spans, bounds)}
 
 
@@ -152,27 +156,39 @@ def _find_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray
     return np.sort(cues), log_odds[np.argsort(cues)]
 
 
+def _bystanders(bags: pa.Table, log_odds: np.ndarray) -> list[int]:
+    """The cues whose toxic texts all hold one stronger cue, which has further texts besides."""
+    cues_in = [set(cues) for cues in bags.filter(bags["toxic"])["cues"].to_pylist()]
+    texts_of = defaultdict(int)
+    for text, cues in enumerate(cues_in):
+        for cue in cues:
+            texts_of[cue] |= 1 << text
+    return [
+        cue
+        for cue, texts in texts_of.items()
+        if any(
+            log_odds[other] > log_odds[cue] and texts == texts & texts_of[other] != texts_of[other]
+            for other in cues_in[texts.bit_length() - 1]
+        )
+    ]
+
+
 def _fit_noisy_or(bags: pa.Table, prior: ToxicityModel) -> ToxicityModel:
     """Maximise the likelihood of the bag labels under a Gaussian prior, with weights >= 0."""
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+    toxic = bags["toxic"].to_numpy()
     places, bounds = arrays.from_lists(bags["sentences"].combine_chunks())
     cues, _ = arrays.from_lists(bags["cues"].combine_chunks())
     cued, sentence_of = np.unique(arrays.owners_of(bounds) << 32 | places, return_inverse=True)
-    bag_of = cued >> 32
-    blanks = n_sentences - np.bincount(bag_of, minlength=len(toxic))
-    centre = np.append(prior.weights, prior.bias)
+    bag_of, centre = cued >> 32, np.append(prior.weights, prior.bias)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        bias = point[-1]
-        logits = bias + np.bincount(sentence_of, point[cues], len(cued))
-        # Minus the log-probability that no sentence of a bag offends.
-        hazards = np.bincount(bag_of, np.logaddexp(0, logits), len(toxic))
-        hazards = hazards + blanks * np.logaddexp(0, bias) + _LABEL_NOISE
+        logits = point[-1] + np.bincount(sentence_of, point[cues], len(cued))
+        # Minus the log-probability that a bag is clean.
+        hazards = _LEAK + np.bincount(bag_of, np.logaddexp(0, logits), len(toxic))
         by_bag = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_bag[bag_of] * arrays.sigmoid(logits)
-        by_bias = by_sentence.sum() + by_bag @ blanks * arrays.sigmoid(bias)
         by_cue = np.bincount(cues, by_sentence[sentence_of], len(prior.cues))
-        return np.append(by_cue, by_bias) + _PRIOR_PRECISION * (point - centre)
+        return np.append(by_cue, by_sentence.sum()) + _PRIOR_PRECISION * (point - centre)
 
     floor = np.append(np.zeros(len(prior.cues)), -np.inf)
     fitted = arrays.minimise(gradient, centre, steps=400, rate=0.2, floor=floor)
@@ -204,20 +220,21 @@ def train_toxicity_model(
     sample = _one_per_family(materialize(sample)).select("text", "toxic")
 
     cues, log_odds = _find_cues(sample, max_cues)
-    prior = ToxicityModel(cues, _FULL_WEIGHT * arrays.sigmoid(log_odds), _BLANK_LOGIT)
+    prior = ToxicityModel(cues, _FULL_WEIGHT * arrays.sigmoid(log_odds), _PRIOR_BIAS)
 
     def bag(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)
         places, found = prior.occurrences(sentences)
         bounds = np.searchsorted(places, sentences.bounds)
         return {
-            "n_sentences": np.diff(sentences.bounds),
             "sentences": arrays.as_lists(places, bounds),
             "cues": arrays.as_lists(found, bounds),
         }
 
-    bags = text_function(bag, "n_sentences long, sentences array<int>, cues array<int>")("text")
-    return _fit_noisy_or(with_fields(sample, bags).drop("text").toArrow(), prior)
+    to_bag = text_function(bag, "sentences array<int>, cues array<int>")
+    bags = with_fields(sample, to_bag("text")).drop("text").toArrow()
+    prior.weights[_bystanders(bags, log_odds)] = 0
+    return _fit_noisy_or(bags, prior)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -225,8 +242,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text"
 
     The spans give ``start``, ``end`` (characters from 0, end excluded) and ``score`` of each
     sentence that scores 0.5 or more; a text that reaches 0.5 without one gives its highest
-    sentences. A null or wordless text scores 0. Every row stays, repeated or not, and columns of
-    those names are replaced.
+    sentences. A text without cues, such as a null or empty one, scores 0.001. Every row stays,
+    repeated or not, and columns of those names are replaced.
     """
     shared = share(documents.sparkSession, model)
     score = text_function(
