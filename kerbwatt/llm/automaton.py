@@ -28,6 +28,10 @@ class LazyAutomaton:
         self._start, self._step, self._max_transitions = start, step, max_transitions
         self._reset()
 
+    def __reduce__(self) -> tuple:
+        """The table is not shipped; each Python worker fills its own."""
+        return type(self), (self._start, self._step, self._max_transitions)
+
     def _reset(self) -> None:
         room = self._max_transitions + _WINDOW_BYTES + 3
         # A byte is looked up by its two halves, so a state costs 16 entries instead of 256. Row

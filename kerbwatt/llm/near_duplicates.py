@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays, sketches
 from kerbwatt.llm.components import connected_components
-from kerbwatt.llm.tables import one_text_per_id, with_ids
+from kerbwatt.llm.tables import has_repeated_ids, one_text_per_id, with_ids
 from kerbwatt.llm.tasks import Columns, batch_builder, text_function, with_fields
 from kerbwatt.llm.texts import TextBlock
 from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.ordering import keep_first
 from kerbwatt.runtime import materialize
 
 # In sizing a tile, each document counts as this many shingles besides its own.
@@ -289,7 +290,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, likeness: Likeness = Likeness(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, but for those whose id is not the least of its group."""
+    """The rows, unchanged, but for those whose id is not the least of its group.
+
+    Of rows that repeat an id, one with its greatest text stays. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(documents, likeness, key, text)
     surplus = materialize(groups.where("NOT kept").select("doc_id"))
-    return with_ids(documents, surplus, key, "left_anti")
+    kept = with_ids(documents, surplus, key, "left_anti")
+    if not has_repeated_ids(documents, key):
+        return kept
+    rows = kept.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    firsts = keep_first(rows.where("key IS NOT NULL"), ["key"], [F.desc("text")])
+    return firsts.union(rows.where("key IS NULL")).select("row.*")

@@ -58,18 +58,17 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _index_shard(rows: pa.Table, links: int, beam: int) -> Columns:
-    ids = rows["id"].to_numpy()
     points, nodes = np.unique(_matrix(rows), axis=0, return_inverse=True)
     # The order of insertion, and with it each node's level, is pseudo-random but repeatable.
     shuffled = np.random.default_rng(0).permutation(len(points))
-    nodes = np.argsort(shuffled)[nodes]
+    nodes, ids = np.unique([np.argsort(shuffled)[nodes], rows["id"].to_numpy()], axis=1)
     graph = Graph.build(points[shuffled], links, beam)
     return {
         "dimensions": [points.shape[1]],
         "shard": [rows["shard"][0].as_py()],
         "points": [graph.points.ravel()],
         "copies": [np.bincount(nodes).astype(np.int32)],
-        "ids": [ids[np.lexsort((ids, nodes))]],
+        "ids": [np.ascontiguousarray(ids)],
         "layer_sizes": [[len(layer) for layer in graph.layers]],
         "layers": [[layer.ravel() for layer in graph.layers]],
     }
@@ -88,7 +87,8 @@ def build_index(
 
     A vector is unusable if its id is null, or if it is null, empty, all zero, or holds a null or
     non-finite value. Vectors of different lengths go to different shards, each of about
-    ``shard_values`` components and links at most. Other columns are ignored.
+    ``shard_values`` components and links at most. A repeated row counts once, and other columns
+    are ignored.
     """
     values = F.sum(F.col("dimensions") + 2 * links)
     shards = F.greatest(F.ceil(values / shard_values), F.lit(min_shards))
@@ -136,13 +136,13 @@ def nearest_neighbours(
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product ``score``.
 
     Each usable query gets the ``k`` nearest vectors found among those of its length, or all if
-    there are fewer, but never one with its own id. Ties go to the smaller id. Queries that share an
-    id share one list, and vectors that share an id each have a place in it. An empty index or no
-    queries give no rows. A wider ``beam`` trades time for recall.
+    there are fewer, but never one with its own id. Ties go to the smaller id. A repeated query counts
+    once, and different ones that share an id share one list. An empty index or no queries give no
+    rows. A wider ``beam`` trades time for recall.
     """
     index = materialize(index)
     blocks = F.ceil(F.count("*") / block_rows)
-    rows, all_blocks = _dealt(_usable(queries, key, vector), "block", blocks)
+    rows, all_blocks = _dealt(_usable(queries, key, vector).distinct(), "block", blocks)
     shards = index.groupBy("dimensions").agg(F.max("shard").alias("last"))
     asked = lookup(rows, shards, ["dimensions"], "inner")
     asked = asked.withColumn("shard", F.explode(F.expr("sequence(0, last)")))

@@ -50,11 +50,16 @@ def with_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     return rows.join(ids.hint(strategy), key, how).select(*names)
 
 
+def has_repeated_ids(rows: DataFrame, key: str) -> bool:
+    """Whether any id occurs twice. Only the ids are read, so unique rows need no shuffle."""
+    return not repeated_keys(rows.where(F.isnotnull(key)), [key]).isEmpty()
+
+
 def one_text_per_id(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``doc_id`` and ``text``, without null ids. A repeated id keeps its greatest text."""
     rows = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     rows = rows.where("doc_id IS NOT NULL")
-    if repeated_keys(rows, ["doc_id"]).isEmpty():
+    if not has_repeated_ids(rows, "doc_id"):
         return rows
     return rows.groupBy("doc_id").agg(F.max("text").alias("text"))
 
