@@ -2,7 +2,7 @@
 
 A window is the conversation's system turn, a little repeated history, and as many new turns as the
 prefix sums of their tokens allow. Only new assistant turns are under the loss mask, so each is
-learnt once. A conversation is cut into sections by turn number, which are windowed independently and
+learnt once. A conversation is cut into sections by turn number, which are windowed apart and
 streamed, so even one that holds much of the table is neither one task nor held in memory.
 """
 
@@ -126,7 +126,7 @@ def _stream_rows(
 
 
 def _with_context(turns: DataFrame, history_turns: int) -> DataFrame:
-    """Give each later section a copy of its conversation's first turn and of the turns before it."""
+    """Give each later section copies of its conversation's first turn and the turns before it."""
     in_order = Window.partitionBy("conv_id").orderBy("section")
     sections = turns.select("conv_id", "section").distinct()
     sections = sections.withColumns(
@@ -144,7 +144,7 @@ def _with_context(turns: DataFrame, history_turns: int) -> DataFrame:
     history = rows.where(f"after < {history_turns} AND NOT (opens AND role = 'system')")
     history = history.withColumns({"section": F.col("next"), "part": F.lit(_HISTORY)})
     openings = rows.where("opens").select("conv_id", "turn", "role", "text")
-    later = continued.select("conv_id", F.col("next").alias("section"), F.lit(_SYSTEM).alias("part"))
+    later = continued.selectExpr("conv_id", "next AS section", f"{_SYSTEM} AS part")
     systems = lookup(later, openings, ["conv_id"], "inner", match_nulls=True)
     return turns.unionByName(history.select(*turns.columns)).unionByName(systems)
 

@@ -45,7 +45,8 @@ def unescape(text: str) -> str:
 
 def rendered_turn(role: Column, text: Column) -> Column:
     """A turn with its markers."""
-    rendered = F.concat(F.lit(_ROLE), escaped(role), F.lit(_ROLE_END), escaped(text), F.lit(_TURN_END))
+    named_role = F.concat(F.lit(_ROLE), escaped(role), F.lit(_ROLE_END))
+    rendered = F.concat(named_role, escaped(text), F.lit(_TURN_END))
     for name, (opening, closing) in MARKERS.items():
         known = F.concat(F.lit(opening), escaped(text), F.lit(closing))
         rendered = F.when(role == name, known).otherwise(rendered)

@@ -149,8 +149,8 @@ class BenchmarkIndex:
             if known == 1:
                 continue
             item = self.words[self.bounds[number] : self.bounds[number + 1]]
-            slack = 1 + len(item) // 4
-            low, high = np.clip([begin - slack, begin + len(item) + slack], *words.bounds[text:][:2])
+            slack, within = 1 + len(item) // 4, words.bounds[text : text + 2]
+            low, high = np.clip([begin - slack, begin + len(item) + slack], *within)
             similarity, offset = self._best_passage(item, words.hashes[low:high])
             if similarity >= self.overlap.threshold and similarity > known:
                 first, last = low + offset, min(low + offset + len(item), high) - 1
@@ -223,7 +223,9 @@ def benchmark_matches(
     return reduce(DataFrame.union, passes, literal_table(spark, [], _MATCHES))
 
 
-def contamination_report(documents: DataFrame, matches: DataFrame, key: str = "doc_id") -> DataFrame:
+def contamination_report(
+    documents: DataFrame, matches: DataFrame, key: str = "doc_id"
+) -> DataFrame:
     """For each row: whether it is ``contaminated``, by ``n_items``, and its ``best_match``.
 
     Of equally similar items the one with the least id is shown. Rows that share an id share their

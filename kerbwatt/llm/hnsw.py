@@ -119,8 +119,8 @@ class Graph:
         entries = self._descend(vectors, top_level)
         for level in range(top_level, -1, -1):
             entries, scores = self._explore(level, vectors, entries, beam)
-            nearest = _best_first(np.hstack([entries, peers]), np.hstack([scores, peer_scores]), beam)
-            neighbours = self._diverse(*nearest, links)
+            candidates = np.hstack([entries, peers]), np.hstack([scores, peer_scores])
+            neighbours = self._diverse(*_best_first(*candidates, beam), links)
             self.layers[level][nodes, : neighbours.shape[1]] = neighbours
             self._link_back(self.layers[level], nodes, neighbours)
 

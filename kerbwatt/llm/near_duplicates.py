@@ -299,6 +299,6 @@ def drop_near_duplicates(
     kept = with_ids(documents, surplus, key, "left_anti")
     if not has_repeated_ids(documents, key):
         return kept
-    rows = kept.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    rows = kept.select(key, text, F.struct("*")).toDF("key", "text", "row")
     firsts = keep_first(rows.where("key IS NOT NULL"), ["key"], [F.desc("text")])
     return firsts.union(rows.where("key IS NULL")).select("row.*")

@@ -2,7 +2,7 @@
 
 Vectors are dealt to shards of bounded size by a hash of their id, so no cluster or repeated vector
 can overfill one. The index is an ordinary table with one row of flat arrays per shard, and can be
-stored as Parquet. A search sends each bounded block of queries to every shard and merges the results.
+stored as Parquet. A search sends each bounded block of queries to every shard, then merges.
 """
 
 from __future__ import annotations
@@ -136,9 +136,9 @@ def nearest_neighbours(
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact inner product ``score``.
 
     Each usable query gets the ``k`` nearest vectors found among those of its length, or all if
-    there are fewer, but never one with its own id. Ties go to the smaller id. A repeated query counts
-    once, and different ones that share an id share one list. An empty index or no queries give no
-    rows. A wider ``beam`` trades time for recall.
+    there are fewer, but never one with its own id. Ties go to the smaller id. A repeated query
+    counts once, and different ones that share an id share one list. An empty index or no queries
+    give no rows. A wider ``beam`` trades time for recall.
     """
     index = materialize(index)
     blocks = F.ceil(F.count("*") / block_rows)

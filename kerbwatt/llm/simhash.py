@@ -44,7 +44,7 @@ class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query (Norouzi et al., 2012).
 
     Fingerprints are cut into four blocks. By the pigeonhole principle, two within the radius differ
-    by at most a quarter of it in some block, so each is filed under all such variants of each block.
+    by at most a quarter of it in some block, so each is filed under all such block variants.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):

@@ -43,7 +43,7 @@ _LEAK = 1e-3
 
 
 class _Sentences:
-    """The words of lower-cased texts, by sentence. One ends at a line feed or at ``.!?`` + space."""
+    """Lower-cased words by sentence. One ends at a line feed, or at ``.!?`` before a blank."""
 
     def __init__(self, texts: pa.Array):
         self.block = block = TextBlock(pc.utf8_lower(texts))

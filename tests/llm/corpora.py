@@ -9,7 +9,7 @@ from kerbwatt.runtime import literal_table
 LONG_TEXT = " ".join(f"word{number % 5_003} and." for number in range(60_000))
 
 # Null, empty, blank, letterless, repeated, non-Latin, one huge word, and longer than a block.
-ODD_TEXTS = [None, "", " \t\n", "12 !? 34", "So it is.", "So it is.", "日本語 🙂", "x" * 9_000, LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\n", "12 !? 34", *["So it is."] * 2, "日本語 🙂", "x" * 9_000, LONG_TEXT]
 
 
 def documents(spark, texts):

@@ -32,7 +32,7 @@ def digests(ordered_rows):
 
 
 def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
-    said = [("system", "s"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")]
+    said = zip(["system", *["user", "assistant"] * 2], ["s", "q1", "a1", "q2", "a2"])
     table = conversations(spark, [(1, turn, *pair) for turn, pair in enumerate(said)])
     windows = format_conversations(table, lambda _: F.lit(10), Budget(41, 2, history_tokens=20))
     first, second = windows.orderBy("window").collect()
@@ -50,9 +50,10 @@ def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
 def test_a_huge_conversation_is_split_and_keeps_its_context(spark, opening):
     chance = random.Random(16)
     roles = [opening] + ["assistant", "user", "assistant", "system"] * 150
-    rows = [(1, turn, role, f"{turn}" + "." * chance.randrange(40)) for turn, role in enumerate(roles)]
+    rows = [(1, n, role, f"{n}" + "." * chance.randrange(40)) for n, role in enumerate(roles)]
     budget = Budget(tokens=400, history_turns=2, history_tokens=150, section_turns=50)
-    windows = format_conversations(conversations(spark, chance.sample(rows, len(rows))), F.length, budget)
+    shuffled = conversations(spark, chance.sample(rows, len(rows)))
+    windows = format_conversations(shuffled, F.length, budget)
     assert rows_of(audit_windows(windows), *DIGESTS) == list(digests(rows))
 
     done, said = 0, [row[2:] for row in rows]
@@ -73,7 +74,8 @@ def test_no_text_can_forge_a_turn(spark):
         (number // 6, number, chance.choice(["user", "assistant", "system", text]), text)
         for number, text in enumerate(forged)
     ]
-    assert rows_of(queries.chat_digests(conversations(spark, rows)), *DIGESTS) == list(digests(rows))
+    read_back = queries.chat_digests(conversations(spark, rows))
+    assert rows_of(read_back, *DIGESTS) == list(digests(rows))
 
 
 def test_odd_rows_and_an_empty_table(spark):

@@ -82,7 +82,8 @@ def test_a_model_of_nothing_knows_nothing(spark):
 def test_scores_of_a_corpus_beat_word_frequencies_on_held_out_texts(spark, corpus):
     texts = stored(corpus, "documents")
     training = [key for key in texts.doc_id if zlib.crc32(str(key).encode()) % 7 != 2]
-    wanted = run_sql(specs.ADD_ONE_WORD_SCORES, documents=texts, training=pa.table({"doc_id": training}))
+    tables = {"documents": texts, "training": pa.table({"doc_id": training})}
+    wanted = run_sql(specs.ADD_ONE_WORD_SCORES, **tables)
     found = queries.language_model_scores(spark, corpus).toArrow()
     assert_same_table(found.select(wanted.column_names), wanted)
     unseen = found.to_pandas().query("held_out")

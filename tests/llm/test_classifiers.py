@@ -27,7 +27,8 @@ def two_languages(spark):
 
 
 def ngrams(text):
-    padded = "   " + " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) + " "
+    letters = "".join(character if character.isalpha() else " " for character in text.lower())
+    padded = f"   {' '.join(letters.split())} "
     return [padded[end - size : end] for end in range(4, len(padded) + 1) for size in range(1, 5)]
 
 
@@ -41,8 +42,8 @@ def test_the_posterior_is_that_of_naive_bayes_on_plain_ngrams(spark, two_languag
         prior * math.prod((seen[gram] + 0.05) / (seen.total() + 0.05 * 2**18) for gram in known)
         for prior, seen in zip((1, 2), counts.values())
     )
-    after_another = language.with_language(documents(spark, ["xyz", "A"]).coalesce(1), two_languages)
-    assert after_another.collect()[1].lang_score == pytest.approx(max(de, en) / (de + en))
+    found = language.with_language(documents(spark, ["xyz", "A"]).coalesce(1), two_languages)
+    assert found.collect()[1].lang_score == pytest.approx(max(de, en) / (de + en))
 
 
 def test_languages_of_odd_rows(spark, two_languages):
@@ -60,7 +61,8 @@ def test_tied_languages_go_by_name_and_no_training_gives_und(spark):
     tied = literal_table(spark, [("b", "same"), ("a", "same")], "lang string, text string")
     for training, wanted in [(tied, ("a", 0.5)), (tied.limit(0), ("und", 0))]:
         model = language.train_language_model(training)
-        assert rows_of(language.with_language(tied, model), "lang_pred", "lang_score") == [wanted] * 2
+        found = language.with_language(tied, model)
+        assert rows_of(found, "lang_pred", "lang_score") == [wanted] * 2
     assert language.keep_languages(tied, model).collect() == []
 
 
@@ -161,7 +163,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 
 def test_quality_of_odd_rows_and_without_training(spark):
     rows = odd_documents(spark, "quality", "plain", "votes")
-    scores = [row.quality for row in quality.with_quality(rows, quality.train_quality_model(rows)).collect()]
+    scored = quality.with_quality(rows, quality.train_quality_model(rows))
+    scores = [row.quality for row in scored.collect()]
     assert scores[:3] == [0, 0, 0]
     assert scores[4] == scores[5] > 0.5 > scores[3]
     untrained = quality.train_quality_model(rows.limit(0))

@@ -62,7 +62,7 @@ def best_similarity(item, text):
     def shingles(some):
         return set(zip(*(some[offset:] for offset in range(5))))
 
-    windows = (shingles(text[start : start + len(item)]) for start in range(len(text) - len(item) + 1))
+    windows = (shingles(text[at : at + len(item)]) for at in range(len(text) - len(item) + 1))
     return max(len(shingles(item) & window) / len(shingles(item) | window) for window in windows)
 
 

@@ -30,7 +30,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(5).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(100, 400)), (7, 7), (900, 100)]
     found = connected_components(literal_table(spark, links, "a long, b long"))
-    wanted = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 400), 900]]
+    wanted = [(node, 0) for node in range(1, 40)]
+    wanted += [(node, 100) for node in [*range(101, 400), 900]]
     assert rows_of(found) == wanted
 
 
@@ -52,7 +53,8 @@ def test_families_chains_and_boilerplate_equal_comparing_all_pairs(spark):
     chance.shuffle(texts)
     rows = documents(spark, texts)
     found = near_duplicate_groups(rows, Likeness(threshold=0.85, tile_rows=16))
-    assert_same_table(found.toArrow(), run_sql(specs.NEAR_DUPLICATE_GROUPS, documents=rows.toArrow()))
+    wanted = run_sql(specs.NEAR_DUPLICATE_GROUPS, documents=rows.toArrow())
+    assert_same_table(found.toArrow(), wanted)
 
 
 def test_shared_boilerplate_is_cleared_without_comparing_its_documents(spark, monkeypatch):
@@ -71,7 +73,8 @@ def test_shared_boilerplate_is_cleared_without_comparing_its_documents(spark, mo
 
 def test_the_threshold_is_exact_and_only_ascii_is_folded(spark):
     some = words(random.Random(8), 104)
-    texts = [" ".join(some), "\t".join(some[:84]).upper(), " ".join(some[21:]), "É a", "é a", "É  A"]
+    texts = [" ".join(some), "\t".join(some[:84]).upper(), " ".join(some[21:])]
+    texts += ["É a", "é a", "É  A"]
     found = rows_of(near_duplicate_groups(documents(spark, texts)))
     assert [row[1:3] for row in found] == [(100, 0), (80, 0), (79, 2), (1, 3), (1, 4), (1, 3)]
 

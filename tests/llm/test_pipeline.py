@@ -8,7 +8,8 @@ from tests.llm.corpora import odd_documents, stored
 def test_each_stage_removes_its_own_kind_of_document(spark, corpus, ranks, tmp_path):
     encoded = corpus_pipeline.run(spark, corpus, str(tmp_path))
     documents, labels = stored(corpus, "documents"), stored(corpus, "labels")
-    stages = [spark.read.parquet(f"{tmp_path}/{name}").toPandas() for name, _ in corpus_pipeline.STAGES[:-1]]
+    folders = [f"{tmp_path}/{name}" for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(folder).toPandas() for folder in folders]
     for before, after in zip([documents, *stages], stages):
         assert list(after.columns) == list(documents.columns)
         assert set(after.doc_id) <= set(before.doc_id)

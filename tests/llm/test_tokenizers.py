@@ -19,7 +19,7 @@ from tests.comparing import executed_plan, rows_of
 from tests.llm.corpora import documents, odd_documents, stored
 
 TRICKY = st.lists(
-    st.sampled_from([*"''stremlvd  \n\t1.=é\x85\xa0 \x1c🙂²", "'ll", "'re"]) | st.text("aeht"),
+    st.sampled_from([*"''stremlvd  \n\t1.=é\x85\xa0\u2003\x1c🙂²", "'ll", "'re"]) | st.text("aeht"),
 ).map("".join)
 
 
@@ -51,7 +51,8 @@ def test_a_full_transition_table_starts_afresh_in_the_middle_of_a_piece(monkeypa
     monkeypatch.setattr(automaton.LazyAutomaton.__init__, "__defaults__", (50,))
     ranks = read_ranks(os.path.join(os.environ[FOLDER_VARIABLE], "byte_bpe_multi_50k.tiktoken"))
     chance = random.Random(1)
-    texts = ["".join(chance.choices(letters, k=900)) for letters in ("aeinst", "日本語の", "=-", "а б")]
+    alphabets = ("aeinst", "日本語の", "=-", "а б")
+    texts = ["".join(chance.choices(letters, k=900)) for letters in alphabets]
     encoded = bpe.BytePairCodec(ranks).encode(pa.array(texts))
     assert encoded.to_pylist() == list(map(library_encoder(ranks), texts))
 
@@ -106,7 +107,7 @@ def test_digests_of_a_corpus(spark, corpus, expected_ids):
 def greedy_count(word, first, later):
     count, pieces = 0, first
     while word:
-        size = next((size for size in range(min(len(word), 130), 0, -1) if word[:size] in pieces), 0)
+        size = next((n for n in range(min(len(word), 130), 0, -1) if word[:n] in pieces), 0)
         if not size:
             return None
         count, word, pieces = count + 1, word[size:], later
