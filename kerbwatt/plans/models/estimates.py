@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +15,18 @@ ADOPTION_FEATURES = ("renta_media", "indice_juventud", "pct_alquiler", "trafico_
 NO2_FEATURES = ("trafico_medio_laborable", "pct_alquiler_principal")
 NO2_LABEL = "no2_media_mes_barrio"
 
-# Features are cut off at this many standard deviations, so a line is never followed far beyond
-# the zones that it was fitted to.
-_FEATURE_REACH = 4.0
-
 
 def _clipped(value: Column, low: float, high: float | None = None) -> Column:
     """Unlike ``greatest`` and ``least``, this leaves null as null."""
     return F.when(value < low, low).when(value > F.lit(high), high).otherwise(value)
 
 
-def _with_model_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    reach = {name: _clipped(F.col(name), -_FEATURE_REACH, _FEATURE_REACH) for name in features}
-    return standardized(rows, features).withColumns(reach)
-
-
 def expected_adoption(scorecard: DataFrame) -> DataFrame:
     """Each zone's low-emission share, beside the share that its income, ages, tenure and traffic
     suggest. A zone well below its expected share is lagging.
     """
     observed = F.expr("if(total_vehiculos > 0, demanda_ev / total_vehiculos, NULL)")
-    zones = _with_model_inputs(scorecard.withColumn("pct_observado", observed), ADOPTION_FEATURES)
+    zones = standardized(scorecard.withColumn("pct_observado", observed), ADOPTION_FEATURES)
     fitted = cross_fitted(zones, "pct_observado", ADOPTION_FEATURES, ZONE, "fit")
     expected = _clipped(denoised("fit"), 0.0, 1.0)
     return fitted.select(ZONE, "pct_observado", expected.alias("pct_esperado"))
@@ -46,7 +35,7 @@ def expected_adoption(scorecard: DataFrame) -> DataFrame:
 def estimated_no2(zone_months: DataFrame) -> DataFrame:
     """NO2 for every zone and month from traffic, tenure and season, beside what was measured."""
     months = materialize(zone_months.select(ZONE, MONTH, "mes", NO2_LABEL, *NO2_FEATURES))
-    inputs = _with_model_inputs(months, NO2_FEATURES)
+    inputs = standardized(months, NO2_FEATURES)
     return cross_fitted(inputs, NO2_LABEL, NO2_FEATURES, ZONE, "fit", season="mes").select(
         ZONE,
         MONTH,

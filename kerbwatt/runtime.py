@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -79,6 +80,27 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by ``keys`` to many tasks, ahead of work that is far larger than the rows.
+
+    Adaptive execution sizes tasks by their input, so the number of partitions is stated.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def once(compute: Callable[[], T]) -> Callable[[], T]:
+    """Remember a result, so that steps running side by side wait for one computation of it."""
+    lock, remembered = threading.Lock(), cache(compute)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -47,6 +47,22 @@ def test_held_out_no2_is_nearly_as_good_as_a_fit_to_all_labels(spark, city):
     assert rmse(known.no2_estimado - known.no2_observado) <= 1.2 * baseline
 
 
+def test_models_stay_accurate_on_heavy_tailed_features(spark):
+    chance = np.random.default_rng(1)
+    names = [*estimates.ADOPTION_FEATURES, *estimates.NO2_FEATURES]
+    zones = pd.DataFrame(chance.lognormal(0, 1, (500, len(names))), columns=names)
+    zones = zones.assign(fk_cod_bar=zones.index, fk_id_tiempo=202501, mes=1, total_vehiculos=100.0)
+    zones["demanda_ev"] = 5 + zones.renta_media + chance.normal(0, 0.3, 500)
+    zones[estimates.NO2_LABEL] = 20 + zones.trafico_medio_laborable + chance.normal(0, 0.3, 500)
+    for model, features, label, fit in [
+        (estimates.expected_adoption, estimates.ADOPTION_FEATURES, "pct_observado", "pct_esperado"),
+        (estimates.estimated_no2, estimates.NO2_FEATURES, "no2_observado", "no2_estimado"),
+    ]:
+        fitted = zones.merge(model(spark.createDataFrame(zones)).toPandas())
+        baseline = in_sample_rmse(fitted, label, list(features), np.ones(500))
+        assert rmse(fitted[fit] - fitted[label]) <= 1.1 * baseline
+
+
 def test_a_zones_own_readings_never_reach_its_estimate(spark, city):
     months = spark.createDataFrame(expected("fact_zone_month", city))
     zone = months.dropna(subset=estimates.NO2_LABEL).first().fk_cod_bar
