@@ -13,13 +13,14 @@ from kerbwatt.functions.aggregates import varies
 def range_scaled(rows: DataFrame, names: Sequence[str], period: str) -> DataFrame:
     """Rescale columns to run from 0 at their minimum to 1 at their maximum within each period.
 
-    A column that is constant in a period is null there. The extremes take one row per period,
-    a number set by the calendar and not by the data, so they are broadcast. ``rows`` is read
-    twice and should be stored or materialized.
+    A column that is constant in a period, up to summation noise, is null there. The extremes take
+    one row per period, a number set by the calendar and not by the data, so they are broadcast.
+    ``rows`` is read twice and should be stored or materialized.
     """
+    spans = {name: F.when(varies(name), F.max(name) - F.min(name)) for name in names}
     extremes = rows.groupBy(period).agg(
         *(F.min(name).alias(f"_low_{name}") for name in names),
-        *(F.expr(f"max(`{name}`) - min(`{name}`)").alias(f"_span_{name}") for name in names),
+        *(span.alias(f"_span_{name}") for name, span in spans.items()),
     )
     scaled = {
         name: F.expr(f"try_divide(`{name}` - `_low_{name}`, `_span_{name}`)") for name in names

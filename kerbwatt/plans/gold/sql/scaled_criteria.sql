@@ -8,6 +8,7 @@ WITH observed AS (
     FROM fact_zone_month
 )
 SELECT fk_cod_bar, fk_id_tiempo, criterion,
-       (amount - min(amount) OVER peers)
-           / nullif(max(amount) OVER peers - min(amount) OVER peers, 0) AS merit
+       max(amount) OVER peers - min(amount) OVER peers AS span,
+       if(span > 1e-13 * max(abs(amount)) OVER peers, (amount - min(amount) OVER peers) / span, NULL)
+           AS merit
 FROM observed WINDOW peers AS (PARTITION BY fk_id_tiempo, criterion)
