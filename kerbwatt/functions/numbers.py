@@ -43,7 +43,10 @@ def integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     text = column(text)
     number = _any_number(text)
     usual = F.when(matches(text, "-?+[0-9]++"), text.try_cast(data_type))
-    return usual.when(number % 1 == 0, number.try_cast("decimal(19,0)").try_cast(data_type))
+    # A double has too few digits for the value, but keeps absurd exponents from the decimal cast.
+    exact = F.when(F.abs(number).between(1, 1e19), trimmed(text).try_cast("decimal(38,18)"))
+    whole = usual.when(number == 0, F.lit(0).cast(data_type))
+    return whole.when(exact % 1 == 0, exact.try_cast(data_type))
 
 
 def comma_number(text: ColumnOrName) -> Column:

@@ -105,6 +105,20 @@ def test_integer_must_fit_its_type(spark):
     assert as_int == [2147483647, None, None]
 
 
+def test_integers_are_exact_beyond_the_digits_of_a_double(spark):
+    readings = {
+        " 9007199254740993": 2**53 + 1,
+        "+9007199254740993.0": 2**53 + 1,
+        "9007199254740993.5": None,
+        "9223372036854775807 ": 2**63 - 1,
+        "9223372036854775808 ": None,
+        "-9.223372036854775808e18": -(2**63),
+        "0e-999999999": 0,
+        "5.": 5,
+    }
+    assert evaluate(spark, numbers.integer, readings) == list(readings.values())
+
+
 def test_finite_keeps_only_real_values(spark):
     values = [-1.5, 1e308, math.inf, -math.inf, math.nan, None]
     assert evaluate(spark, numbers.finite, values, "double") == [-1.5, 1e308] + [None] * 4
