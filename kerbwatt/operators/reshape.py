@@ -1,4 +1,4 @@
-"""Operators that turn one row into many, in a single pass and without a shuffle."""
+"""Operators that turn one row into many."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from kerbwatt.functions.text import array_of
+from kerbwatt.runtime import scatter
 
 RANGE_STEP = 4_096
 
@@ -36,15 +37,10 @@ def unpivot_series(rows: DataFrame, series: Mapping[str, Sequence[str]], index:
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One row per whole number from ``first`` to ``last``; none if reversed or null.
 
-    The range is walked in steps, so even a mistyped, huge one never becomes a huge array.
+    The range is cut into steps that are dealt to many tasks, so even a mistyped, huge one is
+    neither a huge array nor the work of one task.
     """
-    return (
-        rows.withColumns({"_first": first, "_last": last})
-        .selectExpr(
-            "*", f"explode(if(_first <= _last, sequence(_first, _last, {RANGE_STEP}), NULL)) AS _at"
-        )
-        .selectExpr(
-            "*", f"explode(sequence(_at, _at + least(_last - _at, {RANGE_STEP - 1}))) AS `{name}`"
-        )
-        .drop("_first", "_last", "_at")
-    )
+    starts = f"explode(if(_first <= _last, sequence(_first, _last, {RANGE_STEP}), NULL)) AS _at"
+    steps = rows.withColumns({"_first": first, "_last": last}).selectExpr("*", starts)
+    numbers = f"explode(sequence(_at, _at + least(_last - _at, {RANGE_STEP - 1}))) AS `{name}`"
+    return scatter(steps, *steps.columns).selectExpr("*", numbers).drop("_first", "_last", "_at")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.names import basic
 from kerbwatt.functions.numbers import integer
 from kerbwatt.functions.text import SPACE, recode, replaced, trimmed
+from kerbwatt.operators.columns import with_parsed
 from kerbwatt.operators.joins import collapse, lookup
+from kerbwatt.operators.reshape import explode_range
 from kerbwatt.operators.screening import Screened
 
 SOURCE = "Ayuntamiento de Madrid"
@@ -24,6 +26,11 @@ _COUNTED_RATING = rf"({_DIGITS}){SPACE}*+equipos?n?{SPACE}*+(?:de{SPACE}*+)?{_RA
 # Fast chargers carry an auxiliary AC socket of this power, which is not the unit's rating.
 _AUXILIARY_KW = 22.0
 
+_LAST_UNIT_NUMBER = 2**31 - 1
+
+# A site's units are also kept as one JSON text, which for more than these would not fit in a row.
+MAX_UNITS_IN_JSON = 10_000_000
+
 # Aggregates for a group of sites: how many there are, their units, and total and peak power.
 SUPPLY = {
     "num_puntos_recarga": "count(*)",
@@ -41,6 +48,7 @@ _TEXT_COLUMNS = (
     "caracteristicas_equipo",
     "horario",
 )
+_PLACE_NAMES = ("distrito", "barrio")
 _PLACE_KEYS = ("district_key", "zone_key")
 
 
@@ -52,7 +60,7 @@ def _with_banks(sites: DataFrame) -> DataFrame:
     """
 
     def bank(units: Column, kw: Column) -> Column:
-        return F.struct(units.try_cast("bigint").alias("units"), kw.cast("double").alias("kw"))
+        return F.struct(units.cast("double").alias("units"), kw.cast("double").alias("kw"))
 
     def real(banks: Column) -> Column:
         return F.filter(banks, lambda bank: (bank["units"] > 0) & F.isnotnull(bank["kw"]))
@@ -80,20 +88,42 @@ def _with_banks(sites: DataFrame) -> DataFrame:
     )
 
 
-def _unit_ratings() -> Column:
-    def repeated(bank: Column) -> Column:
-        return F.array_repeat(bank["kw"], bank["units"].try_cast("int"))
+def _too_many_to_list() -> Column:
+    units = F.aggregate("banks", F.lit(0.0), lambda total, bank: total + bank["units"])
+    return units > MAX_UNITS_IN_JSON
 
-    return F.flatten(F.transform("banks", repeated))
 
+def _unit_ratings_json() -> Column:
+    ratings = F.expr("flatten(transform(banks, bank -> array_repeat(bank.kw, int(bank.units))))")
+    return F.when(~_too_many_to_list(), F.to_json(ratings))
 
-def unit_powers(charging_sites: DataFrame) -> DataFrame:
-    """One row per charging unit, numbered from 1 within its site, with its power in kW."""
-    return (
+
+def unit_powers(charging_sites: DataFrame) -> Screened:
+    """One row per charging unit, numbered from 1 within its site, with its power in kW.
+
+    A bank whose units would take the numbers past the largest ``int`` is quarantined, and the
+    site's other banks are listed without it.
+    """
+
+    def number(lasts: Column, bank: Column) -> Column:
+        reached = F.element_at(lasts, -1)
+        fits = reached + bank["units"] <= _LAST_UNIT_NUMBER
+        return F.array_append(lasts, reached + F.when(fits, bank["units"]).otherwise(0))
+
+    def units(banks: DataFrame) -> DataFrame:
+        first, last = (F.col(name).cast("int") for name in ("first", "last"))
+        listed = explode_range(banks, first, last, "unit_no")
+        return listed.selectExpr("row_id", "unit_no", "kw AS potencia_kw")
+
+    banks = (
         _with_banks(charging_sites)
-        .select("row_id", F.posexplode(_unit_ratings()).alias("position", "potencia_kw"))
-        .selectExpr("row_id", "position + 1 AS unit_no", "potencia_kw")
+        .select("row_id", "banks", F.aggregate("banks", F.array(F.lit(0.0)), number).alias("lasts"))
+        .selectExpr("row_id", "lasts", "posexplode_outer(banks) AS (place, bank)")
+        .where("bank IS NOT NULL")
+        .selectExpr("row_id", "bank.*", "lasts[place] + 1 AS first", "lasts[place + 1] AS last")
     )
+    rule = {"too many units to number": F.expr("first <= last")}
+    return Screened(banks).shared().require(rule).transform(units)
 
 
 def zone_codes_by_name(zone_list: DataFrame) -> DataFrame:
@@ -107,13 +137,25 @@ def zone_codes_by_name(zone_list: DataFrame) -> DataFrame:
     return collapse(zones, _PLACE_KEYS, "zones").drop("zones")
 
 
+def _codes_by_spelling(
+    charging_sites: DataFrame, zone_codes: DataFrame, corrections: Mapping[str, str]
+) -> DataFrame:
+    """The codes of each pair of names as the sites spell it, so each is folded only once."""
+    spellings = charging_sites.select(*(trimmed(name).alias(name) for name in _PLACE_NAMES))
+    keys = {key: basic(name) for key, name in zip(_PLACE_KEYS, _PLACE_NAMES)}
+    keyed = with_parsed(spellings.distinct(), keys)
+    keyed = keyed.withColumn("zone_key", F.coalesce(recode("zone_key", corrections), "zone_key"))
+    return lookup(keyed, zone_codes, _PLACE_KEYS).drop(*_PLACE_KEYS)
+
+
 def charger_dimension(
     charging_sites: DataFrame, zone_codes: DataFrame, corrections: Mapping[str, str]
 ) -> Screened:
     """One row per listed site. Sites whose names fit no single zone stay, with null codes.
 
     ``zone_codes`` comes from :func:`zone_codes_by_name`. The list's own ``cod_bar`` is only the
-    zone's number within its district, which is why names have to be matched.
+    zone's number within its district, which is why names have to be matched. A site with more than
+    ``MAX_UNITS_IN_JSON`` units is reported, and keeps its total and peak power but no list.
     """
     total_kw = F.aggregate("banks", F.lit(0.0), lambda kw, bank: kw + bank["units"] * bank["kw"])
     # The text is worked on before the lookup, whose shuffle may crowd one zone's sites together.
@@ -122,18 +164,16 @@ def charger_dimension(
         .withColumns({name: trimmed(name) for name in _TEXT_COLUMNS})
         .withColumns(
             {
-                "district_key": basic("distrito"),
-                "zone_key": basic("barrio"),
                 "num_barrio": integer("cod_bar"),
-                "potencias_equipos_kw": F.to_json(_unit_ratings()),
+                "potencias_equipos_kw": _unit_ratings_json(),
                 "potencia_total_kw": F.when(F.size("banks") > 0, total_kw),
                 "potencia_max_kw": F.array_max("banks.kw"),
             }
         )
-        .withColumn("zone_key", F.coalesce(recode("zone_key", corrections), "zone_key"))
         .drop("cod_bar")
     )
-    sites = lookup(described, zone_codes, _PLACE_KEYS).selectExpr(
+    codes = _codes_by_spelling(charging_sites, zone_codes, corrections)
+    sites = lookup(described, codes, _PLACE_NAMES).selectExpr(
         "row_id",
         "id_punto",
         "operador",
@@ -155,7 +195,12 @@ def charger_dimension(
         "horario",
         f"'{SOURCE}' AS fuente",
     )
-    return Screened(sites).shared().report("names fit no single zone", unmatched_places)
+    return (
+        Screened(sites)
+        .shared()
+        .report("names fit no single zone", unmatched_places)
+        .report("too many units to list", lambda rows: rows.where("potencias_equipos_kw IS NULL"))
+    )
 
 
 def unmatched_places(chargers: DataFrame) -> DataFrame:

@@ -31,9 +31,12 @@ def dim_geography(
     return _store(layer.GEOGRAPHY, Silver(spark, data_dir, settings), location)
 
 
-def charger_unit_powers(spark: SparkSession, data_dir: str) -> DataFrame:
+def charger_unit_powers(
+    spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the power of every charging unit, as read from its site's description."""
-    return chargers.unit_powers(spread(RawTables(spark, data_dir)["charging_sites"], "row_id"))
+    units = chargers.unit_powers(spread(RawTables(spark, data_dir)["charging_sites"], "row_id"))
+    return Warehouse(spark, location).admit("charger_unit_powers", units, settings.strict)
 
 
 def dim_chargers(
