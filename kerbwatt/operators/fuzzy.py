@@ -7,6 +7,9 @@ Names are joined on signatures that any two names within k edits are sure to sha
 - Cut into k + 1 pieces, one name keeps a piece whole and close to its place in the other (Li, Deng,
   Wang and Feng, "Pass-Join", VLDB 2011). Pieces serve where the variants would be too many.
 
+A piece that many names share, such as a common word, is not joined on. Cutting it out of both names
+leaves them within k edits, so the search starts again on what remains of those names.
+
 The search widens one edit at a time, for just the names that have found nothing yet.
 """
 
@@ -17,84 +20,120 @@ from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import stack
 from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import materialize
+from kerbwatt.runtime import materialize, scatter
 
-# Within these limits a name has at most about two thousand variants.
-_VARIANT_EDITS = 2
+# Up to these lengths a name has at most about two thousand variants: for two edits, and for more.
 _VARIANT_LENGTH = 64
+_WIDE_VARIANT_LENGTH = 12
+
+# A piece is crowded if more than this many sought names and as many listed ones have it.
+_CROWD = 16
 
 
-def _variants(name: str, edits: int) -> Column:
-    """Hashes of all that is left of a name after deleting up to ``edits`` characters."""
+def _variants(rows: DataFrame, edits: int) -> DataFrame:
+    """A ``signature`` for every way of deleting up to ``edits`` characters from ``rest``."""
 
     def with_one_less(text: Column) -> Column:
         # The position past the end deletes nothing, which keeps the text itself.
         positions = F.sequence(F.lit(1), F.length(text) + 1)
         return F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1))
 
-    variants = F.array(name)
+    variants = F.array("rest")
     for _ in range(edits):
         variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
-    return F.transform(variants, lambda variant: F.xxhash64(variant))
+    each = rows.withColumn("variant", F.explode(variants))
+    return each.select("block", "name", F.xxhash64("signature", "variant").alias("signature"))
 
 
-def _pieces(name: str, edits: int, cuts: list[tuple[int, int, int]]) -> Column:
-    """Hashes of pieces of a name, one for each cut.
+def _pieces(rows: DataFrame, edits: int, cuts: list[tuple[int, int, int]]) -> DataFrame:
+    """A ``signature`` for one piece of ``rest`` per cut, and the ``rest`` without that piece.
 
     A cut says how much longer this name is than its partner, which of the partner's pieces is
     meant, and how far that piece has moved.
     """
-
-    def piece(cut: Column) -> Column:
-        length, number, shift = F.length(name) - cut[0], cut[1], cut[2]
-        start, end = (((number + step) * length / (edits + 1)).cast("int") for step in (0, 1))
-        return F.xxhash64(length, number, F.substring(name, start + shift + 1, end - start))
-
-    table = F.expr(f"array({', '.join(f'array{cut}' for cut in cuts)})")
-    return F.array_distinct(F.transform(table, piece))
+    table = ", ".join(f"({growth}, {number}, {shift})" for growth, number, shift in cuts)
+    return (
+        rows.selectExpr("*", f"inline(array({table})) AS (growth, number, shift)")
+        .selectExpr(
+            "*",
+            "length(rest) - growth AS whole",
+            f"int(number * whole / {edits + 1}) AS start",
+            f"int((number + 1) * whole / {edits + 1}) - start AS size",
+            "start + shift + 1 AS at",
+        )
+        .where("at >= 1 AND at + size <= length(rest) + 1")
+        .selectExpr(
+            "block",
+            "name",
+            "xxhash64(signature, whole, number, substring(rest, at, size)) AS signature",
+            "overlay(rest, '', at, size) AS rest",
+            "size",
+        )
+    )
 
 
-def _signatures(name: str, edits: int) -> tuple[Column, Column]:
-    """The signatures of a sought name, and those of a listed name."""
-    in_place = [(0, number, 0) for number in range(edits + 1)]
-    # Some whole piece has at most as many edits before it as there are pieces before it, and
-    # likewise after it, which bounds its shift from both ends.
-    moved = [
+def _moved_cuts(edits: int) -> list[tuple[int, int, int]]:
+    """Some whole piece has at most as many edits before it as there are pieces before it, and
+    likewise after it, which bounds its shift from both ends."""
+    return [
         (growth, number, shift)
         for growth in range(-edits, edits + 1)
         for number in range(edits + 1)
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= edits - number
     ]
-    sought, listed = _pieces(name, edits, moved), _pieces(name, edits, in_place)
-    if edits > _VARIANT_EDITS:
-        return sought, listed
-    length, variants = F.length(name), _variants(name, edits)
-    return (
-        F.when(length <= _VARIANT_LENGTH, variants).otherwise(sought),
-        F.when(length <= _VARIANT_LENGTH + edits, F.concat(variants, listed)).otherwise(listed),
+
+
+def _crowded(pieces: DataFrame) -> DataFrame:
+    counts = pieces.where("size > 0").groupBy("signature").count()
+    return counts.where(F.col("count") > _CROWD).select("signature")
+
+
+def candidate_pairs(sought: DataFrame, listed: DataFrame, edits: int) -> DataFrame:
+    """The ``block``, ``name`` and ``suggestion`` that share a ``signature``.
+
+    Both tables have a block and a name. Every pair within ``edits`` is among the candidates.
+    """
+    short = _VARIANT_LENGTH if edits <= 2 else min(_VARIANT_LENGTH, _WIDE_VARIANT_LENGTH)
+    start = {"signature": F.xxhash64("block"), "rest": F.col("name")}
+    sought, listed = (
+        scatter(rows.toDF("block", "name"), "block", "name").withColumns(start)
+        for rows in (sought, listed)
     )
+    asking, offered = [], []
+    while True:
+        asking.append(_variants(sought.where(f"length(rest) <= {short}"), edits))
+        offered.append(_variants(listed.where(f"length(rest) <= {short + edits}"), edits))
+        sought = _pieces(sought.where(f"length(rest) > {short}"), edits, _moved_cuts(edits))
+        listed = listed.where(f"length(rest) > {short - edits}")
+        listed = _pieces(listed, edits, [(0, number, 0) for number in range(edits + 1)])
+        crowded = materialize(_crowded(sought).intersect(_crowded(listed)))
+        asking.append(lookup(sought, crowded, ["signature"], "left_anti"))
+        offered.append(lookup(listed, crowded, ["signature"], "left_anti"))
+        if crowded.isEmpty():
+            break
+        sought, listed = (
+            materialize(scatter(lookup(rows, crowded, ["signature"], "left_semi"), "block", "name"))
+            for rows in (sought.drop("size"), listed.drop("size"))
+        )
+    suggestions = stack(offered).selectExpr("block", "signature", "name AS suggestion")
+    names = stack(asking).select("block", "signature", "name")
+    return names.join(suggestions.hint("merge"), ["signature", "block"])
 
 
 def _nearest_within(
     names: DataFrame, catalogue: DataFrame, block: str, name: str, edits: int
 ) -> DataFrame:
     """``names`` with ``_best``, the least (distance, suggestion) within ``edits``, or null."""
-    of_sought, of_listed = _signatures(name, edits)
-    sought = names.select(block, name).dropna().withColumn("signature", F.explode(of_sought))
-    listed = (
-        lookup(catalogue, names.select(block).distinct(), [block], "left_semi")
-        .repartition(catalogue.sparkSession.sparkContext.defaultParallelism, block, name)
-        .select(block, F.col(name).alias("suggestion"), F.explode(of_listed).alias("signature"))
-    )
+    listed = lookup(catalogue, names.select(block).distinct(), [block], "left_semi")
     best = (
-        sought.join(listed.hint("merge"), ["signature", block])
-        .withColumn("distance", F.levenshtein(name, "suggestion", edits))
+        candidate_pairs(names.select(block, name).dropna(), listed, edits)
+        .withColumn("distance", F.levenshtein("name", "suggestion", edits))
         .where("distance >= 0")
-        .groupBy(block, name)
-        .agg(F.min(F.struct("distance", "suggestion")).alias("_best"))
+        .groupBy("block", "name")
+        .agg(F.min(F.struct("distance", "suggestion")))
     )
-    return names.join(best, [block, name], "left")
+    return names.join(best.toDF(block, name, "_best"), [block, name], "left")
 
 
 def nearest_names(

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatt.operators.columns import stack
 from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import materialize, ship_with_tasks
+from kerbwatt.runtime import materialize, scatter, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most score profiles that are ever held in one task's memory or broadcast at once.
+# About this many score profiles are compared with each other in one task.
 MAX_RIVALS = 50_000
 _RIVALS_PER_STEP = 64
 
@@ -33,7 +32,7 @@ def _unbeaten(points: np.ndarray, rivals: np.ndarray) -> np.ndarray:
     return points
 
 
-def _points(batch: pa.RecordBatch) -> np.ndarray:
+def _points(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([values.to_numpy() for values in batch.columns])
 
 
@@ -55,9 +54,24 @@ def _task_front(
     yield _batch(front, names)
 
 
-def _survivors(batches: Iterator[pa.RecordBatch], rivals: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _batch(_unbeaten(_points(batch), rivals.value), batch.schema.names)
+def _survivors(block: pa.Table, rivals: pa.Table, names: Sequence[str]) -> pa.Table:
+    points, others = (_points(table.select(names)) for table in (block, rivals))
+    return pa.table(_batch(_unbeaten(points, others), names))
+
+
+def _front_of_blocks(candidates: DataFrame, blocks: int) -> DataFrame:
+    """The distinct candidates that survive a meeting with each block of them."""
+    names = candidates.columns
+    home = F.pmod(F.xxhash64(*names), F.lit(blocks)).cast("int")
+    copies = candidates.distinct().select("*", home, F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    hosts, guests = (
+        scatter(copies.toDF(*names, *roles), "host", "guest").groupBy("host", "guest")
+        for roles in (("host", "guest"), ("guest", "host"))
+    )
+    survivors = hosts.cogroup(guests).applyInArrow(
+        lambda block, rivals: _survivors(block, rivals, names), candidates.schema
+    )
+    return survivors.groupBy(*names).count().where(F.col("count") == blocks).drop("count")
 
 
 def skyline(rows: DataFrame, scores: Sequence[Column], max_rivals: int = MAX_RIVALS) -> DataFrame:
@@ -65,26 +79,24 @@ def skyline(rows: DataFrame, scores: Sequence[Column], max_rivals: int = MAX_RIV
 
     Rows with a null score take no part. ``rows`` is read twice and should be materialized.
 
-    Every task first drops the profiles that its own rows beat. In descending order a profile can
-    only be beaten by an earlier one, so the first ``max_rivals`` survivors are then broadcast to
-    strike out the rest, and are settled themselves. This repeats until none is left: once, unless
-    the front is huge.
+    Every task drops the profiles that its own rows beat. The rest are dealt into blocks of about
+    ``max_rivals`` and thinned again, for as long as that halves them. Only if the front itself
+    fills several blocks does each of those then meet all the others.
     """
     names = [f"_score{number}" for number in range(len(scores))]
     scored = rows.withColumns({name: score.cast("double") for name, score in zip(names, scores)})
-    profiles = scored.select(*names).dropna()
     local_front = partial(_task_front, names=names, max_rivals=max_rivals)
-    candidates = materialize(profiles.mapInArrow(local_front, profiles.schema))
 
-    settled = []
+    def thinned(profiles: DataFrame) -> tuple[DataFrame, int]:
+        left = materialize(profiles.mapInArrow(local_front, profiles.schema))
+        return left, max(math.ceil(left.count() / max_rivals), 1)
+
+    front, blocks = thinned(scored.select(*names).dropna())
     while True:
-        leaders = candidates.orderBy(*map(F.desc, names)).limit(max_rivals).collect()
-        rivals = rows.sparkSession.sparkContext.broadcast(np.reshape(leaders, (-1, len(names))))
-        survivors = candidates.mapInArrow(partial(_survivors, rivals=rivals), profiles.schema)
-        if len(leaders) < max_rivals:
-            front = stack([*settled, survivors]).distinct()
-            return lookup(scored, front, names, "left_semi").drop(*names)
-        survivors = materialize(survivors)
-        is_leader = F.array(*names) >= F.lit(list(leaders[-1]))
-        settled.append(survivors.where(is_leader))
-        candidates = survivors.where(~is_leader)
+        dealt = blocks
+        front, blocks = thinned(front.repartition(dealt, *names))
+        if blocks > dealt / 2:
+            break
+    if dealt > 1:
+        front = _front_of_blocks(front, blocks)
+    return lookup(scored, front, names, "left_semi").drop(*names)
