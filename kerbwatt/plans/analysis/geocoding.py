@@ -1,6 +1,6 @@
-"""Coordinates for charging sites, from a table of known points instead of a web service.
+"""Where the charging sites are, by the street directory, and how far addresses lie from them.
 
-A site takes the mean position of the known points that share the most with its address: the same
+A site takes the mean position of the entrances that share the most with its address: the same
 house, else the same street, zone or district. ``precision`` says which, so that a map can tell an
 exact position from a rough one.
 """
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.names import basic
 from kerbwatt.functions.numbers import comma_number, integer
-from kerbwatt.functions.text import empty_to_null
-from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import materialize
+from kerbwatt.functions.text import empty_to_null, trimmed
+from kerbwatt.operators.columns import with_parsed
+from kerbwatt.operators.joins import lookup, unique_rows
+from kerbwatt.operators.ordering import keep_first
+from kerbwatt.operators.proximity import with_nearest_distance
 
 # From finest to coarsest: each precision and the columns that must agree for it.
 _PRECISIONS = {
@@ -23,46 +25,41 @@ _PRECISIONS = {
     "barrio": ("cod_bar",),
     "distrito": ("cod_dis",),
 }
-
-# Abbreviated street types, as patterns, and their full forms.
-_STREET_TYPES = {
-    r"C[/.]|CL\b\.?": "CALLE",
-    r"AV(?:DA)?\b\.?": "AVENIDA",
-    r"P(?:L|ZA)\b\.?": "PLAZA",
-    r"GTA\b\.?": "GLORIETA",
-}
-_HOUSE_NUMBER = r"[ ,]+([0-9]+) ?[A-Z]?\z"
+_ON_THE_STREET = ("portal", "calle")
 
 
 def _with_street_and_house(rows: DataFrame) -> DataFrame:
-    """Split ``ubicacion``: ``C/ de la Luna, 12`` is house 12 of street ``CALLE LUNA``."""
-    street = F.regexp_replace("_address", _HOUSE_NUMBER, "")
-    for short, full in _STREET_TYPES.items():
-        street = F.regexp_replace(street, rf"\A(?:{short}) ?", f"{full} ")
-    street = F.regexp_replace(street, r"\A(\S+) DEL?(?: L(?:A|AS|OS))? ", "$1 ")
-    house = empty_to_null(F.regexp_extract("_address", _HOUSE_NUMBER, 1)).try_cast("int")
-    return rows.withColumn("_address", basic("ubicacion")).withColumns(
-        {"street": empty_to_null(street), "house": house}
-    )
+    """Split ``ubicacion``: ``C/ Luna, 12 B`` is house 12 of street ``CALLE LUNA``."""
+    street = F.regexp_replace(trimmed(F.substring_index("_address", ",", 1)), r"\AC/ ", "CALLE ")
+    house = F.regexp_extract("_address", r"\A[^,]*+, *+([0-9]++)", 1).try_cast("bigint")
+    addressed = with_parsed(rows, {"_address": basic("ubicacion")})
+    return with_parsed(addressed, {"street": empty_to_null(street), "house": house})
 
 
-def station_points(air_stations: DataFrame) -> DataFrame:
-    """The air-quality stations, open or closed, as known points named after where they stand."""
-    return air_stations.select(
-        F.col("nombre_estacion").alias("ubicacion"),
-        *(integer(name).alias(name) for name in ("cod_dis", "cod_bar")),
-        *(comma_number(name).alias(name) for name in ("lat", "lon")),
-    )
+def usable_points(address_points: DataFrame) -> DataFrame:
+    """The entrances that lie on Earth but not at 0, 0, with typed codes and address parts."""
+    codes = {name: integer(name) for name in ("cod_dis", "cod_bar")}
+    degrees = {name: comma_number(name) for name in ("lat", "lon")}
+    typed = with_parsed(address_points, codes | degrees)
+    located = typed.where("abs(lat) <= 90 AND abs(lon) <= 180 AND (lat != 0 OR lon != 0)")
+    return _with_street_and_house(located).select(*codes, "street", "house", "lat", "lon")
+
+
+def _with_district_by_name(chargers: DataFrame, zone_list: DataFrame) -> DataFrame:
+    """Give a site whose zone is unknown the code of its district's name, if there is just one."""
+    names = zone_list.select(basic("nomdis").alias("district_key"), integer("coddis").alias("code"))
+    codes = unique_rows(names.dropna().distinct(), ["district_key"])
+    keyed = chargers.withColumn("district_key", F.when(F.isnull("cod_dis"), basic("distrito")))
+    coded = lookup(keyed, codes, ["district_key"])
+    return coded.withColumn("cod_dis", F.coalesce("cod_dis", "code"))
 
 
-def geocode(chargers: DataFrame, known_points: DataFrame) -> DataFrame:
-    """Every site with its coordinates and their ``precision``; null if no point is related.
+def geocode(chargers: DataFrame, zone_list: DataFrame, points: DataFrame) -> DataFrame:
+    """Every listing of a site with its coordinates and ``precision``; null if no point is related.
 
-    ``known_points`` has ``ubicacion``, ``cod_dis``, ``cod_bar``, ``lat`` and ``lon``.
+    ``points`` comes from :func:`usable_points` and should be materialized.
     """
-    on_earth = known_points.where("abs(lat) <= 90 AND abs(lon) <= 180").distinct()
-    points = materialize(_with_street_and_house(on_earth))
-    sites = _with_street_and_house(chargers)
+    sites = _with_street_and_house(_with_district_by_name(chargers, zone_list))
     for precision, keys in _PRECISIONS.items():
         position = F.struct(
             F.avg("lat").alias("latitud"),
@@ -72,5 +69,27 @@ def geocode(chargers: DataFrame, known_points: DataFrame) -> DataFrame:
         sites = lookup(sites, points.groupBy(*keys).agg(position.alias(f"_{precision}")), keys)
     finest = F.coalesce(*(f"_{precision}" for precision in _PRECISIONS))
     return sites.withColumn("position", finest).select(
-        "row_id", "id_punto", "cod_bar", "direccion_completa", "position.*"
+        "row_id", "id_punto", "direccion_completa", "position.*"
+    )
+
+
+def access_by_zone(geocoded: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Per zone, its addresses within ``radius_m`` of a site, and their distances to the nearest.
+
+    A site counts by its latest listing, and only if that is placed on a street.
+    """
+    latest = keep_first(geocoded.where("id_punto IS NOT NULL"), ["id_punto"], [F.desc("row_id")])
+    placed = latest.where(F.col("precision").isin(*_ON_THE_STREET))
+    sites = placed.selectExpr("latitud AS lat", "longitud AS lon")
+    addresses, covered = F.count(F.lit(1)), F.count_if(F.col("metres") <= radius_m)
+    return (
+        with_nearest_distance(points.select("cod_bar", "lat", "lon"), sites, "metres")
+        .groupBy("cod_bar")
+        .agg(
+            addresses.alias("n_direcciones"),
+            covered.alias("n_cubiertas"),
+            (covered / addresses).alias("pct_cubiertas"),
+            F.avg("metres").alias("distancia_media_m"),
+            F.max("metres").alias("distancia_max_m"),
+        )
     )

@@ -18,6 +18,7 @@ from kerbwatt.plans.analysis import (
 )
 from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.plans.silver.layer import CHARGERS, HOUSING, Silver
+from kerbwatt.runtime import materialize, spread
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.raw import RawTables
 
@@ -33,7 +34,8 @@ def top_zones_month(
     spark: SparkSession, data_dir: str, month: int = 1, k: int = 10, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the best zones of one month, showing the score without and with NO2."""
-    return rankings.best_of_month(Gold.open(spark, data_dir, settings).scored_months, month, k)
+    months = Gold.open(spark, data_dir, settings).with_no2.scored_months
+    return rankings.best_of_month(months, month, k)
 
 
 def top_zones_rented(
@@ -68,7 +70,7 @@ def score_sensitivity(
 
 def no2_rank_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each zone's yearly rank without and with the NO2 criterion."""
-    return rankings.no2_effect(Gold.open(spark, data_dir, settings).scored_months)
+    return rankings.no2_effect(Gold.open(spark, data_dir, settings).with_no2.scored_months)
 
 
 def pareto_zones(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +82,7 @@ def criteria_correlation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Measure how far the scoring criteria overlap across zones."""
-    return rankings.criteria_overlap(Gold.open(spark, data_dir, settings).scorecard)
+    return rankings.criteria_overlap(Gold.open(spark, data_dir, settings).with_no2.scorecard)
 
 
 def charger_supply_gap(
@@ -134,7 +136,7 @@ def dashboard_extracts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precompute the priority, investment, monthly and fleet panels at every geographic level."""
-    gold = Gold.open(spark, data_dir, settings)
+    gold = Gold.open(spark, data_dir, settings).with_no2
     payback = gold.payback
     fleet = stack([gold.yearly_fleet, gold.forecast()])
     return dashboard.extracts(gold.scored_months, gold.scorecard, payback, fleet, settings.year)
@@ -172,22 +174,24 @@ def suggest_name_corrections(
     return sites.name_suggestions(silver[CHARGERS], silver.raw["zone_list"], max_edits)
 
 
+def _geocoded(silver: Silver) -> tuple[DataFrame, DataFrame]:
+    points = materialize(geocoding.usable_points(spread(silver.raw["address_points"], "point_id")))
+    return geocoding.geocode(silver[CHARGERS], silver.raw["zone_list"], points), points
+
+
 def geocode_charging_sites(
-    spark: SparkSession,
-    data_dir: str,
-    address_points: str | None = None,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Place each charging site as precisely as the known points allow.
+    """Place each charging site by the street directory, as precisely as its address allows."""
+    sites_with_position, _ = _geocoded(Silver(spark, data_dir, settings))
+    return sites_with_position
 
-    The air-quality stations are the only points in the raw tables, which is mostly enough for a
-    zone or district. ``address_points`` names a Parquet table of located addresses to add.
-    """
-    silver = Silver(spark, data_dir, settings)
-    points = geocoding.station_points(silver.raw["air_stations"])
-    if address_points:
-        points = points.unionByName(spark.read.parquet(address_points).select(*points.columns))
-    return geocoding.geocode(silver[CHARGERS], points)
+
+def charger_access(
+    spark: SparkSession, data_dir: str, radius_m: float = 200, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure per zone how far addresses lie from the nearest charging site, in whatever zone."""
+    return geocoding.access_by_zone(*_geocoded(Silver(spark, data_dir, settings)), radius_m)
 
 
 def station_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Audits on a folder of raw tables. They only read; none changes or stores a table."""
+"""Audits on a folder of raw tables. None changes what it audits.
+
+Given a loaded warehouse instead, the audits of keys and coverage read its facts as they are stored.
+"""
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbwatt.operators import keys
 from kerbwatt.operators.columns import stack
 from kerbwatt.operators.screening import raise_if_any
-from kerbwatt.plans.audits import coverage, housing_rules, lookups, spellings
+from kerbwatt.plans.audits import coverage, housing_rules, lookups, spellings, stored
 from kerbwatt.plans.bronze.files import REGISTER_COLUMNS
 from kerbwatt.plans.gold import star
 from kerbwatt.plans.gold.facts import ZONE, keyed
@@ -20,6 +24,9 @@ from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import concurrently, materialize
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.raw import DAY_VALUES, RawTables
+from kerbwatt.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def profile_coverage(
@@ -52,12 +59,6 @@ def orphan_zone_keys(
     return used.distinct().join(known, ZONE, "left_anti")
 
 
-def _star_tables(silver: Silver) -> dict[star.StarTable, DataFrame]:
-    """The keyed tables of the star, built exactly as for storing but only checkpointed."""
-    gold = Gold(silver.spark, silver.materialized(list(layer.TABLES)), silver.settings)
-    return star.build_tables(gold, keep=lambda _, rows: materialize(rows))
-
-
 def check_primary_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,7 +66,7 @@ def check_primary_keys(
 
     :func:`key_violations` lists the offending values.
     """
-    tables = _star_tables(Silver(spark, data_dir, settings))
+    tables = star.key_columns(Silver(spark, data_dir, settings))
     values = keys.count_key_values(star.by_query(tables), star.unique_keys(tables))
     return keys.summarise_keys(values)
 
@@ -77,14 +78,30 @@ def check_foreign_keys(
 
     :func:`key_violations` lists the offending values.
     """
-    tables = _star_tables(Silver(spark, data_dir, settings))
+    tables = star.key_columns(Silver(spark, data_dir, settings))
     values = keys.count_foreign_values(star.by_query(tables), star.foreign_keys(tables))
     return keys.summarise_foreign_keys(values)
 
 
 def key_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every value that breaks a primary key, grain or foreign key of the star."""
-    return star.violations(_star_tables(Silver(spark, data_dir, settings)))
+    return star.violations(star.key_columns(Silver(spark, data_dir, settings)))
+
+
+def audit_stored_star(
+    spark: SparkSession, data_dir: str, location: str | None = None, month: int = 1, k: int = 10
+) -> DataFrame:
+    """Audit the keys of the star stored in ``data_dir``, so that damage since its load shows.
+
+    The offending keys, the wide fact's coverage and extent, and the ``k`` best zones of the year
+    and of ``month`` by the stored scores go to ``audit_<report>`` at ``location``.
+    """
+    tables = {table: spark.read.parquet(f"{data_dir}/{table.name}") for table in star.TABLES}
+    reports, warehouse = stored.side_reports(tables, month, k), Warehouse(spark, location)
+    writes = [partial(warehouse.replace, f"audit_{name}", rows) for name, rows in reports.items()]
+    concurrently(spark, writes)
+    log.info("the reports on %s are in %s", data_dir, warehouse.location)
+    return stored.key_report(tables)
 
 
 def check_housing_rules(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +12,9 @@ from kerbwatt.operators.ordering import with_row_numbers
 from kerbwatt.plans.silver.demography import INCOME
 from kerbwatt.plans.silver.fleet import HISTORY_COUNTS
 
+WIDE_TABLE = "fact_indicadores_zonales"
+FLEET_HISTORY_TABLE = "fact_vehiculos_historico"
+
 ZONE = "fk_cod_bar"
 DISTRICT = "fk_cod_dis"
 MONTH = "fk_id_tiempo"
@@ -34,6 +38,21 @@ _KEY_NAMES = {
 }
 
 
+class Fact(NamedTuple):
+    """A fact before it has ids: its ``rows``, their ``order``, and the ``columns`` it shows."""
+
+    rows: DataFrame
+    order: Sequence[str]
+    id_column: str
+    columns: Sequence[str]
+
+    def numbered(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The ids and all columns, or ``only`` some, in which case no other is computed."""
+        shown = self.columns if only is None else only
+        needed = self.rows.select(*dict.fromkeys([*self.order, *shown]))
+        return with_row_numbers(needed, self.order, self.id_column).select(self.id_column, *shown)
+
+
 def keyed(silver: DataFrame) -> DataFrame:
     """A silver table with its zone, district, month and year under their names in the star."""
     return silver.toDF(*(_KEY_NAMES.get(name, name) for name in silver.columns))
@@ -45,7 +64,7 @@ def demographic_means(ages: Iterable[str]) -> dict[str, str]:
     return {"renta_media_hogar": f"avg({INCOME})", **means}
 
 
-def charger_fact(chargers: DataFrame) -> DataFrame:
+def charger_fact(chargers: DataFrame) -> Fact:
     """One row per listing of a charging site, matched to a zone or not."""
     sites = keyed(chargers).select(
         "row_id",
@@ -62,10 +81,10 @@ def charger_fact(chargers: DataFrame) -> DataFrame:
         "latitud",
         "longitud",
     )
-    return with_row_numbers(sites, ["row_id"], "id_fact_recarga")
+    return Fact(sites, ["row_id"], "id_fact_recarga", sites.columns)
 
 
-def demography_fact(demography: DataFrame, housing: DataFrame) -> DataFrame:
+def demography_fact(demography: DataFrame, housing: DataFrame) -> Fact:
     """One row per zone and district with demographic figures, and the zone's housing if known."""
     ages = (
         "indice_juventud",
@@ -81,7 +100,7 @@ def demography_fact(demography: DataFrame, housing: DataFrame) -> DataFrame:
         .agg(*named(demographic_means(ages)))
         .join(keyed(housing).select(ZONE, *TENURE_SHARES, *named(dwellings)), ZONE, "left")
     )
-    return with_row_numbers(zones, [ZONE, DISTRICT], "id_fact_dem")
+    return Fact(zones, [ZONE, DISTRICT], "id_fact_dem", zones.columns)
 
 
 def mapped_fleet_history(fleet_history: DataFrame, geography: DataFrame) -> DataFrame:
@@ -89,25 +108,24 @@ def mapped_fleet_history(fleet_history: DataFrame, geography: DataFrame) -> Data
     return keyed(fleet_history).join(keyed(geography).select(ZONE), ZONE, "left_semi")
 
 
-def fleet_history_fact(mapped_history: DataFrame) -> DataFrame:
+def fleet_history_fact(mapped_history: DataFrame) -> Fact:
     """One row per mapped zone, year and spelling of the zone's names."""
     order = [ZONE, "anio", DISTRICT, "barrio", "distrito"]
-    return with_row_numbers(mapped_history, order, "id_fact_veh_hist").select(
-        "id_fact_veh_hist", ZONE, DISTRICT, "anio", *HISTORY_COUNTS, *FLEET_SHARES
-    )
+    shown = [ZONE, DISTRICT, "anio", *HISTORY_COUNTS, *FLEET_SHARES]
+    return Fact(mapped_history, order, "id_fact_veh_hist", shown)
 
 
-def _monthly_fact(silver: DataFrame, key: str, measures: Iterable[str]) -> DataFrame:
+def _monthly_fact(silver: DataFrame, key: str, measures: Iterable[str]) -> Fact:
     months = keyed(silver).select(ZONE, DISTRICT, MONTH, "anio", "mes", *measures)
-    return with_row_numbers(months, [ZONE, MONTH], key)
+    return Fact(months, [ZONE, MONTH], key, months.columns)
 
 
-def air_quality_fact(air_quality: DataFrame) -> DataFrame:
+def air_quality_fact(air_quality: DataFrame) -> Fact:
     """One row per zone and month with a valid NO2 reading, in all loaded years."""
     measures = (*NO2_MEANS, "dias_validos_total", "n_estaciones")
     return _monthly_fact(air_quality, "id_fact_aire", measures)
 
 
-def traffic_fact(traffic: DataFrame) -> DataFrame:
+def traffic_fact(traffic: DataFrame) -> Fact:
     """One row per zone and month with allocated traffic."""
     return _monthly_fact(traffic, "id_fact_trafico", TRAFFIC_MEASURES)

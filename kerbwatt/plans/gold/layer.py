@@ -7,12 +7,13 @@ from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatt.plans.gold import facts, scoring, wide
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
 from kerbwatt.plans.gold.payback import payback_sql
 from kerbwatt.plans.silver import layer as silver
-from kerbwatt.runtime import concurrently, materialize
+from kerbwatt.runtime import concurrently, materialize, once
 from kerbwatt.settings import DEFAULTS, Economics, Settings
 
 
@@ -23,20 +24,40 @@ class Tables(Protocol):
 
 
 class Gold:
-    """Facts, scores, forecast and payback. What several of them share is computed once."""
-
-    def __init__(self, spark: SparkSession, tables: Tables, settings: Settings = DEFAULTS) -> None:
+    """Facts, scores, forecast and payback. What several of them share is computed once.
+
+    Scores leave the air readings alone; :attr:`with_no2` has those that need them. Over a loaded
+    warehouse, scores and forecasts start from the stored facts, under the given settings.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: Tables,
+        settings: Settings = DEFAULTS,
+        criteria: Sequence[scoring.Criterion] = scoring.CRITERIA,
+    ) -> None:
         self.spark = spark
         self.silver = tables
         self.settings = settings
+        self.criteria = criteria
+        self.zones = once(lambda: materialize(wide.zones(tables[silver.GEOGRAPHY])))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Gold:
-        """Plans over a folder of raw tables, or over the silver tables of a loaded warehouse."""
+        """Plans over a folder of raw tables, or over a loaded warehouse."""
         return cls(spark, silver.Silver(spark, data_dir, settings), settings)
 
+    @cached_property
+    def with_no2(self) -> Gold:
+        """The same plans, with NO2 in the scorecard and the second score beside the first."""
+        return Gold(self.spark, self.silver, self.settings, scoring.ALL_CRITERIA)
+
+    def _has_stored(self, fact: str) -> bool:
+        return isinstance(self.silver, silver.Silver) and self.silver.has_stored(fact)
+
     def _join_sources(
-        self, spine: Callable[[DataFrame], DataFrame], measures: Collection[str] | None
+        self, spine: Callable[[], DataFrame], measures: Collection[str] | None
     ) -> DataFrame:
         """Reduce the sources side by side. Each is cut off from its long lineage before joining."""
         year = self.settings.year
@@ -45,52 +66,53 @@ class Gold:
         def reduce(source: wide.Source) -> DataFrame:
             return materialize(source.per_zone(self.silver[source.table], year))
 
-        zones, *reduced = concurrently(
-            self.spark,
-            [
-                lambda: materialize(spine(self.silver[silver.GEOGRAPHY])),
-                *(partial(reduce, source) for source in sources),
-            ],
-        )
+        steps = [spine, *(partial(reduce, source) for source in sources)]
+        zones, *reduced = concurrently(self.spark, steps)
         return wide.zone_months(zones, list(zip(sources, reduced)), year)
 
     def zone_months(self, measures: Collection[str] | None = None) -> DataFrame:
         """The rows of the wide fact without ids. Only the sources of ``measures`` are read."""
-        return self._join_sources(wide.zones, measures)
+        if self._has_stored(facts.WIDE_TABLE):
+            stored = self.silver[facts.WIDE_TABLE].where(F.col("anio") == self.settings.year)
+            if not stored.isEmpty():
+                return wide.without_ids(stored, measures)
+        return self._join_sources(self.zones, measures)
 
-    def wide_fact(self) -> DataFrame:
-        """Every indicator for each zone and month of the scored year."""
-        return wide.with_ids(self._join_sources(wide.numbered_zones, None))
+    def wide_fact(self, measures: Collection[str] | None = None) -> DataFrame:
+        """Every indicator, or just ``measures``, for each zone and month of the scored year."""
+        return wide.with_ids(self._join_sources(lambda: wide.numbered(self.zones()), measures))
 
-    def charger_fact(self) -> DataFrame:
+    def charger_fact(self, only: Sequence[str] | None = None) -> DataFrame:
         """The charging sites."""
-        return facts.charger_fact(self.silver[silver.CHARGERS])
+        return facts.charger_fact(self.silver[silver.CHARGERS]).numbered(only)
 
-    def demography_fact(self) -> DataFrame:
+    def demography_fact(self, only: Sequence[str] | None = None) -> DataFrame:
         """Income, ages and tenure per zone."""
-        return facts.demography_fact(self.silver[silver.DEMOGRAPHY], self.silver[silver.HOUSING])
+        demography, housing = self.silver[silver.DEMOGRAPHY], self.silver[silver.HOUSING]
+        return facts.demography_fact(demography, housing).numbered(only)
 
     def mapped_fleet_history(self) -> DataFrame:
         """The rows of the fleet-history fact without ids."""
-        history, geography = self.silver[silver.FLEET_HISTORY], self.silver[silver.GEOGRAPHY]
-        return facts.mapped_fleet_history(history, geography)
+        return facts.mapped_fleet_history(self.silver[silver.FLEET_HISTORY], self.zones())
 
-    def fleet_history_fact(self) -> DataFrame:
+    def fleet_history_fact(self, only: Sequence[str] | None = None) -> DataFrame:
         """The fleet per mapped zone and year."""
-        return facts.fleet_history_fact(self.mapped_fleet_history())
+        return facts.fleet_history_fact(self.mapped_fleet_history()).numbered(only)
 
-    def air_quality_fact(self) -> DataFrame:
+    def air_quality_fact(self, only: Sequence[str] | None = None) -> DataFrame:
         """NO2 per zone and month."""
-        return facts.air_quality_fact(self.silver[silver.AIR_QUALITY])
+        return facts.air_quality_fact(self.silver[silver.AIR_QUALITY]).numbered(only)
 
-    def traffic_fact(self) -> DataFrame:
+    def traffic_fact(self, only: Sequence[str] | None = None) -> DataFrame:
         """Traffic per zone and month."""
-        return facts.traffic_fact(self.silver[silver.TRAFFIC])
+        return facts.traffic_fact(self.silver[silver.TRAFFIC]).numbered(only)
 
     @cached_property
     def yearly_fleet(self) -> DataFrame:
         """All and low-emission vehicles per mapped zone and year."""
-        return materialize(yearly_fleet(self.mapped_fleet_history()))
+        stored = self._has_stored(facts.FLEET_HISTORY_TABLE)
+        history = self.silver[facts.FLEET_HISTORY_TABLE] if stored else self.mapped_fleet_history()
+        return materialize(yearly_fleet(history))
 
     def forecast(self) -> DataFrame:
         """The low-emission fleet per zone for each year up to the horizon."""
@@ -98,18 +120,21 @@ class Gold:
 
     @cached_property
     def scored_months(self) -> DataFrame:
-        """Each zone and month with the scoring inputs, the scaled criteria and both scores."""
-        months = materialize(self.zone_months(scoring.INPUTS))
-        return scoring.with_scores(months, self.settings.weights)
+        """Each zone and month with the scoring inputs, the scaled criteria and the score."""
+        unused = () if scoring.NO2 in self.criteria else (scoring.NO2.value,)
+        months = self.zone_months([name for name in scoring.INPUTS if name not in unused])
+        return scoring.with_scores(materialize(months), self.settings.weights, self.criteria)
 
     @cached_property
     def scorecard(self) -> DataFrame:
         """Each zone's yearly score beside the indicators behind it."""
-        yearly = self.spark.sql(scoring.scorecard_sql("{months}"), months=self.scored_months)
-        return materialize(yearly)
+        query = scoring.scorecard_sql("{months}", self.criteria)
+        return materialize(self.spark.sql(query, months=self.scored_months))
 
     def payback_under(self, scenarios: Sequence[Economics]) -> DataFrame:
         """Chargers needed, investment, margin and payback time per zone and ``scenario``."""
+        if isinstance(self.silver, silver.Silver):
+            self.silver.expect([silver.FLEET, silver.FLEET_HISTORY])
         scorecard, forecast = concurrently(self.spark, [lambda: self.scorecard, self.forecast])
         query = payback_sql("{scorecard}", "{forecast}", self.settings.horizon_year, scenarios)
         return self.spark.sql(query, scorecard=scorecard, forecast=forecast)

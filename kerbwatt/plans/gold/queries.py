@@ -104,13 +104,13 @@ def priority_score_no2(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score each zone and month with NO2 as a seventh criterion, which favours polluted zones."""
-    months = Gold.open(spark, data_dir, settings).scored_months
+    months = Gold.open(spark, data_dir, settings).with_no2.scored_months
     return months.select(ZONE, MONTH, SCORE_WITH_NO2)
 
 
 def zone_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarise the year per zone, and publish that to the session as ``v_scoring_barrio``."""
-    scorecard = Gold.open(spark, data_dir, settings).scorecard
+    scorecard = Gold.open(spark, data_dir, settings).with_no2.scorecard
     scorecard.createOrReplaceTempView(star.SCORECARD_VIEW)
     return scorecard
 

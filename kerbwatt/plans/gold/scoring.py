@@ -93,15 +93,20 @@ def score_parts(weights: Mapping[str, float]) -> dict[str, Column]:
     return {name: F.expr(f"100 * try_divide({part}, {possible})") for name, part in earned.items()}
 
 
-def with_scores(zone_months: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Add every criterion, scaled, under its name, and the score without and with NO2.
+def with_scores(
+    zone_months: DataFrame,
+    weights: Mapping[str, float],
+    criteria: Sequence[Criterion] = ALL_CRITERIA,
+) -> DataFrame:
+    """Add the criteria, scaled, under their names, the score, and with NO2 the second score.
 
     ``zone_months`` is read twice and should be stored or materialized.
     """
-    values = {each.name: F.expr(f"double({each.value})") for each in ALL_CRITERIA}
-    return range_scaled(zone_months.withColumns(values), list(values), MONTH).withColumns(
-        {SCORE: score(weights), SCORE_WITH_NO2: score(weights, ALL_CRITERIA)}
-    )
+    values = {each.name: F.expr(f"double({each.value})") for each in criteria}
+    scores = {SCORE: score(weights)}
+    if NO2 in criteria:
+        scores[SCORE_WITH_NO2] = score(weights, criteria)
+    return range_scaled(zone_months.withColumns(values), list(values), MONTH).withColumns(scores)
 
 
 def score_fact(wide_fact: DataFrame, weights: Mapping[str, float]) -> DataFrame:
@@ -111,14 +116,14 @@ def score_fact(wide_fact: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     )
 
 
-def scorecard_sql(scored_months: str) -> str:
+def scorecard_sql(scored_months: str, criteria: Sequence[Criterion] = ALL_CRITERIA) -> str:
     """The yearly mean of the score and its inputs per zone, over the given table or subquery.
 
     It is SQL text so that the same definition serves DataFrames and the published catalog view.
     """
     monthly = {
         "scoring_final": SCORE,
-        **{criterion.yearly: criterion.value for criterion in ALL_CRITERIA},
+        **{criterion.yearly: criterion.value for criterion in criteria},
         "vehiculos_electricos": "vehiculos_electricos",
         "total_vehiculos": "total_vehiculos",
     }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.keys import ForeignKey, UniqueKey, offending_keys
-from kerbwatt.plans.gold.facts import MONTH, ZONE
+from kerbwatt.plans.gold.facts import FLEET_HISTORY_TABLE, MONTH, WIDE_TABLE, ZONE
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
 from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.plans.gold.payback import payback_sql, ranked_sql
@@ -44,7 +44,7 @@ class StarTable(NamedTuple):
 
 GEOGRAPHY = StarTable(silver.GEOGRAPHY, "dim_geography", "cod_bar")
 CALENDAR = StarTable(silver.CALENDAR, "dim_calendar", "id_tiempo")
-WIDE = StarTable("fact_indicadores_zonales", "fact_zone_month", "id_fact", (ZONE, MONTH))
+WIDE = StarTable(WIDE_TABLE, "fact_zone_month", "id_fact", (ZONE, MONTH))
 SCORES = StarTable("fact_scoring", "fact_scores", "id_fact", (ZONE, MONTH))
 AIR_QUALITY = StarTable("fact_calidad_aire", "fact_air_quality", "id_fact_aire", (ZONE, MONTH))
 TRAFFIC = StarTable("fact_trafico", "fact_traffic", "id_fact_trafico", (ZONE, MONTH))
@@ -53,7 +53,7 @@ CHARGERS = StarTable(
 )
 DEMOGRAPHY = StarTable("fact_demografia", "fact_demography", "id_fact_dem", (ZONE,), grain=(ZONE,))
 FLEET_HISTORY = StarTable(
-    "fact_vehiculos_historico", "fact_fleet_history", "id_fact_veh_hist", (ZONE,), (ZONE, "anio")
+    FLEET_HISTORY_TABLE, "fact_fleet_history", "id_fact_veh_hist", (ZONE,), (ZONE, "anio")
 )
 TABLES = (
     GEOGRAPHY,
@@ -75,7 +75,13 @@ VIOLATIONS = "key_violations"
 
 DIMENSION_OF = {ZONE: GEOGRAPHY, MONTH: CALENDAR}
 
-Keep = Callable[[str, DataFrame], DataFrame]
+_SUBJECTS = {
+    CHARGERS: Gold.charger_fact,
+    DEMOGRAPHY: Gold.demography_fact,
+    FLEET_HISTORY: Gold.fleet_history_fact,
+    AIR_QUALITY: Gold.air_quality_fact,
+    TRAFFIC: Gold.traffic_fact,
+}
 
 
 def unique_keys(tables: Collection[StarTable]) -> list[UniqueKey]:
@@ -103,24 +109,40 @@ def violations(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
     return offending_keys(by_query(tables), unique_keys(tables), foreign_keys(tables))
 
 
-def build_tables(gold: Gold, keep: Keep) -> dict[StarTable, DataFrame]:
-    """Both dimensions and all keyed facts. ``keep(name, rows)`` stores a fact and returns it."""
+def key_columns(city: silver.Silver) -> dict[StarTable, DataFrame]:
+    """The star for auditing: as stored in a warehouse, or else just its keys, from raw tables."""
+    if city.is_warehouse:
+        return {table: city[table.name] for table in TABLES}
+    gold = Gold(city.spark, city, city.settings)
+    steps = {
+        GEOGRAPHY: lambda: gold.zones().withColumnRenamed(ZONE, GEOGRAPHY.primary_key),
+        CALENDAR: lambda: city[CALENDAR.name],
+        WIDE: lambda: gold.wide_fact(measures=()),
+        **{
+            table: partial(build, gold, list(dict.fromkeys(table.links + table.grain)))
+            for table, build in _SUBJECTS.items()
+        },
+    }
+    tables = dict(zip(steps, concurrently(city.spark, steps.values())))
+    # Scoring adds columns to the rows of the wide fact, and changes none of its keys.
+    return tables | {SCORES: tables[WIDE]}
 
-    def subject(table: StarTable, build: Callable[[], DataFrame]) -> dict[StarTable, DataFrame]:
-        return {table: keep(table.name, build())}
+
+def _store_facts(gold: Gold, warehouse: Warehouse) -> dict[StarTable, DataFrame]:
+    """Replace all keyed facts, and return them as stored, together with both dimensions."""
+
+    def subject(table: StarTable) -> dict[StarTable, DataFrame]:
+        return {table: warehouse.replace(table.name, _SUBJECTS[table](gold))}
 
     def wide_and_scores() -> dict[StarTable, DataFrame]:
-        wide = keep(WIDE.name, gold.wide_fact())
-        return {WIDE: wide, SCORES: keep(SCORES.name, score_fact(wide, gold.settings.weights))}
+        wide = warehouse.replace(WIDE.name, gold.wide_fact())
+        scores = score_fact(wide, gold.settings.weights)
+        return {WIDE: wide, SCORES: warehouse.replace(SCORES.name, scores)}
 
     steps = [
         lambda: {table: gold.silver[table.name] for table in DIMENSION_OF.values()},
         wide_and_scores,
-        partial(subject, CHARGERS, gold.charger_fact),
-        partial(subject, DEMOGRAPHY, gold.demography_fact),
-        partial(subject, FLEET_HISTORY, gold.fleet_history_fact),
-        partial(subject, AIR_QUALITY, gold.air_quality_fact),
-        partial(subject, TRAFFIC, gold.traffic_fact),
+        *(partial(subject, table) for table in _SUBJECTS),
     ]
     return dict(entry for built in concurrently(gold.spark, steps) for entry in built.items())
 
@@ -172,7 +194,7 @@ def publish_views(warehouse: Warehouse, settings: Settings) -> None:
 def store_star(gold: Gold, warehouse: Warehouse) -> list[str]:
     """Replace all facts and both views, verify the keys, and name the star's tables."""
     settings = gold.settings
-    tables = build_tables(gold, warehouse.replace)
+    tables = _store_facts(gold, warehouse)
 
     def forecast_and_views() -> None:
         warehouse.replace(FORECAST, fleet_forecast(yearly_fleet(tables[FLEET_HISTORY]), settings))

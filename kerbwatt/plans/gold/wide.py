@@ -1,8 +1,8 @@
 """The wide fact: every indicator for each zone and month of one year.
 
 Each source is first reduced to one row per zone, with what varies by month held in a map of at
-most twelve entries. All joins then share one partitioning by zone and none can be skewed. Rows are
-multiplied by twelve only afterwards, with no further shuffle.
+most twelve entries. One shuffle by zone, which cannot be skewed, then brings them together. Rows
+are multiplied by twelve only afterwards, with no further shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.periods import period_key
-from kerbwatt.operators.columns import named
+from kerbwatt.operators.columns import named, stack
 from kerbwatt.operators.ordering import with_row_numbers
 from kerbwatt.plans.gold import facts
 from kerbwatt.plans.gold.facts import DISTRICT, MONTH, ZONE, ZONE_NAMES, keyed
@@ -81,9 +81,9 @@ def zones(geography: DataFrame) -> DataFrame:
     return keyed(geography).select(ZONE, DISTRICT, *ZONE_NAMES)
 
 
-def numbered_zones(geography: DataFrame) -> DataFrame:
+def numbered(spine: DataFrame) -> DataFrame:
     """:func:`zones` prepared for :func:`with_ids`; that is a twelfth of numbering all months."""
-    return with_row_numbers(zones(geography), [ZONE], "id_fact")
+    return with_row_numbers(spine, [ZONE], "id_fact")
 
 
 def zone_months(
@@ -91,8 +91,10 @@ def zone_months(
 ) -> DataFrame:
     """One row per zone of ``spine`` and month of ``year``. A source without a value gives null."""
     joined = spine
-    for _, per_zone in reduced:
-        joined = joined.join(per_zone.hint("merge"), ZONE, "left")
+    if reduced:
+        parts = stack(per_zone for _, per_zone in reduced)
+        values = {name: f"any_value({name}, true)" for name in parts.columns if name != ZONE}
+        joined = spine.join(parts.groupBy(ZONE).agg(*named(values)).hint("merge"), ZONE, "left")
     return (
         joined.selectExpr("*", f"{year} AS anio", f"explode(sequence(1, {_MONTHS})) AS mes")
         .withColumn(MONTH, period_key("anio", "mes"))
@@ -115,3 +117,9 @@ def with_ids(numbered_zone_months: DataFrame) -> DataFrame:
             "scoring_final_prioridad": F.lit(None).cast("double"),
         }
     )
+
+
+def without_ids(wide_fact: DataFrame, measures: Collection[str] | None) -> DataFrame:
+    """A stored wide fact as :func:`zone_months` would give it for these measures."""
+    names = (name for source in sources(measures) for name in source.measures)
+    return wide_fact.select(ZONE, DISTRICT, MONTH, *ZONE_NAMES, "anio", "mes", *names)

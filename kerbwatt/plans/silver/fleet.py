@@ -134,25 +134,27 @@ def with_shares(counts: DataFrame, kinds: Sequence[str] = _HISTORY_SHARES) -> Da
     )
 
 
-def _per_zone_year(lots: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """Sum by zone and year as the rows spell them, and only then clean and merge the spellings.
+def register_totals(register: DataFrame, age_year: int) -> DataFrame:
+    """Every sum that the fleet tables need, per yearly file, zone and tax year.
 
-    The five key columns are thereby parsed once per group rather than once per register row.
+    Rows are summed as they spell their zone and year, and only then are the spellings cleaned and
+    merged. The five key columns are thereby parsed once per group rather than once per row.
     """
-    as_spelt = lots.groupBy(*ZONE_YEAR).agg(*named(sums))
-    return (
-        in_known_zones(as_spelt)
-        .where("ejercicio IS NOT NULL")
-        .groupBy(*ZONE_YEAR)
-        .agg(*named({name: F.sum(name) for name in sums}))
-    )
+    lots = with_age(with_measures(register), age_year)
+    years, aged = weighted_sums("edad_vehiculo", "contador")
+    sums = {**vehicle_counts(_COUNT_FLAGS), "years": years, "aged": aged}
+    as_spelt = lots.groupBy("file_year", *ZONE_YEAR).agg(*named(sums))
+    return in_known_zones(as_spelt).where("ejercicio IS NOT NULL")
+
 
+def _per_zone_year(totals: DataFrame, names: Sequence[str]) -> DataFrame:
+    return totals.groupBy(*ZONE_YEAR).agg(*named({name: F.sum(name) for name in names}))
 
-def fleet_dimension(register: DataFrame, file_year: int, age_year: int) -> DataFrame:
+
+def fleet_dimension(totals: DataFrame, file_year: int) -> DataFrame:
     """One yearly file per zone: vehicles by label and fuel, their shares and their mean age."""
-    lots = with_age(with_measures(register.where(F.col("file_year") == file_year)), age_year)
-    years, aged = weighted_sums("edad_vehiculo", "contador")
-    zones = _per_zone_year(lots, {**vehicle_counts(_COUNT_FLAGS), "years": years, "aged": aged})
+    of_file = totals.where(F.col("file_year") == file_year)
+    zones = _per_zone_year(of_file, [*_COUNT_FLAGS, "years", "aged"])
     return with_constants(
         with_shares(zones, ("cero", "eco", "eco_cero", "electricos"))
         .withColumn("antiguedad_media", F.try_divide("years", "aged"))
@@ -162,14 +164,14 @@ def fleet_dimension(register: DataFrame, file_year: int, age_year: int) -> DataF
     )
 
 
-def history_counts(register: DataFrame) -> DataFrame:
+def history_counts(totals: DataFrame) -> DataFrame:
     """All and low-emission vehicles per zone and tax year, whichever file brought the rows."""
-    return _per_zone_year(with_measures(register), vehicle_counts(HISTORY_COUNTS))
+    return _per_zone_year(totals, HISTORY_COUNTS)
 
 
-def fleet_history(register: DataFrame) -> DataFrame:
+def fleet_history(totals: DataFrame) -> DataFrame:
     """:func:`history_counts` with the low-emission shares and the source."""
-    return with_constants(with_shares(history_counts(register)), fuente=SOURCE)
+    return with_constants(with_shares(history_counts(totals)), fuente=SOURCE)
 
 
 def log_years(history: DataFrame) -> None:

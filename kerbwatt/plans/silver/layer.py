@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -13,7 +13,7 @@ from kerbwatt.plans.silver import air, chargers, demography, fleet, housing, tra
 from kerbwatt.plans.silver.geography import zone_dimension
 from kerbwatt.plans.silver.months import month_dimension
 from kerbwatt.plans.silver.sections import section_bridge
-from kerbwatt.runtime import concurrently, materialize, spread
+from kerbwatt.runtime import concurrently, materialize, once, spread
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.paths import glob
 from kerbwatt.sources.raw import RawTables
@@ -41,18 +41,33 @@ class Silver:
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
         self.settings = settings
+        self._register_totals = self._sum_register
+        self._shared_totals = once(lambda: materialize(self._sum_register()))
 
     def __getitem__(self, name: str) -> DataFrame:
         """The accepted rows of a table, by its stored name. A strict run audits them first."""
-        if self._is_warehouse:
+        if self.is_warehouse:
             return self.spark.read.parquet(f"{self.raw.folder}/{name}")
         return self.audit(name).rows if self.settings.strict else TABLES[name].build(self).rows
 
     @cached_property
-    def _is_warehouse(self) -> bool:
+    def is_warehouse(self) -> bool:
+        """Whether the folder holds loaded tables, facts included, instead of raw ones."""
         has_raw_tables = glob(self.spark, self.raw.path("*"))
         return not has_raw_tables and bool(glob(self.spark, f"{self.raw.folder}/{GEOGRAPHY}"))
 
+    def has_stored(self, name: str) -> bool:
+        """Whether the folder is a warehouse that holds this table."""
+        return self.is_warehouse and bool(glob(self.spark, f"{self.raw.folder}/{name}"))
+
+    def expect(self, names: Collection[str]) -> None:
+        """Announce the tables of a run. If both fleet tables are among them, they share a scan."""
+        if FLEET in names and FLEET_HISTORY in names:
+            self._register_totals = self._shared_totals
+
+    def _sum_register(self) -> DataFrame:
+        return fleet.register_totals(self.raw["vehicle_register"], self.settings.age_year)
+
     def geography(self) -> Screened:
         """The zones on the map."""
         return zone_dimension(self.raw["zone_geography"])
@@ -71,12 +86,11 @@ class Silver:
 
     def fleet(self) -> Screened:
         """The register file of the scored year, per zone."""
-        register = self.raw["vehicle_register"]
-        return Screened(fleet.fleet_dimension(register, self.settings.year, self.settings.age_year))
+        return Screened(fleet.fleet_dimension(self._register_totals(), self.settings.year))
 
     def fleet_history(self) -> Screened:
         """All register files, per zone and year."""
-        return Screened(fleet.fleet_history(self.raw["vehicle_register"]))
+        return Screened(fleet.fleet_history(self._register_totals()))
 
     def housing(self) -> Screened:
         """Dwellings by tenure, per zone."""
@@ -123,6 +137,7 @@ class Silver:
         def compute(name: str) -> DataFrame:
             return materialize(self[name])
 
+        self.expect(names)
         steps = [partial(compute, name) for name in names]
         return dict(zip(names, concurrently(self.spark, steps)))
 
@@ -139,6 +154,7 @@ class Silver:
         Planning a table checks its inputs, so nothing is written until all inputs have been found
         and all tables have passed their audit.
         """
+        self.expect(names)
         audits = concurrently(self.spark, [partial(self.audit, name) for name in names])
         tables, findings = [], []
         for name, audit in zip(names, audits):

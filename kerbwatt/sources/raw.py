@@ -49,12 +49,14 @@ _COLUMNS = {
     "section_outline_grid": _GRID,
     "section_indicator_grid": _GRID,
     "source_files": "file_name dataset payload",
+    "address_points": "point_id ubicacion cod_dis cod_bar lat lon",
 }
 
 # Every other column is text.
 _TYPES = {
     "row_id": LongType(),
     "id_punto": LongType(),
+    "point_id": LongType(),
     "file_year": IntegerType(),
     "line_no": LongType(),
     "row_idx": LongType(),
@@ -67,8 +69,8 @@ SCHEMAS = {
     for table, names in _COLUMNS.items()
 }
 
-# The tables that a full refresh reads. Undecoded files are ingested by jobs of their own.
-DECODED_TABLES = tuple(table for table in SCHEMAS if table != "source_files")
+# The tables that a full refresh reads. Undecoded files and addresses have jobs of their own.
+DECODED_TABLES = tuple(name for name in SCHEMAS if name not in ("source_files", "address_points"))
 
 # Columns that a table may lack; they are then read as null.
 _OPTIONAL = {"air_stations": ("nombre_estacion", "lat", "lon", "fecha_extraccion")}

@@ -41,6 +41,8 @@ _SNIPPETS = {
     "grouped": "@comma(replace($, '.', ''))",
     "grouped_bigint": "@bigint(replace(replace($, '.', ''), ',', '.'))",
     "site_id": "nullif(@trimmed(string_split($, '_')[1]), '')",
+    "street": r"nullif(regexp_replace(trim(split_part(@basic($), ',', 1)), '\AC/ ', 'CALLE '), '')",
+    "house": r"try_cast(regexp_extract(@basic($), '\A[^,]*, *([0-9]+)', 1) AS BIGINT)",
     "exact": "($)::DECIMAL(38, 9)",
 }
 

@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from functools import cache
+from string import ascii_uppercase
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from kerbwatt.operators.apportion import highest_averages
 from kerbwatt.operators.clustering import k_means
-from kerbwatt.operators.fuzzy import nearest_names
+from kerbwatt.operators.fuzzy import candidate_pairs, nearest_names
+from kerbwatt.operators.proximity import EARTH_RADIUS_M, with_nearest_distance
 from kerbwatt.operators.regression import cross_fitted
 from kerbwatt.operators.scaling import standardized
 from kerbwatt.operators.skyline import skyline
@@ -113,6 +115,36 @@ def test_nearest_names_miss_no_match(spark, monkeypatch, max_edits):
     }
 
 
+def test_names_that_share_a_word_are_not_all_paired(spark):
+    chance, size = random.Random(9), 1_000
+    listed = [f"COLONIA {''.join(chance.choices(ascii_uppercase, k=8))}" for _ in range(size)]
+    sought = [f"{name[:8]}?{name[9:12]}{name[13:]}!" for name in listed]
+    schema = "district int, name string"
+    tables = (literal_table(spark, zip([1] * size, names), schema) for names in (sought, listed))
+    pairs = candidate_pairs(*tables, edits=3).toPandas()
+    assert set(zip(sought, listed)) <= set(zip(pairs.name, pairs.suggestion))
+    assert len(set(zip(pairs.name, pairs.suggestion))) < 2 * size
+    # A true pair shares several signatures, so the rows are a small multiple of the names.
+    assert len(pairs) < 25 * size
+    assert pairs.signature.value_counts().max() < len(pairs) / 100
+
+
+def test_the_nearest_site_is_found_at_any_distance(spark):
+    chance = np.random.default_rng(10)
+    towns = [((40, -3), 0.002), ((40.5, -3), 0.1), ((0, 179.99), 0.001), ((89.5, 0), 0.1)]
+    places = np.vstack([chance.normal(at, spread, (150, 2)) for at, spread in towns] + [(-60, 20)])
+    sites = np.vstack([chance.normal((40, -3), 0.01, (200, 2)), (0, -179.99), (89, 180), places[0]])
+    schema = "lat double, lon double"
+    tables = [literal_table(spark, rows.tolist(), schema) for rows in (places, sites)]
+    found = np.array(rows_of(with_nearest_distance(*tables, "metres")))
+
+    here, there = np.radians(found[:, None, :2]), np.radians(sites)
+    north, east = np.moveaxis(np.sin((here - there) / 2) ** 2, 2, 0)
+    haversines = north + np.cos(here[..., 0]) * np.cos(there[:, 0]) * east
+    wanted = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversines.min(axis=1)))
+    assert len(found) == len(places) and found[:, 2] == pytest.approx(wanted, abs=1e-6)
+
+
 def test_standardizing_zeroes_nulls_and_constants(spark):
     rows = [(1.0, 0.3, None), (3.0, 0.1 + 0.2, None), (None, 0.3, None)]
     table = literal_table(spark, rows, "a double, b double, c double")
@@ -161,3 +193,9 @@ def test_k_means_with_fewer_profiles_than_clusters(spark):
     labels, distances = clusters(spark, np.array([[0.0, 1.0], [0.0, 1.0], [2.0, 0.0]]), 5)
     assert labels[0] == labels[1] != labels[2]
     assert not distances.any()
+
+
+def test_k_means_warns_when_it_runs_out_of_passes(spark, caplog):
+    line = spark.range(400).selectExpr("id", "pow(id / 200, 2) AS x")
+    k_means(line, "id", ["x"], 4, max_passes=1)
+    assert "unsettled after 1 passes" in caplog.text

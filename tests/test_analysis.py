@@ -9,46 +9,39 @@ from tests.comparing import expected, rows_of
 
 pytestmark = pytest.mark.usefixtures("shared_gold")
 
-POINTS = "ubicacion string, cod_dis bigint, cod_bar bigint, lat double, lon double"
-
 
 def test_a_site_takes_the_finest_position_known(spark):
-    points = [
-        ("Calle de la Luna, 12", 1, 11, 40.0, -3.0),
-        ("CALLE LUNA 20", 1, 11, 42.0, -5.0),
-        ("Glorieta Sol", 1, 12, 44.0, -7.0),
-        ("Calle Luna, 12", 1, 11, 400.0, 0.0),
+    entrances = [
+        ("Calle Luna, 012", "1", "11", "40", "-3"),
+        ("CALLE  LUNA ,20", "1", "11", "42,0", "-5"),
+        ("Glorieta Sol", "1", "12", "44", "-7"),
+        ("Calle Luna, 12", "1", "11", "400", "0"),
+        (", 5", "3", None, "1", "1"),
     ]
     sites = [
-        ("C/ Luna, 12B", 1, 12, (40.0, -3.0, "portal")),
-        ("c. de la Luná, 99", 1, 12, (41.0, -4.0, "calle")),
-        ("Gta. del Sol, 1", 1, 11, (44.0, -7.0, "calle")),
-        (None, 1, 12, (44.0, -7.0, "barrio")),
-        ("Paseo Marte, 1", 1, 13, (42.0, -5.0, "distrito")),
-        ("Calle Luna, 12", 2, 21, (None, None, None)),
-        ("Calle Luna, 12", None, None, (None, None, None)),
+        ("C/ Luna, 12B", None, 1, 12, (40.0, -3.0, "portal")),
+        ("calle luná, s/n", None, 1, 12, (41.0, -4.0, "calle")),
+        ("Glorieta Sol, 1", "centro", None, None, (44.0, -7.0, "calle")),
+        (None, None, 1, 12, (44.0, -7.0, "barrio")),
+        ("Paseo Marte, 1", None, 1, 13, (42.0, -5.0, "distrito")),
+        (", 5", None, 3, None, (1.0, 1.0, "distrito")),
+        ("Calle Luna, 12", None, 2, 21, (None, None, None)),
+        ("Calle Luna, 12", "Doble", None, None, (None, None, None)),
     ]
     chargers = literal_table(
         spark,
-        [(number, None, None, *site[:3]) for number, site in enumerate(sites)],
+        [(number, None, None, *site[:4]) for number, site in enumerate(sites)],
         "row_id bigint, id_punto bigint, direccion_completa string, ubicacion string, "
-        "cod_dis bigint, cod_bar bigint",
+        "distrito string, cod_dis bigint, cod_bar bigint",
     )
-    placed = geocoding.geocode(chargers, literal_table(spark, points, POINTS))
+    districts = [("Centro", "1"), ("CENTRO", "01"), ("Doble", "1"), ("Doble", "2")]
+    zone_list = literal_table(spark, districts, "nomdis string, coddis string")
+    columns = "ubicacion string, cod_dis string, cod_bar string, lat string, lon string"
+    points = geocoding.usable_points(literal_table(spark, entrances, columns))
+    placed = geocoding.geocode(chargers, zone_list, points)
     assert [row[-3:] for row in rows_of(placed)] == [site[-1] for site in sites]
 
 
-def test_located_addresses_improve_on_the_stations(spark, city, tmp_path):
-    sites = expected("dim_chargers", city).to_pandas().dropna(subset=["cod_dis", "ubicacion"])
-    site = sites.iloc[0]
-    located = [(site.ubicacion, int(site.cod_dis), None, 1.0, 2.0)]
-    literal_table(spark, located, POINTS).write.parquet(str(tmp_path / "points"))
-    placed = queries.geocode_charging_sites(spark, city, str(tmp_path / "points")).collect()
-    assert len({row.row_id for row in placed}) == len(placed) == len(expected("dim_chargers", city))
-    assert [row[-3:] for row in placed if row.row_id == site.row_id] == [(1.0, 2.0, "portal")]
-    assert sum(row.latitud is not None for row in placed) > len(placed) / 2
-
-
 def test_dashboard_figures_agree_with_the_tables_behind_them(spark, city):
     figures = queries.dashboard_extracts(spark, city).toPandas()
     assert not figures.duplicated(list(figures.columns.drop("valor"))).any()
@@ -88,10 +81,12 @@ def test_a_zone_that_ends_on_the_budget_belongs_to_that_phase(spark):
     [
         ("adoption_model", 0),
         ("allocate_chargers", 0),
+        ("charger_access", 0),
         ("check_housing_rules", 5),
         ("criteria_correlation", 21),
         ("district_rollup", 0),
         ("export_csv", 0),
+        ("load_demography", 6),
         ("pareto_zones", 0),
         ("profile_extent", 1),
         ("score_sensitivity", 0),

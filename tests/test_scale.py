@@ -1,6 +1,7 @@
 """The properties of query plans that only matter at sizes too large to test."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from kerbwatt import cli, runtime
 from kerbwatt.operators import grids
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
+from kerbwatt.operators.reshape import explode_range
 from kerbwatt.plans.silver import layer
 from kerbwatt.plans.silver.layer import Silver
 from tests.comparing import assert_meets_spec, executed_plan
@@ -91,6 +93,41 @@ def test_the_largest_scans_generate_code_that_the_jvm_compiles(
     assert max(map(int, sizes)) <= JIT_METHOD_BYTES
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The tables that get checkpointed during a test."""
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: tables.append(rows) or checkpoint(rows))
+    return tables
+
+
+@pytest.mark.parametrize("name", ["charger_payback", "top_zones_year"])
+def test_scoring_reads_the_register_once_and_the_air_readings_never(
+    spark, small_city, checkpointed, name
+):
+    result = cli.queries()[name](spark, small_city)
+    read = [Path(path).stem for rows in (*checkpointed, result) for path in rows.inputFiles()]
+    tables = ("vehicle_register", "zone_geography", "air_readings")
+    assert [read.count(table) for table in tables] == [1, 1, 0]
+
+
+def test_key_audits_compute_no_measure(spark, small_city, checkpointed):
+    cli.queries()["check_foreign_keys"](spark, small_city)
+    assert not [name for rows in checkpointed for name, kind in rows.dtypes if kind == "double"]
+
+
+def test_a_filter_on_sites_reaches_their_scan(spark, small_city):
+    plan = final_plan(Silver(spark, small_city)[layer.CHARGERS].where("row_id = 5"))
+    assert "EqualTo(row_id,5)" in plan
+
+
+def test_one_huge_range_is_expanded_by_many_tasks(spark):
+    numbers = explode_range(spark.range(1), F.lit(1), F.lit(2_000_000), "n")
+    sizes = [size for _, size in numbers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000_000 > 4 * max(sizes)
+
+
 def session_without_checkpoint_folder(master, settings):
     chosen = []
     context = SimpleNamespace(

@@ -67,13 +67,24 @@ def test_unit_powers_from_free_text(spark):
         {"row_id": number, "caracteristicas_equipo": text, "no_equipos": units}
         for number, (text, units, _) in enumerate(cases)
     )
-    assert rows_of(chargers.unit_powers(raw_table(spark, "charging_sites", *listed))) == [
+    assert rows_of(chargers.unit_powers(raw_table(spark, "charging_sites", *listed)).rows) == [
         (number, unit, kw)
         for number, (*_, powers) in enumerate(cases)
         for unit, kw in enumerate(powers, start=1)
     ]
 
 
+def test_an_absurd_count_is_reported_and_costs_no_other_unit(spark):
+    text = "2 equipos de 50 kW y 3000000000 equipos de 7 kW y 1 equipo de 3 kW"
+    listed = raw_table(spark, "charging_sites", {"row_id": 1, "caracteristicas_equipo": text})
+    units = chargers.unit_powers(listed).audit()
+    assert rows_of(units.rows) == [(1, 1, 50), (1, 2, 50), (1, 3, 3)]
+    assert reasons(units) == ["too many units to number"]
+    site = chargers.charger_dimension(listed, chargers.zone_codes_by_name(zone_list(spark)), {})
+    assert rows_of(site.rows, "potencia_total_kw") == [(21_000_000_103,)]
+    assert "too many units to list" in reasons(site.audit())
+
+
 @pytest.mark.parametrize(("corrections", "code"), [({"VESGO": "ALMAREN"}, 12), ({}, None)])
 def test_sites_get_codes_only_from_a_single_match(spark, corrections, code):
     catalogue = {"012": "Almarén ", "13": "Eco", "14": "ECO"}
@@ -102,7 +113,8 @@ def test_fleet_merges_spellings_and_weights_age_by_count(spark):
     columns = ("cod_barrio", "clasificacion_ambiental", "ano_matriculacion", "contador")
     rows = [zone | dict(zip(columns, lot)) for lot in lots]
     odd = [rows[0] | {"barrio": " --"}, rows[0] | {"ejercicio": None}, rows[3] | {"barrio": None}]
-    zones = fleet.fleet_dimension(raw_table(spark, "vehicle_register", *rows, *odd), 2025, 2026)
+    totals = fleet.register_totals(raw_table(spark, "vehicle_register", *rows, *odd), 2026)
+    zones = fleet.fleet_dimension(totals, 2025)
     shown = ("barrio", "total_vehiculos", "vehiculos_eco_cero", "pct_eco_cero", "antiguedad_media")
     assert rows_of(zones, *shown) == [(None, 0, 0, None, None), ("SOL", 10, 5, 0.5, 4.4)]
 
