@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatt.operators.columns import stack
-from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.screening import FINDINGS_SCHEMA, Screened
 from kerbwatt.plans.silver import fleet
 from kerbwatt.plans.silver.fleet import HISTORY_COLUMNS, HISTORY_COUNTS, ZONE_YEAR
 from kerbwatt.runtime import concurrently, materialize, scratch_location
+from kerbwatt.settings import DEFAULTS
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
 from kerbwatt.sources.raw import RawTables
 
@@ -46,7 +46,8 @@ class FleetHistoryStore:
         if not new_years:
             return
         delivery = "_".join(map(str, new_years))
-        arriving = materialize(fleet.history_counts(new_rows))
+        totals = fleet.register_totals(new_rows, DEFAULTS.age_year)
+        arriving = materialize(fleet.history_counts(totals))
         merged = (
             stack([arriving, self.table.read(keys_of=arriving)])
             .groupBy(*ZONE_YEAR)
@@ -76,7 +77,13 @@ class SiteStore:
         self.spark = spark
         schema = f"{_SITE_SCHEMA}, versions bigint"
         self.sites = KeyedTable(spark, f"{location}/current_sites", schema, ["id_punto"])
-        self.seen = AppendTable(spark, f"{location}/seen_rows", "id_punto bigint, row_id bigint")
+        self.seen = KeyedTable(
+            spark,
+            f"{location}/seen_rows",
+            "id_punto bigint, row_id bigint",
+            ["id_punto", "row_id"],
+            found_by=["id_punto"],
+        )
         self.quarantine = AppendTable(spark, f"{location}/quarantine", FINDINGS_SCHEMA)
 
     def changes(self, delivery: str, chargers: DataFrame) -> DataFrame:
@@ -84,19 +91,17 @@ class SiteStore:
         listed = Screened(chargers.select(*StructType.fromDDL(_SITE_SCHEMA).names)).shared()
         identified, findings = listed.require({"site has no id": F.isnotnull("id_punto")}).audit()
         ids = identified.select("id_punto", "row_id")
-        unseen = ids.distinct().join(self.seen.read(), ["id_punto", "row_id"], "left_anti")
         concurrently(
             self.spark,
             [
-                lambda: self.seen.append(delivery, unseen),
+                lambda: self.seen.upsert(delivery, ids.distinct()),
                 lambda: self.quarantine.append(delivery, findings),
             ],
         )
 
-        touched = ids.select("id_punto").distinct()
-        stored = self.sites.read(keys_of=touched).drop("versions")
+        stored = self.sites.read(keys_of=ids).drop("versions")
         newest = keep_first(stack([identified, stored]), ["id_punto"], [F.desc("row_id")])
-        history = lookup(self.seen.read(), touched, ["id_punto"], "left_semi")
+        history = self.seen.read(keys_of=ids)
         versions = history.groupBy("id_punto").agg(F.count(F.lit(1)).alias("versions"))
         return newest.join(versions, "id_punto")
 

@@ -23,6 +23,8 @@ from kerbwatt.sources.paths import glob
 
 _FOLDER = re.compile(r"/version=(\d+)/delivery=([\w.-]+)/snapshot=(true|false)/attempt=\w+$")
 
+_BUCKETS = 1 << 16
+
 
 class _Commit(NamedTuple):
     version: int
@@ -37,27 +39,34 @@ class _DeliveryTable:
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._known: list[_Commit] = []
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries that were stored in full, oldest first."""
         return [commit.delivery for commit in self._commits()]
 
-    def _commits(self) -> list[_Commit]:
+    def _list(self, version: int | str) -> list[_Commit]:
         commits = []
-        for marker in glob(self.spark, f"{self.path}/version=*/*/*/*/_SUCCESS"):
+        for marker in glob(self.spark, f"{self.path}/version={version}/*/*/*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
-            version, delivery, snapshot = _FOLDER.search(folder).groups()
-            commits.append(_Commit(int(version), delivery, snapshot == "true", folder))
+            number, delivery, snapshot = _FOLDER.search(folder).groups()
+            commits.append(_Commit(int(number), delivery, snapshot == "true", folder))
         return sorted(commits)
 
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of the commits, each with its ``version``."""
-        schema = f"{self.schema}, version bigint"
-        if not commits:
-            return literal_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        stored = reader.parquet(*(commit.folder for commit in commits))
-        return stored.select(*self.columns, "version")
+    def _commits(self) -> list[_Commit]:
+        """All commits in order. They are listed once; later calls only look for the next one."""
+        while new := self._list(self._known[-1].version + 1 if self._known else "*"):
+            self._known += new
+        return self._known
+
+    def _read(self, commits: Sequence[_Commit], condition: str = "true") -> DataFrame:
+        """The rows of the commits that meet a condition, each with its ``version``."""
+        schema = f"{self.schema}, bucket int, version bigint"
+        stored = literal_table(self.spark, [], schema)
+        if commits:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            stored = reader.parquet(*(commit.folder for commit in commits))
+        return stored.where(condition).select(*self.columns, "version")
 
     def _write(self, version: int, delivery: str, rows: DataFrame, snapshot: bool = False) -> None:
         folder = (
@@ -66,8 +75,7 @@ class _DeliveryTable:
         )
         if not _FOLDER.search(folder):
             raise ValueError(f"name deliveries with letters, digits and '_.-', not {delivery!r}")
-        marked = rows.select(*self.columns).write
-        marked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
 class AppendTable(_DeliveryTable):
@@ -77,7 +85,8 @@ class AppendTable(_DeliveryTable):
         """Add the rows, unless this delivery is already stored."""
         commits = self._commits()
         if all(commit.delivery != delivery for commit in commits):
-            self._write(commits[-1].version + 1 if commits else 0, delivery, rows)
+            version = commits[-1].version + 1 if commits else 0
+            self._write(version, delivery, rows.select(*self.columns))
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -89,6 +98,9 @@ class KeyedTable(_DeliveryTable):
 
     A delivery normally stores only its own rows. Every ``snapshot_every``-th stores the whole
     table instead, so reads never merge more folders than that, and older folders can be expired.
+
+    Rows are clustered by a hash ``bucket`` of the key columns that they are ``found_by``, all of
+    them by default. A lookup filters on it, so Parquet skips the files and pages of other keys.
     """
 
     def __init__(
@@ -98,10 +110,15 @@ class KeyedTable(_DeliveryTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 16,
+        found_by: Sequence[str] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self.found_by = found_by or keys
+        types = StructType.fromDDL(schema)
+        typed = (F.col(name).cast(types[name].dataType) for name in self.found_by)
+        self._bucket = F.pmod(F.hash(*typed), F.lit(_BUCKETS)).alias("bucket")
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
@@ -119,13 +136,20 @@ class KeyedTable(_DeliveryTable):
         if snapshot:
             changes = rows.select(*self.columns).withColumn("version", F.lit(version))
             rows = self._newest(self._read(live).unionByName(changes))
-        self._write(version, delivery, rows, snapshot)
+        clustered = rows.select(*self.columns, self._bucket).hint("rebalance", "bucket")
+        self._write(version, delivery, clustered.sortWithinPartitions("bucket"), snapshot)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys_of``."""
+        """The current rows, or only those whose ``found_by`` values occur in ``keys_of``.
+
+        ``keys_of`` is read twice and should be cheap or materialized.
+        """
         live = self._live_commits()
-        rows = self._read(live)
-        if keys_of is not None:
-            wanted = keys_of.select(*self.keys).distinct()
-            rows = lookup(rows, wanted, self.keys, "left_semi", match_nulls=True)
+        if keys_of is None or not live:
+            rows = self._read(live)
+        else:
+            buckets = keys_of.select(self._bucket).agg(F.collect_set("bucket")).first()[0]
+            touched = self._read(live, f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            wanted = keys_of.select(*self.found_by).distinct()
+            rows = lookup(touched, wanted, self.found_by, "left_semi", match_nulls=True)
         return (self._newest(rows) if len(live) > 1 else rows).drop("version")

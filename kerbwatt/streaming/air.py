@@ -46,7 +46,11 @@ class ZoneNo2Feed(Feed):
         places = air.station_places(city.stations().rows)
         self.zone_of_site = materialize(places.select(SITE, "cod_bar"))
         self.stations = KeyedTable(
-            self.spark, f"{location}/stations", _STATION_MONTH_SCHEMA, air.STATION_MONTH
+            self.spark,
+            f"{location}/stations",
+            _STATION_MONTH_SCHEMA,
+            [*air.STATION_MONTH, "cod_bar"],
+            found_by=_ZONE_MONTH,
         )
         self.zones = KeyedTable(self.spark, f"{location}/zones", _ZONE_MONTH_SCHEMA, _ZONE_MONTH)
 
@@ -56,8 +60,7 @@ class ZoneNo2Feed(Feed):
     def store(self, delivery: str, batch: DataFrame) -> None:
         changed = lookup(materialize(batch), self.zone_of_site, [SITE], "inner")
         self.stations.upsert(delivery, changed)
-        touched = changed.select(*_ZONE_MONTH).distinct()
-        members = lookup(self.stations.read(), touched, _ZONE_MONTH, "left_semi")
+        members = self.stations.read(keys_of=changed)
         self.zones.upsert(delivery, members.groupBy(*_ZONE_MONTH).agg(*air.zone_measures()))
 
     def current(self) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import named, stack
 from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.ordering import keep_first
 from kerbwatt.plans.jobs.increments import SiteStore
 from kerbwatt.plans.silver.chargers import SUPPLY, charger_dimension, zone_codes_by_name
 from kerbwatt.plans.silver.layer import Silver
@@ -17,10 +19,19 @@ _SUPPLY_SCHEMA = (
     "cod_bar bigint, num_puntos_recarga bigint, total_equipos_recarga bigint, "
     "potencia_total_kw double, potencia_max_kw double"
 )
+_MEMBER_SCHEMA = (
+    "cod_bar bigint, id_punto bigint, present boolean, numero_equipos bigint, "
+    "potencia_total_kw double, potencia_max_kw double"
+)
+_MEMBER = ("cod_bar", "id_punto")
 
 
 class ChargerSupplyFeed(Feed):
-    """Keeps the installed supply per zone current as sites open, are refitted or move."""
+    """Keeps the installed supply per zone current as sites open, are refitted or move.
+
+    Sites are stored once by id and once by zone, so a batch reads only its own sites and those of
+    the zones that they enter or leave.
+    """
 
     raw_table = "charging_sites"
 
@@ -28,6 +39,9 @@ class ChargerSupplyFeed(Feed):
         super().__init__(city, location)
         self.zone_codes = materialize(zone_codes_by_name(city.raw["zone_list"]))
         self.site_store = SiteStore(self.spark, location)
+        self.members = KeyedTable(
+            self.spark, f"{location}/zone_members", _MEMBER_SCHEMA, _MEMBER, found_by=["cod_bar"]
+        )
         self.supply = KeyedTable(self.spark, f"{location}/supply", _SUPPLY_SCHEMA, ["cod_bar"])
 
     def store(self, delivery: str, batch: DataFrame) -> None:
@@ -37,18 +51,22 @@ class ChargerSupplyFeed(Feed):
         cleaned = charger_dimension(batch, self.zone_codes, self.settings.zone_name_corrections)
         changed = materialize(self.site_store.changes(delivery, cleaned.rows))
         # The sites are written last, so a replay still sees the zones that they moved out of.
-        self.supply.upsert(delivery, _supply_after(sites.read(), changed))
+        moves = materialize(_memberships(sites.read(keys_of=changed), changed))
+        self.members.upsert(delivery, moves)
+        self.supply.upsert(delivery, _supply(self.members.read(keys_of=moves), moves))
         sites.upsert(delivery, changed)
 
     def current(self) -> DataFrame:
         return self.supply.read().where("num_puntos_recarga IS NOT NULL")
 
 
-def _supply_after(sites: DataFrame, changed: DataFrame) -> DataFrame:
-    """The supply of each zone that a changed site leaves or enters; all null if it is emptied."""
-    zones = stack([sites.join(changed, "id_punto", "left_semi"), changed]).select("cod_bar")
-    touched = materialize(zones.distinct())
-    after = stack([sites.join(changed, "id_punto", "left_anti"), changed])
-    members = lookup(after, touched, ["cod_bar"], "left_semi", match_nulls=True)
-    supply = members.groupBy("cod_bar").agg(*named(SUPPLY))
-    return lookup(touched, supply, ["cod_bar"], match_nulls=True)
+def _memberships(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each changed site as ``present`` in its zone, and as absent from one that it has left."""
+    states = [before.withColumn("present", F.lit(False)), after.withColumn("present", F.lit(True))]
+    return keep_first(stack(states), _MEMBER, [F.desc("present")])
+
+
+def _supply(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """The supply of each zone that a site enters or leaves; all null if it is emptied."""
+    supply = members.where("present").groupBy("cod_bar").agg(*named(SUPPLY))
+    return lookup(moves.select("cod_bar").distinct(), supply, ["cod_bar"], match_nulls=True)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total
 from kerbwatt.functions.numbers import integer
+from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.screening import FINDINGS_SCHEMA
 from kerbwatt.plans.bronze import files
 from kerbwatt.plans.silver import fleet
 from kerbwatt.plans.silver.fleet import HISTORY_COUNTS, ZONE_YEAR
 from kerbwatt.plans.silver.layer import Silver
-from kerbwatt.runtime import concurrently, materialize
+from kerbwatt.runtime import concurrently, materialize, scatter
 from kerbwatt.sources import sheets
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
 from kerbwatt.streaming.feed import Feed
@@ -40,7 +41,11 @@ class FleetHistoryFeed(Feed):
 
 
 class RegisterFileFeed(Feed):
-    """Loads each register file once, as it is dropped, and keeps a ledger of the files."""
+    """Loads each register file once, as it is dropped, and keeps a ledger of the files.
+
+    A file is known by its name. Once loaded it is ignored when dropped again, while one that was
+    quarantined is tried anew, so a mended copy can take its place.
+    """
 
     raw_table = "source_files"
 
@@ -50,13 +55,18 @@ class RegisterFileFeed(Feed):
         ledger_schema = "file_name string, status string, row_count bigint, total_vehiculos bigint"
         self.rows = AppendTable(self.spark, f"{location}/register_rows", row_schema)
         self.quarantine = AppendTable(self.spark, f"{location}/quarantine", FINDINGS_SCHEMA)
-        self.ledger = AppendTable(self.spark, f"{location}/ledger", ledger_schema)
+        self.ledger = KeyedTable(self.spark, f"{location}/ledger", ledger_schema, ["file_name"])
 
     def transform(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(F.col("dataset") == files.REGISTER_DATASET)
 
     def store(self, delivery: str, batch: DataFrame) -> None:
-        chunks = materialize(files.with_plain_names(sheets.decode(batch)))
+        if delivery in self.ledger.deliveries():
+            return
+        loaded = self.ledger.read(keys_of=batch).where("status = 'loaded'")
+        new = scatter(batch.join(materialize(loaded), "file_name", "left_anti"), "file_name")
+        distinct = keep_first(new, ["file_name"], [F.xxhash64("payload")])
+        chunks = materialize(files.with_plain_names(sheets.decode(distinct)))
         register = files.register_rows(chunks).audit()
         concurrently(
             self.spark,
@@ -66,7 +76,7 @@ class RegisterFileFeed(Feed):
             ],
         )
         # The ledger comes last, so it never lists a file whose rows are not stored.
-        self.ledger.append(delivery, _ledger_entries(chunks, register.rows))
+        self.ledger.upsert(delivery, _ledger_entries(chunks, register.rows))
 
     def current(self) -> DataFrame:
         return self.ledger.read()

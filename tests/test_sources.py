@@ -140,6 +140,17 @@ def test_a_keyed_table_shows_the_latest_rows_across_snapshots(spark, tmp_path):
     assert rows_of(table.read(keys_of=null_key)) == [(None, "day 5")]
 
 
+def test_looking_up_one_key_skips_the_stored_rows_of_others(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["code"])
+    table.upsert("all", spark.range(800_000).selectExpr("id AS code", "'old' AS name"))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(keys_of=literal_table(spark, [(7, None)], PAIR))
+    assert rows_of(found) == [(7, "old")]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 800_000 / 20
+
+
 def test_publishing_twice_leaves_each_row_once(spark):
     database = Database.in_process()
     rows = [(2**40 + number, "Peñalta " * (number % 100) or None) for number in range(2_500)]

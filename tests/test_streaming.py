@@ -54,6 +54,7 @@ def follow_with_a_stop(spark, feed_type, data_dir, folder, writes_before_stop):
         (ZoneNo2Feed, "zone_month_no2", 3),
         (ReadingCorrectionsFeed, "latest_readings", 4),
         (ChargerSupplyFeed, "current_supply", 8),
+        (ChargerSupplyFeed, "current_supply", 10),
     ],
 )
 def test_feed_ends_at_the_batch_result(
@@ -99,3 +100,15 @@ def test_each_register_file_is_loaded_once_and_entered_in_the_ledger(spark, city
         for name, dataset in zip(files["file_name"].to_pylist(), files["dataset"].to_pylist())
         if dataset == "padron"
     )
+
+
+def test_a_file_that_is_dropped_again_is_loaded_once(spark, small_city, tmp_path):
+    feed = RegisterFileFeed(Silver(spark, small_city), str(tmp_path / "tables"))
+    inbox, good = tmp_path / "inbox", b"contador\n5"
+    # The first b.csv is corrupted on purpose.
+    for drop in [[("a.csv", good)] * 2 + [("b.csv", b"\xff")], [("a.csv", good), ("b.csv", good)]]:
+        files = ({"file_name": name, "dataset": "padron", "payload": data} for name, data in drop)
+        raw_table(spark, "source_files", *files).write.parquet(str(inbox), "append")
+        ledger = feed.catch_up(str(inbox))
+    assert rows_of(ledger) == [("a.csv", "loaded", 1, 5), ("b.csv", "loaded", 1, 5)]
+    assert feed.rows.read().count() == 2
