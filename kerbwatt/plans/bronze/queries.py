@@ -36,7 +36,7 @@ def scan_workbooks(
 
 def conform_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the headers of every readable file into plain and SQL-safe names, and flag clashes."""
-    return files.header_names(sheets.decode(_source_files(spark, data_dir)))
+    return files.header_names(sheets.decode(_source_files(spark, data_dir), with_rows=False))
 
 
 def ingest_register_files(

@@ -27,6 +27,8 @@ MEASURES = (
     "proporcion_de_envejecimiento",
 )
 
+ZONE_COLUMNS = ("clave_barrio_dem", "coddis", "nombre_barrio", "cod_barrio")
+
 _UPPER_HEADER_ROW = 4
 # Positions that hold the district, the section and a spacer.
 _UNMEASURED_POSITIONS = (0, 1, 5)
@@ -186,3 +188,13 @@ def weighted_indicators(sections: DataFrame, zone_list: DataFrame) -> Screened:
     )
     left_out = census.where("NOT is_numeric")
     return Screened(means).report("indicator is not numeric", lambda _: left_out)
+
+
+def with_indicator_columns(zones: DataFrame, means: DataFrame) -> DataFrame:
+    """Add a column for each of the :func:`weighted_indicators` that ``zones`` does not have yet.
+
+    Only the indicators' names, which are sheet headers, are collected. ``means`` is read twice.
+    """
+    further = means.where(~F.col("indicator").isin(zones.columns))
+    columns = further.groupBy(*_ZONE).pivot("indicator").max("weighted_mean")
+    return lookup(zones, columns, _ZONE, match_nulls=True)

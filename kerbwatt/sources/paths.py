@@ -26,6 +26,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds a file, at any depth."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.exists(path) and file_system.listFiles(path, True).hasNext()
+
+
 def replaceable(spark: SparkSession, location: str) -> str:
     """The location, once it is known to be new or to hold nothing but an earlier Spark output.
 
