@@ -42,11 +42,11 @@ def integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """A plain number that is whole and fits ``data_type``: ``011`` is 11 and ``3.0`` is 3."""
     text = column(text)
     number = _any_number(text)
-    usual = F.when(matches(text, "-?+[0-9]++"), text.try_cast(data_type))
-    # A double has too few digits for the value, but keeps absurd exponents from the decimal cast.
-    exact = F.when(F.abs(number).between(1, 1e19), trimmed(text).try_cast("decimal(38,18)"))
-    whole = usual.when(number == 0, F.lit(0).cast(data_type))
-    return whole.when(exact % 1 == 0, exact.try_cast(data_type))
+    is_usual = matches(text, "-?+[0-9]++")
+    # A double has too few digits to give the value, so that is read from a decimal.
+    exact = trimmed(text).try_cast("decimal(38,18)").cast("string")
+    whole_part = F.regexp_extract(exact, r"\A(-?[0-9]++)(?:\.0++|E-18)\z", 1)
+    return F.when(is_usual, text).when(number % 1 == 0, whole_part).try_cast(data_type)
 
 
 def comma_number(text: ColumnOrName) -> Column:

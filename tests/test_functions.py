@@ -114,6 +114,7 @@ def test_integers_are_exact_beyond_the_digits_of_a_double(spark):
         "9223372036854775808 ": None,
         "-9.223372036854775808e18": -(2**63),
         "0e-999999999": 0,
+        "1e-30": None,
         "5.": 5,
     }
     assert evaluate(spark, numbers.integer, readings) == list(readings.values())
