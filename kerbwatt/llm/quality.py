@@ -105,10 +105,11 @@ class _Surface:
             shapes = shapes << 3 | part
         shares = np.column_stack(list(self.measures().values())[1:])
         tenths = (shares * 10).astype(np.int64) + 16 * np.arange(shares.shape[1])
+        per_text = np.arange(len(shares) + 1) * shares.shape[1]
         groups = (
             (words.hashes, words.bounds),
             (arrays.mix((shapes << 8 | self.last_mark).view(np.uint64)), words.bounds),
-            (arrays.mix(~tenths.ravel().view(np.uint64)), np.r_[: tenths.size + 1 : len(tenths.T)]),
+            (arrays.mix(~tenths.ravel().view(np.uint64)), per_text),
         )
         return ((hashes >> (64 - _HASH_BITS), bounds) for hashes, bounds in groups)
 
@@ -228,12 +229,16 @@ def train_quality_model(
     measure = text_function(lambda block: _Surface(block).measures(), measures)
     tally = with_fields(texts, measure("text")).groupBy(votes)
     tally = tally.agg(F.count_if(F.col("n_words") > 0).alias("n")).where("n > 0").toArrow()
-    labels = fit_label_model(labellers, _vote_matrix(tally, len(labellers)), tally["n"].to_numpy())
+    patterns = _vote_matrix(tally, len(labellers))
+    # A fixed order makes the sums, and with them the weights, the same on every run.
+    order = np.lexsort(patterns.T)
+    labels = fit_label_model(labellers, patterns[order], tally["n"].to_numpy()[order])
 
     describe = text_function(_describe, f"{measures}, buckets array<int>, values array<float>")
     sample = with_fields(bounded_sample(texts, max_documents, max_bytes), describe("text"))
-    examples = sample.select("n_words", votes, "buckets", "values").toArrow()
-    examples = examples.filter(examples["n_words"].to_numpy() > 0)
+    draw = F.xxhash64("text").alias("draw")
+    examples = sample.select(draw, "n_words", votes, "buckets", "values").toArrow()
+    examples = examples.filter(examples["n_words"].to_numpy() > 0).sort_by("draw")
     targets = labels.posterior(_vote_matrix(examples, len(labellers)))
     return QualityModel(_fit_scorer(examples, targets), labels)
 

@@ -217,7 +217,7 @@ def train_toxicity_model(
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     labelled = materialize(texts.join(F.broadcast(marked), "key").drop("key"))
     sample = bounded_sample(labelled, max_documents, max_bytes)
-    sample = _one_per_family(materialize(sample)).select("text", "toxic")
+    sample = _one_per_family(materialize(sample))
 
     cues, log_odds = _find_cues(sample, max_cues)
     prior = ToxicityModel(cues, _FULL_WEIGHT * arrays.sigmoid(log_odds), _PRIOR_BIAS)
@@ -233,6 +233,8 @@ def train_toxicity_model(
 
     to_bag = text_function(bag, "sentences array<int>, cues array<int>")
     bags = with_fields(sample, to_bag("text")).drop("text").toArrow()
+    # A fixed order makes the sums, and with them the weights, the same on every run.
+    bags = bags.sort_by([("draw", "ascending"), ("toxic", "ascending")])
     prior.weights[_bystanders(bags, log_odds)] = 0
     return _fit_noisy_or(bags, prior)
 
