@@ -1,9 +1,12 @@
 """Every query that has a SQL specification of its name, on a whole city."""
 
+import os
+
 import pytest
 
 from kerbwatt import cli, specs
 from tests.comparing import assert_meets_spec
+from tests.conftest import sample_folder
 
 pytestmark = pytest.mark.usefixtures("shared_gold")
 
@@ -13,3 +16,11 @@ QUERIES = cli.queries()
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in specs.names()])
 def test_query_meets_its_specification(spark, city, name):
     assert_meets_spec(QUERIES[name](spark, city), name, city)
+
+
+@pytest.mark.parametrize("name", ["geocode_charging_sites", "load_demography", "top_zones_month"])
+def test_query_meets_its_specification_on_odd_tables(spark, name):
+    odd = sample_folder("odd")
+    if not os.path.isdir(odd):
+        pytest.skip("the samples have no copy with nulls and repeats")
+    assert_meets_spec(QUERIES[name](spark, odd), name, odd)
