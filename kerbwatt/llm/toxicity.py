@@ -157,19 +157,22 @@ def _find_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _bystanders(bags: pa.Table, log_odds: np.ndarray) -> list[int]:
-    """The cues whose toxic texts all hold one stronger cue, which has further texts besides."""
-    cues_in = [set(cues) for cues in bags.filter(bags["toxic"])["cues"].to_pylist()]
-    texts_of = defaultdict(int)
-    for text, cues in enumerate(cues_in):
-        for cue in cues:
-            texts_of[cue] |= 1 << text
+    """The cues whose toxic texts are all explained by one stronger cue in other sentences."""
+    toxic = bags.filter(bags["toxic"]).to_pydict()
+    texts, sentences = defaultdict(set), defaultdict(set)
+    for text, occurrences in enumerate(map(zip, toxic["sentences"], toxic["cues"])):
+        for sentence, cue in occurrences:
+            texts[cue].add(text)
+            sentences[cue].add(text << 32 | sentence)
+
+    def explains(other: int, cue: int) -> bool:
+        stronger = log_odds[other] > log_odds[cue] and texts[other] > texts[cue]
+        return stronger and not sentences[other] >= sentences[cue]
+
     return [
         cue
-        for cue, texts in texts_of.items()
-        if any(
-            log_odds[other] > log_odds[cue] and texts == texts & texts_of[other] != texts_of[other]
-            for other in cues_in[texts.bit_length() - 1]
-        )
+        for cue in texts
+        if any(explains(other, cue) for other in set(toxic["cues"][min(texts[cue])]))
     ]
 
 
