@@ -13,7 +13,7 @@ so its pairs are never listed, and yet every one of them is decided:
 5. The outsiders that remain meet all other members in tiles of bounded size, and each tile
    reports only enough links to connect its families.
 
-Only the texts of candidates are ever shuffled, and after step 3 only their differences from a hub.
+Only candidates have their texts fetched again, and step 3 reduces those to differences from a hub.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays, sketches
@@ -38,6 +39,8 @@ from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.runtime import materialize
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 # In sizing a tile, each document counts as this many shingles besides its own.
 _SHINGLES_PER_ROW = 1024
 _MATRIX_COLUMNS = 2048
@@ -67,7 +70,7 @@ class Likeness:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
-    def reached(self, common, both_sizes):
+    def reached(self, common: Counts, both_sizes: Counts) -> Counts:
         """Whether sets with this intersection and these sizes added up are linked, in integers."""
         numerator, denominator = self._ratio
         return common * denominator >= (both_sizes - common) * numerator
@@ -183,7 +186,7 @@ def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Copy members into tiles, so that each outsider shares one with every other member."""
     weight = (F.size("added") + F.size("missing")) / _SHINGLES_PER_ROW + 1
 
-    def chunks_for(side: str):
+    def chunks_for(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.expr(side), weight).otherwise(0)) / tile_rows)
 
     plans = members.groupBy("hub").agg(
