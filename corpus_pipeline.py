@@ -1,6 +1,11 @@
 """From raw documents to token ids: language, quality, duplicates, benchmark leaks, encoding.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder.
+
+Every stage reads whole texts, passes other columns through and turns an empty table into an empty
+one. Null and empty texts go at the first two stages; later stages keep them and encode them as no
+tokens. Rows that repeat an id are reduced to one with the near duplicates. Rows without an id are
+neither deduplicated nor decontaminated. The last stage replaces ``token_ids`` and ``n_tokens``.
 """
 
 from __future__ import annotations
@@ -18,7 +23,10 @@ from kerbwatt.runtime import scratch_location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the corpus's labelled languages."""
+    """Keep the documents that are clearly in one of the corpus's labelled languages.
+
+    Rows with a null ``lang`` are judged but not learnt from. If all are null, none is kept.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
