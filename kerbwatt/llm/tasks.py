@@ -28,10 +28,12 @@ Columns = Mapping[str, Any]
 # Working arrays are tens of times larger than their text; at this size they stay in cache.
 BLOCK_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive."""
     name = f"{_PACKAGE.name}-sources.zip"
     if not _PACKAGE.is_dir() or any(path.endswith(name) for path in spark.sparkContext.listFiles):
@@ -47,15 +49,25 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path.toString())
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ship the library and, unless the session sets its own limit, keep Arrow batches to 8 MB.
+
+    Each task holds several copies of a batch outside the heap, and texts fill Spark's 64 MB.
+    """
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def share(spark: SparkSession, model: T) -> Broadcast[T]:
     """Broadcast a model of bounded size; each Python worker then loads it once."""
-    ship_package(spark)
+    prepare(spark)
     return spark.sparkContext.broadcast(model)
 
 
 def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function, for use in tasks, that turns result columns into a batch of this schema."""
-    ship_package(SparkSession.active())
+    prepare(SparkSession.active())
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def build(columns: Columns) -> pa.RecordBatch:
