@@ -135,6 +135,20 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
+    """So many words in order of frequency and then spelling.
+
+    In a plain top-k, every partition sends k rows to one task. A histogram of the counts by powers
+    of two first shows how frequent a word has to be.
+    """
+    sizes = vocabulary.groupBy(F.length(F.bin("n")) - 1).count().collect()
+    floor, reached = 1, 0
+    for power, size in sorted(sizes, reverse=True):
+        if reached < count:
+            floor, reached = 1 << power, reached + size
+    return vocabulary.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(count).toArrow()
+
+
 def _count_unit_pairs(texts: DataFrame, own: pa.Array) -> DataFrame:
     n_units = len(own) + _ENDINGS
 
@@ -205,7 +219,7 @@ def train_class_model(
         F.zeroifnull(F.sum("n")), F.count("*"), F.zeroifnull(F.sum(F.when(is_end, F.col("n"))))
     ).first()
     short = vocabulary.where(~is_end & (F.octet_length("word") <= 64))
-    top = short.orderBy(F.desc("n"), "word").limit(max(broadcast_words, clustered_words)).toArrow()
+    top = _most_frequent(short, max(broadcast_words, clustered_words))
     words = pa.concat_arrays([pa.array([END]), top["word"].combine_chunks().cast(pa.string())])
     counts = np.insert(top["n"].to_numpy(), BOUNDARY, n_texts)
 
