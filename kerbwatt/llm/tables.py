@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.joins import repeated_keys
+from kerbwatt.runtime import materialize
 
 # A hash table of this many 64-bit ids takes about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
+# 64 MB of bits. The number is prime, so that evenly spaced ids do not crowd into a few of them.
+SIEVE_BITS = 2**29 - 3
+_BITMAP_BITS = 1 << 15
+
 # Shuffling a table of up to this size costs less than leaving cores idle.
 _SMALL_TABLE_BYTES = 64 << 20
 
@@ -38,16 +43,41 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
+def _sifted(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ids, and those that surely have none, with no shuffle.
+
+    Each id sets the bit of its remainder in a broadcast sieve, whose size is fixed.
+    """
+    place = F.pmod(F.col(key).cast("long"), F.lit(SIEVE_BITS)).cast("int")
+    page, bit = F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS
+    sieve = ids.dropna().groupBy(page).agg(F.bitmap_construct_agg(bit))
+    sieve = F.broadcast(materialize(sieve.toDF(f"{key}_page", f"{key}_bits")))
+    byte = F.substring(sieve[f"{key}_bits"], F.shiftright(bit, 3) + 1, 1)
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+    marked = (page == sieve[f"{key}_page"]) & is_set
+    return rows.join(sieve, marked, "left_semi"), rows.join(sieve, marked, "left_anti")
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` is in a one-column table of ids, or with ``left_anti`` is not.
 
     The ids are counted, so they should be stored or cheap. Up to ``MAX_BROADCAST_IDS`` of them are
-    broadcast, which leaves wide rows where they are; more are joined by a shuffle.
+    broadcast, which leaves wide rows where they are. More are joined by a shuffle, from which a
+    sieve spares most other rows until the ids outnumber its bits. The result is always exact.
     """
-    ids = ids.toDF(key)
-    strategy = "broadcast" if ids.count() <= MAX_BROADCAST_IDS else "merge"
-    names = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
-    return rows.join(ids.hint(strategy), key, how).select(*names)
+    ids, n_ids = ids.toDF(key), ids.count()
+    names = ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+
+    def joined(some: DataFrame, strategy: str) -> DataFrame:
+        return some.join(ids.hint(strategy), key, how).select(*names)
+
+    if n_ids <= MAX_BROADCAST_IDS:
+        return joined(rows, "broadcast")
+    if n_ids > SIEVE_BITS:
+        return joined(rows, "merge")
+    suspects, cleared = _sifted(rows, ids, key)
+    decided = joined(suspects, "merge")
+    return decided.union(cleared) if how == "left_anti" else decided
 
 
 def has_repeated_ids(rows: DataFrame, key: str) -> bool:
