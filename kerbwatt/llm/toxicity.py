@@ -6,7 +6,8 @@ maximise the likelihood of the document labels. No sentence is ever labelled, ye
 scores then show where the offence is. A sentence without cues scores 0, so length alone never
 makes a text toxic.
 
-Cues are words and word stems, so that unseen inflections are caught. Spark counts them and keeps
+Cues are words and word stems, so that unseen inflections are caught. A word weighs the mean of its
+cues, so a long one with many stems counts no more than a short one. Spark counts the cues and keeps
 those that lean towards toxic documents; only their occurrences are collected for the fit.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -35,9 +36,12 @@ _FILTER_BITS = 20
 
 # A cue is in at least two toxic documents, and this many times likelier there than elsewhere.
 _MIN_LIFT = 3
-# The bias expected beforehand, and the weight expected of a cue that is surely real.
-_PRIOR_BIAS, _FULL_WEIGHT = -11.0, 14.0
-_PRIOR_PRECISION = 0.02
+# Of all the features that lean this way, about so many are taken to be real beforehand.
+_EXPECTED_CUES = 5
+_PRIOR_PRECISION = 0.2
+# The logit of a sentence before its words. Insults come in groups, so a fitted bias would sink
+# until none of them offended alone.
+_BIAS = -9.0
 # The leak of the noisy-or: the share of texts that are called toxic though no sentence offends.
 _LEAK = 1e-3
 
@@ -73,11 +77,11 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted keys of the cues, their weights, and the bias of the sentence scores."""
+    """The sorted keys of the cues, the probability that each is real, and their weights."""
 
     cues: np.ndarray
+    trust: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @cached_property
     def _may_be_cue(self) -> np.ndarray:
@@ -85,22 +89,30 @@ class ToxicityModel:
         table[self.cues >> (64 - _FILTER_BITS)] = True
         return table
 
-    def occurrences(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a cue in it, in sentence order."""
-        sentence_of, pairs = arrays.owners_of(sentences.first_words), []
+    def occurrences(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each use of a cue, in order: its sentence, the cue, and its share of the word, by trust.
+
+        A word counts once in a sentence, however often it is repeated there.
+        """
+        uses = []
         for words, keys in sentences.features():
             likely = np.flatnonzero(self._may_be_cue[keys >> (64 - _FILTER_BITS)])
             cues = np.searchsorted(self.cues, keys[likely])
             found = self.cues.take(cues, mode="clip") == keys[likely]
-            pairs.append(sentence_of[words[likely[found]]] << 32 | cues[found])
-        return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+            uses.append(words[likely[found]] << 32 | cues[found])
+        words, cues = np.divmod(np.sort(np.concatenate(uses)), 1 << 32)
+        places = np.searchsorted(sentences.first_words, words, side="right") - 1
+        shares = self.trust[cues] / np.bincount(words, self.trust[cues])[words]
+        spellings = sentences.words.hashes[words] + places.view(np.uint64)
+        first = np.isin(words, words[np.unique(spellings, return_index=True)[1]])
+        return places[first], cues[first], shares[first]
 
     def score(self, texts: pa.Array) -> Columns:
         """The noisy-or of each text, and its offending sentences."""
         sentences = _Sentences(texts)
-        places, cues = self.occurrences(sentences)
+        places, cues, shares = self.occurrences(sentences)
         cued, sentence_of = np.unique(places, return_inverse=True)
-        logits = self.bias + np.bincount(sentence_of, self.weights[cues])
+        logits = _BIAS + np.bincount(sentence_of, self.weights[cues] * shares)
         by_text = np.searchsorted(cued, sentences.bounds)
         scores = -np.expm1(-_LEAK - arrays.row_sums(np.logaddexp(0, logits), by_text))
         owners, highest = arrays.owners_of(by_text), np.full(len(texts), -np.inf)
@@ -128,8 +140,11 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(materialize(chosen)), ["toxic", "draw"], "left_semi")
 
 
-def _find_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the features that lean most towards toxic texts, and the odds on each."""
+def _find_cues(sample: DataFrame, max_cues: int) -> ToxicityModel:
+    """A first model, of the features that lean most towards toxic texts.
+
+    A cue that is surely real gives its sentence the share of toxic texts among those that hold it.
+    """
 
     def count_documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
@@ -148,16 +163,17 @@ def _find_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray
     share_toxic = (toxic + rate) / (toxic + clean + 1)
     evidence = toxic * F.log(share_toxic / rate) + clean * F.log((1 - share_toxic) / (1 - rate))
     leaning = counts.where((toxic >= 2) & (toxic / rate >= _MIN_LIFT * clean / (1 - rate)))
-    best = leaning.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue")
-    best = best.limit(max_cues).toArrow()
-    cues = best["cue"].to_numpy().view(np.uint64)
-    # Of all features that lean this way, about one in so many is taken to be real beforehand.
-    log_odds = best["evidence"].to_numpy() - math.log(1 + len(cues))
-    return np.sort(cues), log_odds[np.argsort(cues)]
+    best = leaning.select("cue", evidence.alias("evidence"), share_toxic.alias("share"))
+    best = best.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    best = best.take(np.argsort(best["cue"].to_numpy().view(np.uint64)))
+    log_odds = best["evidence"].to_numpy() - math.log1p(len(best) / _EXPECTED_CUES)
+    trust, share = arrays.sigmoid(log_odds), best["share"].to_numpy()
+    weights = trust * (np.log(share / (1 - share)) - _BIAS)
+    return ToxicityModel(best["cue"].to_numpy().view(np.uint64), trust, weights)
 
 
-def _bystanders(bags: pa.Table, log_odds: np.ndarray) -> list[int]:
-    """The cues whose toxic texts are all explained by one stronger cue in other sentences."""
+def _bystanders(bags: pa.Table, weights: np.ndarray) -> list[int]:
+    """The cues whose toxic texts are all explained by one more reliable cue in other sentences."""
     toxic = bags.filter(bags["toxic"]).to_pydict()
     texts, sentences = defaultdict(set), defaultdict(set)
     for text, occurrences in enumerate(map(zip, toxic["sentences"], toxic["cues"])):
@@ -166,7 +182,7 @@ def _bystanders(bags: pa.Table, log_odds: np.ndarray) -> list[int]:
             sentences[cue].add(text << 32 | sentence)
 
     def explains(other: int, cue: int) -> bool:
-        stronger = log_odds[other] > log_odds[cue] and texts[other] > texts[cue]
+        stronger = weights[other] > weights[cue] and texts[other] > texts[cue]
         return stronger and not sentences[other] >= sentences[cue]
 
     return [
@@ -181,22 +197,21 @@ def _fit_noisy_or(bags: pa.Table, prior: ToxicityModel) -> ToxicityModel:
     toxic = bags["toxic"].to_numpy()
     places, bounds = arrays.from_lists(bags["sentences"].combine_chunks())
     cues, _ = arrays.from_lists(bags["cues"].combine_chunks())
+    shares, _ = arrays.from_lists(bags["shares"].combine_chunks())
     cued, sentence_of = np.unique(arrays.owners_of(bounds) << 32 | places, return_inverse=True)
-    bag_of, centre = cued >> 32, np.append(prior.weights, prior.bias)
+    bag_of = cued >> 32
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        logits = point[-1] + np.bincount(sentence_of, point[cues], len(cued))
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        logits = _BIAS + np.bincount(sentence_of, weights[cues] * shares, len(cued))
         # Minus the log-probability that a bag is clean.
         hazards = _LEAK + np.bincount(bag_of, np.logaddexp(0, logits), len(toxic))
         by_bag = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_bag[bag_of] * arrays.sigmoid(logits)
-        by_cue = np.bincount(cues, by_sentence[sentence_of], len(prior.cues))
-        return np.append(by_cue, by_sentence.sum()) + _PRIOR_PRECISION * (point - centre)
+        by_cue = np.bincount(cues, by_sentence[sentence_of] * shares, len(weights))
+        return by_cue + _PRIOR_PRECISION * (weights - prior.weights)
 
-    floor = np.append(np.zeros(len(prior.cues)), -np.inf)
-    fitted = arrays.minimise(gradient, centre, steps=400, rate=0.2, floor=floor)
-    used = fitted[:-1] > 0.05
-    return ToxicityModel(prior.cues[used], fitted[:-1][used], float(fitted[-1]))
+    fitted = arrays.minimise(gradient, prior.weights, steps=200, rate=0.4, floor=0)
+    return replace(prior, weights=fitted)
 
 
 def train_toxicity_model(
@@ -222,23 +237,23 @@ def train_toxicity_model(
     sample = bounded_sample(labelled, max_documents, max_bytes)
     sample = _one_per_family(materialize(sample))
 
-    cues, log_odds = _find_cues(sample, max_cues)
-    prior = ToxicityModel(cues, _FULL_WEIGHT * arrays.sigmoid(log_odds), _PRIOR_BIAS)
+    prior = _find_cues(sample, max_cues)
 
     def bag(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)
-        places, found = prior.occurrences(sentences)
+        places, found, shares = prior.occurrences(sentences)
         bounds = np.searchsorted(places, sentences.bounds)
         return {
             "sentences": arrays.as_lists(places, bounds),
             "cues": arrays.as_lists(found, bounds),
+            "shares": arrays.as_lists(shares, bounds),
         }
 
-    to_bag = text_function(bag, "sentences array<int>, cues array<int>")
+    to_bag = text_function(bag, "sentences array<int>, cues array<int>, shares array<double>")
     bags = with_fields(sample, to_bag("text")).drop("text").toArrow()
     # A fixed order makes the sums, and with them the weights, the same on every run.
     bags = bags.sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    prior.weights[_bystanders(bags, log_odds)] = 0
+    prior.weights[_bystanders(bags, prior.weights)] = 0
     return _fit_noisy_or(bags, prior)
 
 

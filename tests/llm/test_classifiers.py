@@ -110,6 +110,24 @@ def test_document_labels_suffice_to_locate_the_offending_sentences(spark, rudene
     assert found[0].toxicity == pytest.approx(1 - 0.999 * none_offends)
 
 
+def test_a_short_insult_that_was_only_seen_among_others_offends_alone(spark):
+    chance = random.Random(5)
+    vocabulary, texts = words(chance, 300), []
+    for number in range(600):
+        sentences = prose(chance, vocabulary, chance.randint(2, 12))
+        if number % 6 == 0:
+            sentences += ["Zorblatting", "Quux", "Grumbling mumbling"][number % 12 // 3 :]
+        elif number % 12 < 3:
+            sentences.append(["Grumbling", "Mumbling"][number % 2])
+        texts.append(". ".join(sentences))
+    rows = documents(spark, texts)
+    labels = rows.selectExpr("doc_id", "int(doc_id % 6 = 0) AS toxic")
+    model = toxicity.train_toxicity_model(rows, labels)
+    asked = documents(spark, ["Quux", "Grumbling mumbling", "Grumbling", "Mumbling " * 50])
+    found = toxicity.with_toxicity(asked, model).collect()
+    assert [row.toxicity > 0.5 for row in found] == [True, True, False, False]
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark, rudeness):
     rows = odd_documents(spark, "toxicity", "toxic_spans", "toxic", "key")
     no_labels = literal_table(spark, [], "doc_id long, toxic int")
