@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.text import SPACE, ColumnOrName, replaced, trimmed
+from kerbwatt.functions.text import SPACE, ColumnOrName, replaced, reusable, trimmed
 
 # A leading byte-order mark, and what one looks like after being read as Latin-1 and saved again.
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -39,26 +39,31 @@ def _folded(name: ColumnOrName, compatibility: bool = False) -> Column:
     return _stripped(name, F.upper(trimmed(name)), compatibility=compatibility)
 
 
+@reusable
 def basic(name: ColumnOrName) -> Column:
     """Upper case, no accents, single spaces: ``Peñalta  Nº 1`` gives ``PENALTA No 1``."""
     return _single_spaced(_folded(name, compatibility=True))
 
 
+@reusable
 def tight_hyphen(name: ColumnOrName) -> Column:
     """No spaces beside hyphens: ``Vega - El Soto`` gives ``VEGA-EL SOTO``."""
     return F.regexp_replace(_single_spaced(_folded(name)), " ?- ?", "-")
 
 
+@reusable
 def spaced_hyphen(name: ColumnOrName) -> Column:
     """Commas and hyphens all become a spaced hyphen: ``Alto, Casco`` gives ``ALTO - CASCO``."""
     return F.trim(_single_spaced(F.regexp_replace(_folded(name), "[,-]", " - ")))
 
 
+@reusable
 def no_punct(name: ColumnOrName) -> Column:
     """Commas and hyphens are deleted: ``Alto - Casco`` gives ``ALTO CASCO``."""
     return F.trim(_single_spaced(F.regexp_replace(_folded(name), "[,-]", "")))
 
 
+@reusable
 def ascii_lower(name: ColumnOrName) -> Column:
     """Lower-case ASCII with inner spacing kept: ``Peñalta Nº 1`` gives ``penalta no 1``."""
     return _stripped(name, trimmed(F.lower(name)), r"\P{ASCII}", compatibility=True)

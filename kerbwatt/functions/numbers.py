@@ -12,7 +12,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.text import SPACE, ColumnOrName, column, matches, replaced, trimmed
+from kerbwatt.functions.text import (
+    SPACE,
+    ColumnOrName,
+    column,
+    matches,
+    replaced,
+    reusable,
+    trimmed,
+)
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
@@ -20,6 +28,7 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 TRUSTED_DECIMALS = 9
 
 
+@reusable
 def finite(value: ColumnOrName) -> Column:
     """Null for NaN and the infinities."""
     # The remainder by infinity keeps every finite value and turns the infinities into NaN.
@@ -31,6 +40,7 @@ def _any_number(text: Column) -> Column:
     return F.when(is_number, trimmed(text).cast("double"))
 
 
+@reusable
 def plain_number(text: ColumnOrName) -> Column:
     """A finite number of ASCII digits with an optional sign, point and exponent."""
     text = column(text)
@@ -38,6 +48,7 @@ def plain_number(text: ColumnOrName) -> Column:
     return F.coalesce(usual, finite(_any_number(text)))
 
 
+@reusable
 def integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """A plain number that is whole and fits ``data_type``: ``011`` is 11 and ``3.0`` is 3."""
     text = column(text)
@@ -49,16 +60,19 @@ def integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     return F.when(is_usual, text).when(number % 1 == 0, whole_part).try_cast(data_type)
 
 
+@reusable
 def comma_number(text: ColumnOrName) -> Column:
     """A number with a decimal comma or point: ``12,5`` is 12.5."""
     return plain_number(replaced(text, ",", "."))
 
 
+@reusable
 def grouped_number(text: ColumnOrName) -> Column:
     """A number whose points group thousands: ``1.234,5`` is 1234.5."""
     return comma_number(replaced(text, "."))
 
 
+@reusable
 def grouped_integer(text: ColumnOrName) -> Column:
     """A grouped number that is whole: ``1.200`` is 1200."""
     return integer(replaced(replaced(text, "."), ",", "."))

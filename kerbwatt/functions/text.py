@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +20,29 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def reusable(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a function's expression once per column name, as each part costs calls to the JVM."""
+    remembered = lru_cache(maxsize=256)(function)
+
+    @wraps(function)
+    def expression(value: ColumnOrName, *args: Hashable, **options: Hashable) -> Column:
+        return (remembered if isinstance(value, str) else function)(value, *args, **options)
+
+    return expression
+
+
 def array_of(names: Iterable[str]) -> Column:
     """The named columns as one array."""
     return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
 
 
+@reusable
 def trimmed(text: ColumnOrName) -> Column:
     """Strip outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
     return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
+@reusable
 def trimmed_if_needed(name: str) -> Column:
     """:func:`trimmed` for huge tables: cells with printable ASCII at both ends are skipped."""
     printable = "BETWEEN X'21' AND X'7E'"
