@@ -55,8 +55,8 @@ def orphan_zone_keys(
 ) -> DataFrame:
     """List the zone codes of charging sites that are not on the map, null included."""
     silver = Silver(spark, data_dir, settings)
-    used, known = (keyed(silver[name]).select(ZONE) for name in (layer.CHARGERS, layer.GEOGRAPHY))
-    return used.distinct().join(known, ZONE, "left_anti")
+    used, known = concurrently(spark, [silver.charger_zones, lambda: silver[layer.GEOGRAPHY]])
+    return keyed(used).join(keyed(known), ZONE, "left_anti")
 
 
 def check_primary_keys(

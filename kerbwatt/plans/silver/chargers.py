@@ -137,7 +137,7 @@ def zone_codes_by_name(zone_list: DataFrame) -> DataFrame:
     return collapse(zones, _PLACE_KEYS, "zones").drop("zones")
 
 
-def _codes_by_spelling(
+def codes_by_spelling(
     charging_sites: DataFrame, zone_codes: DataFrame, corrections: Mapping[str, str]
 ) -> DataFrame:
     """The codes of each pair of names as the sites spell it, so each is folded only once."""
@@ -157,6 +157,11 @@ def charger_dimension(
     zone's number within its district, which is why names have to be matched. A site with more than
     ``MAX_UNITS_IN_JSON`` units is reported, and keeps its total and peak power but no list.
     """
+    return coded_sites(charging_sites, codes_by_spelling(charging_sites, zone_codes, corrections))
+
+
+def coded_sites(charging_sites: DataFrame, codes: DataFrame) -> Screened:
+    """:func:`charger_dimension`, given the sites' :func:`codes_by_spelling`."""
     total_kw = F.aggregate("banks", F.lit(0.0), lambda kw, bank: kw + bank["units"] * bank["kw"])
     # The text is worked on before the lookup, whose shuffle may crowd one zone's sites together.
     described = (
@@ -172,7 +177,6 @@ def charger_dimension(
         )
         .drop("cod_bar")
     )
-    codes = _codes_by_spelling(charging_sites, zone_codes, corrections)
     sites = lookup(described, codes, _PLACE_NAMES).selectExpr(
         "row_id",
         "id_punto",

@@ -76,13 +76,20 @@ class Silver:
         """The months that facts may refer to."""
         return Screened(month_dimension(self.spark, *self.settings.calendar_span))
 
+    def _charger_places(self) -> DataFrame:
+        sites, zone_list = self.raw.several("charging_sites", "zone_list")
+        zone_codes = chargers.zone_codes_by_name(zone_list)
+        return chargers.codes_by_spelling(sites, zone_codes, self.settings.zone_name_corrections)
+
     def chargers(self) -> Screened:
         """Every listing of a charging site."""
-        return chargers.charger_dimension(
-            spread(self.raw["charging_sites"], "row_id"),
-            chargers.zone_codes_by_name(self.raw["zone_list"]),
-            self.settings.zone_name_corrections,
-        )
+        places = self._charger_places()
+        return chargers.coded_sites(spread(self.raw["charging_sites"], "row_id"), places)
+
+    def charger_zones(self) -> DataFrame:
+        """Each ``cod_bar`` of :meth:`chargers`, null included, without joining every site."""
+        places = self[CHARGERS] if self.is_warehouse else self._charger_places()
+        return places.select("cod_bar").distinct()
 
     def fleet(self) -> Screened:
         """The register file of the scored year, per zone."""
@@ -94,9 +101,8 @@ class Silver:
 
     def housing(self) -> Screened:
         """Dwellings by tenure, per zone."""
-        return housing.housing_by_zone(
-            self.raw["housing_grid"], self.raw["zone_list"], self.settings.run_date
-        )
+        grid, zone_list = self.raw.several("housing_grid", "zone_list")
+        return housing.housing_by_zone(grid, zone_list, self.settings.run_date)
 
     def bridge(self) -> DataFrame:
         """The zone of each census section."""
@@ -114,21 +120,23 @@ class Silver:
 
     def demography(self) -> Screened:
         """Income and age structure, per zone."""
-        return demography.demography_by_zone(self.sections(), self.raw["zone_list"])
+        steps = [self.sections, lambda: self.raw["zone_list"]]
+        return demography.demography_by_zone(*concurrently(self.spark, steps))
 
     def stations(self) -> Screened:
         """The active air-quality stations."""
-        stations, readings = self.raw["air_stations"], self.raw["air_readings"]
+        stations, readings = self.raw.several("air_stations", "air_readings")
         return air.active_stations(stations, readings, self.settings.run_date)
 
     def air_quality(self) -> Screened:
         """NO2 per zone and month."""
+        stations = self.stations()
         months = air.station_month_no2(self.raw["air_readings"], self.settings.air_years)
-        return self.stations().transform(air.no2_by_zone, months, self.settings.run_date)
+        return stations.transform(air.no2_by_zone, months, self.settings.run_date)
 
     def traffic(self) -> Screened:
         """Weekday traffic per zone and month."""
-        report, weights = self.raw["traffic_report"], self.raw["belt_weights"]
+        report, weights = self.raw.several("traffic_report", "belt_weights")
         return traffic.traffic_by_zone(report, weights, self.settings.year, self.settings.run_date)
 
     def materialized(self, names: Sequence[str]) -> dict[str, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from kerbwatt.operators.columns import require_columns
-from kerbwatt.runtime import concurrently
+from kerbwatt.runtime import concurrently, once
 
 DAY_VALUES = tuple(f"d{day:02}" for day in range(1, 32))
 DAY_FLAGS = tuple(f"v{day:02}" for day in range(1, 32))
@@ -87,23 +87,28 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._opened: dict[str, DataFrame] = {}
+        self._tables = {name: once(partial(self._open, name)) for name in SCHEMAS}
 
     def path(self, table: str) -> str:
         """Where the table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def _open(self, table: str) -> DataFrame:
+        stored = self.spark.read.parquet(self.path(table))
+        require_columns(stored.columns, required_columns(table), self.path(table))
+        return stored.to(SCHEMAS[table])
+
     def __getitem__(self, table: str) -> DataFrame:
         """The table under its declared schema. Its files are listed only the first time.
 
         A missing table or required column is an error; read blindly, it would pass for nulls.
         """
-        if table not in self._opened:
-            stored = self.spark.read.parquet(self.path(table))
-            require_columns(stored.columns, required_columns(table), self.path(table))
-            self._opened[table] = stored.to(SCHEMAS[table])
-        return self._opened[table]
+        return self._tables[table]()
+
+    def several(self, *tables: str) -> list[DataFrame]:
+        """These tables, opened side by side."""
+        return concurrently(self.spark, [partial(self.__getitem__, name) for name in tables])
 
     def verify(self, tables: Iterable[str]) -> None:
         """Stop unless all these tables exist with their required columns. Reads no rows."""
-        concurrently(self.spark, [partial(self.__getitem__, name) for name in tables])
+        self.several(*tables)
