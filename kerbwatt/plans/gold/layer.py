@@ -41,7 +41,7 @@ class Gold:
         self.silver = tables
         self.settings = settings
         self.criteria = criteria
-        self.zones = once(lambda: materialize(wide.zones(tables[silver.GEOGRAPHY])))
+        self.zones = once(self._zones)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Gold:
@@ -53,6 +53,12 @@ class Gold:
         """The same plans, with NO2 in the scorecard and the second score beside the first."""
         return Gold(self.spark, self.silver, self.settings, scoring.ALL_CRITERIA)
 
+    def _zones(self) -> DataFrame:
+        """The codes and names of every zone, checkpointed unless they are stored already."""
+        zones = wide.zones(self.silver[silver.GEOGRAPHY])
+        is_raw = isinstance(self.silver, silver.Silver) and not self.silver.is_warehouse
+        return materialize(zones) if is_raw else zones
+
     def _has_stored(self, fact: str) -> bool:
         return isinstance(self.silver, silver.Silver) and self.silver.has_stored(fact)
 

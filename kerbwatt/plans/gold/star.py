@@ -68,6 +68,7 @@ TABLES = (
 )
 
 FORECAST = "fact_prediccion_vehiculos"
+STORED_NAMES = (*(table.name for table in TABLES), FORECAST)
 SCORECARD_VIEW = "v_scoring_barrio"
 PAYBACK_VIEW = "v_modelo_economico"
 VIEWS = (SCORECARD_VIEW, PAYBACK_VIEW)
@@ -109,14 +110,19 @@ def violations(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
     return offending_keys(by_query(tables), unique_keys(tables), foreign_keys(tables))
 
 
+def _dimension_keys(gold: Gold, dimension: StarTable) -> DataFrame:
+    if dimension == GEOGRAPHY:
+        return gold.zones().select(F.col(ZONE).alias(dimension.primary_key))
+    return gold.silver[dimension.name].select(dimension.primary_key)
+
+
 def key_columns(city: silver.Silver) -> dict[StarTable, DataFrame]:
     """The star for auditing: as stored in a warehouse, or else just its keys, from raw tables."""
     if city.is_warehouse:
         return {table: city[table.name] for table in TABLES}
     gold = Gold(city.spark, city, city.settings)
     steps = {
-        GEOGRAPHY: lambda: gold.zones().withColumnRenamed(ZONE, GEOGRAPHY.primary_key),
-        CALENDAR: lambda: city[CALENDAR.name],
+        **{table: partial(_dimension_keys, gold, table) for table in DIMENSION_OF.values()},
         WIDE: lambda: gold.wide_fact(measures=()),
         **{
             table: partial(build, gold, list(dict.fromkeys(table.links + table.grain)))
@@ -129,10 +135,13 @@ def key_columns(city: silver.Silver) -> dict[StarTable, DataFrame]:
 
 
 def _store_facts(gold: Gold, warehouse: Warehouse) -> dict[StarTable, DataFrame]:
-    """Replace all keyed facts, and return them as stored, together with both dimensions."""
+    """Replace all facts. Return the keyed ones as stored, together with both dimensions."""
 
     def subject(table: StarTable) -> dict[StarTable, DataFrame]:
-        return {table: warehouse.replace(table.name, _SUBJECTS[table](gold))}
+        stored = warehouse.replace(table.name, _SUBJECTS[table](gold))
+        if table == FLEET_HISTORY:
+            warehouse.replace(FORECAST, fleet_forecast(yearly_fleet(stored), gold.settings))
+        return {table: stored}
 
     def wide_and_scores() -> dict[StarTable, DataFrame]:
         wide = warehouse.replace(WIDE.name, gold.wide_fact())
@@ -161,16 +170,12 @@ def store_fact(
     gold: Gold, warehouse: Warehouse, table: StarTable, build: Callable[[Gold], DataFrame]
 ) -> DataFrame:
     """Replace a single fact by ``build(gold)``, verify its keys and return it as stored."""
-
-    def keys_of(dimension: StarTable) -> DataFrame:
-        return materialize(gold.silver[dimension.name].select(dimension.primary_key))
-
     dimensions = [DIMENSION_OF[link] for link in table.links]
     stored, *keys = concurrently(
         gold.spark,
         [
             lambda: warehouse.replace(table.name, build(gold)),
-            *(partial(keys_of, dimension) for dimension in dimensions),
+            *(partial(_dimension_keys, gold, dimension) for dimension in dimensions),
         ],
     )
     tables = {table: stored, **dict(zip(dimensions, keys))}
@@ -191,14 +196,8 @@ def publish_views(warehouse: Warehouse, settings: Settings) -> None:
     warehouse.publish_view(PAYBACK_VIEW, ranked_sql(f"({payback})"))
 
 
-def store_star(gold: Gold, warehouse: Warehouse) -> list[str]:
-    """Replace all facts and both views, verify the keys, and name the star's tables."""
-    settings = gold.settings
+def store_star(gold: Gold, warehouse: Warehouse, *reports: Callable[[], None]) -> None:
+    """Replace all facts; then, side by side, publish the views, verify the keys and report."""
     tables = _store_facts(gold, warehouse)
-
-    def forecast_and_views() -> None:
-        warehouse.replace(FORECAST, fleet_forecast(yearly_fleet(tables[FLEET_HISTORY]), settings))
-        publish_views(warehouse, settings)
-
-    concurrently(warehouse.spark, [forecast_and_views, lambda: verify_keys(warehouse, tables)])
-    return [*(table.name for table in tables), FORECAST]
+    publish = partial(publish_views, warehouse, gold.settings)
+    concurrently(warehouse.spark, [publish, partial(verify_keys, warehouse, tables), *reports])
