@@ -25,6 +25,10 @@ INDEX_SCHEMA = (
 )
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
+# A beam is meant for a shard of up to this many nodes, and grows in proportion beyond it.
+_BEAM_NODES = 8192
+_PROBES, _PROBE_RECALL = 64, 0.95
+
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     rows = vectors.select(
@@ -99,6 +103,23 @@ def build_index(
     )
 
 
+def _sufficient_beam(graph: Graph, probes: np.ndarray, count: int, beam: int) -> int:
+    """A beam that fits the graph's size, doubled until the probes find their ``count`` nearest."""
+    n_nodes = len(graph.points)
+    beam = max(beam, count, beam * n_nodes // _BEAM_NODES)
+    if beam >= n_nodes:
+        return n_nodes
+    exact = probes @ graph.points.T
+    # Judged by score, so that any of several tied nodes will do.
+    floors = np.array([[np.partition(scores, -count)[-count]] for scores in exact])
+    while beam < n_nodes:
+        scores = np.take_along_axis(exact, graph.search(probes, beam), 1)
+        if np.minimum((scores >= floors).sum(axis=1), count).mean() >= _PROBE_RECALL * count:
+            return beam
+        beam *= 2
+    return n_nodes
+
+
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> Columns:
     if not len(shard) or not len(queries):
         return {"query_id": [], "vec_id": [], "score": []}
@@ -110,7 +131,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> Colu
         [layer.values.to_numpy().reshape(size, -1) for layer, size in layers],
     )
     found, firsts = {"query_id": [], "vec_id": [], "score": []}, arrays.bounds_of(copies)
-    nearest = graph.search(vectors, max(beam, k + 1))
+    drawn = np.lexsort((*vectors.T, arrays.mix(queries["id"].to_numpy().view(np.uint64))))
+    nearest = graph.search(vectors, _sufficient_beam(graph, vectors[drawn[:_PROBES]], k + 1, beam))
     for query_id, vector, nodes in zip(queries["id"].to_pylist(), vectors, nearest):
         nodes = nodes[nodes >= 0]
         # Summed in order, so that equal vectors score the same in every shard.
@@ -138,7 +160,10 @@ def nearest_neighbours(
     Each usable query gets the ``k`` nearest vectors found among those of its length, or all if
     there are fewer, but never one with its own id. Ties go to the smaller id. A repeated query
     counts once, and different ones that share an id share one list. An empty index or no queries
-    give no rows. A wider ``beam`` trades time for recall.
+    give no rows.
+
+    ``beam`` is the least width of the search. It grows with the size of a shard, and then until a
+    sample of each block of queries finds 95% of the neighbours that brute force finds there.
     """
     index = materialize(index)
     blocks = F.ceil(F.count("*") / block_rows)

@@ -66,6 +66,17 @@ def test_shards_and_blocks_stay_bounded_when_one_vector_is_hot(spark):
     assert found.count() == 400
 
 
+def test_the_beam_widens_in_a_shard_that_is_hard_to_search(spark):
+    points = np.random.default_rng(16).normal(size=(6_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = vectors(spark, enumerate(points.tolist()))
+    index = build_index(table, links=4, min_shards=1)
+    found = nearest_neighbours(index, table.where("vec_id < 200"), 20)
+    nearest = np.argsort(-points[:200] @ points.T, axis=1)[:, 1:21].tolist()
+    wanted = {(query, key) for query, keys in enumerate(nearest) for key in keys}
+    assert len(wanted & set(rows_of(found, "query_id", "vec_id"))) >= 0.9 * len(wanted)
+
+
 def test_recall_on_stored_embeddings(spark, corpus):
     exact = run_sql(specs.EXACT_NEAREST_EMBEDDINGS, embeddings=stored(corpus, "embeddings"))
     found = queries.nearest_embeddings(spark, corpus).toPandas()
