@@ -75,6 +75,21 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative integers compressed byte plane by byte plane, for storing and shuffling."""
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    planes = values.astype(f"<u{width}").ravel().view(np.uint8).reshape(-1, width).T.tobytes()
+    header = np.array([width, values.size], "<i8").tobytes()
+    return header + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The integers that were packed, as one flat array."""
+    width, size = np.frombuffer(data, "<i8", 2).tolist()
+    planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd"), np.uint8)
+    return np.stack(planes.reshape(width, size), 1).view(f"<u{width}").ravel().astype(np.int64)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, free of overflow."""
     return np.exp(-np.logaddexp(0, -logits))

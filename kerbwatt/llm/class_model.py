@@ -1,17 +1,17 @@
 """A class-based bigram language model: ``P(word | previous) = P(class | class) P(word | class)``.
 
-Exchange clustering assigns the classes. It moves each frequent word on its own; rarer words, whose
-neighbours say too little, move together with all others that have the same ending. Either is called
-a unit here. Every word keeps its own exact count for its emission probability.
+Exchange clustering assigns the classes. It moves every word that reaches a minimum count on its
+own; rarer words, whose neighbours say too little, move together with all others that have the same
+ending. Either is called a unit here. Every word keeps its own exact count for its emission.
 
-The vocabulary grows with the corpus and stays a table. Only its head is broadcast, which takes all
-hot words out of the join that looks up the rest.
+The vocabulary, its classes and the pairs grow with the corpus and stay tables. Only the head of the
+vocabulary is broadcast, which takes all hot words out of the join that looks up the rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays
-from kerbwatt.llm.exchange import BOUNDARY, cluster_words
-from kerbwatt.llm.tasks import Columns, map_text_blocks, share
+from kerbwatt.llm.exchange import BOUNDARY, PIECES_SCHEMA, cluster_words, deal_pairs
+from kerbwatt.llm.tasks import Columns, batch_builder, map_text_blocks, share
 from kerbwatt.llm.texts import TextBlock
 from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.ordering import with_row_numbers
 from kerbwatt.runtime import materialize
 
 # The token that closes every text. No word can be spelt like it.
@@ -33,6 +34,7 @@ END = "\n"
 _ENDINGS, _ENDING_BYTES = 512, 3
 _BLOCK_BYTES = 1 << 22
 _PARTIAL_ROWS = 1 << 20
+_MIN_SHARDS = 8
 
 
 class _Tokens:
@@ -48,19 +50,17 @@ class _Tokens:
         encoded = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers).dictionary_encode()
         self.types = encoded.dictionary.cast(pa.string())
         self.codes = encoded.indices.to_numpy().astype(np.intp)
-        ends = np.flatnonzero(self.codes == self.codes[-1])
-        self.bounds = np.append(0, ends + 1)
 
     def places_in(self, words: pa.Array) -> np.ndarray:
-        """The place of each type in a list of words, or the length of the list."""
-        return pc.index_in(self.types, words).fill_null(len(words)).to_numpy()
+        """The place of each type in a list of words, or else one past the list for its ending."""
+        places = pc.index_in(self.types, words).fill_null(-1).to_numpy()
+        return np.where(places >= 0, places, len(words) + _endings(self.types))
 
-    def units(self, places: np.ndarray, n_own: int) -> np.ndarray:
-        """The unit of every token: its type's place if below ``n_own``, else one for its ending."""
-        spelt = TextBlock(self.types)
-        sizes = np.minimum(np.diff(spelt.bounds) - 1, _ENDING_BYTES)
-        endings = arrays.mix(spelt.load(spelt.bounds[1:] - 1 - sizes, sizes)) % _ENDINGS
-        return np.where(places < n_own, places, n_own + endings.view(np.int64))[self.codes]
+
+def _endings(words: pa.Array) -> np.ndarray:
+    spelt = TextBlock(words)
+    sizes = np.minimum(np.diff(spelt.bounds) - 1, _ENDING_BYTES)
+    return (arrays.mix(spelt.load(spelt.bounds[1:] - 1 - sizes, sizes)) % _ENDINGS).view(np.int64)
 
 
 def _summed(parts: Iterator[Columns], key: str) -> Iterator[Columns]:
@@ -82,7 +82,10 @@ def _summed(parts: Iterator[Columns], key: str) -> Iterator[Columns]:
 
 @dataclass(frozen=True)
 class _Head:
-    """The most frequent words in order, and everything else about the model that is bounded."""
+    """The most frequent words in order, and everything else about the model that is bounded.
+
+    ``classes`` has those of the ``n_own`` words, and then those of the endings.
+    """
 
     words: pa.Array
     log_counts: np.ndarray
@@ -90,27 +93,10 @@ class _Head:
     classes: np.ndarray
     log_steps: np.ndarray
 
-    def score(self, block: pa.RecordBatch) -> Columns:
-        """Each text's sums as far as the head gives them, and the words it leaves ``rare``."""
-        tokens = _Tokens(block["text"])
-        places, bounds = tokens.places_in(self.words), tokens.bounds
-        classes = self.classes[tokens.units(places, self.n_own)]
-        log_counts = np.append(self.log_counts, 0)[places][tokens.codes]
-        rare = np.flatnonzero((places == len(self.words))[tokens.codes])
-        spellings = tokens.types.take(tokens.codes[rare])
-        return {
-            "doc_id": block["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_known": arrays.row_counts(log_counts > 0, bounds),
-            "log_counts": arrays.row_sums(log_counts, bounds),
-            "log_steps": arrays.row_sums(self.log_steps[np.roll(classes, 1), classes], bounds),
-            "rare": arrays.as_lists(spellings, np.searchsorted(rare, bounds)),
-        }
-
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has every training token's ``word`` and count ``n``; the rest is small."""
+    """``vocabulary`` has each ``word``, its count ``n`` and, unless it is rare, its ``class``."""
 
     vocabulary: DataFrame
     n_tokens: int
@@ -118,9 +104,8 @@ class ClassModel:
     head: _Head
 
     def word_classes(self) -> dict[str, int]:
-        """The class of each word that was clustered on its own."""
-        own = self.head.words[: self.head.n_own].to_pylist()
-        return dict(zip(own, self.head.classes.tolist()))
+        """The class of each word that was clustered on its own, collected for inspection."""
+        return dict(self.vocabulary.select("word", "class").dropna().collect())
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -135,55 +120,63 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
-    """So many words in order of frequency and then spelling.
+def _map_tokens(
+    texts: DataFrame,
+    head: pa.Array,
+    defaults: dict[str, np.ndarray],
+    entries: DataFrame,
+    compute: Callable[[pa.Array, np.ndarray, dict[str, np.ndarray]], Columns],
+    schema: str,
+) -> DataFrame:
+    """Look up values for every token, and run ``compute(doc_ids, bounds, values)`` on each block.
 
-    In a plain top-k, every partition sends k rows to one task. A histogram of the counts by powers
-    of two first shows how frequent a word has to be.
+    ``defaults`` has each value for the ``head`` words and then for the endings. Any other word
+    takes it from the column of that name in ``entries``, or from its ending if it has none there.
     """
-    sizes = vocabulary.groupBy(F.length(F.bin("n")) - 1).count().collect()
-    floor, reached = 1, 0
-    for power, size in sorted(sizes, reverse=True):
-        if reached < count:
-            floor, reached = 1 << power, reached + size
-    return vocabulary.where(F.col("n") >= floor).orderBy(F.desc("n"), "word").limit(count).toArrow()
-
-
-def _count_unit_pairs(texts: DataFrame, own: pa.Array) -> DataFrame:
-    n_units = len(own) + _ENDINGS
+    shared, build = share(texts.sparkSession, (head, defaults)), batch_builder(schema)
 
-    def count(block: pa.RecordBatch) -> Columns:
-        tokens = _Tokens(block["text"])
-        units = tokens.units(tokens.places_in(own), len(own))
-        # Every text ends in the boundary unit, which thereby also precedes the next.
-        pairs, n = np.unique(np.roll(units, 1) * n_units + units, return_counts=True)
-        return {"pair": pairs, "n": n}
+    def encode(block: pa.RecordBatch) -> Columns:
+        tokens, words = _Tokens(block["text"]), shared.value[0]
+        places = tokens.places_in(words)
+        tail = tokens.types.filter(places >= len(words))
+        return {
+            "doc_ids": arrays.as_lists(block["doc_id"], [0, len(block)]),
+            "codes": [arrays.pack(tokens.codes)],
+            "places": [arrays.pack(places)],
+            "tail": pc.binary_join(arrays.as_lists(tail, [0, len(tail)]), " "),
+        }
 
-    def count_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _summed(map(count, blocks), "pair")
+    def resolve(block: pa.Table, found: pa.Table) -> pa.Table:
+        codes, places = (arrays.unpack(block[name][0].as_py()) for name in ("codes", "places"))
+        tail, values = np.flatnonzero(places >= len(shared.value[0])), {}
+        for name, default in shared.value[1].items():
+            by_type, given = default[places], found.select(["place", name]).drop_null()
+            by_type[tail[given["place"].to_numpy()]] = given[name].to_numpy()
+            values[name] = by_type[codes]
+        bounds = np.append(0, np.flatnonzero(codes == codes[-1]) + 1)
+        return pa.table(build(compute(block["doc_ids"][0].values, bounds, values)))
 
-    partial = map_text_blocks(texts, count_all, "pair long, n long", _BLOCK_BYTES)
-    totals = partial.groupBy("pair").agg(F.sum("n").alias("n"))
-    return totals.selectExpr(
-        f"int(pair div {n_units}) AS first", f"int(pair % {n_units}) AS second", "n"
-    )
+    encoded = "doc_ids array<long>, codes binary, places binary, tail string"
+    blocks = map_text_blocks(texts, lambda blocks: map(encode, blocks), encoded, _BLOCK_BYTES)
+    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    asked = blocks.selectExpr("block AS asker", "posexplode(split(tail, ' ')) AS (place, word)")
+    found = lookup(asked, entries.hint("merge"), ["word"], "inner")
+    found = found.select("asker", "place", *defaults).groupBy("asker")
+    return blocks.drop("tail").groupBy("block").cogroup(found).applyInArrow(resolve, schema)
 
 
-def _count_unit_types(vocabulary: DataFrame, own: pa.Array) -> np.ndarray:
-    """The words of each unit, with one more for each ending to stand for its unseen words."""
-    n_units = len(own) + _ENDINGS
+def _count_endings(words: DataFrame) -> np.ndarray:
+    """How many of these words have each ending."""
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
-            tokens = _Tokens(block["text"])
-            units = tokens.units(tokens.places_in(own), len(own))
-            units, n = np.unique(units[units >= len(own)], return_counts=True)
-            yield {"unit": units, "n": n}
+            endings, n = np.unique(_endings(block["text"]), return_counts=True)
+            yield {"ending": endings, "n": n}
 
-    words = vocabulary.select(F.col("word").alias("text"))
-    partial = map_text_blocks(words, count, "unit long, n long", _BLOCK_BYTES)
-    totals = partial.groupBy("unit").agg(F.sum("n").alias("n")).toArrow()
-    return 1 + np.bincount(totals["unit"].to_numpy(), totals["n"].to_numpy(), n_units)
+    texts = words.select(F.col("word").alias("text"))
+    partial = map_text_blocks(texts, count, "ending long, n long", _BLOCK_BYTES)
+    totals = partial.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["ending"].to_numpy(), totals["n"].to_numpy(), _ENDINGS)
 
 
 def _log_steps(pairs: np.ndarray, types: np.ndarray) -> np.ndarray:
@@ -202,15 +195,17 @@ def train_class_model(
     documents: DataFrame,
     text: str = "text",
     n_classes: int = 48,
-    clustered_words: int = 2048,
+    min_count: int = 5,
     broadcast_words: int = 1 << 17,
     sweeps: int = 6,
+    shard_tokens: int = 1 << 21,
 ) -> ClassModel:
     """Count all words and neighbouring pairs of all texts, and cluster the words.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and then ``END``; a
-    null text is empty and a repeated row counts again. The ``clustered_words`` most frequent words
-    are units of their own, ties going by spelling. ``broadcast_words`` affects only the plan.
+    null text is empty and a repeated row counts again. Every word seen ``min_count`` times is a
+    unit of its own, however many there are. Pairs are held in one shard for every ``shard_tokens``
+    tokens. ``broadcast_words`` affects only the plan.
     """
     texts = documents.select(F.col(text).alias("text"))
     vocabulary = materialize(_count_words(texts))
@@ -218,17 +213,38 @@ def train_class_model(
     n_tokens, n_types, n_texts = vocabulary.select(
         F.zeroifnull(F.sum("n")), F.count("*"), F.zeroifnull(F.sum(F.when(is_end, F.col("n"))))
     ).first()
-    short = vocabulary.where(~is_end & (F.octet_length("word") <= 64))
-    top = _most_frequent(short, max(broadcast_words, clustered_words))
+    rare = vocabulary.where(~is_end & (F.col("n") < min_count))
+    own = vocabulary.where(~is_end & (F.col("n") >= min_count))
+    n_own, own = 1 + own.count(), with_row_numbers(own, [F.desc("n"), "word"], "unit")
+    n_units, n_shards = n_own + _ENDINGS, max(_MIN_SHARDS, -(-n_tokens // shard_tokens))
+
+    top = own.where((F.col("unit") <= broadcast_words) & (F.octet_length("word") <= 64))
+    top = top.toArrow().sort_by("unit")
     words = pa.concat_arrays([pa.array([END]), top["word"].combine_chunks().cast(pa.string())])
     counts = np.insert(top["n"].to_numpy(), BOUNDARY, n_texts)
+    units = np.concatenate([[BOUNDARY], top["unit"].to_numpy(), np.arange(n_own, n_units)])
+
+    def deal(_ids: pa.Array, _bounds: np.ndarray, values: dict[str, np.ndarray]) -> Columns:
+        # Every text ends in the boundary unit, which thereby also precedes the next.
+        return deal_pairs(np.roll(values["unit"], 1), values["unit"], n_units, n_shards)
+
+    texts = texts.withColumn("doc_id", F.lit(None).cast("long"))
+    pieces = _map_tokens(texts, words, {"unit": units}, own, deal, PIECES_SCHEMA)
+    assigned, pairs = cluster_words(pieces, n_units, n_classes, sweeps, n_shards)
+    assigned = materialize(assigned.withColumnRenamed("word", "unit"))
+
+    first = assigned.where(f"unit <= {broadcast_words} OR unit >= {n_own}")
+    first = first.toArrow().sort_by("unit")
+    classes = first["class"].to_numpy()[np.searchsorted(first["unit"].to_numpy(), units)]
+    # Each ending also counts as a word itself, which stands for its unseen words.
+    sizes = assigned.groupBy("class").count().toArrow()
+    types = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), n_classes)
+    types += np.bincount(classes[len(words) :], _count_endings(rare), n_classes)
+    head = _Head(words, np.log10(counts + 1), len(words), classes, _log_steps(pairs, types))
 
-    own = pa.array(words[: 1 + clustered_words].to_pylist())
-    bigrams = _count_unit_pairs(texts, own)
-    classes, pairs = cluster_words(bigrams, len(own) + _ENDINGS, n_classes, sweeps)
-    types = np.bincount(classes, _count_unit_types(vocabulary, own), n_classes)
-    head = _Head(words, np.log10(counts + 1), len(own), classes, _log_steps(pairs, types))
-    return ClassModel(vocabulary, n_tokens, n_types, head)
+    classed = own.join(assigned, "unit").select("word", "n", "class")
+    classed = classed.union(vocabulary.where(is_end).withColumn("class", F.lit(BOUNDARY)))
+    return ClassModel(classed.unionByName(rare, allowMissingColumns=True), n_tokens, n_types, head)
 
 
 def score_texts(
@@ -241,28 +257,33 @@ def score_texts(
     text is empty: one token. Every row is scored, also with a null or repeated id, and other
     columns are ignored.
     """
-    head = share(documents.sparkSession, model.head)
-    texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    partial = map_text_blocks(
-        texts,
-        lambda blocks: map(head.value.score, blocks),
-        "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double, "
-        "rare array<string>",
-        _BLOCK_BYTES,
-    )
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode("rare").alias("word"))
-    known = lookup(rare, model.vocabulary.hint("merge"), ["word"], "inner").groupBy("row")
-    known = known.agg(F.count("*").alias("n_rare"), F.sum(F.expr("log10(n + 1)")).alias("log_rare"))
+    head, log_steps = model.head, model.head.log_steps
+
+    def add_up(ids: pa.Array, bounds: np.ndarray, values: dict[str, np.ndarray]) -> Columns:
+        classes, log_counts = values["class"], values["log_count"]
+        return {
+            "doc_id": ids,
+            "n_tokens": np.diff(bounds),
+            "n_known": arrays.row_counts(log_counts > 0, bounds),
+            "log_counts": arrays.row_sums(log_counts, bounds),
+            "log_steps": arrays.row_sums(log_steps[np.roll(classes, 1), classes], bounds),
+        }
 
-    log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
+    sums = _map_tokens(
+        documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")),
+        head.words,
+        {"class": head.classes, "log_count": np.append(head.log_counts, np.zeros(_ENDINGS))},
+        model.vocabulary.selectExpr("word", "class", "log10(n + 1) AS log_count"),
+        add_up,
+        "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double",
+    )
     uniform = F.col("n_tokens") * math.log10(model.n_tokens + model.n_types + 1)
-    score = log_counts + F.col("log_steps")
-    return partial.join(known.hint("merge"), "row", "left").select(
+    score = F.col("log_counts") + F.col("log_steps")
+    return sums.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-        (log_counts - uniform).alias("base_score"),
+        "n_known",
+        (F.col("log_counts") - uniform).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )

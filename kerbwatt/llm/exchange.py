@@ -5,25 +5,41 @@ The aim is the likelihood of a class bigram model (Brown et al., 1992). The exch
 highest. Here the words are dealt to shards. In a sweep every shard moves some of its own words
 against its own copy of the class counts, which are then recounted exactly; moving only some keeps
 the shards from undoing each other's work (Uszkoreit and Brants, 2008).
+
+Pairs and classes are tables, and no process holds all of either. The pairs stay in their shards,
+which after each sweep send each other the classes of just the words that they have as neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import pairwise
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays
-from kerbwatt.llm.tasks import Columns, batch_builder
+from kerbwatt.llm.tasks import Columns, batch_builder, block_slices
 from kerbwatt.runtime import materialize
 
 # Word 0 marks the start and end of a text, and has class 0 to itself.
 BOUNDARY = 0
 
+PIECES_SCHEMA = "shard int, data binary"
+
+_MAIL_SCHEMA = "shard int, sender int, data binary"
+# In place of a sender, these mark the rows with a shard's pairs and with the words it knows.
+_PAIRS, _KNOWN = -1, -2
+_PAIRS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 64
+
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+_Mail = Iterator[tuple[int, int, bytes]]
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -36,117 +52,228 @@ def log_likelihood(class_pairs: np.ndarray) -> float:
     return float(_x_log_x(class_pairs).sum() - _x_log_x(margins).sum())
 
 
-def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, own: float) -> np.ndarray:
-    """How the likelihood changes if a word that is in no class joins each class.
+def _row_gains(
+    counts: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """The part of ``_gains`` that lies in the row of the class joined."""
+    words, others = np.nonzero(after)
+    cells, n = counts.T[others], after[words, others]
+    cells[np.arange(len(words)), homes[words]] -= n
+    at_home = np.flatnonzero(others == homes[words])
+    cells[at_home] -= before[words[at_home]]
+    cells[at_home, others[at_home]] -= own[words[at_home], 0]
+    gains, (filled, firsts) = np.zeros(after.shape), np.unique(words, return_index=True)
+    gains[filled] = np.add.reduceat(_x_log_x(cells + n[:, None]) - _x_log_x(cells), firsts)
+    return gains
+
+
+def _gains(
+    counts: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """How the likelihood changes if each word, once out of its home class, joins each class.
 
     ``after`` and ``before`` count the classes of its neighbours, and ``own`` its repetitions.
     """
-    now, diagonal = _x_log_x(counts), counts.diagonal()
-    gains = (_x_log_x(counts + after) - now).sum(axis=1)
-    gains += (_x_log_x(counts + before[:, None]) - now).sum(axis=0)
-    corner = _x_log_x(diagonal + np.stack([after + before + own, after, before]))
-    gains += corner[0] - corner[1] - corner[2] + now.diagonal()
-    margins = np.stack([counts.sum(axis=1) + before, counts.sum(axis=0) + after])
-    sizes = np.array([[after.sum() + own], [before.sum() + own]])
-    return gains - (_x_log_x(margins + sizes) - _x_log_x(margins)).sum(axis=0)
+    gains = _row_gains(counts, homes, after, before, own)
+    gains += _row_gains(counts.T, homes, before, after, own)
+    at_home = homes[:, None] == np.arange(len(counts))
+    diagonal = counts.diagonal() - at_home * (after + before + own)
+    gains += _x_log_x(diagonal + after + before + own) + _x_log_x(diagonal)
+    gains -= _x_log_x(diagonal + after) + _x_log_x(diagonal + before)
+    for totals, neighbours in (counts.sum(axis=1), after), (counts.sum(axis=0), before):
+        sizes = neighbours.sum(axis=1, keepdims=True) + own
+        margins = totals - at_home * sizes
+        gains -= _x_log_x(margins + sizes) - _x_log_x(margins)
+    return gains
 
 
 def exchange(
     words: np.ndarray, following: _Pairs, preceding: _Pairs, classes: np.ndarray, counts: np.ndarray
 ) -> None:
-    """Move each word in turn to its best class, keeping ``classes`` and ``counts`` up to date.
+    """Move some words at once, each to its best class, keeping ``classes`` and ``counts`` exact.
 
     Both lists of pairs hold a word, its neighbour and their count, sorted by the word.
     """
+    n_classes = len(counts)
+
+    def pairs_of(pairs: _Pairs) -> _Pairs:
+        starts, ends = np.searchsorted(pairs[0], [words, words + 1])
+        rows = arrays.ranges(starts, ends - starts)
+        return np.repeat(np.arange(len(words)), ends - starts), pairs[1][rows], pairs[2][rows]
+
+    def by_class(rows: np.ndarray, others: np.ndarray, n: np.ndarray, height: int) -> np.ndarray:
+        cells = np.bincount(rows * n_classes + classes[others], n, height * n_classes)
+        return cells.reshape(height, n_classes)
+
+    leaders, later, n_later = pairs_of(following)
+    trailers, earlier, n_earlier = pairs_of(preceding)
+    repeats = later == words[leaders]
+    own = np.bincount(leaders, n_later * repeats, len(words))[:, None]
+    after = by_class(leaders, later, n_later * ~repeats, len(words))
+    before = by_class(trailers, earlier, n_earlier * (earlier != words[trailers]), len(words))
+    targets = 1 + _gains(counts, classes[words], after, before, own)[:, 1:].argmax(axis=1)
+    # A pair of two moving words is in both lists, and must count once.
+    n_earlier = n_earlier * ~np.isin(earlier, words)
+    for sign, assigned in (-1, classes[words]), (1, targets):
+        classes[words] = assigned
+        counts += sign * by_class(assigned[leaders], later, n_later, n_classes)
+        counts += sign * by_class(assigned[trailers], earlier, n_earlier, n_classes).T
+
+
+def deal_pairs(first: np.ndarray, second: np.ndarray, n_words: int, n_shards: int) -> Columns:
+    """Count pairs of word numbers into rows of ``PIECES_SCHEMA``, for the shards of both words.
+
+    The word ``place * n_shards + shard`` has slot ``2 * place`` of its shard for the words that
+    follow it, and the next slot for those that precede it.
+    """
+    n_slots = 2 * -(-n_words // n_shards)
+    places, shards = np.divmod(np.stack([first, second]), n_shards)
+    keys = (shards * n_slots + 2 * places + [[0], [1]]) * n_words + np.stack([second, first])
+    keys, n = np.unique(keys, return_counts=True)
+    slots, others = np.divmod(keys, n_words)
+    shards, starts = np.unique(slots // n_slots, return_index=True)
+    parts = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
+    data = [_pack_pairs(slots[part] % n_slots, others[part], n[part]) for part in parts]
+    return {"shard": shards, "data": data}
 
-    def neighbours(pairs: _Pairs, word: int) -> tuple[np.ndarray, float]:
-        rows = slice(*np.searchsorted(pairs[0], np.array([word, word + 1], pairs[0].dtype)))
-        others, n = pairs[1][rows], pairs[2][rows]
-        by_class = np.bincount(classes[others], n * (others != word), len(counts))
-        return by_class, n[others == word].sum()
-
-    def shift(word: int, sign: int, after: np.ndarray, before: np.ndarray, own: float) -> None:
-        counts[classes[word]] += sign * after
-        counts[:, classes[word]] += sign * before
-        counts[classes[word], classes[word]] += sign * own
-
-    for word in words.tolist():
-        (after, own), (before, _) = neighbours(following, word), neighbours(preceding, word)
-        shift(word, -1, after, before, own)
-        classes[word] = 1 + _gains(counts, after, before, own)[1:].argmax()
-        shift(word, 1, after, before, own)
-
-
-def _shards(bigrams: DataFrame, n_shards: int) -> DataFrame:
-    """One row per shard, with the pairs in which its words come first and come second."""
-    sides = bigrams.selectExpr(
-        "stack(2, true, first, second, false, second, first) AS (leads, word, other)", "n"
-    )
-    pair = F.struct("word", "other", "n")
-    rows = sides.withColumn("shard", F.col("word") % n_shards).groupBy("shard")
-    rows = rows.agg(
-        F.collect_list(F.when(F.col("leads"), pair)).alias("following"),
-        F.collect_list(F.when(~F.col("leads"), pair)).alias("preceding"),
-    )
-    return materialize(rows.repartitionById(n_shards, "shard"))
-
-
-def _on_shards(shards: DataFrame, work: Callable[..., Columns], schema: str) -> pa.Table:
-    """Run ``work(following, preceding)`` on every shard and collect its small result."""
-    build = batch_builder(schema)
-
-    def sorted_pairs(pairs: pa.ListScalar) -> _Pairs:
-        columns = [column.to_numpy() for column in pairs.values.flatten()]
-        order = np.argsort(columns[0], kind="stable")
-        return tuple(column[order] for column in columns)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for following, preceding in zip(batch["following"], batch["preceding"]):
-                yield build(work(sorted_pairs(following), sorted_pairs(preceding)))
 
-    return shards.mapInArrow(run, schema).toArrow()
+def _pack_pairs(slots: np.ndarray, others: np.ndarray, n: np.ndarray) -> bytes:
+    return arrays.pack(np.stack([np.diff(slots, prepend=0), others, n]))
 
 
-def _count_class_pairs(shards: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(following: _Pairs, _: _Pairs) -> Columns:
-        words, others, n = following
-        return {"n": np.bincount(classes[words] * n_classes + classes[others], n, n_classes**2)}
+def _unpack_pairs(data: bytes) -> _Pairs:
+    steps, others, n = arrays.unpack(data).reshape(3, -1)
+    return np.cumsum(steps), others, n
 
-    partial = _on_shards(shards, count, "n double")["n"].to_numpy()
-    return partial.reshape(-1, n_classes, n_classes).sum(axis=0)
 
+def _delivered(mail: DataFrame, n_shards: int) -> DataFrame:
+    """All ``rows`` for each shard as one row, in the partition that has its number."""
+    groups = mail.repartitionById(n_shards, "shard").groupBy("shard")
+    return groups.agg(F.collect_list(F.struct("shard", "sender", "data")).alias("rows"))
 
-def _sweep(
-    shards: DataFrame, movable: np.ndarray, classes: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    def move(following: _Pairs, preceding: _Pairs) -> Columns:
-        words, moved = np.intersect1d(following[0], movable), classes.copy()
-        exchange(words, following, preceding, moved, counts.copy())
-        return {"word": words, "class": moved[words]}
 
-    moves, classes = _on_shards(shards, move, "word long, class long"), classes.copy()
-    classes[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return classes
+def _shards(pieces: DataFrame, n_words: int, n_shards: int) -> DataFrame:
+    """A row per shard: its pairs, the words in them, and what each shard asks it for."""
+    build = batch_builder(_MAIL_SCHEMA)
+
+    def merged(held: list[np.ndarray]) -> np.ndarray:
+        keys, n = np.hstack(held)
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return np.stack([keys[order[firsts]], np.add.reduceat(n[order], firsts)])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, fresh = [], 0
+        for batch in batches:
+            for shard, data in zip(batch["shard"].to_pylist(), batch["data"].to_pylist()):
+                slots, others, n = _unpack_pairs(data)
+                held.append(np.stack([slots * n_words + others, n]))
+                if (fresh := fresh + len(n)) > max(_PAIRS_AT_ONCE, held[0].shape[1]):
+                    held, fresh = [merged(held)], 0
+        keys, n = merged(held)
+        held.clear()
+        mine = np.arange(shard, n_words, n_shards)
+        known, places = np.unique(np.append(keys % n_words, mine), return_inverse=True)
+        data = [_pack_pairs(keys // n_words, places[: len(n)], n), arrays.pack(known)]
+        yield build({"shard": [shard] * 2, "sender": [_PAIRS, _KNOWN], "data": data})
+        asked = known[np.argsort(known % n_shards, kind="stable")]
+        owners, starts = np.unique(asked % n_shards, return_index=True)
+        data = [arrays.pack(part) for part in np.split(asked // n_shards, starts[1:])]
+        yield build({"shard": owners, "sender": [shard] * len(owners), "data": data})
+
+    # An empty piece for every shard, as words without any pair need a class too.
+    empty = _pack_pairs(*np.zeros((3, 0), np.int64))
+    seeds = pieces.sparkSession.range(n_shards).selectExpr("int(id)", f"X'{empty.hex()}'")
+    rows = pieces.union(seeds).repartitionById(n_shards, "shard").mapInArrow(assemble, _MAIL_SCHEMA)
+    return materialize(_delivered(rows, n_shards))
+
+
+class _Shard:
+    """A shard in a task. Words are numbered by their place in ``known``, as are ``classes``."""
+
+    def __init__(self, stored: list[Row], mail: list[Row], n_shards: int, n_classes: int):
+        self.number, self._requests = stored[0].shard, {row.sender: row.data for row in stored}
+        self._packed = self._requests.pop(_PAIRS)
+        self.known = arrays.unpack(self._requests.pop(_KNOWN))
+        owners = (self.known % n_shards).astype(np.min_scalar_type(n_shards))
+        self.mine, self.n_classes = np.flatnonzero(owners == self.number), n_classes
+        self.classes = np.where(self.known == BOUNDARY, 0, 1 + (self.known - 1) % (n_classes - 1))
+        if mail:
+            told = [arrays.unpack(row.data) for row in sorted(mail, key=lambda row: row.sender)]
+            self.classes[np.argsort(owners, kind="stable")] = np.concatenate(told)
+
+    @cached_property
+    def _pairs(self) -> _Pairs:
+        return _unpack_pairs(self._packed)
+
+    def _side(self, side: int) -> _Pairs:
+        slots, others, n = self._pairs
+        rows = np.flatnonzero(slots & 1 == side)
+        return self.mine[slots[rows] >> 1], others[rows], n[rows]
+
+    def class_pairs(self) -> np.ndarray:
+        """How often each class follows each other, in the pairs that its own words begin."""
+        words, others, n = self._side(0)
+        cells = self.classes[words] * self.n_classes + self.classes[others]
+        return np.bincount(cells, n, self.n_classes**2).astype(float).reshape(self.n_classes, -1)
+
+    def sweep(self, half: int, counts: np.ndarray) -> _Mail:
+        """Move one half of its words, and tell the other shards."""
+        following, preceding, counts = self._side(0), self._side(1), counts.copy()
+        sizes, numbers = np.bincount(following[0], following[2]), self.known.view(np.uint64)
+        words = np.flatnonzero(sizes)
+        words = words[(arrays.mix(numbers[words]) % 2 == half) & (numbers[words] != BOUNDARY)]
+        # Words move together only while they make up about a hundredth of an average class.
+        limit = 1 + int(counts.sum()) // (100 * self.n_classes)
+        sizes = np.maximum(sizes[words].astype(np.int64), limit // _WORDS_AT_ONCE)
+        for part in block_slices(sizes, limit):
+            exchange(words[part], following, preceding, self.classes, counts)
+        return self.answers()
+
+    def answers(self) -> _Mail:
+        """For each shard that asks, the classes of those words; for itself, of all its words."""
+        classes = self.classes[self.mine]
+        for asker, places in self._requests.items():
+            yield asker, self.number, arrays.pack(classes[arrays.unpack(places)])
 
 
 def cluster_words(
-    bigrams: DataFrame, n_words: int, n_classes: int, sweeps: int = 8, n_shards: int = 8
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and how often each class follows each other.
+    pieces: DataFrame, n_words: int, n_classes: int, sweeps: int = 8, n_shards: int = 8
+) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``word`` number and its ``class``, and how often each class follows each.
 
-    ``bigrams`` has one row per pair: ``first`` and ``second``, word numbers below ``n_words``, and
-    their count ``n``. A shard therefore holds at most ``2 * n_words ** 2 / n_shards`` pairs however
-    large the corpus. Sweeps move alternate halves of the words, and the best result is returned.
+    ``pieces`` holds rows of ``deal_pairs`` for the same ``n_words`` and ``n_shards``. Sweeps move
+    alternate halves of the words, and the best result is returned.
     """
-    shards, words = _shards(bigrams, n_shards), np.arange(n_words)
-    classes = np.where(words == BOUNDARY, 0, 1 + (words - 1) % (n_classes - 1))
-    best = classes, _count_class_pairs(shards, classes, n_classes)
-    counts, halves = best[1], arrays.mix(words.view(np.uint64)) % 2
+    spark = pieces.sparkSession
+    stored = _shards(pieces, n_words, n_shards).rdd
+
+    def post(shards: RDD, work: Callable[[_Shard], _Mail]) -> DataFrame:
+        return _delivered(spark.createDataFrame(shards.flatMap(work), _MAIL_SCHEMA), n_shards)
+
+    def recount(shards: RDD) -> np.ndarray:
+        return shards.map(_Shard.class_pairs).reduce(np.add)
+
+    shards = stored.map(lambda shard: _Shard(shard.rows, [], n_shards, n_classes))
+    counts = recount(shards)
+    best = post(shards, _Shard.answers), counts
     for sweep in range(sweeps):
-        movable = words[(halves == sweep % 2) & (words != BOUNDARY)]
-        classes = _sweep(shards, movable, classes, counts)
-        counts = _count_class_pairs(shards, classes, n_classes)
+        mail = materialize(post(shards, methodcaller("sweep", sweep % 2, counts)))
+        # Both tables have a partition per shard. A join would shuffle all pairs in every sweep.
+        shards = stored.zip(mail.rdd).map(
+            lambda both: _Shard(both[0].rows, both[1].rows, n_shards, n_classes)
+        )
+        counts = recount(shards)
         if log_likelihood(counts) > log_likelihood(best[1]):
-            best = classes, counts
-    return best
+            best = mail, counts
+
+    build = batch_builder("word long, class long")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = np.arange(row["shard"], n_words, n_shards)
+                yield build({"word": words, "class": arrays.unpack(row["data"])})
+
+    own_mail = best[0].select(F.inline("rows")).where("shard = sender")
+    return own_mail.mapInArrow(listed, "word long, class long"), best[1]

@@ -34,6 +34,29 @@ def test_each_exchange_is_the_best_single_move():
         assert exchange.log_likelihood(counts) == pytest.approx(best)
 
 
+def test_words_that_move_together_keep_the_counts_exact():
+    chance = np.random.default_rng(17)
+    bigrams, classes = chance.integers(0, 4, (12, 12)), np.append(0, chance.integers(1, 4, 11))
+    pairs = [(*np.nonzero(table), table[table > 0]) for table in (bigrams, bigrams.T)]
+    counts, start = np.eye(4)[classes].T @ bigrams @ np.eye(4)[classes], classes.copy()
+    exchange.exchange(np.arange(1, 9), *pairs, classes, counts)
+    assert (classes != start).sum() > 1
+    assert (counts == np.eye(4)[classes].T @ bigrams @ np.eye(4)[classes]).all()
+
+
+def test_thousands_of_words_with_one_ending_are_classed_by_their_contexts(spark):
+    chance = random.Random(18)
+    kinds = [[f"{kind}{number}ing" for number in range(1_200)] for kind in "abc"]
+    texts = [" ".join(map(chance.choice, kinds)) for _ in range(30_000)]
+    model = train_class_model(
+        documents(spark, texts), n_classes=4, broadcast_words=100, shard_tokens=12_000
+    )
+    classes = model.word_classes()
+    assert sorted(sorted({classes[word] for word in kind}) for kind in kinds) == [[1], [2], [3]]
+    scores = score_texts(documents(spark, texts[:200]), model).toPandas().score
+    assert scores.mean() == pytest.approx(-3 * math.log10(1_200), abs=0.1)
+
+
 @pytest.fixture(scope="module")
 def grammar_model(spark):
     chance = random.Random(14)
@@ -62,7 +85,7 @@ def test_all_next_words_have_probability_one(grammar_model):
 def test_odd_rows_score_the_same_whatever_is_broadcast(spark):
     rows = odd_documents(spark, "score", "row", "word", "n")
     few, many = (
-        score_texts(rows, train_class_model(rows, clustered_words=2, broadcast_words=n, sweeps=1))
+        score_texts(rows, train_class_model(rows, broadcast_words=n, sweeps=1))
         for n in (2, 10_000)
     )
     assert_same_table(few.toArrow(), many.toArrow())
