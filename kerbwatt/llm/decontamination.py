@@ -3,7 +3,8 @@
 Item lengths are rounded down to a ladder of window sizes. Windows of each size slide over every
 document in short strides, while an item is fingerprinted at every offset, so a verbatim copy
 always shares a fingerprint with its item and an edited one has a near one. A multi-index Hamming
-search returns all of those, and each is then verified on weighted word shingles.
+search returns all of those, and each is then verified on weighted word shingles. For
+documents too short to hold all of it, an item is also indexed by the window of its shortest copy.
 
 The benchmark is broadcast and the corpus is only mapped over. A benchmark too large for one index
 is cut into parts of bounded size, each of which takes a pass of its own.
@@ -89,26 +90,39 @@ class BenchmarkIndex:
 
         by_window = defaultdict(list)
         for item, length in enumerate(lengths.tolist()):
-            by_window[_window_for(length)].append(item)
-        self.longest = max(size for size, _ in by_window)
+            whole, partial = _window_for(length), _window_for(self._shortest_copy(item))
+            by_window[*whole, False].append(item)
+            if partial != whole:
+                by_window[*partial, True].append(item)
+        self.longest = max(size for size, _, _ in by_window)
         fingerprint = _Fingerprinter(self.words, self.longest)
         self.windows = {}
-        for (size, stride), members in by_window.items():
+        for (size, stride, is_partial), members in by_window.items():
             starts = arrays.ranges(self.bounds[members], lengths[members] - size + 1)
             index = HammingIndex(fingerprint(starts, size), overlap.radius)
-            self.windows[size, stride] = index, starts
+            shorter_than = lengths[members].max() if is_partial else np.inf
+            self.windows[size, stride, shorter_than] = index, starts
+
+    def _shortest_copy(self, number: int) -> int:
+        """The fewest words that can hold enough of an item's weight to reach the threshold."""
+        item = self.words[self.bounds[number] : self.bounds[number + 1]]
+        width = min(self.overlap.shingle_words, len(item))
+        shingles = run_hashes(item, width).tolist()
+        weights = [self.weights.get(shingle, _FULL_WEIGHT) for shingle in shingles]
+        held = np.cumsum(sorted(weights, reverse=True))
+        return width + int(np.count_nonzero(held[:-1] / held[-1] < self.overlap.threshold))
 
     def _near_windows(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The first words, in the texts and in the items, of windows within the radius."""
-        grids = {}
-        for size, stride in self.windows:
-            counts = np.maximum((np.diff(words.bounds) - size) // stride + 1, 0)
-            grids[size, stride] = arrays.ranges(words.bounds[:-1], counts, stride)
+        grids, lengths = {}, np.diff(words.bounds)
+        for size, stride, shorter_than in self.windows:
+            counts = np.maximum((lengths - size) // stride + 1, 0) * (lengths < shorter_than)
+            grids[size, stride, shorter_than] = arrays.ranges(words.bounds[:-1], counts, stride)
         for first in range(0, len(words.hashes), _WORDS_AT_ONCE):
             last = first + _WORDS_AT_ONCE
             fingerprint = _Fingerprinter(words.hashes[first : last + self.longest], self.longest)
-            for (size, stride), (index, item_starts) in self.windows.items():
-                grid = grids[size, stride]
+            for (size, stride, shorter_than), (index, item_starts) in self.windows.items():
+                grid = grids[size, stride, shorter_than]
                 starts = grid[slice(*np.searchsorted(grid, [first, last]))]
                 for here, there in index.search(fingerprint(starts - first, size)):
                     yield starts[here], item_starts[there]

@@ -51,11 +51,11 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         variants = block_variants(radius)
         blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
-        self._tables = []
+        self._tables, place_type = [], np.min_scalar_type(len(fingerprints))
         for block in blocks.T:
             keys = (block[:, None] ^ variants).ravel()
             sizes = np.bincount(keys, minlength=1 << _BLOCK_BITS)
-            filed = (np.argsort(keys, kind="stable") // len(variants)).astype(np.int32)
+            filed = (np.argsort(keys, kind="stable") // len(variants)).astype(place_type)
             self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), filed))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

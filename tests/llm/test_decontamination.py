@@ -58,6 +58,20 @@ def test_every_verbatim_copy_is_found_at_any_length_and_offset(spark, words_per_
     ]
 
 
+def test_a_text_that_is_only_most_of_an_item_is_found(spark):
+    chance = random.Random(19)
+    items, texts, wanted = [words(chance, size) for size in [*range(15, 60), 130]], [], []
+    for number, item in enumerate(items):
+        for size in range(len(item) // 2, len(item)):
+            for start in 0, len(item) - size:
+                if (similarity := (size - 4) / (len(item) - 4)) >= 0.8:
+                    wanted.append((len(texts), number, similarity))
+                texts.append(" ".join(item[start : start + size]))
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    found = benchmark_matches(documents(spark, texts), listed)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == wanted
+
+
 def best_similarity(item, text):
     def shingles(some):
         return set(zip(*(some[offset:] for offset in range(5))))
