@@ -98,6 +98,22 @@ def test_edited_copies_are_verified_exactly(spark):
     assert len(found) >= 0.97 * len(wanted) and len(wanted) < len(items)
 
 
+def test_a_replaced_word_is_forgiven_only_in_items_of_49_words_or_more(spark):
+    chance = random.Random(20)
+    items, texts = [words(chance, size) for size in range(15, 60) for _ in range(10)], []
+    for item in items:
+        # A made-up copy, deliberately corrupted in its middle word.
+        copy = [*item[: len(item) // 2], "zzz", *item[len(item) // 2 + 1 :]]
+        texts.append(" ".join(words(chance, chance.randint(30, 40)) + copy + words(chance, 40)))
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    found = benchmark_matches(documents(spark, texts), listed)
+    found = set(rows_of(found, "doc_id", "item_id", "similarity"))
+    sizes = enumerate(map(len, items))
+    wanted = {(key, key, (size - 9) / (size + 1)) for key, size in sizes if size >= 49}
+    assert found <= wanted
+    assert len(found) >= 0.97 * len(wanted)
+
+
 def test_a_template_that_items_share_does_not_contaminate(spark):
     chance = random.Random(12)
     template = " ".join(words(chance, 80))
