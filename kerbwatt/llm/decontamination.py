@@ -7,11 +7,13 @@ search returns all of those, and each is then verified on weighted word shingles
 documents too short to hold all of it, an item is also indexed by the window of its shortest copy.
 
 The benchmark is broadcast and the corpus is only mapped over. A benchmark too large for one index
-is cut into parts of bounded size, each of which takes a pass of its own.
+is cut into parts of bounded size, which executors index side by side. Each part then takes a pass of
+its own, and is released before the next is loaded.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,12 +28,21 @@ from pyspark.sql import functions as F
 from kerbwatt.llm import arrays
 from kerbwatt.llm.simhash import HammingIndex, WindowHasher
 from kerbwatt.llm.tables import with_ids
-from kerbwatt.llm.tasks import Columns, map_text_blocks, share, text_function, with_fields
+from kerbwatt.llm.tasks import (
+    Columns,
+    batch_builder,
+    map_text_blocks,
+    share,
+    text_function,
+    with_fields,
+)
 from kerbwatt.llm.texts import TextBlock, Words, run_hashes
 from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import literal_table, materialize
+from kerbwatt.runtime import literal_table, materialize, scratch_location
 
 _MATCHES = "doc_id long, item_id long, similarity double, start long, end long"
+_CHUNKS = "part int, place long, data binary"
+_CHUNK_BYTES = 1 << 18
 _WORDS_AT_ONCE = 1 << 15
 _FULL_WEIGHT = 1 << 16
 
@@ -202,14 +213,32 @@ def _hashed_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 
 def _indexes(benchmark: DataFrame, overlap: Overlap) -> Iterator[BenchmarkIndex]:
-    """Indexes of about ``words_per_pass`` words that together hold every item."""
+    """Indexes of about ``words_per_pass`` words that together hold every item, one at a time."""
     items = _hashed_items(benchmark, overlap)
     n_words = items.select(F.sum(F.size("words"))).first()[0] or 0
     passes = -(-n_words // overlap.words_per_pass)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "words"), passes) == number).toArrow()
-        if len(part):
-            yield BenchmarkIndex(part, overlap)
+    if not passes:
+        return
+    spark, build = benchmark.sparkSession, batch_builder(_CHUNKS)
+
+    def index_part(part: pa.Table) -> pa.Table:
+        data = pickle.dumps(BenchmarkIndex(part, overlap))
+        places = np.arange(0, len(data), _CHUNK_BYTES)
+        chunks = [data[place : place + _CHUNK_BYTES] for place in places]
+        numbers = [part["part"][0].as_py()] * len(chunks)
+        batch = build({"part": numbers, "place": places, "data": chunks})
+        return pa.Table.from_batches(pa.table(batch).to_batches(max_chunksize=16))
+
+    def load(chunks: pa.Table) -> BenchmarkIndex:
+        return pickle.loads(b"".join(chunks.sort_by("place")["data"].to_pylist()))
+
+    location = scratch_location(spark)
+    parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), passes).cast("int"))
+    built = parts.repartitionById(passes, "part").groupBy("part").applyInArrow(index_part, _CHUNKS)
+    built.write.partitionBy("part").parquet(location)
+    stored = spark.read.schema(_CHUNKS).parquet(location)
+    for (number,) in sorted(parts.select("part").distinct().collect()):
+        yield load(stored.where(F.col("part") == number).toArrow())
 
 
 def benchmark_matches(
@@ -231,7 +260,11 @@ def benchmark_matches(
 
     def search(index: BenchmarkIndex) -> DataFrame:
         shared = share(spark, index)
-        return map_text_blocks(texts, lambda blocks: map(shared.value.matches, blocks), _MATCHES)
+        found = map_text_blocks(texts, lambda blocks: map(shared.value.matches, blocks), _MATCHES)
+        try:
+            return materialize(found)
+        finally:
+            shared.destroy()
 
     passes = map(search, _indexes(benchmark, overlap))
     return reduce(DataFrame.union, passes, literal_table(spark, [], _MATCHES))

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
-from kerbwatt.llm import queries
+from kerbwatt.llm import decontamination, queries
 from kerbwatt.llm.decontamination import (
     Overlap,
     benchmark_matches,
@@ -123,6 +124,20 @@ def test_a_template_that_items_share_does_not_contaminate(spark):
     assert rows_of(found, "doc_id", "item_id") == [(1, 7)]
 
 
+def test_parts_are_indexed_in_tasks_and_held_one_at_a_time(spark, monkeypatch):
+    events, share, destroy = [], decontamination.share, Broadcast.destroy
+    # Tasks import their own copy of the module, so only this process loses the class.
+    monkeypatch.setattr(decontamination, "HammingIndex", None)
+    monkeypatch.setattr(decontamination, "share", lambda *args: events.append("in") or share(*args))
+    monkeypatch.setattr(Broadcast, "destroy", lambda held: events.append("out") or destroy(held))
+    chance = random.Random(21)
+    items = [" ".join(words(chance, 30)) for _ in range(30)]
+    listed, overlap = benchmark(spark, enumerate(items)), Overlap(words_per_pass=300)
+    found = benchmark_matches(documents(spark, items), listed, overlap)
+    assert rows_of(found, "doc_id", "item_id") == [(key, key) for key in range(30)]
+    assert events == ["in", "out"] * 3
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_documents(spark, "item_id", "contaminated", "a.b")
     ending = " ".join(LONG_TEXT.split()[-30:])
