@@ -66,7 +66,9 @@ def test_only_few_ids_are_broadcast(spark, monkeypatch):
     assert "Broadcast" in executed_plan(tables.with_ids(rows, ids, "doc_id"))
     monkeypatch.setattr(tables, "MAX_BROADCAST_IDS", 2)
     others = tables.with_ids(rows, ids, "doc_id", "left_anti")
-    assert "Broadcast" not in executed_plan(others)
+    plan = executed_plan(others)
+    assert re.search(r"SortMergeJoin \[doc_id#\d+L\], \[doc_id#\d+L\], LeftAnti", plan)
+    assert set(re.findall(r"BroadcastHashJoin .*?\], \[(\w+)#", plan)) == {"doc_id_page"}
     assert rows_of(others) == [(3, "d")]
 
 
