@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatt.llm.alignment import TokenizerPair
 from kerbwatt.llm.bpe import BytePairCodec, with_round_trip
+from kerbwatt.llm.centroids import cluster_vectors
 from kerbwatt.llm.chat import audit_windows, format_conversations
 from kerbwatt.llm.class_model import score_texts, train_class_model
 from kerbwatt.llm.decontamination import benchmark_matches, contamination_report
+from kerbwatt.llm.exact_duplicates import exact_duplicate_groups
 from kerbwatt.llm.language import train_language_model, with_language
+from kerbwatt.llm.link_counts import count_links, link_scores
 from kerbwatt.llm.near_duplicates import Likeness, near_duplicate_groups
 from kerbwatt.llm.neighbours import build_index, nearest_neighbours
 from kerbwatt.llm.quality import train_quality_model, with_quality
@@ -105,3 +111,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("quality").alias("score"),
         (F.col("quality") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for the case of A to Z."""
+    groups = exact_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, byte_level: str | None = None, pieces: str | None = None
+) -> DataFrame:
+    """How every document's tokens align between two tokenizers, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    documents = read_documents(spark, data_dir)
+    counts = count_links(documents, TokenizerPair.read(byte_level, pieces))
+    figures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    scores = link_scores(documents, counts, describe=digest)
+    return scores.select("doc_id", *figures, F.col("groups").alias("groups_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 64-component embedding's place among 16 centroids, with a digest of its centroid."""
+    clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64)
+    texts = (",".join(map(str, centroid)) for centroid in clustering.centroids)
+    digests = F.lit([sha256(text.encode()).hexdigest() for text in texts]).cast("array<string>")
+    return clustering.with_inertia().withColumn("centroid_sha256", F.get(digests, "cluster"))

@@ -49,3 +49,52 @@ FROM embeddings AS query JOIN embeddings AS other ON other.vec_id != query.vec_i
 WHERE query.vec_id % 20 = 0
 QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id) <= 20
 """
+
+EXACT_DUPLICATE_GROUPS = """
+WITH lowered AS (
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS content
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(content) AS text_sha256
+FROM lowered WINDOW copies AS (PARTITION BY content)
+"""
+
+_NEAREST = """nearest{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((points.x - centres.x) * (points.x - centres.x))::BIGINT AS distance
+    FROM points JOIN centres{step} AS centres USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVED = """centres{next} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(floor(avg(points.x))::BIGINT, any_value(centres.x)) AS x
+    FROM centres{step} AS centres
+    LEFT JOIN nearest{step} USING (cluster) LEFT JOIN points USING (vec_id, axis)
+    GROUP BY cluster, axis
+)"""
+
+_MOVES = ", ".join(f"{_NEAREST}, {_MOVED}".format(step=step, next=step + 1) for step in range(3))
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), points AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS axis, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable
+), seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM usable QUALIFY cluster < 16
+), centres0 AS MATERIALIZED (
+    SELECT cluster, axis, x FROM seeds JOIN points USING (vec_id)
+), {_MOVES}, {_NEAREST.format(step=3)}, digests AS (
+    SELECT cluster, sha256(string_agg(x, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centres3 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest3 JOIN digests USING (cluster)
+"""

@@ -15,6 +15,7 @@ MAX_BROADCAST_IDS = 2_000_000
 # 64 MB of bits. The number is prime, so that evenly spaced ids do not crowd into a few of them.
 SIEVE_BITS = 2**29 - 3
 _BITMAP_BITS = 1 << 15
+_BITS_PER_HASH = 64
 
 # Shuffling a table of up to this size costs less than leaving cores idle.
 _SMALL_TABLE_BYTES = 64 << 20
@@ -43,21 +44,34 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(fold)
 
 
-def _sifted(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of the ids, and those that surely have none, with no shuffle.
-
-    Each id sets the bit of its remainder in a broadcast sieve, whose size is fixed.
-    """
-    place = F.pmod(F.col(key).cast("long"), F.lit(SIEVE_BITS)).cast("int")
+def _sieve(ids: DataFrame, key: str, bits: int) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap with the bit of each id's remainder set, and a row's test against it."""
+    place = F.pmod(F.col(key).cast("long"), F.lit(bits)).cast("int")
     page, bit = F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS
     sieve = ids.dropna().groupBy(page).agg(F.bitmap_construct_agg(bit))
     sieve = F.broadcast(materialize(sieve.toDF(f"{key}_page", f"{key}_bits")))
     byte = F.substring(sieve[f"{key}_bits"], F.shiftright(bit, 3) + 1, 1)
     is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
-    marked = (page == sieve[f"{key}_page"]) & is_set
+    return sieve, (page == sieve[f"{key}_page"]) & is_set
+
+
+def _sifted(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ids, and those that surely have none, with no shuffle."""
+    sieve, marked = _sieve(ids, key, SIEVE_BITS)
     return rows.join(sieve, marked, "left_semi"), rows.join(sieve, marked, "left_anti")
 
 
+def with_sieve_mark(rows: DataFrame, hashes: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: true for each row whose ``key`` is among the hashes, and for a few others.
+
+    Rows stay where they are. The hashes are counted, and take at most ``SIEVE_BITS`` to broadcast.
+    """
+    bits = min(_BITS_PER_HASH * hashes.count() + 1, SIEVE_BITS)
+    sieve, marked = _sieve(hashes.toDF(key), key, bits)
+    found = F.isnotnull(sieve[f"{key}_page"])
+    return rows.join(sieve, marked, "left").select(rows["*"], found.alias(name))
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` is in a one-column table of ids, or with ``left_anti`` is not.
 

@@ -95,7 +95,9 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(text)
 
 
-def text_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[..., Columns], schema: str, block_bytes: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function of one or more texts, whose value is a struct of ``schema``.
 
     ``compute`` gets one Arrow array per text and returns as many rows. Only the texts travel to
@@ -106,7 +108,7 @@ def text_function(compute: Callable[..., Columns], schema: str) -> Callable[...,
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for rows in text_slices(columns):
+            for rows in text_slices(columns, block_bytes):
                 yield build(compute(*(texts[rows] for texts in columns))).to_struct_array()
 
     function = F.arrow_udf(evaluate, StructType.fromDDL(schema))
