@@ -33,3 +33,12 @@ def varies(value: ColumnOrName) -> Column:
     """Whether the values differ by more than summation noise, whatever their unit."""
     low, high = F.min(value), F.max(value)
     return high - low > F.greatest(F.abs(low), F.abs(high)) * 1e-13
+
+
+def tally(label: Column, most: int = 256) -> Column:
+    """A map from each label to its number of rows, for where there can be no ``groupBy``.
+
+    The sketch behind it is exact as long as there are at ``most`` so many different labels.
+    """
+    counts = F.call_function("approx_top_k", label, F.lit(most), F.lit(most))
+    return F.map_from_entries(counts)

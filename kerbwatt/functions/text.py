@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from functools import lru_cache, reduce, wraps
@@ -31,9 +32,19 @@ def reusable(function: Callable[..., Column]) -> Callable[..., Column]:
     return expression
 
 
+def quoted(name: str) -> str:
+    """Any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def array_of(names: Iterable[str]) -> Column:
     """The named columns as one array."""
-    return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
+    return F.expr(f"array({', '.join(map(quoted, names))})")
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """Constant texts as one array, which unlike ``lit`` takes no call to the JVM for each."""
+    return F.parse_json(F.lit(json.dumps(list(texts)))).cast("array<string>")
 
 
 @reusable

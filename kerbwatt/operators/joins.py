@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.columns import named
+from kerbwatt.runtime import measured
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """A lookup table, materialized and measured: broadcast if it is small, else merge-joined.
+
+    Adaptive execution makes the same choice, but only after it has shuffled the larger side too.
+    """
+    stored, figures = measured(table, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return stored.hint("broadcast" if (figures["size"] or 0) <= MAX_BROADCAST_BYTES else "merge")
 
 
 def lookup(

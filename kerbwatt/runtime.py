@@ -8,13 +8,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows, materialized, and aggregates that the same tasks work out on the way."""
+    observation = Observation()
+    figures = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *figures)), observation.get
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan of few files out over all cores by a unique ``key``, ahead of costly work.
 
@@ -91,12 +97,17 @@ def scatter(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def once(compute: Callable[[], T]) -> Callable[[], T]:
-    """Remember a result, so that steps running side by side wait for one computation of it."""
-    lock, remembered = threading.Lock(), cache(compute)
+    """Remember an outcome, so that steps running side by side wait for one attempt at it."""
+    lock, outcome = threading.Lock(), Future()
 
     def result() -> T:
         with lock:
-            return remembered()
+            if not outcome.done():
+                try:
+                    outcome.set_result(compute())
+                except Exception as error:
+                    outcome.set_exception(error)
+        return outcome.result()
 
     return result
 

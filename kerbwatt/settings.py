@@ -64,6 +64,8 @@ class Settings:
         year: The year that is scored.
         horizon_year: Last forecast year; chargers are sized for it.
         strict: Stop before writing if any input row would be quarantined.
+        tolerances: By expectation, the share of a table's rows that may fail it. A load that
+            exceeds one is not published; an expectation that is not listed only warns.
         weights: Score weight by criterion name; a criterion that is not listed weighs 1.
         income_header: SQL-safe header of the demographic column with mean household income.
     """
@@ -73,6 +75,7 @@ class Settings:
     year: int = 2025
     horizon_year: int = 2028
     strict: bool = False
+    tolerances: Mapping[str, float] = field(default_factory=dict)
     weights: Mapping[str, float] = field(default_factory=dict)
     income_header: str = "media"
     economics: Economics = Economics()
