@@ -54,10 +54,13 @@ def integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     text = column(text)
     number = _any_number(text)
     is_usual = matches(text, "-?+[0-9]++")
+    # A zero may have any exponent, also one that a decimal cannot.
+    is_zero = matches(text, "[^1-9eE]*+(?s:[eE].*+)?+")
     # A double has too few digits to give the value, so that is read from a decimal.
     exact = trimmed(text).try_cast("decimal(38,18)").cast("string")
-    whole_part = F.regexp_extract(exact, r"\A(-?[0-9]++)(?:\.0++|E-18)\z", 1)
-    return F.when(is_usual, text).when(number % 1 == 0, whole_part).try_cast(data_type)
+    digits = F.regexp_extract(exact, r"\A(-?[1-9][0-9]*+)\.0++\z", 1)
+    whole = F.when(is_zero, "0").otherwise(digits)
+    return F.when(is_usual, text).when(number % 1 == 0, whole).try_cast(data_type)
 
 
 @reusable

@@ -26,10 +26,8 @@ _COUNTED_RATING = rf"({_DIGITS}){SPACE}*+equipos?n?{SPACE}*+(?:de{SPACE}*+)?{_RA
 # Fast chargers carry an auxiliary AC socket of this power, which is not the unit's rating.
 _AUXILIARY_KW = 22.0
 
-_LAST_UNIT_NUMBER = 2**31 - 1
-
-# A site's units are also kept as one JSON text, which for more than these would not fit in a row.
-MAX_UNITS_IN_JSON = 10_000_000
+# A site's units are also kept as one JSON text, and a row is copied several times in one task.
+MAX_JSON_BYTES = 1 << 29
 
 # Aggregates for a group of sites: how many there are, their units, and total and peak power.
 SUPPLY = {
@@ -53,77 +51,66 @@ _PLACE_KEYS = ("district_key", "zone_key")
 
 
 def _with_banks(sites: DataFrame) -> DataFrame:
-    """Add ``numero_equipos`` and ``banks``: the site's runs of equal units, as (units, kw).
+    """Add ``numero_equipos``, the site's ``banks`` of equal units, and its ``absurd`` phrases.
 
-    Phrases that count their units decide. Without any, the site's unit count applies to the
-    highest rating mentioned.
+    A bank has the units ``before`` it, its own ``units`` and their ``kw``. Phrases that count their
+    units decide, but for those that would take the site past the largest ``bigint``. Without any,
+    the site's unit count applies to the highest rating mentioned.
     """
 
-    def bank(units: Column, kw: Column) -> Column:
-        return F.struct(units.cast("double").alias("units"), kw.cast("double").alias("kw"))
-
-    def real(banks: Column) -> Column:
-        return F.filter(banks, lambda bank: (bank["units"] > 0) & F.isnotnull(bank["kw"]))
-
-    def found(pattern: str, group: int) -> Column:
-        return F.regexp_extract_all("description", F.lit(pattern), group)
-
-    ratings, counted = F.col("ratings"), F.col("counted")
-    main_ratings = F.when(F.size(ratings) > 1, F.array_remove(ratings, _AUXILIARY_KW))
-    highest = F.array_max(main_ratings.otherwise(ratings))
-    inferred = real(F.array(bank(F.coalesce("numero_equipos", F.lit(1)), highest)))
+    def found(pattern: str, group: int) -> str:
+        return f"regexp_extract_all(description, r'{pattern}', {group})"
+
+    phrases = f"""zip_with(
+        {found(_COUNTED_RATING, 1)}, {found(_COUNTED_RATING, 2)},
+        (stated, kw) -> struct(stated, try_cast(stated AS bigint) AS units, double(kw) AS kw))"""
+    reached = """aggregate(phrases, array(0L), (totals, phrase) -> array_append(totals,
+        coalesce(try_add(element_at(totals, -1), phrase.units), element_at(totals, -1))))"""
+    counted = """filter(transform(phrases, (phrase, place) -> struct(reached[place] AS before,
+        reached[place + 1] - reached[place] AS units, phrase.kw AS kw)), bank -> bank.units > 0)"""
+    highest = f"array_max(if(size(ratings) > 1, array_remove(ratings, {_AUXILIARY_KW}D), ratings))"
+    inferred = f"""filter(
+        array(struct(0L AS before, coalesce(numero_equipos, 1) AS units, {highest} AS kw)),
+        bank -> bank.units > 0 AND bank.kw IS NOT NULL)"""
+    skipped = "phrase.units IS DISTINCT FROM reached[place + 1] - reached[place]"
+    description = replaced(F.lower("caracteristicas_equipo"), ",", ".")
     return (
-        sites.withColumn("description", replaced(F.lower("caracteristicas_equipo"), ",", "."))
-        .withColumns(
-            {
-                "numero_equipos": integer("no_equipos"),
-                "ratings": found(_RATING, 1).cast("array<double>"),
-                "counted": real(
-                    F.zip_with(found(_COUNTED_RATING, 1), found(_COUNTED_RATING, 2), bank)
-                ),
-            }
+        sites.withColumns({"description": description, "numero_equipos": integer("no_equipos")})
+        .selectExpr("*", f"{phrases} AS phrases", f"{found(_RATING, 1)}::array<double> AS ratings")
+        .selectExpr("*", f"{reached} AS reached")
+        .selectExpr(
+            "* EXCEPT (description, phrases, ratings, reached)",
+            f"if(element_at(reached, -1) > 0, {counted}, {inferred}) AS banks",
+            f"filter(phrases, (phrase, place) -> {skipped}) AS absurd",
         )
-        .withColumn("banks", F.when(F.size(counted) > 0, counted).otherwise(inferred))
-        .drop("description", "ratings", "counted")
     )
 
 
-def _too_many_to_list() -> Column:
-    units = F.aggregate("banks", F.lit(0.0), lambda total, bank: total + bank["units"])
-    return units > MAX_UNITS_IN_JSON
-
-
 def _unit_ratings_json() -> Column:
-    ratings = F.expr("flatten(transform(banks, bank -> array_repeat(bank.kw, int(bank.units))))")
-    return F.when(~_too_many_to_list(), F.to_json(ratings))
+    """The JSON list of all units, made by repeating each bank's text; null if it is too long."""
+    rating = "btrim(to_json(array(bank.kw)), '[]')"
+    size = f"aggregate(banks, 1D, (size, bank) -> size + bank.units * (length({rating}) + 1D))"
+    runs = f"transform(banks, bank -> repeat({rating} || ',', int(bank.units) - 1) || {rating})"
+    return F.expr(f"if({size} <= {MAX_JSON_BYTES}, '[' || array_join({runs}, ',') || ']', NULL)")
 
 
 def unit_powers(charging_sites: DataFrame) -> Screened:
     """One row per charging unit, numbered from 1 within its site, with its power in kW.
 
-    A bank whose units would take the numbers past the largest ``int`` is quarantined, and the
-    site's other banks are listed without it.
+    A phrase whose units would take the numbers past the largest ``bigint`` is quarantined, and the
+    site's other units are listed without it.
     """
 
-    def number(lasts: Column, bank: Column) -> Column:
-        reached = F.element_at(lasts, -1)
-        fits = reached + bank["units"] <= _LAST_UNIT_NUMBER
-        return F.array_append(lasts, reached + F.when(fits, bank["units"]).otherwise(0))
+    def absurd(sites: DataFrame) -> DataFrame:
+        return sites.select("row_id", F.inline("absurd")).drop("units")
 
-    def units(banks: DataFrame) -> DataFrame:
-        first, last = (F.col(name).cast("int") for name in ("first", "last"))
-        listed = explode_range(banks, first, last, "unit_no")
+    def units(sites: DataFrame) -> DataFrame:
+        banks = sites.select("row_id", F.inline_outer("banks"))
+        listed = explode_range(banks, F.expr("before + 1"), F.expr("before + units"), "unit_no")
         return listed.selectExpr("row_id", "unit_no", "kw AS potencia_kw")
 
-    banks = (
-        _with_banks(charging_sites)
-        .select("row_id", "banks", F.aggregate("banks", F.array(F.lit(0.0)), number).alias("lasts"))
-        .selectExpr("row_id", "lasts", "posexplode_outer(banks) AS (place, bank)")
-        .where("bank IS NOT NULL")
-        .selectExpr("row_id", "bank.*", "lasts[place] + 1 AS first", "lasts[place + 1] AS last")
-    )
-    rule = {"too many units to number": F.expr("first <= last")}
-    return Screened(banks).shared().require(rule).transform(units)
+    sites = Screened(_with_banks(charging_sites).select("row_id", "banks", "absurd")).shared()
+    return sites.quarantine("too many units to number", absurd).transform(units)
 
 
 def zone_codes_by_name(zone_list: DataFrame) -> DataFrame:
@@ -154,8 +141,8 @@ def charger_dimension(
     """One row per listed site. Sites whose names fit no single zone stay, with null codes.
 
     ``zone_codes`` comes from :func:`zone_codes_by_name`. The list's own ``cod_bar`` is only the
-    zone's number within its district, which is why names have to be matched. A site with more than
-    ``MAX_UNITS_IN_JSON`` units is reported, and keeps its total and peak power but no list.
+    zone's number within its district, which is why names have to be matched. A site whose list of
+    units would exceed ``MAX_JSON_BYTES`` is reported, and keeps its total and peak power.
     """
     return coded_sites(charging_sites, codes_by_spelling(charging_sites, zone_codes, corrections))
 

@@ -11,7 +11,8 @@ WITH described AS (
 ), listed AS (
     SELECT row_id,
            flatten([repeat([regexp_extract(phrase, '([0-9.]+) ?kw', 1)::DOUBLE],
-                           regexp_extract(phrase, '[0-9]+')::BIGINT) FOR phrase IN phrases]) AS counted,
+                           coalesce(try_cast(regexp_extract(phrase, '[0-9]+') AS BIGINT), 0))
+                    FOR phrase IN phrases]) AS counted,
            list_max([kw FOR kw IN ratings IF kw != 22 OR len(ratings) = 1]) AS highest,
            greatest(coalesce(units, 1), 0) AS units
     FROM found
@@ -20,5 +21,5 @@ WITH described AS (
                         WHEN highest IS NOT NULL THEN repeat([highest], units) END AS powers
     FROM listed
 )
-SELECT row_id, generate_subscripts(powers, 1)::INTEGER AS unit_no, unnest(powers) AS potencia_kw
+SELECT row_id, generate_subscripts(powers, 1) AS unit_no, unnest(powers) AS potencia_kw
 FROM chosen

@@ -74,15 +74,33 @@ def test_unit_powers_from_free_text(spark):
     ]
 
 
-def test_an_absurd_count_is_reported_and_costs_no_other_unit(spark):
-    text = "2 equipos de 50 kW y 3000000000 equipos de 7 kW y 1 equipo de 3 kW"
-    listed = raw_table(spark, "charging_sites", {"row_id": 1, "caracteristicas_equipo": text})
+def described_sites(spark, *texts):
+    sites = ({"row_id": at, "caracteristicas_equipo": text} for at, text in enumerate(texts, 1))
+    return raw_table(spark, "charging_sites", *sites)
+
+
+def test_a_count_beyond_a_bigint_is_quarantined_and_costs_no_other_unit(spark):
+    listed = described_sites(
+        spark,
+        f"2 equipos de 50 kW y {2**63 - 2} equipos de 7 kW y 1 equipo de 3 kW",
+        f"{10**30} equipos de 7 kW",
+    )
     units = chargers.unit_powers(listed).audit()
-    assert rows_of(units.rows) == [(1, 1, 50), (1, 2, 50), (1, 3, 3)]
-    assert reasons(units) == ["too many units to number"]
-    site = chargers.charger_dimension(listed, chargers.zone_codes_by_name(zone_list(spark)), {})
-    assert rows_of(site.rows, "potencia_total_kw") == [(21_000_000_103,)]
-    assert "too many units to list" in reasons(site.audit())
+    assert rows_of(units.rows) == [(1, 1, 50), (1, 2, 50), (1, 3, 3), (2, 1, 7)]
+    assert rows_of(units.findings, "reason") == [("too many units to number",)] * 2
+    sites = chargers.charger_dimension(listed, chargers.zone_codes_by_name(zone_list(spark)), {})
+    assert rows_of(sites.rows, "potencias_equipos_kw") == [("[50.0,50.0,3.0]",), ("[7.0]",)]
+
+
+def test_every_list_of_units_that_fits_in_a_row_is_returned(spark):
+    listed = described_sites(
+        spark, "10000001 equipos de 7 kW y 1 equipo de 3 kW", "3000000000 equipos de 7 kW"
+    )
+    sites = chargers.charger_dimension(listed, chargers.zone_codes_by_name(zone_list(spark)), {})
+    audit, text = sites.audit(), "potencias_equipos_kw"
+    found = audit.rows.selectExpr("potencia_total_kw", f"length({text})", f"right({text}, 13)")
+    assert rows_of(found) == [(70_000_010, 40_000_009, ",7.0,7.0,3.0]"), (21e9, None, None)]
+    assert reasons(audit).count("too many units to list") == 1
 
 
 @pytest.mark.parametrize(("corrections", "code"), [({"VESGO": "ALMAREN"}, 12), ({}, None)])
