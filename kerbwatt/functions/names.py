@@ -2,14 +2,21 @@
 
 Each publisher punctuates compound names in its own way, so each source has its own form.
 Null stays null in all of them.
+
+Latin text is folded by a table, and any other by ICU. Spark calls ICU by reflection, and its mere
+presence keeps an expression out of generated code. With ``latin_only`` a form leaves it out, and is
+right only where :func:`is_latin` holds; ``operators.folding`` builds on that for large tables.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.text import SPACE, ColumnOrName, replaced, reusable, trimmed
+from kerbwatt.functions.text import SPACE, ColumnOrName, matches, replaced, reusable, trimmed
 
 # A leading byte-order mark, and what one looks like after being read as Latin-1 and saved again.
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -18,55 +25,89 @@ _BOM_DEBRIS = "ï»¿"
 # Spark SQL has no Unicode normalisation function, but Spark 4 ships the ICU library.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
+# First and last code point of: the Latin letters of Europe, combining accents, dashes and quotes.
+_LATIN_RANGES = ((0x0000, 0x017F), (0x0300, 0x0328), (0x2010, 0x201F))
+
+
+def _bare(character: str, form: str) -> str:
+    parts = unicodedata.normalize(form, character)
+    return "".join(part for part in parts if unicodedata.category(part) != "Mn")
+
+
+_IN_RANGES = [chr(point) for first, last in _LATIN_RANGES for point in range(first, last + 1)]
+_TRANSLATABLE = {character for character in _IN_RANGES if len(_bare(character, "NFKD")) <= 1}
+
+
+@cache
+def _translation(form: str) -> tuple[str, str]:
+    """The arguments of ``translate``. Characters that vanish have no counterpart, and come last."""
+    changes = {each: bare for each in _TRANSLATABLE if (bare := _bare(each, form)) != each}
+    changed = sorted(changes, key=lambda each: (not changes[each], each))
+    return "".join(changed), "".join(map(changes.get, changed))
+
+
+@cache
+def _latin_pattern() -> str:
+    ranges = "".join(rf"\u{first:04X}-\u{last:04X}" for first, last in _LATIN_RANGES)
+    cased = {each: each + each.upper() + each.lower() for each in _IN_RANGES}
+    unfit = "".join(each for each in _IN_RANGES if not _TRANSLATABLE.issuperset(cased[each]))
+    return f"[{ranges}&&[^{unfit}]]*+"
+
+
+@reusable
+def is_latin(text: ColumnOrName) -> Column:
+    """Whether the table covers all of a text's characters, in upper and lower case."""
+    return matches(text, _latin_pattern())
 
-def _stripped(
-    source: ColumnOrName, text: Column, unwanted: str = r"\p{Mn}", compatibility: bool = False
-) -> Column:
-    """``text`` in Unicode NFD, or NFKD for ``compatibility``, without the unwanted characters.
 
-    ``text`` derives from ``source``; if that is all ASCII, there is nothing to do.
-    """
-    decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(compatibility))
-    beyond_ascii = F.octet_length(source) > F.length(source)
-    return F.when(beyond_ascii, F.regexp_replace(decomposed, unwanted, "")).otherwise(text)
+def _stripped(source: ColumnOrName, text: Column, form: str, latin_only: bool = False) -> Column:
+    """``text``, which is ``source`` trimmed or recased, in NFD or NFKD and without its accents."""
+    latin = F.translate(text, *_translation(form))
+    folded = F.when(F.octet_length(source) == F.length(source), text)
+    if latin_only:
+        return folded.otherwise(latin)
+    decomposed = F.java_method(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(form == "NFKD"))
+    others = F.regexp_replace(decomposed, r"\p{Mn}", "")
+    return folded.when(~is_latin(source), others).otherwise(latin)
 
 
 def _single_spaced(text: Column) -> Column:
     return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
-def _folded(name: ColumnOrName, compatibility: bool = False) -> Column:
-    return _stripped(name, F.upper(trimmed(name)), compatibility=compatibility)
+def _folded(name: ColumnOrName, latin_only: bool, form: str = "NFD") -> Column:
+    return _stripped(name, F.upper(trimmed(name)), form, latin_only)
 
 
 @reusable
-def basic(name: ColumnOrName) -> Column:
+def basic(name: ColumnOrName, latin_only: bool = False) -> Column:
     """Upper case, no accents, single spaces: ``Peñalta  Nº 1`` gives ``PENALTA No 1``."""
-    return _single_spaced(_folded(name, compatibility=True))
+    return _single_spaced(_folded(name, latin_only, "NFKD"))
 
 
 @reusable
-def tight_hyphen(name: ColumnOrName) -> Column:
+def tight_hyphen(name: ColumnOrName, latin_only: bool = False) -> Column:
     """No spaces beside hyphens: ``Vega - El Soto`` gives ``VEGA-EL SOTO``."""
-    return F.regexp_replace(_single_spaced(_folded(name)), " ?- ?", "-")
+    return F.regexp_replace(_single_spaced(_folded(name, latin_only)), " ?- ?", "-")
 
 
 @reusable
-def spaced_hyphen(name: ColumnOrName) -> Column:
+def spaced_hyphen(name: ColumnOrName, latin_only: bool = False) -> Column:
     """Commas and hyphens all become a spaced hyphen: ``Alto, Casco`` gives ``ALTO - CASCO``."""
-    return F.trim(_single_spaced(F.regexp_replace(_folded(name), "[,-]", " - ")))
+    return F.trim(_single_spaced(F.regexp_replace(_folded(name, latin_only), "[,-]", " - ")))
 
 
 @reusable
-def no_punct(name: ColumnOrName) -> Column:
+def no_punct(name: ColumnOrName, latin_only: bool = False) -> Column:
     """Commas and hyphens are deleted: ``Alto - Casco`` gives ``ALTO CASCO``."""
-    return F.trim(_single_spaced(F.regexp_replace(_folded(name), "[,-]", "")))
+    return F.trim(_single_spaced(F.regexp_replace(_folded(name, latin_only), "[,-]", "")))
 
 
 @reusable
-def ascii_lower(name: ColumnOrName) -> Column:
+def ascii_lower(name: ColumnOrName, latin_only: bool = False) -> Column:
     """Lower-case ASCII with inner spacing kept: ``Peñalta Nº 1`` gives ``penalta no 1``."""
-    return _stripped(name, trimmed(F.lower(name)), r"\P{ASCII}", compatibility=True)
+    bare = _stripped(name, trimmed(F.lower(name)), "NFKD", latin_only)
+    return F.regexp_replace(bare, r"\P{ASCII}", "")
 
 
 NAME_FORMS = (basic, tight_hyphen, spaced_hyphen, no_punct, ascii_lower)
@@ -75,7 +116,7 @@ NAME_FORMS = (basic, tight_hyphen, spaced_hyphen, no_punct, ascii_lower)
 def plain_header(header: ColumnOrName) -> Column:
     """A file header trimmed, in lower case, without accents or byte-order-mark debris."""
     unmarked = F.regexp_replace(header, f"{BYTE_ORDER_MARK}|{_BOM_DEBRIS}", "")
-    return F.lower(trimmed(_stripped(header, unmarked)))
+    return F.lower(trimmed(_stripped(header, unmarked, "NFD")))
 
 
 def sql_header(header: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.names import basic
 from kerbwatt.operators.columns import named
+from kerbwatt.operators.folding import with_folded
 from kerbwatt.operators.fuzzy import nearest_names
 from kerbwatt.operators.joins import lookup
 from kerbwatt.plans.silver.chargers import SUPPLY, unmatched_places
@@ -15,10 +16,12 @@ from kerbwatt.runtime import materialize
 
 def market_shares(chargers: DataFrame) -> DataFrame:
     """Each operator's supply per district, and its fraction of the district's installed power."""
+    spellings = chargers.groupBy("cod_dis", "operador").agg(*named(SUPPLY))
+    merged = {name: f"sum({name})" for name in SUPPLY} | {"potencia_max_kw": "max(potencia_max_kw)"}
     operators = materialize(
-        chargers.withColumn("operador", basic("operador"))
-        .groupBy("cod_dis", "operador")
-        .agg(*named(SUPPLY))
+        with_folded(materialize(spellings), basic, operator_key="operador")
+        .groupBy("cod_dis", F.col("operator_key").alias("operador"))
+        .agg(*named(merged))
     )
     districts = operators.groupBy("cod_dis").agg(F.sum("potencia_total_kw").alias("district_kw"))
     return (

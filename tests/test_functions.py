@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbwatt.functions import aggregates, names, numbers, periods, text
+from kerbwatt.operators.folding import with_folded
 from kerbwatt.runtime import literal_table
 from tests.building import evaluate
+from tests.comparing import rows_of
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -60,6 +62,18 @@ def test_name_forms_follow_unicode_in_any_script(spark, spelt):
     ]
 
 
+@pytest.mark.parametrize("form", names.NAME_FORMS)
+def test_the_latin_table_and_the_lookup_of_other_scripts_equal_icu(spark, monkeypatch, form):
+    points = [*range(0x500), *range(0x2000, 0x2030)]
+    spelt = [None, "", *(f"a{chr(point)}z {chr(point)}" for point in points), "Peñalta Nº ½"]
+    table = literal_table(spark, zip(spelt), "name string")
+    assert 400 < table.where(names.is_latin("name")).count() < 500
+    found = rows_of(with_folded(table, form, key="name").withColumn("in_place", form("name")))
+    monkeypatch.setattr(names, "is_latin", F.isnull)
+    by_icu = form(F.col("name"))
+    assert found == rows_of(table.select("name", by_icu, by_icu))
+
+
 @few_large_examples
 @given(texts("aé~!" + SPACES, 6))
 def test_both_trims_strip_unicode_white_space(spark, spelt):
@@ -114,7 +128,12 @@ def test_integers_are_exact_beyond_the_digits_of_a_double(spark):
         "9223372036854775808 ": None,
         "-9.223372036854775808e18": -(2**63),
         "0e-999999999": 0,
+        "0e99": 0,
+        " -0.00E+400": 0,
+        "00.5e1": 5,
+        "100e-2": 1,
         "1e-30": None,
+        "1e-999": None,
         "5.": 5,
     }
     assert evaluate(spark, numbers.integer, readings) == list(readings.values())
