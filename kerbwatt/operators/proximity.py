@@ -2,66 +2,101 @@
 
 Places and sites are put into nested cubes in space, which has no poles or date line. From large
 cubes to small, each cube of places keeps only the cubes of sites that could hold a nearest one:
-those that are no farther at their closest than some other is at its farthest.
+those that are no farther at their closest than some other is at its farthest. The cubes start at
+the extent of the data, and are split for as long as comparing their points would cost too much.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import concurrently, materialize
+from kerbwatt.runtime import concurrently, measured
 
 EARTH_RADIUS_M = 6_371_000
+AXES = "xyz"
 
-# Edges of the cubes in metres, as powers of two. The first cube holds the whole Earth.
-_EDGE_BITS = (24, 21, 18, 15, 12, 10, 8, 6)
-_AXES = "xyz"
-
-
-def _in_space(points: DataFrame) -> DataFrame:
-    return (
-        points.select("lat", "lon")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"{EARTH_RADIUS_M} * cos(radians(lat)) * cos(radians(lon)) AS x",
-            f"{EARTH_RADIUS_M} * cos(radians(lat)) * sin(radians(lon)) AS y",
-            f"{EARTH_RADIUS_M} * sin(radians(lat)) AS z",
-        )
+# Splitting stops at this many comparisons per point on average, and for any one cube of places.
+PAIRS_PER_POINT, _PAIRS_PER_CUBE = 64, 1 << 22
+
+
+def in_space(points: DataFrame) -> DataFrame:
+    """Add ``x``, ``y`` and ``z``, in metres from the Earth's centre, for ``lat`` and ``lon``."""
+    return points.selectExpr(
+        "*",
+        f"{EARTH_RADIUS_M} * cos(radians(lat)) * cos(radians(lon)) AS x",
+        f"{EARTH_RADIUS_M} * cos(radians(lat)) * sin(radians(lon)) AS y",
+        f"{EARTH_RADIUS_M} * sin(radians(lat)) AS z",
     )
 
 
-def _cube(bits: int) -> str:
-    """SQL for the number of the cube that holds a point."""
-    steps = (f"(floor({axis}) + {1 << _EDGE_BITS[0] - 1} >> {bits})" for axis in _AXES)
-    return " | ".join(f"({step} << {20 * place})" for place, step in enumerate(steps))
+def chord(metres: float) -> float:
+    """The straight distance through the Earth between points that far apart on its surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def _cube(edge: float) -> str:
+    """SQL for the cube that holds a point. Edges are powers of two, so the cubes nest."""
+    return f"struct({', '.join(f'floor({axis} * {1 / edge!r}D)' for axis in AXES)})"
 
 
 def _squared(along_axis: str) -> str:
     """SQL for a squared distance, from a template for the distance along axis ``{0}``."""
-    return " + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in _AXES)
+    return " + ".join(f"pow({along_axis.format(axis)}, 2)" for axis in AXES)
+
 
+def _widest(along_axis: str) -> str:
+    return f"greatest({', '.join(along_axis.format(axis) for axis in AXES)})"
 
-def _boxes(points: DataFrame, side: str, outer: int, inner: int) -> DataFrame:
-    """Per inner cube: its number, that of its outer cube, and the extent of its points."""
+
+def _boxes(points: DataFrame, side: str, outer: float, inner: float) -> DataFrame:
+    """Per inner cube: itself, its outer cube, and the number and the extent of its points."""
     cubes = F.expr(f"{_cube(outer)} AS {side}"), F.expr(f"{_cube(inner)} AS inner_{side}")
-    ends = (f"{end}({axis}) AS {side}_{end}_{axis}" for axis in _AXES for end in ("min", "max"))
-    return points.groupBy(*cubes).agg(*map(F.expr, ends))
+    ends = (f"{end}({axis}) AS {side}_{end}_{axis}" for axis in AXES for end in ("min", "max"))
+    return points.groupBy(*cubes).agg(F.expr(f"count(*) AS {side}s"), *map(F.expr, ends))
 
 
 def _narrow(pairs: DataFrame, places: DataFrame, sites: DataFrame) -> DataFrame:
-    """From pairs of cubes, the pairs of their inner cubes that can still matter."""
+    """From pairs of cubes, the pairs of their inner cubes that can still matter.
+
+    Each has the ``work`` of comparing its points, that of its whole cube of places, and its extent.
+    """
     closest = _squared("greatest(0, site_min_{0} - place_max_{0}, place_min_{0} - site_max_{0})")
     farthest = _squared("greatest(site_max_{0} - place_min_{0}, place_max_{0} - site_min_{0})")
-    inner = pairs.join(sites.hint("merge"), "site").join(places.hint("merge"), "place")
-    inner = inner.selectExpr("inner_place", "inner_site", closest, farthest)
-    inner = inner.toDF("place", "site", "closest", "farthest")
-    reach = F.min("farthest").over(Window.partitionBy("place"))
-    return inner.withColumn("reach", reach).where("closest <= reach").select("place", "site")
+    extent = _widest("place_max_{0} - place_min_{0}, site_max_{0} - site_min_{0}")
+    inner = (
+        pairs.select("place", "site")
+        .join(sites.hint("merge"), "site")
+        .join(places.hint("merge"), "place")
+        .selectExpr("inner_place", "inner_site", closest, farthest, "1D * places * sites", extent)
+        .toDF("place", "site", "closest", "farthest", "work", "extent")
+    )
+    of_place = Window.partitionBy("place")
+    kept = inner.withColumn("reach", F.min("farthest").over(of_place)).where("closest <= reach")
+    return kept.withColumn("cube_work", F.sum("work").over(of_place))
+
+
+def candidate_cubes(
+    spots: DataFrame, targets: DataFrame, points: int, extent: float
+) -> tuple[DataFrame, float]:
+    """The pairs of cubes whose points are to be compared, and the edge of those cubes."""
+    root = "struct(0L, 0L, 0L)"
+    pairs = spots.sparkSession.range(1).selectExpr(f"{root} AS place", f"{root} AS site")
+    edge, parts = math.inf, 16
+    while True:
+        outer, edge = edge, min(edge, 2.0 ** math.ceil(math.log2(extent or 1))) / parts
+        boxes = _boxes(spots, "place", outer, edge), _boxes(targets, "site", outer, edge)
+        totals = {"work": F.sum("work"), "most": F.max("cube_work"), "extent": F.max("extent")}
+        pairs, left = measured(_narrow(pairs, *boxes), **totals)
+        is_cheap = left["work"] <= PAIRS_PER_POINT * points and left["most"] <= _PAIRS_PER_CUBE
+        # Below a micrometre, doubles no longer tell positions on Earth apart.
+        if is_cheap or left["extent"] < 1e-6:
+            return pairs, edge
+        extent, parts = left["extent"], 4
 
 
 def with_nearest_distance(places: DataFrame, sites: DataFrame, name: str) -> DataFrame:
@@ -69,21 +104,22 @@ def with_nearest_distance(places: DataFrame, sites: DataFrame, name: str) -> Dat
 
     Both tables have ``lat`` and ``lon`` in degrees. ``places`` should be materialized.
     """
-    spots, targets = concurrently(
-        places.sparkSession, [partial(materialize, _in_space(rows)) for rows in (places, sites)]
+    spread = {"points": F.count(F.lit(1)), "extent": F.expr(_widest("max({0}) - min({0})"))}
+    sides = (in_space(rows.select("lat", "lon").dropna().distinct()) for rows in (places, sites))
+    (spots, here), (targets, there) = concurrently(
+        places.sparkSession, [partial(measured, rows, **spread) for rows in sides]
     )
-    pairs = places.sparkSession.range(1).selectExpr("id AS place", "id AS site")
-    for outer, inner in zip(_EDGE_BITS, _EDGE_BITS[1:]):
-        boxes = _boxes(spots, "place", outer, inner), _boxes(targets, "site", outer, inner)
-        pairs = materialize(_narrow(pairs, *boxes))
+    if not here["points"] or not there["points"]:
+        return places.withColumn(name, F.lit(None).cast("double"))
+    extent = max(here["extent"], there["extent"])
+    pairs, edge = candidate_cubes(spots, targets, here["points"] + there["points"], extent)
 
-    finest = _cube(_EDGE_BITS[-1])
-    candidates = targets.selectExpr(f"{finest} AS site", "struct(x, y, z) AS target")
+    candidates = targets.selectExpr(f"{_cube(edge)} AS site", "struct(x, y, z) AS target")
     candidates = pairs.join(candidates.hint("merge"), "site")
-    chord = _squared("{0} - target.{0}")
-    arc = f"2 * {EARTH_RADIUS_M} * asin(least(1, sqrt(min({chord})) / 2 / {EARTH_RADIUS_M}))"
+    squared = _squared("{0} - target.{0}")
+    arc = f"2 * {EARTH_RADIUS_M} * asin(least(1, sqrt(min({squared})) / 2 / {EARTH_RADIUS_M}))"
     nearest = (
-        spots.selectExpr("*", f"{finest} AS place")
+        spots.selectExpr("*", f"{_cube(edge)} AS place")
         .join(candidates.hint("merge"), "place")
         .groupBy("lat", "lon")
         .agg(F.expr(arc).alias(name))

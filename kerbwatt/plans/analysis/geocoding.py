@@ -14,9 +14,12 @@ from kerbwatt.functions.names import basic
 from kerbwatt.functions.numbers import comma_number, integer
 from kerbwatt.functions.text import empty_to_null, trimmed
 from kerbwatt.operators.columns import with_parsed
+from kerbwatt.operators.covering import greedy_cover
+from kerbwatt.operators.folding import with_folded
 from kerbwatt.operators.joins import lookup, unique_rows
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.operators.proximity import with_nearest_distance
+from kerbwatt.runtime import materialize
 
 # From finest to coarsest: each precision and the columns that must agree for it.
 _PRECISIONS = {
@@ -29,28 +32,26 @@ _ON_THE_STREET = ("portal", "calle")
 
 
 def _with_street_and_house(rows: DataFrame) -> DataFrame:
-    """Split ``ubicacion``: ``C/ Luna, 12 B`` is house 12 of street ``CALLE LUNA``."""
-    street = F.regexp_replace(trimmed(F.substring_index("_address", ",", 1)), r"\AC/ ", "CALLE ")
-    house = F.regexp_extract("_address", r"\A[^,]*+, *+([0-9]++)", 1).try_cast("bigint")
-    addressed = with_parsed(rows, {"_address": basic("ubicacion")})
-    return with_parsed(addressed, {"street": empty_to_null(street), "house": house})
+    """Split the folded ``address``: ``C/ LUNA, 12 B`` is house 12 of street ``CALLE LUNA``."""
+    street = F.regexp_replace(trimmed(F.substring_index("address", ",", 1)), r"\AC/ ", "CALLE ")
+    house = F.regexp_extract("address", r"\A[^,]*+, *+([0-9]++)", 1).try_cast("bigint")
+    return with_parsed(rows, {"street": empty_to_null(street), "house": house})
 
 
 def usable_points(address_points: DataFrame) -> DataFrame:
     """The entrances that lie on Earth but not at 0, 0, with typed codes and address parts."""
     codes = {name: integer(name) for name in ("cod_dis", "cod_bar")}
     degrees = {name: comma_number(name) for name in ("lat", "lon")}
-    typed = with_parsed(address_points, codes | degrees)
+    typed = with_parsed(with_folded(address_points, basic, address="ubicacion"), codes | degrees)
     located = typed.where("abs(lat) <= 90 AND abs(lon) <= 180 AND (lat != 0 OR lon != 0)")
-    return _with_street_and_house(located).select(*codes, "street", "house", "lat", "lon")
+    return _with_street_and_house(located).drop("ubicacion", "address")
 
 
 def _with_district_by_name(chargers: DataFrame, zone_list: DataFrame) -> DataFrame:
     """Give a site whose zone is unknown the code of its district's name, if there is just one."""
     names = zone_list.select(basic("nomdis").alias("district_key"), integer("coddis").alias("code"))
     codes = unique_rows(names.dropna().distinct(), ["district_key"])
-    keyed = chargers.withColumn("district_key", F.when(F.isnull("cod_dis"), basic("distrito")))
-    coded = lookup(keyed, codes, ["district_key"])
+    coded = lookup(chargers, codes, ["district_key"])
     return coded.withColumn("cod_dis", F.coalesce("cod_dis", "code"))
 
 
@@ -59,7 +60,10 @@ def geocode(chargers: DataFrame, zone_list: DataFrame, points: DataFrame) -> Dat
 
     ``points`` comes from :func:`usable_points` and should be materialized.
     """
-    sites = _with_street_and_house(_with_district_by_name(chargers, zone_list))
+    carried = ("row_id", "id_punto", "direccion_completa")
+    listed = materialize(chargers.select(*carried, "cod_dis", "cod_bar", "distrito", "ubicacion"))
+    folded = with_folded(listed, basic, district_key="distrito", address="ubicacion")
+    sites = _with_street_and_house(_with_district_by_name(folded, zone_list))
     for precision, keys in _PRECISIONS.items():
         position = F.struct(
             F.avg("lat").alias("latitud"),
@@ -68,9 +72,15 @@ def geocode(chargers: DataFrame, zone_list: DataFrame, points: DataFrame) -> Dat
         )
         sites = lookup(sites, points.groupBy(*keys).agg(position.alias(f"_{precision}")), keys)
     finest = F.coalesce(*(f"_{precision}" for precision in _PRECISIONS))
-    return sites.withColumn("position", finest).select(
-        "row_id", "id_punto", "direccion_completa", "position.*"
-    )
+    return sites.withColumn("position", finest).select(*carried, "position.*")
+
+
+def _with_metres(points: DataFrame, geocoded: DataFrame) -> DataFrame:
+    """Add the distance to the nearest site, which counts by its latest listing, if on a street."""
+    latest = keep_first(geocoded.where("id_punto IS NOT NULL"), ["id_punto"], [F.desc("row_id")])
+    placed = latest.where(F.col("precision").isin(*_ON_THE_STREET))
+    sites = placed.selectExpr("latitud AS lat", "longitud AS lon")
+    return with_nearest_distance(points, sites, "metres")
 
 
 def access_by_zone(geocoded: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
@@ -78,12 +88,9 @@ def access_by_zone(geocoded: DataFrame, points: DataFrame, radius_m: float) -> D
 
     A site counts by its latest listing, and only if that is placed on a street.
     """
-    latest = keep_first(geocoded.where("id_punto IS NOT NULL"), ["id_punto"], [F.desc("row_id")])
-    placed = latest.where(F.col("precision").isin(*_ON_THE_STREET))
-    sites = placed.selectExpr("latitud AS lat", "longitud AS lon")
     addresses, covered = F.count(F.lit(1)), F.count_if(F.col("metres") <= radius_m)
     return (
-        with_nearest_distance(points.select("cod_bar", "lat", "lon"), sites, "metres")
+        _with_metres(points, geocoded)
         .groupBy("cod_bar")
         .agg(
             addresses.alias("n_direcciones"),
@@ -93,3 +100,32 @@ def access_by_zone(geocoded: DataFrame, points: DataFrame, radius_m: float) -> D
             F.max("metres").alias("distancia_max_m"),
         )
     )
+
+
+def proposed_sites(geocoded: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+    """Per zone, the addresses at which new sites would cover all the others, most useful first.
+
+    An address is covered by an existing site of any zone, or a proposal of its own zone, within
+    ``radius_m``. Each proposal has its turn, the addresses that it newly covers, and the share of
+    the zone that is covered by then. Addresses without a zone are left out.
+    """
+    addresses = materialize(
+        _with_metres(points.where("cod_bar IS NOT NULL"), geocoded).select(
+            F.col("cod_bar").alias("group"),
+            F.col("point_id").alias("id"),
+            "lat",
+            "lon",
+            F.coalesce(F.col("metres") > radius_m, F.lit(True)).alias("is_open"),
+        )
+    )
+    sizes = F.expr("count(*) AS addresses"), F.expr("count_if(NOT is_open) AS covered")
+    picks = greedy_cover(addresses, radius_m)
+    return lookup(picks, addresses.groupBy("group").agg(*sizes), ["group"]).selectExpr(
+        "group AS cod_bar",
+        "turn AS puesto",
+        "id AS point_id",
+        "lat AS latitud",
+        "lon AS longitud",
+        "gain AS n_nuevas",
+        "(covered + total) / addresses AS pct_cubiertas",
+    )

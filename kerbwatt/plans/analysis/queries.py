@@ -194,6 +194,13 @@ def charger_access(
     return geocoding.access_by_zone(*_geocoded(Silver(spark, data_dir, settings)), radius_m)
 
 
+def propose_charger_sites(
+    spark: SparkSession, data_dir: str, radius_m: float = 100, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Propose addresses for new sites in each zone until all have one within walking distance."""
+    return geocoding.proposed_sites(*_geocoded(Silver(spark, data_dir, settings)), radius_m)
+
+
 def station_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit how completely each station measured each pollutant per year, and its outages."""
     return air_monitoring.data_capture(RawTables(spark, data_dir)["air_readings"])

@@ -22,7 +22,7 @@ _NEVER_NULL = {
     "traffic_report": {"line_text"},
     "source_files": {"dataset", "payload"},
 }
-_POSITIONS = {"row_id", "line_no", "file_name", "row_idx", "file_year"}
+_POSITIONS = {"row_id", "point_id", "line_no", "file_name", "row_idx", "file_year"}
 _MAY_REPEAT = {"vehicle_register", "air_stations", "belt_weights"}
 
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from kerbwatt.operators.apportion import highest_averages
 from kerbwatt.operators.clustering import k_means
 from kerbwatt.operators.fuzzy import candidate_pairs, nearest_names
-from kerbwatt.operators.proximity import EARTH_RADIUS_M, with_nearest_distance
+from kerbwatt.operators.proximity import (
+    EARTH_RADIUS_M,
+    PAIRS_PER_POINT,
+    candidate_cubes,
+    in_space,
+    with_nearest_distance,
+)
 from kerbwatt.operators.regression import cross_fitted
 from kerbwatt.operators.scaling import standardized
 from kerbwatt.operators.skyline import skyline
@@ -145,6 +151,17 @@ def test_the_nearest_site_is_found_at_any_distance(spark):
     assert len(found) == len(places) and found[:, 2] == pytest.approx(wanted, abs=1e-6)
 
 
+def test_crowded_cubes_are_split_until_the_work_is_linear(spark):
+    size = 20_000
+    sides = (
+        in_space(spark.range(size).selectExpr(f"40 + rand({n}) / 5e3 lat", f"rand({-n}) / 5e3 lon"))
+        for n in (1, 20)
+    )
+    pairs, edge = candidate_cubes(*sides, points=2 * size, extent=5_000)
+    assert pairs.agg(F.sum("work")).first()[0] <= PAIRS_PER_POINT * 2 * size
+    assert edge < 1
+
+
 def test_standardizing_zeroes_nulls_and_constants(spark):
     rows = [(1.0, 0.3, None), (3.0, 0.1 + 0.2, None), (None, 0.3, None)]
     table = literal_table(spark, rows, "a double, b double, c double")
