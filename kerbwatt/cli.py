@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from kerbwatt.plans.analysis import queries as analysis
 from kerbwatt.plans.audits import queries as audits
 from kerbwatt.plans.bronze import queries as bronze
+from kerbwatt.plans.bronze.feeds import land_feeds
 from kerbwatt.plans.bronze.landing import land_files
 from kerbwatt.plans.gold import queries as gold
+from kerbwatt.plans.gold.access import StoredFacts
 from kerbwatt.plans.jobs import increments, publish, refresh
 from kerbwatt.plans.models import queries as models
 from kerbwatt.plans.silver import queries as silver
@@ -26,6 +28,7 @@ from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.runtime import build_session
 from kerbwatt.settings import Settings
 from kerbwatt.sources.database import Database
+from kerbwatt.sources.raw import RAW_NAMESPACE
 from kerbwatt.sources.warehouse import Warehouse
 from kerbwatt.streaming.air import ReadingCorrectionsFeed, ZoneNo2Feed
 from kerbwatt.streaming.chargers import ChargerSupplyFeed
@@ -107,6 +110,32 @@ def _land(options: argparse.Namespace) -> None:
     land_files(build_session(options.master), options.published, options.data_dir, strict)
 
 
+def _land_feeds(options: argparse.Namespace) -> None:
+    raw = Warehouse(build_session(options.master), options.data_dir, RAW_NAMESPACE)
+    report = land_feeds(options.published, raw, _settings(options).strict)
+    report.select("file_name", "row_count", "quarantined_rows").distinct().show(100, truncate=False)
+
+
+def _show(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(options.master), options.location, release=options.release)
+    if options.key is None:
+        warehouse.by_name(options.name).show(options.show, truncate=False)
+    else:
+        StoredFacts(warehouse).row(options.name, options.key).show(truncate=False, vertical=True)
+
+
+def _release(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(options.master), options.location)
+    if options.restore:
+        warehouse.restore(options.restore)
+    if options.unused:
+        print(*warehouse.unused_folders(options.unused), sep="\n")
+        return
+    print(f"release {warehouse.contents.number}")
+    for name in sorted(warehouse.contents.tables):
+        print(f"{name:50} {warehouse.figures(name)['rows']:>12} {warehouse.path(name)}")
+
+
 def _publish(options: argparse.Namespace) -> None:
     database = _database()
     warehouse = Warehouse(build_session(options.master), options.location)
@@ -151,6 +180,24 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("published")
     land.add_argument("data_dir")
 
+    feeds = command("land-feeds", _land_feeds, "land padron_<year>.csv and aire.csv of any size")
+    feeds.add_argument("published")
+    feeds.add_argument("data_dir")
+
+    show = command("show", _show, "show a table or view of a loaded warehouse")
+    show.add_argument("location")
+    show.add_argument("name")
+    show.add_argument("--key", type=int, help="only the row of the star with this primary key")
+    show.add_argument("--release", type=int, help="as of this earlier release")
+    show.add_argument("--show", type=int, default=20, help="rows to show")
+
+    release = command("release", _release, "list the tables of the release that is in force")
+    release.add_argument("location")
+    release.add_argument("--restore", type=int, metavar="N", help="first go back to release N")
+    release.add_argument(
+        "--unused", type=int, metavar="N", help="list the folders that the last N releases lack"
+    )
+
     copy = command("publish", _publish, "copy a loaded warehouse to the database KERBWATT_JDBC_URL")
     copy.add_argument("location")
 

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.text import ColumnOrName
 from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import literal_table, materialize
+from kerbwatt.runtime import literal_table, materialize, measured
 
 # monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# A prime, so that evenly spaced keys still fill every bucket.
+ID_BUCKETS = 4_093
+
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, place: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``place``. Each task sends on only its best k."""
@@ -76,6 +80,27 @@ def with_row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], name: str)
     )
 
 
+def with_surrogate_ids(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Put a column ``name`` in front that numbers the rows 1 to N, alike on every run.
+
+    The ``keys`` identify a row. The first is an integer with few rows per value, and its remainder
+    deals the rows to ``ID_BUCKETS`` fixed buckets. A row's id is its place in its bucket plus the
+    size of the earlier buckets. Nothing is sampled or sorted across buckets, so the input is
+    computed once, and the ids do not depend on how it is partitioned.
+    """
+    bucket = Window.partitionBy("_bucket").orderBy(*keys)
+    dealt = rows.withColumn("_bucket", F.expr(f"pmod(coalesce(`{keys[0]}`, 0L), {ID_BUCKETS})"))
+    marks = {"_place": F.row_number().over(bucket), "_more": F.lead("_bucket").over(bucket)}
+    closing = F.when(F.isnull("_more"), F.array("_bucket", "_place"))
+    placed, figures = measured(dealt.withColumns(marks), sizes=F.collect_set(closing))
+    sizes = dict(sorted(figures["sizes"]))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0))
+    offsets = F.broadcast(literal_table(rows.sparkSession, starts, "_bucket long, _before long"))
+    return placed.join(offsets, "_bucket").selectExpr(
+        f"_before + _place AS `{name}`", *(f"`{other}`" for other in rows.columns)
+    )
+
+
 def with_running_totals(
     rows: DataFrame,
     order: Sequence[ColumnOrName],

@@ -78,7 +78,7 @@ def check_foreign_keys(
 
     :func:`key_violations` lists the offending values.
     """
-    tables = star.key_columns(Silver(spark, data_dir, settings))
+    tables = star.key_columns(Silver(spark, data_dir, settings), ids=False)
     values = keys.count_foreign_values(star.by_query(tables), star.foreign_keys(tables))
     return keys.summarise_foreign_keys(values)
 
@@ -96,10 +96,12 @@ def audit_stored_star(
     The offending keys, the wide fact's coverage and extent, and the ``k`` best zones of the year
     and of ``month`` by the stored scores go to ``audit_<report>`` at ``location``.
     """
-    tables = {table: spark.read.parquet(f"{data_dir}/{table.name}") for table in star.TABLES}
-    reports, warehouse = stored.side_reports(tables, month, k), Warehouse(spark, location)
-    writes = [partial(warehouse.replace, f"audit_{name}", rows) for name, rows in reports.items()]
-    concurrently(spark, writes)
+    audited = Warehouse(spark, data_dir)
+    tables = {table: audited[table.name] for table in star.TABLES}
+    reports = stored.side_reports(tables, month, k).items()
+    with Warehouse(spark, location).release() as warehouse:
+        writes = [partial(warehouse.replace, f"audit_{name}", rows) for name, rows in reports]
+        concurrently(spark, writes)
     log.info("the reports on %s are in %s", data_dir, warehouse.location)
     return stored.key_report(tables)
 
@@ -156,6 +158,21 @@ def quarantine_summary(
     return findings.groupBy(*findings.columns).agg(F.count(F.lit(1)).alias("findings"))
 
 
+def check_expectations(
+    spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Report how many rows of each silver table failed each expectation as they were written.
+
+    Raw tables are first loaded to ``location``. Of a loaded warehouse, no table is read at all.
+    """
+    silver = Silver(spark, data_dir, settings)
+    if silver.is_warehouse:
+        return layer.expectation_report(silver.raw.stored)
+    warehouse = Warehouse(spark, location)
+    silver.store(warehouse, list(layer.TABLES))
+    return layer.expectation_report(warehouse)
+
+
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every place name in the raw tables with the five forms by which names are matched."""
     raw = RawTables(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.plans.bronze import files
 from kerbwatt.plans.silver import air
+from kerbwatt.runtime import materialize
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources import sheets
 from kerbwatt.sources.delimited import read_csv
@@ -26,11 +27,15 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_files(spark, data_dir).where(F.col("file_name").endswith(sheets.WORKBOOK_SUFFIX))
 
 
+def _decoded(payloads: DataFrame) -> DataFrame:
+    return materialize(sheets.decode(payloads))
+
+
 def scan_workbooks(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decode the first sheet of every workbook into cells, keeping each cell's position."""
-    cells = files.sheet_cells(sheets.decode(_workbooks(spark, data_dir)))
+    cells = files.sheet_cells(_decoded(_workbooks(spark, data_dir)))
     return Warehouse(spark, location).admit("scan_workbooks", cells, settings.strict)
 
 
@@ -44,7 +49,7 @@ def ingest_register_files(
 ) -> DataFrame:
     """Stack the vehicle-register workbooks and CSV files, whose headers drift, into one table."""
     registers = _source_files(spark, data_dir).where(F.col("dataset") == files.REGISTER_DATASET)
-    rows = files.register_rows(files.with_plain_names(sheets.decode(registers)))
+    rows = files.register_rows(files.with_plain_names(_decoded(registers)))
     return Warehouse(spark, location).admit("ingest_register_files", rows, settings.strict)
 
 
@@ -53,13 +58,16 @@ def ingest_station_sheets(
 ) -> DataFrame:
     """Read the station workbooks, checking required columns and defaulting optional ones."""
     stations = _workbooks(spark, data_dir).where(F.col("dataset") == files.STATION_DATASET)
-    rows = files.station_rows(sheets.decode(stations), settings.run_date)
+    rows = files.station_rows(_decoded(stations), settings.run_date)
     return Warehouse(spark, location).admit("ingest_station_sheets", rows, settings.strict)
 
 
-def scan_readings_feed(spark: SparkSession, feed_dir: str, multiline: bool = False) -> DataFrame:
+def scan_readings_feed(
+    spark: SparkSession, feed_dir: str, location: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Read a folder of the semicolon-separated air feed, with each record's valid days totalled."""
-    readings = read_csv(spark, feed_dir, SCHEMAS["air_readings"], ";", multiline=multiline)
+    records = read_csv(spark, feed_dir, SCHEMAS["air_readings"], ";")
+    readings = Warehouse(spark, location).admit("scan_readings_feed", records, settings.strict)
     return air.with_typed_keys(air.row_totals(readings)).select(
         "line_no",
         "provincia",

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from kerbwatt.operators.columns import named
-from kerbwatt.operators.ordering import with_row_numbers
+from kerbwatt.operators.ordering import with_surrogate_ids
 from kerbwatt.plans.silver.demography import INCOME
 from kerbwatt.plans.silver.fleet import HISTORY_COUNTS
 
@@ -39,18 +39,18 @@ _KEY_NAMES = {
 
 
 class Fact(NamedTuple):
-    """A fact before it has ids: its ``rows``, their ``order``, and the ``columns`` it shows."""
+    """A fact before it has ids: its ``rows``, the ``keys`` of a row, and the ``columns`` shown."""
 
     rows: DataFrame
-    order: Sequence[str]
+    keys: Sequence[str]
     id_column: str
     columns: Sequence[str]
 
     def numbered(self, only: Sequence[str] | None = None) -> DataFrame:
         """The ids and all columns, or ``only`` some, in which case no other is computed."""
         shown = self.columns if only is None else only
-        needed = self.rows.select(*dict.fromkeys([*self.order, *shown]))
-        return with_row_numbers(needed, self.order, self.id_column).select(self.id_column, *shown)
+        needed = self.rows.select(*dict.fromkeys([*self.keys, *shown]))
+        return with_surrogate_ids(needed, self.keys, self.id_column).select(self.id_column, *shown)
 
 
 def keyed(silver: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def mapped_fleet_history(fleet_history: DataFrame, geography: DataFrame) -> Data
 
 def fleet_history_fact(mapped_history: DataFrame) -> Fact:
     """One row per mapped zone, year and spelling of the zone's names."""
-    order = [ZONE, "anio", DISTRICT, "barrio", "distrito"]
+    keys = [ZONE, "anio", DISTRICT, "barrio", "distrito"]
     shown = [ZONE, DISTRICT, "anio", *HISTORY_COUNTS, *FLEET_SHARES]
-    return Fact(mapped_history, order, "id_fact_veh_hist", shown)
+    return Fact(mapped_history, keys, "id_fact_veh_hist", shown)
 
 
 def _monthly_fact(silver: DataFrame, key: str, measures: Iterable[str]) -> Fact:

@@ -88,30 +88,31 @@ class Gold:
         """Every indicator, or just ``measures``, for each zone and month of the scored year."""
         return wide.with_ids(self._join_sources(lambda: wide.numbered(self.zones()), measures))
 
-    def charger_fact(self, only: Sequence[str] | None = None) -> DataFrame:
+    def charger_fact(self) -> facts.Fact:
         """The charging sites."""
-        return facts.charger_fact(self.silver[silver.CHARGERS]).numbered(only)
+        return facts.charger_fact(self.silver[silver.CHARGERS])
 
-    def demography_fact(self, only: Sequence[str] | None = None) -> DataFrame:
+    def demography_fact(self) -> facts.Fact:
         """Income, ages and tenure per zone."""
-        demography, housing = self.silver[silver.DEMOGRAPHY], self.silver[silver.HOUSING]
-        return facts.demography_fact(demography, housing).numbered(only)
+        steps = [lambda: self.silver[silver.DEMOGRAPHY], lambda: self.silver[silver.HOUSING]]
+        return facts.demography_fact(*concurrently(self.spark, steps))
 
     def mapped_fleet_history(self) -> DataFrame:
         """The rows of the fleet-history fact without ids."""
-        return facts.mapped_fleet_history(self.silver[silver.FLEET_HISTORY], self.zones())
+        steps = [lambda: self.silver[silver.FLEET_HISTORY], self.zones]
+        return facts.mapped_fleet_history(*concurrently(self.spark, steps))
 
-    def fleet_history_fact(self, only: Sequence[str] | None = None) -> DataFrame:
+    def fleet_history_fact(self) -> facts.Fact:
         """The fleet per mapped zone and year."""
-        return facts.fleet_history_fact(self.mapped_fleet_history()).numbered(only)
+        return facts.fleet_history_fact(self.mapped_fleet_history())
 
-    def air_quality_fact(self, only: Sequence[str] | None = None) -> DataFrame:
+    def air_quality_fact(self) -> facts.Fact:
         """NO2 per zone and month."""
-        return facts.air_quality_fact(self.silver[silver.AIR_QUALITY]).numbered(only)
+        return facts.air_quality_fact(self.silver[silver.AIR_QUALITY])
 
-    def traffic_fact(self, only: Sequence[str] | None = None) -> DataFrame:
+    def traffic_fact(self) -> facts.Fact:
         """Traffic per zone and month."""
-        return facts.traffic_fact(self.silver[silver.TRAFFIC]).numbered(only)
+        return facts.traffic_fact(self.silver[silver.TRAFFIC])
 
     @cached_property
     def yearly_fleet(self) -> DataFrame:

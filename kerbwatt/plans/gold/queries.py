@@ -6,70 +6,61 @@ return it as stored. Values that break a key are stored beside it and logged, ne
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.plans.gold import star
 from kerbwatt.plans.gold.facts import MONTH, ZONE
 from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.plans.gold.payback import ranked_sql
-from kerbwatt.plans.gold.scoring import SCORE, SCORE_WITH_NO2, score_fact
+from kerbwatt.plans.gold.scoring import SCORE, SCORE_WITH_NO2
 from kerbwatt.settings import DEFAULTS, Settings
 from kerbwatt.sources.warehouse import Warehouse
 
 
-def _store(
-    table: star.StarTable, build: Callable[[Gold], DataFrame], gold: Gold, location: str | None
-) -> DataFrame:
-    return star.store_fact(gold, Warehouse(gold.spark, location), table, build)
+def _store(table: star.StarTable, gold: Gold, location: str | None) -> DataFrame:
+    return star.store_fact(gold, Warehouse(gold.spark, location), table)
 
 
 def fact_zone_month(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the wide fact: every indicator for each zone and month of the scored year."""
-    return _store(star.WIDE, Gold.wide_fact, Gold.open(spark, data_dir, settings), location)
+    return _store(star.WIDE, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_chargers(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the charging-site fact. Repeated and unmatched sites stay."""
-    gold = Gold.open(spark, data_dir, settings)
-    return _store(star.CHARGERS, Gold.charger_fact, gold, location)
+    return _store(star.CHARGERS, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_demography(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the per-zone fact of income, age structure and housing tenure."""
-    gold = Gold.open(spark, data_dir, settings)
-    return _store(star.DEMOGRAPHY, Gold.demography_fact, gold, location)
+    return _store(star.DEMOGRAPHY, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_fleet_history(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the yearly fleet fact, for the zones that are on the map."""
-    gold = Gold.open(spark, data_dir, settings)
-    return _store(star.FLEET_HISTORY, Gold.fleet_history_fact, gold, location)
+    return _store(star.FLEET_HISTORY, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_air_quality(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the monthly NO2 fact."""
-    gold = Gold.open(spark, data_dir, settings)
-    return _store(star.AIR_QUALITY, Gold.air_quality_fact, gold, location)
+    return _store(star.AIR_QUALITY, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_traffic(
     spark: SparkSession, data_dir: str, location: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the monthly traffic fact."""
-    gold = Gold.open(spark, data_dir, settings)
-    return _store(star.TRAFFIC, Gold.traffic_fact, gold, location)
+    return _store(star.TRAFFIC, Gold.open(spark, data_dir, settings), location)
 
 
 def fact_scores(
@@ -79,12 +70,7 @@ def fact_scores(
 
     Tables are replaced with their columns, so an older one without the NO2 score gains it.
     """
-    warehouse = Warehouse(spark, location)
-
-    def scores(gold: Gold) -> DataFrame:
-        return score_fact(warehouse.replace(star.WIDE.name, gold.wide_fact()), settings.weights)
-
-    return star.store_fact(Gold.open(spark, data_dir, settings), warehouse, star.SCORES, scores)
+    return _store(star.SCORES, Gold.open(spark, data_dir, settings), location)
 
 
 def fleet_forecast(

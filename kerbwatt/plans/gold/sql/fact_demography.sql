@@ -4,7 +4,7 @@ WITH people AS (
            avg(COLUMNS('^(.*)_de_(.*)')) AS "\1_\2"
     FROM silver_demography GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY fk_cod_bar, fk_cod_dis) AS id_fact_dem, people.*,
-       pct_alquiler_principal, pct_propiedad_principal, viv_total::DOUBLE AS viv_total,
+SELECT row_number() OVER (ORDER BY @bucket(fk_cod_bar), fk_cod_bar, fk_cod_dis) AS id_fact_dem,
+       people.*, pct_alquiler_principal, pct_propiedad_principal, viv_total::DOUBLE AS viv_total,
        viv_alquiler::DOUBLE AS viv_alquiler, viv_propiedad::DOUBLE AS viv_propiedad
 FROM people LEFT JOIN silver_housing ON cod_bar = fk_cod_bar

@@ -16,7 +16,7 @@ WITH spine AS (
            sum(COLUMNS('potencia_total_kw')), max(COLUMNS('potencia_max_kw'))
     FROM dim_chargers GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY cod_bar, id_tiempo) AS id_fact,
+SELECT row_number() OVER (ORDER BY @bucket(cod_bar), cod_bar, id_tiempo) AS id_fact,
        cod_bar AS fk_cod_bar, spine.cod_dis AS fk_cod_dis, id_tiempo AS fk_id_tiempo,
        spine.nombre_barrio, spine.nombre_distrito, 2025 AS anio, id_tiempo % 100 AS mes,
        no2_media_mes_barrio, no2_media_mes_barrio_weighted,

@@ -1,15 +1,21 @@
-"""The star schema: its tables and keys, and the job that stores, verifies and publishes it."""
+"""The star schema: its tables and keys, and the job that stores, verifies and publishes it.
+
+All facts are stored in the same buckets of zones, so they join and group by zone without a shuffle
+and one zone is read from one bucket. Those with a period have a folder for each, and the rows of a
+file are in the order of their ids.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatt.functions.aggregates import total
 from kerbwatt.operators.keys import ForeignKey, UniqueKey, offending_keys
 from kerbwatt.plans.gold.facts import FLEET_HISTORY_TABLE, MONTH, WIDE_TABLE, ZONE
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
@@ -17,8 +23,9 @@ from kerbwatt.plans.gold.layer import Gold
 from kerbwatt.plans.gold.payback import payback_sql, ranked_sql
 from kerbwatt.plans.gold.scoring import SCORE, score_fact, scorecard_sql
 from kerbwatt.plans.silver import layer as silver
-from kerbwatt.runtime import concurrently, materialize
+from kerbwatt.runtime import concurrently, materialize, once
 from kerbwatt.settings import Settings
+from kerbwatt.sources.layout import Layout
 from kerbwatt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,6 +48,11 @@ class StarTable(NamedTuple):
     links: tuple[str, ...] = ()
     grain: tuple[str, ...] = ()
 
+    def layout(self, buckets: int) -> Layout:
+        """How a fact is stored. Only the sites can be many in one zone."""
+        periods = [name for name in (MONTH, "anio") if name in self.links + self.grain]
+        return Layout(periods, [self.primary_key], ZONE, buckets, skewed=self == CHARGERS)
+
 
 GEOGRAPHY = StarTable(silver.GEOGRAPHY, "dim_geography", "cod_bar")
 CALENDAR = StarTable(silver.CALENDAR, "dim_calendar", "id_tiempo")
@@ -76,6 +88,10 @@ VIOLATIONS = "key_violations"
 
 DIMENSION_OF = {ZONE: GEOGRAPHY, MONTH: CALENDAR}
 
+# A bucket's file of one month of the wide fact then has about 100 MB.
+ZONES_PER_BUCKET = 500_000
+MIN_BUCKETS = 4
+
 _SUBJECTS = {
     CHARGERS: Gold.charger_fact,
     DEMOGRAPHY: Gold.demography_fact,
@@ -116,88 +132,109 @@ def _dimension_keys(gold: Gold, dimension: StarTable) -> DataFrame:
     return gold.silver[dimension.name].select(dimension.primary_key)
 
 
-def key_columns(city: silver.Silver) -> dict[StarTable, DataFrame]:
-    """The star for auditing: as stored in a warehouse, or else just its keys, from raw tables."""
+def key_columns(city: silver.Silver, ids: bool = True) -> dict[StarTable, DataFrame]:
+    """The star for auditing: as stored in a warehouse, or else just its keys, from raw tables.
+
+    Without ``ids`` the facts are not numbered, and have only their links to the dimensions.
+    """
     if city.is_warehouse:
         return {table: city[table.name] for table in TABLES}
     gold = Gold(city.spark, city, city.settings)
+
+    def subject(table: StarTable) -> DataFrame:
+        fact = _SUBJECTS[table](gold)
+        if ids:
+            return fact.numbered(list(dict.fromkeys(table.links + table.grain)))
+        return materialize(fact.rows.select(*table.links))
+
     steps = {
         **{table: partial(_dimension_keys, gold, table) for table in DIMENSION_OF.values()},
-        WIDE: lambda: gold.wide_fact(measures=()),
-        **{
-            table: partial(build, gold, list(dict.fromkeys(table.links + table.grain)))
-            for table, build in _SUBJECTS.items()
-        },
+        WIDE: partial(gold.wide_fact if ids else gold.zone_months, measures=()),
+        **{table: partial(subject, table) for table in _SUBJECTS},
     }
     tables = dict(zip(steps, concurrently(city.spark, steps.values())))
     # Scoring adds columns to the rows of the wide fact, and changes none of its keys.
     return tables | {SCORES: tables[WIDE]}
 
 
-def _store_facts(gold: Gold, warehouse: Warehouse) -> dict[StarTable, DataFrame]:
-    """Replace all facts. Return the keyed ones as stored, together with both dimensions."""
+def zone_buckets(zones: int) -> int:
+    """How many buckets the facts get: a power of two, so it seldom changes as the city grows."""
+    return max(MIN_BUCKETS, 1 << (zones // ZONES_PER_BUCKET).bit_length())
 
-    def subject(table: StarTable) -> dict[StarTable, DataFrame]:
-        stored = warehouse.replace(table.name, _SUBJECTS[table](gold))
-        if table == FLEET_HISTORY:
-            warehouse.replace(FORECAST, fleet_forecast(yearly_fleet(stored), gold.settings))
-        return {table: stored}
 
-    def wide_and_scores() -> dict[StarTable, DataFrame]:
-        wide = warehouse.replace(WIDE.name, gold.wide_fact())
-        scores = score_fact(wide, gold.settings.weights)
-        return {WIDE: wide, SCORES: warehouse.replace(SCORES.name, scores)}
+class _FactLoad:
+    """Stores facts in a draft. Each is built and stored once, when it is first asked for."""
 
-    steps = [
-        lambda: {table: gold.silver[table.name] for table in DIMENSION_OF.values()},
-        wide_and_scores,
-        *(partial(subject, table) for table in _SUBJECTS),
-    ]
-    return dict(entry for built in concurrently(gold.spark, steps) for entry in built.items())
+    def __init__(self, gold: Gold, draft: Warehouse) -> None:
+        self.gold = gold
+        self.draft = draft
+        self.buckets = once(lambda: zone_buckets(gold.zones().count()))
+        self.stored = {table: once(partial(self._store, table)) for table in TABLES}
+
+    def _rows(self, table: StarTable) -> DataFrame:
+        if table == SCORES:
+            return score_fact(self.stored[WIDE](), self.gold.settings.weights)
+        return self.gold.wide_fact() if table == WIDE else _SUBJECTS[table](self.gold).numbered()
+
+    def _store(self, table: StarTable) -> DataFrame:
+        if table in DIMENSION_OF.values():
+            return _dimension_keys(self.gold, table)
+        rows, buckets = concurrently(self.gold.spark, [partial(self._rows, table), self.buckets])
+        return self.draft.replace(table.name, rows, table.layout(buckets))
+
+    def store(self, tables: Collection[StarTable]) -> dict[StarTable, DataFrame]:
+        """These facts as stored and, of dimensions, their keys."""
+        return dict(zip(tables, concurrently(self.gold.spark, map(self.stored.get, tables))))
+
+    def store_views(self) -> None:
+        """Store the forecast, and define the views once the facts under them are stored."""
+        forecast = fleet_forecast(yearly_fleet(self.stored[FLEET_HISTORY]()), self.gold.settings)
+        self.draft.replace(FORECAST, forecast, Layout((), [ZONE], ZONE, self.buckets()))
+        self.stored[SCORES]()
+        publish_views(self.draft, self.gold.settings)
 
 
 def verify_keys(
     warehouse: Warehouse, tables: Mapping[StarTable, DataFrame], name: str = VIOLATIONS
 ) -> None:
     """Store the values that break a key as table ``name`` and log them. No row is removed."""
-    stored = warehouse.replace(name, violations(tables))
-    summary = stored.groupBy("table_name", "key_name").agg(F.count(F.lit(1)), F.sum("row_count"))
-    for table, key, values, rows in sorted(summary.collect()):
-        log.warning("%s: %d values in %d rows break key %s, see %s", table, values, rows, key, name)
-
-
-def store_fact(
-    gold: Gold, warehouse: Warehouse, table: StarTable, build: Callable[[Gold], DataFrame]
-) -> DataFrame:
-    """Replace a single fact by ``build(gold)``, verify its keys and return it as stored."""
-    dimensions = [DIMENSION_OF[link] for link in table.links]
-    stored, *keys = concurrently(
-        gold.spark,
-        [
-            lambda: warehouse.replace(table.name, build(gold)),
-            *(partial(_dimension_keys, gold, dimension) for dimension in dimensions),
-        ],
-    )
-    tables = {table: stored, **dict(zip(dimensions, keys))}
-    verify_keys(warehouse, tables, f"{VIOLATIONS}_{table.name}")
-    return stored
+    keys = [f"{table}.{key}" for table, key, *_ in unique_keys(tables) + foreign_keys(tables)]
+    key = "concat(table_name, '.', key_name)"
+    broken = {each: total("row_count", where=F.expr(f"{key} = '{each}'")) for each in keys}
+    warehouse.replace(name, violations(tables), measures=broken)
+    for each in keys:
+        if rows := warehouse.figures(name)[each]:
+            log.warning("%d rows break key %s, see %s", rows, each, name)
+
+
+def store_fact(gold: Gold, warehouse: Warehouse, table: StarTable) -> DataFrame:
+    """Replace a single fact, verify its keys and return it as stored.
+
+    The scores use the ids of the wide fact, so that is replaced together with them.
+    """
+    with warehouse.release() as draft:
+        tables = _FactLoad(gold, draft).store([table, *map(DIMENSION_OF.get, table.links)])
+        verify_keys(draft, tables, f"{VIOLATIONS}_{table.name}")
+    return tables[table]
 
 
 def publish_views(warehouse: Warehouse, settings: Settings) -> None:
     """Replace the scorecard and payback views over the stored facts."""
+    # Spark joins by buckets only if the zone is the sole equality, so the months are subtracted.
     scored_months = f"""(
         SELECT wide.* EXCEPT ({SCORE}), scores.{SCORE}
-        FROM {warehouse.qualified(WIDE.name)} AS wide
-        JOIN {warehouse.qualified(SCORES.name)} AS scores ON scores.id_fact = wide.id_fact
+        FROM {{{WIDE.name}}} AS wide JOIN {{{SCORES.name}}} AS scores
+        ON scores.{ZONE} = wide.{ZONE} AND scores.{MONTH} - wide.{MONTH} = 0
     )"""
-    scorecard, forecast = map(warehouse.qualified, (SCORECARD_VIEW, FORECAST))
+    scorecard, forecast = f"{{{SCORECARD_VIEW}}}", f"{{{FORECAST}}}"
     payback = payback_sql(scorecard, forecast, settings.horizon_year, [settings.economics])
-    warehouse.publish_view(SCORECARD_VIEW, scorecard_sql(scored_months))
-    warehouse.publish_view(PAYBACK_VIEW, ranked_sql(f"({payback})"))
+    with warehouse.release() as draft:
+        draft.publish_view(SCORECARD_VIEW, scorecard_sql(scored_months))
+        draft.publish_view(PAYBACK_VIEW, ranked_sql(f"({payback})"))
 
 
-def store_star(gold: Gold, warehouse: Warehouse, *reports: Callable[[], None]) -> None:
-    """Replace all facts; then, side by side, publish the views, verify the keys and report."""
-    tables = _store_facts(gold, warehouse)
-    publish = partial(publish_views, warehouse, gold.settings)
-    concurrently(warehouse.spark, [publish, partial(verify_keys, warehouse, tables), *reports])
+def store_star(gold: Gold, warehouse: Warehouse) -> None:
+    """Replace all facts, the forecast and both views in one release, after verifying the keys."""
+    with warehouse.release() as draft:
+        load = _FactLoad(gold, draft)
+        concurrently(gold.spark, [load.store_views, lambda: verify_keys(draft, load.store(TABLES))])

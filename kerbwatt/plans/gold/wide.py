@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.functions.periods import period_key
 from kerbwatt.operators.columns import named, stack
-from kerbwatt.operators.ordering import with_row_numbers
+from kerbwatt.operators.ordering import with_surrogate_ids
 from kerbwatt.plans.gold import facts
 from kerbwatt.plans.gold.facts import DISTRICT, MONTH, ZONE, ZONE_NAMES, keyed
 from kerbwatt.plans.silver import layer as silver
@@ -83,7 +83,7 @@ def zones(geography: DataFrame) -> DataFrame:
 
 def numbered(spine: DataFrame) -> DataFrame:
     """:func:`zones` prepared for :func:`with_ids`; that is a twelfth of numbering all months."""
-    return with_row_numbers(spine, [ZONE], "id_fact")
+    return with_surrogate_ids(spine, [ZONE], "id_fact")
 
 
 def zone_months(

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatt.operators.expectations import Expectations
 from kerbwatt.operators.screening import Audit, Screened
 from kerbwatt.plans.silver import air, chargers, demography, fleet, housing, traffic
 from kerbwatt.plans.silver.geography import zone_dimension
 from kerbwatt.plans.silver.months import month_dimension
 from kerbwatt.plans.silver.sections import section_bridge
-from kerbwatt.runtime import concurrently, materialize, once, spread
+from kerbwatt.runtime import concurrently, literal_table, materialize, once, spread
 from kerbwatt.settings import DEFAULTS, Settings
-from kerbwatt.sources.paths import glob
+from kerbwatt.sources.layout import Layout
 from kerbwatt.sources.raw import RawTables
-from kerbwatt.sources.warehouse import Layout, Warehouse
+from kerbwatt.sources.warehouse import Warehouse
 
 GEOGRAPHY = "dim_geografia"
 CALENDAR = "dim_tiempo"
@@ -34,12 +35,19 @@ class Silver:
     """The silver tables of a folder of raw tables, as lazy plans.
 
     The folder may also be a warehouse that a full refresh has loaded. Tables asked for by name
-    are then read as stored, which spares analyses the cleaning.
+    are then read as stored, all from one release, which spares analyses the cleaning. Raw tables
+    that are ``given`` stand in for the folder's own.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        given: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, given)
         self.settings = settings
         self._register_totals = self._sum_register
         self._shared_totals = once(lambda: materialize(self._sum_register()))
@@ -47,18 +55,17 @@ class Silver:
     def __getitem__(self, name: str) -> DataFrame:
         """The accepted rows of a table, by its stored name. A strict run audits them first."""
         if self.is_warehouse:
-            return self.spark.read.parquet(f"{self.raw.folder}/{name}")
+            return self.raw.stored[name]
         return self.audit(name).rows if self.settings.strict else TABLES[name].build(self).rows
 
     @cached_property
     def is_warehouse(self) -> bool:
         """Whether the folder holds loaded tables, facts included, instead of raw ones."""
-        has_raw_tables = glob(self.spark, self.raw.path("*"))
-        return not has_raw_tables and bool(glob(self.spark, f"{self.raw.folder}/{GEOGRAPHY}"))
+        return not self.raw.exist() and GEOGRAPHY in self.raw.stored
 
     def has_stored(self, name: str) -> bool:
         """Whether the folder is a warehouse that holds this table."""
-        return self.is_warehouse and bool(glob(self.spark, f"{self.raw.folder}/{name}"))
+        return self.is_warehouse and name in self.raw.stored
 
     def expect(self, names: Collection[str]) -> None:
         """Announce the tables of a run. If both fleet tables are among them, they share a scan."""
@@ -156,39 +163,80 @@ class Silver:
             audit.raise_if_quarantined(name)
         return audit
 
-    def store(self, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Replace the named tables and their quarantine tables, and return them as stored.
+    def loads(self, draft: Warehouse, names: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+        """For each name, a step that stores the table and its findings once, and returns the table.
 
-        Planning a table checks its inputs, so nothing is written until all inputs have been found
-        and all tables have passed their audit.
+        A strict run audits all the tables here, before any is written. A step raises an error if
+        more rows fail an expectation than the settings tolerate, so the draft is not published.
         """
+        tolerances = self.settings.tolerances
+        known = {rule for table in TABLES.values() for rule in table.expectations.rules}
+        if unknown := sorted(tolerances.keys() - known):
+            raise ValueError(f"there are no expectations {unknown}, only {sorted(known)}")
         self.expect(names)
-        audits = concurrently(self.spark, [partial(self.audit, name) for name in names])
-        tables, findings = [], []
-        for name, audit in zip(names, audits):
-            tables.append(partial(warehouse.replace, name, audit.rows, TABLES[name].layout))
-            findings.append(partial(warehouse.keep_findings, name, audit))
-        return dict(zip(names, concurrently(self.spark, [*tables, *findings])))
+        audits = {name: once(partial(self.audit, name)) for name in names}
+        if self.settings.strict:
+            concurrently(self.spark, audits.values())
+
+        def load(name: str) -> DataFrame:
+            table = TABLES[name]
+            stored = draft.load(name, audits[name](), table.layout, table.expectations.measures())
+            table.expectations.enforce(name, draft.figures(name), tolerances)
+            return stored
+
+        return {name: once(partial(load, name)) for name in names}
+
+    def store(self, warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Replace the named tables and their findings in one release, and return the tables."""
+        with warehouse.release() as draft:
+            return dict(zip(names, concurrently(self.spark, self.loads(draft, names).values())))
 
 
 @dataclass(frozen=True)
 class SilverTable:
-    """How a table is built, and how it is laid out in storage."""
+    """How a table is built, what is expected of its rows, and how it is laid out in storage."""
 
     build: Callable[[Silver], Screened]
+    expectations: Expectations = Expectations()
     layout: Layout = Layout()
 
 
 _BY_YEAR_AND_ZONE = Layout(folders=("ejercicio",), order=("cod_barrio",))
+_PLAUSIBLE_FLEET = Expectations(part_of_fleet="vehiculos_eco_cero BETWEEN 0 AND total_vehiculos")
 
 TABLES = {
-    GEOGRAPHY: SilverTable(Silver.geography),
+    GEOGRAPHY: SilverTable(Silver.geography, Expectations(has_area="area_m2 > 0")),
     CALENDAR: SilverTable(Silver.calendar),
-    CHARGERS: SilverTable(Silver.chargers, Layout(order=("cod_bar", "row_id"))),
-    FLEET: SilverTable(Silver.fleet, _BY_YEAR_AND_ZONE),
-    FLEET_HISTORY: SilverTable(Silver.fleet_history, _BY_YEAR_AND_ZONE),
-    HOUSING: SilverTable(Silver.housing),
-    DEMOGRAPHY: SilverTable(Silver.demography),
-    AIR_QUALITY: SilverTable(Silver.air_quality),
-    TRAFFIC: SilverTable(Silver.traffic),
+    CHARGERS: SilverTable(
+        Silver.chargers,
+        Expectations(zone_matched="cod_bar IS NOT NULL", has_power="potencia_total_kw > 0"),
+        Layout(order=("cod_bar", "row_id")),
+    ),
+    FLEET: SilverTable(Silver.fleet, _PLAUSIBLE_FLEET, _BY_YEAR_AND_ZONE),
+    FLEET_HISTORY: SilverTable(Silver.fleet_history, _PLAUSIBLE_FLEET, _BY_YEAR_AND_ZONE),
+    HOUSING: SilverTable(
+        Silver.housing,
+        Expectations(
+            homes_add_up="viv_principal = try_subtract(viv_total, viv_no_principal)",
+            shares_add_up="abs(pct_suma_principal - 1) <= 1e-6",
+        ),
+    ),
+    DEMOGRAPHY: SilverTable(Silver.demography, Expectations(has_income="media > 0")),
+    AIR_QUALITY: SilverTable(
+        Silver.air_quality,
+        Expectations(real_month="mes BETWEEN 1 AND 12", real_no2="no2_media_mes_barrio >= 0"),
+    ),
+    TRAFFIC: SilverTable(Silver.traffic, Expectations(has_traffic="trafico_medio_laborable > 0")),
 }
+
+
+def expectation_report(warehouse: Warehouse) -> DataFrame:
+    """Per stored table and expectation, its rows and those that failed, as recorded by the load."""
+    stored = {name: warehouse.figures(name) for name in TABLES if name in warehouse.contents.tables}
+    outcomes = [
+        (name, rule, figures["rows"], figures.get(rule))
+        for name, figures in stored.items()
+        for rule in TABLES[name].expectations.rules
+    ]
+    schema = "table_name string, expectation string, row_count bigint, failing_rows bigint"
+    return literal_table(warehouse.spark, outcomes, schema)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -26,6 +30,37 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The path in a folder that sorts last of those whose names match a glob pattern."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    matches = file_system.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_whole(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that readers see complete or not at all. It must not exist yet."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"another job has written {location}")
+
+
 def has_files(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and holds a file, at any depth."""
     file_system, path = _resolve(spark, folder)

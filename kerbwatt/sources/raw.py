@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from kerbwatt.functions.numbers import integer
 from kerbwatt.operators.columns import require_columns
 from kerbwatt.runtime import concurrently, once
+from kerbwatt.sources.paths import last_match
+from kerbwatt.sources.warehouse import Warehouse
+
+RAW_NAMESPACE = "kerbwatt_raw"
 
 DAY_VALUES = tuple(f"d{day:02}" for day in range(1, 32))
 DAY_FLAGS = tuple(f"v{day:02}" for day in range(1, 32))
@@ -82,21 +87,38 @@ def required_columns(table: str) -> list[str]:
 
 
 class RawTables:
-    """A folder that holds each raw table as ``<name>.parquet``."""
+    """A folder in which each raw table was landed, or lies as ``<name>.parquet``.
+
+    Tables that are ``given`` stand in for the folder's own.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.stored = Warehouse(spark, folder)
+        self._given = given or {}
         self._tables = {name: once(partial(self._open, name)) for name in SCHEMAS}
 
+    def exist(self) -> bool:
+        """Whether the folder holds any raw table."""
+        landed = SCHEMAS.keys() & self.stored.contents.tables.keys()
+        return bool(landed or last_match(self.spark, self.folder, "*.parquet"))
+
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+        is_landed = table in self.stored.contents.tables
+        return self.stored.path(table) if is_landed else f"{self.folder}/{table}.parquet"
 
     def _open(self, table: str) -> DataFrame:
-        stored = self.spark.read.parquet(self.path(table))
-        require_columns(stored.columns, required_columns(table), self.path(table))
-        return stored.to(SCHEMAS[table])
+        path = self.path(table)
+        rows = self._given[table] if table in self._given else self.spark.read.parquet(path)
+        require_columns(rows.columns, required_columns(table), path)
+        # A feed that was landed as it came has its line numbers as text.
+        spelt = (name for name, kind in rows.dtypes if kind == "string")
+        numbers = {name: integer(name) for name in spelt if _TYPES.get(name) == LongType()}
+        return (rows.withColumns(numbers) if numbers else rows).to(SCHEMAS[table])
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table under its declared schema. Its files are listed only the first time.

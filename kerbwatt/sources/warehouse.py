@@ -1,61 +1,81 @@
-"""Where results are stored: Parquet folders, registered as tables of one catalog namespace."""
+"""Where results are stored: Parquet tables and views over them, replaced by whole releases.
+
+A table is never overwritten. Each version is written to a new folder, and a job's tables come into
+force together when it records its release. Wherever a job stops, readers keep finding the release
+before it. A location has one writer at a time.
+
+In the catalog, ``<namespace>.<name>`` is a view of the table's version in ``<namespace>_versions``.
+A catalog changes one name at a time, so SQL that must not mix two releases in the moment of a
+switch should read a published view, or take its tables from one :class:`Warehouse`.
+"""
 
 from __future__ import annotations
 
+import copy
+import hashlib
 import logging
-from dataclasses import dataclass
+import re
+import threading
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from kerbwatt.operators.columns import nullify_non_finite
-from kerbwatt.operators.screening import Audit, Screened, describe_findings
-from kerbwatt.runtime import scratch_location
-from kerbwatt.sources.paths import absolute, glob, replaceable
+from kerbwatt.functions.aggregates import tally
+from kerbwatt.functions.text import quoted
+from kerbwatt.operators.columns import named, nullify_non_finite
+from kerbwatt.operators.screening import Audit, Screened
+from kerbwatt.runtime import concurrently, once, scratch_location
+from kerbwatt.sources.layout import Layout
+from kerbwatt.sources.paths import absolute, exists, glob
+from kerbwatt.sources.releases import Release, StoredTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "kerbwatt"
 
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is arranged so that lookups skip most of it.
-
-    Attributes:
-        folders: Columns with few values, each of which gets a folder of its own.
-        order: Columns by which rows are sorted across files. Every file and row group then covers
-            a narrow range, which Parquet's statistics expose. Ending with a unique column lets a
-            hot value span several files.
-    """
-
-    folders: tuple[str, ...] = ()
-    order: tuple[str, ...] = ()
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows in the order in which they are to be written."""
-        keys = (*self.folders, *self.order)
-        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+_publishing = threading.Lock()
 
 
 class Warehouse:
-    """Tables at ``<location>/<name>`` that SQL can address as ``<namespace>.<name>``.
+    """The tables and views of a location, as of the release that was in force when it was opened.
 
-    Without a location it is a scratch warehouse, with a fresh folder under
-    ``spark.checkpoint.dir`` and a namespace of its own, so a trial run replaces nothing.
+    ``release`` opens an earlier one instead. Plain Parquet folders ``<location>/<name>`` are read
+    too, until a release replaces them. Without a location it is a scratch warehouse, with a fresh
+    folder under ``spark.checkpoint.dir`` and a namespace of its own, so a trial replaces nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, namespace: str | None = None
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        namespace: str | None = None,
+        release: int | None = None,
     ) -> None:
         self.spark = spark
         self.location = absolute(spark, location) if location else scratch_location(spark)
         self.namespace = namespace or (
             DEFAULT_NAMESPACE if location else f"{DEFAULT_NAMESPACE}_scratch_{self.location[-12:]}"
         )
-        spark.sql(
-            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": self.namespace, "location": self.location},
-        )
+        self._published = Release.read(spark, self.location, release) if location else Release()
+        self._changes: Release | None = None
+        self._catalogued: set[str] = set()
+        self._versions = once(self._create_namespaces)
+
+    @property
+    def contents(self) -> Release:
+        """What the warehouse holds, including the changes of a release that is being drafted."""
+        return self._published.followed_by(self._changes) if self._changes else self._published
+
+    def __contains__(self, name: str) -> bool:
+        listed = name in self.contents.tables or name in self.contents.views
+        return listed or exists(self.spark, self.path(name))
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view."""
@@ -63,41 +83,191 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The folder of a table."""
-        return f"{self.location}/{name}"
+        table = self.contents.tables.get(name)
+        return f"{self.location}/{table.folder if table else name}"
+
+    def figures(self, name: str) -> Mapping[str, int]:
+        """A table's ``rows``, and whatever else was measured while it was written."""
+        return self.contents.tables[name].figures
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table straight from its folder, whether or not this session's catalog knows it."""
-        return self.spark.read.parquet(self.path(name))
+        """Whatever a table's folder holds now, read without the catalog and its buckets."""
+        table = self.contents.tables.get(name)
+        if table is None:
+            return self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.schema(table.fields).parquet(self.path(name))
+        return stored.selectExpr(*map(quoted, table.fields.names))
 
     def by_name(self, name: str) -> DataFrame:
-        """A table or view as SQL sees it."""
-        return self.spark.table(self.qualified(name))
+        """A table or view as SQL sees it, buckets included, in any session."""
+        return self.spark.sql(self._query(name))
+
+    def _create_namespaces(self) -> str:
+        for name in (self.namespace, f"{self.namespace}_versions"):
+            self.spark.sql(
+                "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                {"name": name, "location": self.location},
+            )
+        return name
+
+    def _version_name(self, name: str, folder: str) -> str:
+        digest = hashlib.sha256(f"{self.location}/{folder}".encode()).hexdigest()
+        return f"{self._versions()}.{name}_{digest[:16]}"
+
+    def _catalogued_version(self, name: str, table: StoredTable) -> str:
+        version = self._version_name(name, table.folder)
+        if version not in self._catalogued:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {version} ({table.fields.toDDL()}) USING parquet "
+                f"{table.layout.clauses()} LOCATION :folder",
+                {"folder": self.path(name)},
+            )
+            if table.layout.folders:
+                self.spark.catalog.recoverPartitions(version)
+            self._catalogued.add(version)
+        return version
+
+    def _query(self, name: str) -> str:
+        """SQL for a table or view that names only versions, and so never changes its answer."""
+        if view := self.contents.views.get(name):
+            resolved = re.sub(r"\{(\w+)\}", lambda other: f"({self._query(other[1])})", view)
+            return f"({resolved})"
+        if table := self.contents.tables.get(name):
+            columns = ", ".join(map(quoted, table.fields.names))
+            return f"SELECT {columns} FROM {self._catalogued_version(name, table)}"
+        if name not in self:
+            raise FileNotFoundError(f"no {name} has been published at {self.location}")
+        return f"SELECT * FROM parquet.{quoted(self.path(name))}"
+
+    @contextmanager
+    def release(self) -> Iterator[Self]:
+        """A draft whose changes are published together if the block ends well, and else never.
+
+        The draft reads its own changes. A release inside another is part of that one.
+        """
+        if self._changes is not None:
+            yield self
+            return
+        draft = copy.copy(self)
+        draft._changes = changes = Release()
+        yield draft
+        if changes.tables or changes.views:
+            with _publishing:
+                self._publish(Release.read(self.spark, self.location).followed_by(changes))
+                self.register([*changes.tables, *self.contents.views])
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def _publish(self, release: Release) -> None:
+        release.write(self.spark, self.location)
+        self._published = release
+        log.info("release %d of %s is published", release.number, self.location)
+
+    def restore(self, number: int) -> None:
+        """Publish the contents of an earlier release anew. No data is copied."""
+        earlier = Release.read(self.spark, self.location, number)
+        folders = (f"{self.location}/{table.folder}" for table in earlier.tables.values())
+        if lost := [folder for folder in folders if not exists(self.spark, folder)]:
+            raise FileNotFoundError(f"release {number} needs the removed folders {lost}")
+        with _publishing:
+            latest = Release.read(self.spark, self.location)
+            self._publish(replace(earlier, number=latest.number + 1))
+            self.register()
+
+    def register(self, names: Iterable[str] | None = None) -> None:
+        """Point the catalog's names at this release. Views also get their bare name in the session.
+
+        Publishing does this itself; call it in a session that has a catalog of its own.
+        """
+
+        def point(name: str) -> None:
+            statement = f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {self._query(name)}"
+            try:
+                self.spark.sql(statement)
+            except AnalysisException:
+                if not self._forget_external_table(self.qualified(name)):
+                    raise
+                self.spark.sql(statement)
+            if name in self.contents.views:
+                self.spark.table(self.qualified(name)).createOrReplaceTempView(name)
+
+        names = names or [*self.contents.tables, *self.contents.views]
+        concurrently(self.spark, [partial(point, name) for name in names])
+
+    def _forget_external_table(self, name: str) -> bool:
+        """Free a name that a plain folder was registered under. Its files stay."""
+        catalog = self.spark.catalog
+        is_external = catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL"
+        if is_external:
+            self.spark.sql(f"DROP TABLE {name}")
+        return is_external
+
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` releases needs, those of failed loads too.
+
+        Nothing here deletes them. That is safe to do while no load is running.
+        """
+        latest = Release.read(self.spark, self.location).number
+        numbers = range(latest, max(latest - max(keep, 1), 0), -1)
+        kept = (Release.read(self.spark, self.location, number) for number in numbers)
+        needed = tuple(table.folder for release in kept for table in release.tables.values())
+        folders = glob(self.spark, f"{self.location}/tables/*/*")
+        return [folder for folder in folders if not folder.endswith(needed)]
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = Layout(),
+        measures: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
         """Replace a table whole, rows and columns, and return it as stored.
 
-        NaN and infinite measures are stored as null.
+        NaN and infinite measures are stored as null. The tasks that write the rows also count them
+        and work out ``measures``: aggregates that give a count or a map of counts, for
+        :meth:`figures`. The table is never read back for those.
         """
-        layout.arrange(nullify_non_finite(rows)).write.saveAsTable(
-            self.qualified(name),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=list(layout.folders) or None,
-            partitionOverwriteMode="static",
-            path=replaceable(self.spark, self.path(name)),
-        )
-        if not layout.folders:
-            return self.by_name(name)
-        if not glob(self.spark, f"{self.path(name)}/*=*"):
-            # No rows means no folders, and so no file to tell a later reader the columns.
-            rows.limit(0).write.parquet(self.path(name), mode="append")
-        return self.by_name(name).select(*rows.columns)
+        folder, observation = f"tables/{name}/{uuid.uuid4().hex}", Observation()
+        version = self._version_name(name, folder)
+        aggregates = named({"rows": F.count(F.lit(1)), **(measures or {})})
+        dealt = layout.deal(nullify_non_finite(rows)).observe(observation, *aggregates)
+        layout.writer(dealt).saveAsTable(version, path=f"{self.location}/{folder}")
+        self._catalogued.add(version)
+
+        figures = {}
+        for measure, value in observation.get.items():
+            figures |= value if isinstance(value, dict) else {measure: value}
+        log.info("%s holds %d rows", self.qualified(name), figures["rows"])
+        table = StoredTable(folder, rows.schema.toNullable().jsonValue(), layout, figures)
+        with self.release() as draft:
+            draft._changes.tables[name] = table
+        return self.by_name(name)
+
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Replace a view. Its query refers to tables and views of the warehouse as ``{name}``."""
+        with self.release() as draft:
+            draft._changes.views[name] = query
+            return draft.by_name(name)
 
     def keep_findings(self, name: str, audit: Audit) -> None:
-        """Replace ``quarantine_<name>`` by a job's findings, and log how many there are."""
-        if audit.findings is not None:
-            for line in describe_findings(self.replace(f"quarantine_{name}", audit.findings)):
-                log.warning("%s: %s", name, line)
+        """Replace ``quarantine_<name>`` by a job's findings, and log how many have each reason."""
+        if audit.findings is None:
+            return
+        table, kind = f"quarantine_{name}", F.expr("concat(action, ' (', reason, ')')")
+        self.replace(table, audit.findings, measures={"reasons": tally(kind)})
+        for reason, count in sorted(self.figures(table).items()):
+            if reason != "rows":
+                log.warning("%s: %d %s, see %s", name, count, reason, table)
+
+    def load(
+        self,
+        name: str,
+        audit: Audit,
+        layout: Layout = Layout(),
+        measures: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Replace a table and its findings together, and return the table as stored."""
+        with self.release() as draft:
+            write = partial(draft.replace, name, audit.rows, layout, measures)
+            return concurrently(self.spark, [write, partial(draft.keep_findings, name, audit)])[0]
 
     def admit(self, name: str, screened: Screened, strict: bool) -> DataFrame:
         """A job's accepted rows, after keeping its findings or, if strict, stopping at them."""
@@ -106,10 +276,3 @@ class Warehouse:
             audit.raise_if_quarantined(name)
         self.keep_findings(name, audit)
         return audit.rows
-
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Replace a view in the namespace. This session can also use it by its bare name."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        view = self.by_name(name)
-        view.createOrReplaceTempView(name)
-        return view

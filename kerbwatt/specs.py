@@ -43,6 +43,7 @@ _SNIPPETS = {
     "site_id": "nullif(@trimmed(string_split($, '_')[1]), '')",
     "street": r"nullif(regexp_replace(trim(split_part(@basic($), ',', 1)), '\AC/ ', 'CALLE '), '')",
     "house": r"try_cast(regexp_extract(@basic($), '\A[^,]*, *([0-9]+)', 1) AS BIGINT)",
+    "bucket": "($ % 4093 + 4093) % 4093",
     "exact": "($)::DECIMAL(38, 9)",
 }
 

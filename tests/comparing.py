@@ -1,5 +1,6 @@
 """Comparing Spark results with their SQL specifications, and reading query plans."""
 
+import json
 import math
 from functools import cache
 from pathlib import Path
@@ -13,9 +14,12 @@ from kerbwatt.sources.raw import SCHEMAS
 
 def run_sql(statement, data_dir):
     """A DuckDB statement's result over a folder of raw tables."""
+    releases = sorted(Path(data_dir).glob("releases/*.json"))
+    landed = json.loads(releases[-1].read_text())["tables"] if releases else {}
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+            folder = landed[table]["folder"] if table in landed else f"{table}.parquet"
+            path = Path(data_dir, folder)
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
         return pa.table(connection.sql(statement))
@@ -67,3 +71,15 @@ def executed_plan(result):
     """The physical plan that Spark ended up using for a DataFrame."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def final_plan(result):
+    """:func:`executed_plan` without the plan that adaptive execution started from."""
+    return executed_plan(result).split("\n+- == Initial Plan ==")[0]
+
+
+def scanned_rows(result):
+    """How many rows the scans of a DataFrame gave. Adaptive execution must be off."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

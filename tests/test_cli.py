@@ -9,6 +9,7 @@ from kerbwatt import cli
 from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.settings import SectionPatch, Settings
 from kerbwatt.sources.database import Database
+from kerbwatt.sources.warehouse import Warehouse
 from tests.comparing import assert_meets_spec, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,7 +35,7 @@ def test_run_passes_on_settings_and_parameters(spark, small_city, tmp_path):
 def test_run_stores_at_the_location_with_todays_date(spark, small_city, tmp_path):
     started = date.today()
     cli.main(["run", "silver_traffic", small_city, "--location", str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path / "silver_trafico_barrio_mes_m40"))
+    stored = Warehouse(spark, str(tmp_path))["silver_trafico_barrio_mes_m40"]
     assert started <= stored.first().fecha_carga <= date.today()
 
 
@@ -55,6 +56,19 @@ def test_a_loaded_warehouse_can_be_queried_and_published(spark, small_city, tmp_
         assert_meets_spec(database.read(spark, table, key), spec, small_city)
 
 
+def test_feeds_are_landed_shown_and_taken_back(tmp_path_factory, capsys):
+    published, raw = tmp_path_factory.mktemp("feeds"), str(tmp_path_factory.mktemp("raw"))
+    for zone in ("Sol", "Luna"):
+        (published / "padron_2025.csv").write_text(f"BARRIO\n{zone}\n")
+        cli.main(["land-feeds", str(published), raw])
+    cli.main(["release", raw, "--restore", "1"])
+    assert "release 3" in capsys.readouterr().out
+    cli.main(["show", raw, "vehicle_register"])
+    assert "Sol" in capsys.readouterr().out
+    cli.main(["release", raw, "--unused", "1"])
+    assert capsys.readouterr().out.count("/tables/") == 4
+
+
 def test_run_refuses_what_a_query_cannot_use(small_city, monkeypatch):
     with pytest.raises(SystemExit, match="location"):
         cli.main(["run", "daily_readings", small_city, "--location", "anywhere"])

@@ -22,6 +22,7 @@ from kerbwatt import cli
 from kerbwatt.operators.screening import DataQualityError
 from kerbwatt.settings import Settings
 from kerbwatt.sources.raw import SCHEMAS
+from kerbwatt.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 
 QUERIES = cli.queries()
@@ -136,6 +137,20 @@ ON_THE_WAREHOUSE = {
         "*",
         [(202501, 2025, 1, 3, 2, 1, 3, 2), (202502, 2025, 2, 3, 0, 0, 3, 2)],
     ),
+    "check_expectations": (
+        "failing_rows > 0",
+        "*",
+        [("dim_puntos_recarga", "has_power", 5, 2), ("dim_puntos_recarga", "zone_matched", 5, 1)],
+    ),
+    "drill_across_facts": (
+        "true",
+        "*",
+        [
+            ("month", 11, 202501, "Sol", 200 / 3, 50, 10, 300, 30_000, 2, 8, 40),
+            ("month", 12, 202501, "Luna", 50, 62.5, 30, None, 30_000, None, None, 20),
+            ("month", 21, 202501, "Marte", 100 / 3, 100 / 3, None, None, None, 1, 50, 0),
+        ],
+    ),
     "orphan_zone_keys": ("true", "*", [(None,), (22,)]),
     "top_zones_month": (
         "true",
@@ -310,11 +325,11 @@ def test_query_on_raw_tables(spark, raw, name):
 @pytest.mark.parametrize("name", STORED_FACTS)
 def test_stored_fact(spark, warehouse, name):
     condition, columns, wanted = STORED_FACTS[name]
-    assert_rows(spark.read.parquet(f"{warehouse}/{name}").where(condition), columns, wanted)
+    assert_rows(Warehouse(spark, warehouse)[name].where(condition), columns, wanted)
 
 
 def test_incomes_that_differ_only_by_rounding_weigh_nothing(spark, warehouse):
-    sol, luna = rows_of(spark.read.parquet(f"{warehouse}/fact_demografia"), "renta_media_hogar")
+    sol, luna = rows_of(Warehouse(spark, warehouse)["fact_demografia"], "renta_media_hogar")
     assert sol != luna
     heavy = Settings(weights={"renta": 9, "recarga": 2})
     best = QUERIES["top_zones_year"](spark, warehouse, settings=heavy)
@@ -331,9 +346,10 @@ def test_a_strict_audit_stops_only_at_a_fault(spark, raw, empty_city, name):
 def test_damage_to_the_stored_star_shows_in_every_key_audit(spark, warehouse, tmp_path):
     damaged, reports = str(shutil.copytree(warehouse, tmp_path / "damaged")), tmp_path / "reports"
     # The extra rows are corrupted on purpose: their ids repeat and their zone is unknown.
-    extra = spark.read.parquet(f"{warehouse}/fact_indicadores_zonales").where("mes = 1")
+    extra = Warehouse(spark, warehouse)["fact_indicadores_zonales"].where("mes = 1")
     extra = extra.withColumn("fk_cod_bar", extra.fk_cod_bar * 0 + 99)
-    extra.write.parquet(f"{damaged}/fact_indicadores_zonales", mode="append")
+    folder = Warehouse(spark, damaged).path("fact_indicadores_zonales")
+    extra.write.parquet(folder, mode="append", partitionBy="fk_id_tiempo")
 
     wide = "table_name = 'fact_zone_month' AND NOT passed"
     primary = QUERIES["check_primary_keys"](spark, damaged)
@@ -349,5 +365,5 @@ def test_damage_to_the_stored_star_shows_in_every_key_audit(spark, warehouse, tm
             ("fact_puntos_recarga", "fk_cod_bar", "foreign", 5, 1, 1, 1),
         ],
     )
-    best = spark.read.parquet(str(reports / "audit_top_zones_year"))
+    best = Warehouse(spark, str(reports))["audit_top_zones_year"]
     assert_rows(best, "puesto nombre_barrio", [(1, "Sol"), (2, "Luna"), (3, "Marte")])

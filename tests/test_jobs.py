@@ -50,17 +50,24 @@ def assert_warehouse_meets_specs(spark, namespace, data_dir):
         assert_meets_spec(stored.select(columns), spec, data_dir)
 
 
-def test_a_stopped_refresh_is_completed_by_the_next(spark, rough_city, tmp_path, caplog):
+def test_a_stopped_refresh_leaves_the_old_star_and_is_completed_by_the_next(
+    spark, small_city, rough_city, tmp_path, caplog
+):
     replace = Warehouse.replace
 
-    def stop_at_scores(warehouse, name, *others):
+    def stop_at_scores(warehouse, name, *others, **options):
         if name == star.SCORES.name:
             raise InterruptedError
-        return replace(warehouse, name, *others)
+        return replace(warehouse, name, *others, **options)
 
+    refresh.full_refresh(spark, small_city, str(tmp_path), namespace="rough")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Warehouse, "replace", stop_at_scores)
         refresh.full_refresh(spark, rough_city, str(tmp_path), namespace="rough")
+    assert_warehouse_meets_specs(spark, "rough", small_city)
+    by_location = Warehouse(spark, str(tmp_path), "elsewhere").by_name(star.PAYBACK_VIEW)
+    assert_meets_spec(by_location, "charger_payback", small_city)
+
     with caplog.at_level(logging.INFO, "kerbwatt"):
         payback = refresh.full_refresh(spark, rough_city, str(tmp_path), namespace="rough")
 
@@ -102,6 +109,36 @@ def test_unmatched_chargers_only_warn_even_in_a_strict_load(spark, city, caplog)
     assert "reported (names fit no single zone)" in caplog.text
 
 
+def test_a_load_beyond_a_tolerance_is_not_published(spark, small_city, city, tmp_path):
+    queries.dim_chargers(spark, small_city, str(tmp_path), Settings(tolerances={"has_power": 0.9}))
+    with pytest.raises(DataQualityError, match="rows fail zone_matched"):
+        queries.dim_chargers(spark, city, str(tmp_path), Settings(tolerances={"zone_matched": 0}))
+    with pytest.raises(ValueError, match="no expectations"):
+        queries.dim_chargers(spark, city, str(tmp_path), Settings(tolerances={"misspelt": 0}))
+    assert_meets_spec(Warehouse(spark, str(tmp_path))[layer.CHARGERS], "dim_chargers", small_city)
+
+
+def test_a_reloaded_demography_gains_a_new_indicator_and_loses_a_spoilt_one(
+    spark, small_city, tmp_path_factory
+):
+    location = str(tmp_path_factory.mktemp("demography"))
+
+    def load(**columns):
+        def extended(table, rows):
+            for row in rows if table == "section_indicator_grid" else ():
+                further = {4: [], 5: list(columns)}.get(row["row_idx"], columns.values())
+                row["cells"] += [*[None] * (40 - len(row["cells"])), *further]
+            return rows
+
+        data_dir = rewrite_city(small_city, tmp_path_factory.mktemp("raw"), extended)
+        refresh.load_demography(spark, data_dir, location)
+        return Warehouse(spark, location)[layer.DEMOGRAPHY].toPandas()
+
+    first, second = load(Perros="3"), load(Perros="..", Gatos="5")
+    assert set(first.perros.round(9)) - {0} == {3} and set(second.gatos.round(9)) - {0} == {5}
+    assert set(first.columns) ^ set(second.columns) == {"perros", "gatos"}
+
+
 def test_the_star_is_stored_and_its_views_can_be_named(spark, small_city):
     assert_meets_spec(refresh.build_star_schema(spark, small_city), "star_sizes", small_city)
     assert_meets_spec(spark.sql("SELECT * FROM v_scoring_barrio"), "zone_scorecard", small_city)

@@ -180,3 +180,16 @@ def test_a_null_foreign_key_is_no_orphan(pairs):
     summary = keys.summarise_foreign_keys(keys.count_foreign_values(tables, link))
     assert rows_of(summary) == [("child", "key", 6, 2, 3, 2, False)]
     assert rows_of(keys.offending_keys(tables, [], link), "key_value") == [("2",), ("3",)]
+
+
+def test_surrogate_ids_are_dense_and_the_same_however_rows_are_partitioned(spark):
+    keys = [(key, part) for key in (None, -(2**63), *range(-5_000, 15_000, 7)) for part in "ab"]
+    table = literal_table(spark, keys, "key long, part string")
+    first, second = (
+        rows_of(ordering.with_surrogate_ids(rows, ["key", "part"], "id"))
+        for rows in (table.coalesce(1), table.repartition(5))
+    )
+    assert first == second
+    assert [row[0] for row in first] == list(range(1, len(keys) + 1))
+    assert {row[1:] for row in first} == set(keys)
+    assert ordering.with_surrogate_ids(table.limit(0), ["key"], "id").isEmpty()

@@ -8,22 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatt import cli, runtime
-from kerbwatt.operators import grids
+from kerbwatt.operators import grids, joins
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
 from kerbwatt.operators.reshape import explode_range
+from kerbwatt.plans.analysis.geocoding import usable_points
 from kerbwatt.plans.silver import layer
 from kerbwatt.plans.silver.layer import Silver
-from tests.comparing import assert_meets_spec, executed_plan
+from tests.comparing import assert_meets_spec, executed_plan, final_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 JIT_METHOD_BYTES = 8_000
 
 
-def final_plan(result):
-    return executed_plan(result).split("\n+- == Initial Plan ==")[0]
-
-
 @pytest.fixture
 def one_hot_key(spark):
     return spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
@@ -117,6 +114,33 @@ def test_key_audits_compute_no_measure(spark, small_city, checkpointed):
     assert not [name for rows in checkpointed for name, kind in rows.dtypes if kind == "double"]
 
 
+def planned(tables):
+    return [rows._jdf.queryExecution().executedPlan().toString() for rows in tables]
+
+
+@pytest.mark.parametrize(("name", "n_numbered"), [("foreign", 0), ("primary", 6)])
+def test_key_audits_sort_no_fact_and_number_only_if_they_read_ids(
+    spark, small_city, checkpointed, name, n_numbered
+):
+    cli.queries()[f"check_{name}_keys"](spark, small_city)
+    assert sum("_bucket" in rows.columns for rows in checkpointed) == n_numbered
+    assert not any("rangepartitioning" in plan for plan in planned(checkpointed))
+
+
+def test_only_distinct_addresses_in_other_scripts_meet_reflection(spark, small_city, checkpointed):
+    points = usable_points(Silver(spark, small_city).raw["address_points"])
+    assert "java_method" not in executed_plan(points)
+    (spellings,) = planned(checkpointed)
+    assert "java_method" not in spellings.rpartition("Exchange")[2]
+
+
+def test_a_table_is_broadcast_only_if_it_measures_small(one_hot_key, monkeypatch):
+    table = one_hot_key.selectExpr("id AS key", "-id AS value")
+    assert "BroadcastHashJoin" in final_plan(lookup(one_hot_key, joins.sized(table), ["key"]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    assert "Broadcast" not in final_plan(lookup(one_hot_key, joins.sized(table), ["key"]))
+
+
 def test_a_filter_on_sites_reaches_their_scan(spark, small_city):
     plan = final_plan(Silver(spark, small_city)[layer.CHARGERS].where("row_id = 5"))
     assert "EqualTo(row_id,5)" in plan

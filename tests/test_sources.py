@@ -12,15 +12,16 @@ from kerbwatt.runtime import literal_table
 from kerbwatt.sources.database import Database
 from kerbwatt.sources.delimited import read_csv, write_csv
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
+from kerbwatt.sources.layout import Layout
 from kerbwatt.sources.raw import RawTables, required_columns
-from kerbwatt.sources.warehouse import Layout, Warehouse
+from kerbwatt.sources.warehouse import Warehouse
 from tests.comparing import rows_of
 
 PAIR = "code bigint, name string"
 
 
 def read_pairs(spark, folder, **options):
-    return read_csv(spark, str(folder), StructType.fromDDL(PAIR), ";", **options)
+    return read_csv(spark, str(folder), StructType.fromDDL(PAIR), ";", **options).rows
 
 
 def test_csv_survives_being_written_and_read_again(spark, tmp_path):
@@ -29,7 +30,7 @@ def test_csv_survives_being_written_and_read_again(spark, tmp_path):
     table = literal_table(spark, rows, "text string, number bigint, value double, gap double")
     for _ in range(2):
         write_csv(table.coalesce(1), str(tmp_path))
-    assert rows_of(read_csv(spark, str(tmp_path), table.schema, multiline=True)) == rows_of(table)
+    assert rows_of(read_csv(spark, str(tmp_path), table.schema).rows) == rows_of(table)
 
 
 def test_csv_columns_are_found_by_their_plain_name(spark, tmp_path):
@@ -40,7 +41,7 @@ def test_csv_columns_are_found_by_their_plain_name(spark, tmp_path):
     assert rows_of(read_pairs(spark, tmp_path, optional=["code"]), "code") == [(None,)] * 2
     with pytest.raises(MissingColumnsError, match="code"):
         read_pairs(spark, tmp_path)
-    with pytest.raises(ValueError, match="several columns"):
+    with pytest.raises(ValueError, match="two headers have the same name"):
         read_pairs(spark, tmp_path, aliases={"id": "code", "extra": "name"})
 
 
@@ -61,6 +62,21 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, configure
     assert len(numbered) == 440
 
 
+def test_bad_csv_records_and_files_are_set_aside_with_their_reason(spark, tmp_path):
+    # The records and the second file are corrupted on purpose.
+    (tmp_path / "a.csv").write_text("code;name\n1;Sol\n2;Luna;surplus\nthree;Marte\n4\n")
+    (tmp_path / "b.csv").write_bytes(b"code;name\n5;Pe\xf1a\n")
+    (tmp_path / "c.csv").write_text("NAME;CODE\nCeres;6\n")
+    rows, findings = read_csv(spark, str(tmp_path), StructType.fromDDL(PAIR), ";").audit()
+    assert rows_of(rows) == [(1, "Sol"), (4, None), (6, "Ceres")]
+    place = F.json_tuple("record", "file_name", "row_idx")
+    assert rows_of(findings.select("reason", place)) == [
+        ("code is no bigint", "a.csv", "3"),
+        ("file is not valid UTF-8", "b.csv", None),
+        ("record is longer than the header", "a.csv", "2"),
+    ]
+
+
 def test_replacing_a_table_changes_its_columns_and_nulls_infinities(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "replacing")
     warehouse.replace("scores", literal_table(spark, [(1, "old")], PAIR))
@@ -73,8 +89,8 @@ def test_other_peoples_files_are_never_overwritten(spark, tmp_path):
     rows, notes = literal_table(spark, [(1, "Sol")], PAIR), tmp_path / "zones" / "notes.txt"
     notes.parent.mkdir()
     notes.write_text("keep")
+    Warehouse(spark, str(tmp_path)).replace("zones", rows)
     for overwrite in (
-        lambda: Warehouse(spark, str(tmp_path)).replace("zones", rows),
         lambda: write_csv(rows, str(notes.parent)),
         lambda: write_csv(rows, str(notes)),
     ):
@@ -108,7 +124,7 @@ def test_a_layout_gives_each_file_one_year_and_its_own_zones(spark, tmp_path):
     ends = [(year, end) for year, *span in rows_of(spans.drop(spans.columns[1])) for end in span]
     assert len(ends) >= 16
     assert ends == sorted(ends)
-    assert (tmp_path / "laid_out" / "year=2023").is_dir()
+    assert len(list(tmp_path.glob("tables/laid_out/*/year=2023"))) == 1
 
 
 def failing_rows(spark):
@@ -174,6 +190,36 @@ def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, monkeypatch):
     assert rows_of(database.read(spark, "zones", "code")) == [(1, "Sol")]
 
 
+@pytest.mark.parametrize("failing_step", ["load", "swap"])
+def test_a_failed_publication_keeps_all_old_tables_and_no_staging(spark, monkeypatch, failing_step):
+    database, old = Database.in_process(), literal_table(spark, [(1, "old")], PAIR)
+    new = literal_table(spark, [(2, 0.5)], "code bigint, share double")
+    database.replace_all({"zones": old, "sites": old})
+    rename, send, sent = Database._rename, DataFrameWriter.jdbc, []
+
+    def stop_at_last_rename(self, connection, source, target):
+        rename(self, connection, source, target)
+        if target == "sites":
+            raise InterruptedError
+
+    def stop_after_second_table(*arguments, **options):
+        sent.append(send(*arguments, **options))
+        if len(sent) == 2:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        if failing_step == "swap":
+            patch.setattr(Database, "_rename", stop_at_last_rename)
+        else:
+            patch.setattr(DataFrameWriter, "jdbc", stop_after_second_table)
+        database.replace_all({"zones": new, "sites": new})
+    for wanted in (old, new):
+        assert database.tables(spark) == {"zones", "sites"}
+        for table in ("zones", "sites"):
+            assert rows_of(database.read(spark, table, "code")) == rows_of(wanted)
+        database.replace_all({"zones": new, "sites": new})
+
+
 def test_a_database_hides_its_login_and_refuses_odd_names(spark):
     # The address and password are made up for the test.
     database = Database("jdbc:postgresql://db.example/city", properties={"password": "invented"})
