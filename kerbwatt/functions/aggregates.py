@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.text import ColumnOrName, column
+from kerbwatt.functions.text import ColumnOrName, column, reusable
 
 
+@reusable
 def total(value: ColumnOrName, where: ColumnOrName | None = None) -> Column:
     """Sum over all rows, or those that meet ``where``. A sum of nothing is 0, not null."""
     counted = value if where is None else F.when(column(where), column(value))
@@ -23,6 +24,7 @@ def weighted_sums(value: ColumnOrName, weight: ColumnOrName) -> tuple[Column, Co
     return F.sum(value * weight), F.sum(F.when(F.isnotnull(value), weight))
 
 
+@reusable
 def zero_filled_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Weighted mean in which missing values and weights count as 0; 0 if nothing has weight."""
     mean = F.try_divide(F.sum(column(value) * column(weight)), F.sum(weight))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
-import operator
-from collections.abc import Callable, Hashable, Iterable, Mapping
-from functools import lru_cache, reduce, wraps
+import re
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,8 +25,9 @@ def reusable(function: Callable[..., Column]) -> Callable[..., Column]:
     remembered = lru_cache(maxsize=256)(function)
 
     @wraps(function)
-    def expression(value: ColumnOrName, *args: Hashable, **options: Hashable) -> Column:
-        return (remembered if isinstance(value, str) else function)(value, *args, **options)
+    def expression(*args: object, **options: object) -> Column:
+        is_named = not any(isinstance(each, Column) for each in (*args, *options.values()))
+        return (remembered if is_named else function)(*args, **options)
 
     return expression
 
@@ -37,6 +37,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL constant. In SQL text, ``${...}`` would name a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
 def array_of(names: Iterable[str]) -> Column:
     """The named columns as one array."""
     return F.expr(f"array({', '.join(map(quoted, names))})")
@@ -44,7 +49,7 @@ def array_of(names: Iterable[str]) -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """Constant texts as one array, which unlike ``lit`` takes no call to the JVM for each."""
-    return F.parse_json(F.lit(json.dumps(list(texts)))).cast("array<string>")
+    return F.expr(f"array({', '.join(map(literal, texts))})::array<string>")
 
 
 @reusable
@@ -91,11 +96,10 @@ def first_token(text: ColumnOrName, separator: str) -> Column:
     return empty_to_null(trimmed(F.substring_index(text, separator, 1)))
 
 
-def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
-    """Whether the text holds one of the upper-case keywords, in any case. Null holds none."""
-    upper = F.upper(text)
-    found = reduce(operator.or_, (F.contains(upper, F.lit(word)) for word in keywords))
-    return F.coalesce(found, F.lit(False))
+def contains_any(name: str, keywords: Iterable[str]) -> Column:
+    """Whether a column holds one of the upper-case keywords, in any case. Null holds none."""
+    found = " OR ".join(f"contains(upper({quoted(name)}), {literal(word)})" for word in keywords)
+    return F.expr(f"coalesce({found}, false)")
 
 
 def recode(value: ColumnOrName, mapping: Mapping) -> Column:

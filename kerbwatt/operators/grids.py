@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.text import ColumnOrName, empty_to_null, trimmed
+from kerbwatt.functions.text import empty_to_null, literal, trimmed
 
 BLOCK_ROWS = 8_192
 _BLOCK = ["file_name", "block"]
@@ -22,12 +22,12 @@ _BLOCK = ["file_name", "block"]
 
 def cell(position: int) -> Column:
     """The cell at a position counted from 0; null if the row is shorter."""
-    return F.get("cells", position)
+    return F.expr(f"get(cells, {position})")
 
 
-def cell_under(name: str, names: ColumnOrName = "names") -> Column:
+def cell_under(name: str) -> Column:
     """The cell in the leftmost column called ``name`` in the array ``names``; null if none is."""
-    return F.get("cells", (F.array_position(names, name) - 1).cast("int"))
+    return F.expr(f"get(cells, int(array_position(names, {literal(name)}) - 1))")
 
 
 def in_blocks(grid: DataFrame) -> DataFrame:

@@ -54,10 +54,12 @@ def sheet_sections(indicator_grid: DataFrame, income_header: str) -> Screened:
     sections = grids.forward_fill(rows, "distrito_id").where(matches("seccion_id", "[0-9]{3}"))
     headers = _sheet_headers(indicator_grid)
     sources = {name: name for name in (WEIGHT, *MEASURES)} | {INCOME: income_header}
-    measures = {name: plain_number(grids.cell_under(source)) for name, source in sources.items()}
+    cells = {name: grids.cell_under(source) for name, source in sources.items()}
     # A section without a district is keyed by its number alone, which the bridge cannot hold.
-    measured = grids.with_headers(sections, headers, indicator_grid, "left").withColumns(
-        {"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **measures}
+    measured = (
+        grids.with_headers(sections, headers, indicator_grid, "left")
+        .withColumns({"nexo": F.concat_ws("_", "distrito_id", "seccion_id"), **cells})
+        .withColumns({name: plain_number(name) for name in cells})
     )
 
     def files_without_weight(_: DataFrame) -> DataFrame:

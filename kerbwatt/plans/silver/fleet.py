@@ -148,7 +148,7 @@ def register_totals(register: DataFrame, age_year: int) -> DataFrame:
 
 
 def _per_zone_year(totals: DataFrame, names: Sequence[str]) -> DataFrame:
-    return totals.groupBy(*ZONE_YEAR).agg(*named({name: F.sum(name) for name in names}))
+    return totals.groupBy(*ZONE_YEAR).agg(*named({name: f"sum({name})" for name in names}))
 
 
 def fleet_dimension(totals: DataFrame, file_year: int) -> DataFrame:

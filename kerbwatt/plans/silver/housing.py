@@ -59,15 +59,17 @@ def tenure_rows(housing_grid: DataFrame) -> Screened:
         (F.col("row_idx") > _UPPER_HEADER_ROW + 1) & grids.cell(2).rlike(rf"\A{_ZONE_CODE}")
     )
     complete = headers.where("size(missing) = 0")
-    rows = grids.with_headers(zone_rows, complete, housing_grid, "inner").select(
-        "file_name",
-        "row_idx",
-        after_leading(grids.cell(1), _DISTRICT_CODE).alias("distrito"),
-        after_leading(grids.cell(2), _ZONE_CODE).alias("barrio"),
-        *(
-            grouped_integer(grids.cell_under(label)).alias(name)
-            for name, label in _TENURE_LABELS.items()
-        ),
+    cells = {name: grids.cell_under(label) for name, label in _TENURE_LABELS.items()}
+    rows = (
+        grids.with_headers(zone_rows, complete, housing_grid, "inner")
+        .withColumns(cells)
+        .select(
+            "file_name",
+            "row_idx",
+            after_leading(grids.cell(1), _DISTRICT_CODE).alias("distrito"),
+            after_leading(grids.cell(2), _ZONE_CODE).alias("barrio"),
+            *(grouped_integer(name).alias(name) for name in cells),
+        )
     )
 
     def incomplete_files(_: DataFrame) -> DataFrame:
