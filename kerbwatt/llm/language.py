@@ -7,6 +7,8 @@ a map: a block of texts is a sparse count matrix, multiplied with the broadcast
 
 from __future__ import annotations
 
+import codecs
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -20,23 +22,31 @@ from kerbwatt.llm.arrays import row_counts, row_sums
 from kerbwatt.llm.tasks import Columns, map_text_blocks, share, text_function, with_fields
 from kerbwatt.llm.texts import ACCENT, LOWER, TextBlock, kinds_of
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# The matrix never has more cells than this: the more languages, the fewer buckets each.
-MAX_MODEL_CELLS = 1 << 23
-MAX_LANGUAGES = 1 << 13
+# The broadcast matrix may have this many cells of 8 bytes: 256 languages at the default hash size.
+MAX_MODEL_CELLS = 1 << 26
+
+# A longer text is read in pieces of this size, as its working arrays are forty times larger.
+PIECE_BYTES = 1 << 19
 
 
 class _Letters:
-    """Lower-cased texts in which each run of anything but letters has become one space."""
+    """Lower-cased texts in which each run of anything but letters has become one space.
+
+    A piece of a longer text begins with characters of ``context``, at which no n-gram ends, and is
+    not closed by a space if the text ``goes_on``.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, context: int = 0, goes_on: bool = False):
         block = TextBlock(pc.utf8_lower(texts))
         kinds, bounds = kinds_of(block.code_points), block.characters_before(block.bounds)
         in_word = kinds >= ACCENT
-        kept = np.flatnonzero(in_word | np.roll(in_word, 1))
+        kept = np.flatnonzero((in_word | np.roll(in_word, 1))[: len(kinds) - goes_on])
         self.points = np.where(in_word, block.code_points, np.uint32(0x20))[kept]
-        self.bounds = np.searchsorted(kept, bounds)
+        self.bounds, self._context = np.searchsorted(kept[context:], bounds), context
         self.any_letter = row_counts(kinds < LOWER, bounds) < np.diff(bounds)
 
     def buckets(self, max_order: int, bits: int) -> Iterator[np.ndarray]:
@@ -52,7 +62,22 @@ class _Letters:
             before = np.roll(hashes, 1)
             before[0] = before[starts + 1] = hashes[0]
             hashes = (before ^ (before >> 15) ^ points) * 0x9E3779B1
-            yield (hashes[1:] >> (32 - bits)).astype(np.intp)
+            yield (hashes[1 + self._context :] >> (32 - bits)).astype(np.intp)
+
+
+def _stretches(texts: pa.Array, max_order: int) -> Iterator[tuple[slice, _Letters]]:
+    """Rows and their letters: all short texts at once, and then each long one piece by piece."""
+    is_long = pc.binary_length(texts).fill_null(0).to_numpy() > PIECE_BYTES
+    yield slice(None), _Letters(pc.if_else(is_long, None, texts))
+    for row in np.flatnonzero(is_long).tolist():
+        data, context = texts[row].as_buffer(), ""
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        for start in range(0, len(data), PIECE_BYTES):
+            end = start + PIECE_BYTES
+            piece = pa.array([context + decoder.decode(data[start:end].to_pybytes())])
+            letters = _Letters(piece, len(context), goes_on=end < len(data))
+            yield slice(row, row + 1), letters
+            context = "".join(map(chr, letters.points[-max_order - 1 :])).lstrip()
 
 
 @dataclass(frozen=True)
@@ -69,16 +94,18 @@ class LanguageModel:
         """The likeliest language of each text and its posterior probability."""
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "lang_score": np.zeros(len(texts))}
-        letters = _Letters(texts)
         scores = np.repeat(self.log_priors[:, None], len(texts), axis=1)
-        for buckets in letters.buckets(self.max_order, self.bits):
-            for total, weights in zip(scores, self.log_probabilities):
-                total += row_sums(weights.take(buckets), letters.bounds)
-        best = np.where(letters.any_letter, scores.argmax(axis=0), len(self.languages))
+        any_letter = np.zeros(len(texts), bool)
+        for rows, letters in _stretches(texts, self.max_order):
+            any_letter[rows] |= letters.any_letter
+            for buckets in letters.buckets(self.max_order, self.bits):
+                for total, weights in zip(scores, self.log_probabilities):
+                    total[rows] += row_sums(weights.take(buckets), letters.bounds)
+        best = np.where(any_letter, scores.argmax(axis=0), len(self.languages))
         posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
         return {
             "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "lang_score": np.where(letters.any_letter, posterior, 0.0),
+            "lang_score": np.where(any_letter, posterior, 0.0),
         }
 
 
@@ -92,23 +119,24 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the model to every row that has both a label and a text; repeated rows count again.
 
-    Without such rows the model knows no language and calls every text ``und``.
+    Without such rows, as in an empty table, the model knows no language and calls every text
+    ``und``. It is an error if the languages times ``2 ** hash_bits`` exceed ``MAX_MODEL_CELLS``.
     """
     labelled = documents.select(F.col(label).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"column {label} has more than {MAX_LANGUAGES} different languages")
+    bits, room = hash_bits, MAX_MODEL_CELLS >> hash_bits
+    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(room + 1).collect()
+    if len(sizes) > room:
+        raise ValueError(f"column {label} has more than {room} languages; use fewer hash bits")
     languages = tuple(row["lang"] for row in sizes)
-    bits = min(hash_bits, (MAX_MODEL_CELLS // max(len(languages), 1)).bit_length() - 1)
 
     def count_ngrams(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts, known = np.zeros(len(languages) << bits, np.int64), pa.array(languages, pa.string())
         for block in blocks:
-            letters = _Letters(block["text"])
-            rows = pc.index_in(block["lang"], known).to_numpy().astype(np.intp)
-            first_cells = np.repeat(rows << bits, np.diff(letters.bounds))
-            for buckets in letters.buckets(max_order, bits):
-                np.add.at(counts, first_cells + buckets, 1)
+            numbers = pc.index_in(block["lang"], known).to_numpy().astype(np.intp)
+            for rows, letters in _stretches(block["text"], max_order):
+                first_cells = np.repeat(numbers[rows] << bits, np.diff(letters.bounds))
+                for buckets in letters.buckets(max_order, bits):
+                    np.add.at(counts, first_cells + buckets, 1)
         cells = np.flatnonzero(counts)
         yield {"cell": cells, "n": counts[cells]}
 
@@ -151,8 +179,12 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in a wanted language with a posterior of ``min_score``.
 
-    By default every learned language is wanted. Texts without a letter always go.
+    By default every learned language is wanted. Texts without a letter always go. A model that
+    knows no language cannot judge the others, so they all stay, with a warning.
     """
+    if not model.languages:
+        log.warning("no language was learnt, so every text with a letter is kept")
+        return documents.where(F.col(text).rlike(r"\p{L}"))
     found = _prediction(documents.sparkSession, model, text)
     accepted = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
     return documents.where(

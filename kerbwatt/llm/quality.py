@@ -28,6 +28,9 @@ MAX_LABELLERS = 12
 
 _HASH_BITS = 18
 
+# No word of ASCII letters is longer. Scripts that are written without spaces are not judged by it.
+_LONGEST_WORD = 200
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -43,7 +46,10 @@ class Labeller:
 
 
 # But for n_words, each measure is a share of the text's words.
-MEASURES = ("n_words", "plain", "short", "symbolic", "decorated", "shouted", "echoed", "recycled")
+MEASURES = (
+    *("n_words", "plain", "short", "symbolic", "decorated"),
+    *("shouted", "echoed", "overlong", "recycled"),
+)
 
 LABELLERS = (
     Labeller("plain words", bad="plain < 0.55", good="plain >= 0.75"),
@@ -52,6 +58,7 @@ LABELLERS = (
     Labeller("piled-up marks", bad="decorated > 0.25"),
     Labeller("capitals", bad="shouted > 0.5"),
     Labeller("stuttering", bad="echoed > 0.3"),
+    Labeller("endless words", bad="overlong > 0.2"),
     Labeller("repeated phrases", bad="recycled > 0.6"),
     Labeller("clutter", bad="symbolic + decorated > 0.3", good="symbolic + decorated < 0.02"),
     Labeller("tidy prose", good="n_words > 0 AND symbolic + decorated + shouted + echoed < 0.15"),
@@ -66,7 +73,9 @@ class _Surface:
         self.words = words = block.spaced_words()
         self.n_words = np.diff(words.bounds)
         self.first, self.last = block.kinds[words.starts], block.kinds[words.ends - 1]
-        self.middle = block.kinds[(words.starts + words.ends - 1) >> 1]
+        middles = (words.starts + words.ends - 1) >> 1
+        self.middle = block.kinds[middles]
+        self.overlong = (words.sizes > _LONGEST_WORD) & (block.data[middles] < 0x80)
         self.last_mark = np.where(self.last < DIGIT, block.data[words.ends - 1], 0)
         before_last = block.kinds[np.maximum(words.ends - 2, words.starts)]
         marked = (self.last_mark > 0) & (self.last_mark < 0x80)
@@ -80,7 +89,8 @@ class _Surface:
         shouted = (self.first == UPPER) & (self.middle == UPPER) & (self.last != LOWER)
         shouted &= words.sizes > 3
         ordinary_end = (self.last >= DIGIT) | (self.last == PUNCTUATION)
-        plain = (self.first >= LOWER) & ordinary_end & ~(shouted | self.decorated | self.echoed)
+        unusual = shouted | self.decorated | self.echoed | self.overlong
+        plain = (self.first >= LOWER) & ordinary_end & ~unusual
         flags = {
             "plain": plain,
             "short": plain & (words.sizes <= 3),
@@ -88,6 +98,7 @@ class _Surface:
             "decorated": self.decorated,
             "shouted": shouted,
             "echoed": self.echoed,
+            "overlong": self.overlong,
         }
         counts = {name: arrays.row_counts(flag, words.bounds) for name, flag in flags.items()}
         trigrams, bounds = words.shingles(3)
@@ -171,7 +182,8 @@ class QualityModel:
             arrays.row_sums(self.weights[buckets], bounds) / np.maximum(np.diff(bounds), 1)
             for buckets, bounds in surface.features()
         )
-        return {"quality": np.where(surface.n_words > 0, arrays.sigmoid(logits), 0.0)}
+        has_word = arrays.row_counts(~surface.overlong, surface.words.bounds) > 0
+        return {"quality": np.where(has_word, arrays.sigmoid(logits), 0.0)}
 
 
 def _describe(texts: pa.Array) -> Columns:
@@ -251,7 +263,8 @@ def _quality(spark: SparkSession, model: QualityModel, text: str) -> Column:
 def with_quality(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Add ``quality``, from 0 to 1 over the whole text, in place of any column of that name.
 
-    A null or wordless text scores 0. Every row stays, repeated or not.
+    A null or wordless text scores 0, and an endless run of ASCII is no word. Every row stays,
+    repeated or not.
     """
     return with_fields(documents, _quality(documents.sparkSession, model, text))
 

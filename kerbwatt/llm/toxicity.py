@@ -14,7 +14,7 @@ those that lean towards toxic documents; only their occurrences are collected fo
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -22,13 +22,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays
 from kerbwatt.llm.tables import bounded_sample
 from kerbwatt.llm.tasks import Columns, map_text_blocks, share, text_function, with_fields
 from kerbwatt.llm.texts import TextBlock
+from kerbwatt.operators.joins import lookup
 from kerbwatt.runtime import materialize
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -45,6 +46,11 @@ _BIAS = -9.0
 # The leak of the noisy-or: the share of texts that are called toxic though no sentence offends.
 _LEAK = 1e-3
 
+# Texts with this shingle similarity are copies, and share the weight of one. Weights are whole
+# numbers, so that their sums do not depend on the order of the rows.
+_COPY_SIMILARITY, _SHINGLE_WORDS = 0.8, 5
+_FULL_WEIGHT = 1 << 20
+
 
 class _Sentences:
     """Lower-cased words by sentence. One ends at a line feed, or at ``.!?`` before a blank."""
@@ -125,46 +131,73 @@ class ToxicityModel:
         return {"toxicity": scores, "toxic_spans": arrays.as_lists(spans, bounds)}
 
 
-def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Thin out near copies by one MinHash value, or every word of a much-copied text is a cue."""
+def _least_shingles(texts: pa.Array) -> Columns:
+    shingles, bounds = TextBlock(texts).spaced_words().shingles(_SHINGLE_WORDS)
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, arrays.owners_of(bounds), shingles.view(np.int64))
+    return {"least": least}
+
+
+def _are_copies(texts: pa.Array, others: pa.Array) -> Columns:
+    def bags(some: pa.Array) -> Iterator[Counter]:
+        shingles, bounds = TextBlock(some).spaced_words().shingles(_SHINGLE_WORDS)
+        return (Counter(part.tolist()) for part in np.split(shingles, bounds[1:-1]))
+
+    pairs = zip(bags(texts), bags(others))
+    return {"is_copy": [(a & b).total() >= _COPY_SIMILARITY * (a | b).total() for a, b in pairs]}
+
 
-    def least_shingle(texts: pa.Array) -> Columns:
-        shingles, bounds = TextBlock(texts).spaced_words().shingles(3)
-        least = np.full(len(texts), np.iinfo(np.int64).max)
-        np.minimum.at(least, arrays.owners_of(bounds), shingles.view(np.int64))
-        return {"family": least}
+def _weighted(sample: DataFrame) -> DataFrame:
+    """All rows, with a ``weight`` that near copies share; or every word they have would be a cue.
 
+    Texts of one class and MinHash value are compared with the first of them, on all shingles.
+    """
     keyed = sample.withColumn("draw", F.xxhash64("text"))
-    families = with_fields(keyed, text_function(least_shingle, "family long")("text"))
-    chosen = families.groupBy("toxic", "family").agg(F.min("draw").alias("draw"))
-    return keyed.join(F.broadcast(materialize(chosen)), ["toxic", "draw"], "left_semi")
+    keyed = materialize(with_fields(keyed, text_function(_least_shingles, "least long")("text")))
+    firsts = keyed.groupBy("toxic", "least").agg(F.min("draw").alias("family"))
+    followers = lookup(keyed, F.broadcast(firsts), ["toxic", "least"]).where("draw != family")
+    originals = keyed.selectExpr("toxic", "draw AS family", "text AS original")
+    is_copy = text_function(_are_copies, "is_copy boolean")("text", "original")["is_copy"]
+    copies = followers.join(originals, ["toxic", "family"]).where(is_copy)
+    members = F.array_append(F.collect_list("draw"), F.col("family")).alias("members")
+    weights = copies.groupBy("toxic", "family").agg(members).selectExpr(
+        "toxic", "explode(members) AS draw", f"ceil({_FULL_WEIGHT} / size(members)) AS weight"
+    )
+    shared = lookup(keyed.drop("least"), F.broadcast(materialize(weights)), ["toxic", "draw"])
+    return shared.fillna({"weight": _FULL_WEIGHT})
 
 
-def _find_cues(sample: DataFrame, max_cues: int) -> ToxicityModel:
-    """A first model, of the features that lean most towards toxic texts.
+def _find_cues(sample: DataFrame) -> ToxicityModel:
+    """A first model, of all the features that lean towards toxic texts.
 
     A cue that is surely real gives its sentence the share of toxic texts among those that hold it.
     """
 
     def count_documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
-            sentences, toxic = _Sentences(block["text"]), block["toxic"].to_numpy(False)
+            sentences, weights = _Sentences(block["text"]), block["weight"].to_numpy()
+            toxic = block["toxic"].to_numpy(False)
             for words, keys in sentences.features():
                 keys, bounds = arrays.row_sets(keys, np.searchsorted(words, sentences.words.bounds))
-                distinct, places, n = np.unique(keys, return_inverse=True, return_counts=True)
-                hits = np.bincount(places[np.repeat(toxic, np.diff(bounds))], minlength=len(n))
-                yield {"cue": distinct.view(np.int64), "toxic": hits, "clean": n - hits}
+                distinct, places = np.unique(keys, return_inverse=True)
+                hits, misses = (
+                    np.bincount(places, np.repeat(weights * side, np.diff(bounds))).astype(np.int64)
+                    for side in (toxic, ~toxic)
+                )
+                yield {"cue": distinct.view(np.int64), "toxic": hits, "clean": misses}
 
-    n_toxic, n_all = sample.select(F.count_if("toxic"), F.count("*")).first()
+    def texts(weight: str) -> Column:
+        return F.expr(f"zeroifnull(sum({weight})) / {_FULL_WEIGHT}")
+
+    n_toxic, n_all = sample.select(texts("weight * int(toxic)"), texts("weight")).first()
     rate = (n_toxic + 1) / (n_all + 2)
-    partial = map_text_blocks(sample, count_documents, "cue long, toxic int, clean int", 1 << 22)
-    counts = partial.groupBy("cue").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
+    partial = map_text_blocks(sample, count_documents, "cue long, toxic long, clean long", 1 << 22)
+    counts = partial.groupBy("cue").agg(texts("toxic").alias("t"), texts("clean").alias("c"))
     toxic, clean = F.col("t"), F.col("c")
     share_toxic = (toxic + rate) / (toxic + clean + 1)
     evidence = toxic * F.log(share_toxic / rate) + clean * F.log((1 - share_toxic) / (1 - rate))
     leaning = counts.where((toxic >= 2) & (toxic / rate >= _MIN_LIFT * clean / (1 - rate)))
-    best = leaning.select("cue", evidence.alias("evidence"), share_toxic.alias("share"))
-    best = best.orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    best = leaning.select("cue", evidence.alias("evidence"), share_toxic.alias("share")).toArrow()
     best = best.take(np.argsort(best["cue"].to_numpy().view(np.uint64)))
     log_odds = best["evidence"].to_numpy() - math.log1p(len(best) / _EXPECTED_CUES)
     trust, share = arrays.sigmoid(log_odds), best["share"].to_numpy()
@@ -194,7 +227,7 @@ def _bystanders(bags: pa.Table, weights: np.ndarray) -> list[int]:
 
 def _fit_noisy_or(bags: pa.Table, prior: ToxicityModel) -> ToxicityModel:
     """Maximise the likelihood of the bag labels under a Gaussian prior, with weights >= 0."""
-    toxic = bags["toxic"].to_numpy()
+    toxic, counts = bags["toxic"].to_numpy(), bags["weight"].to_numpy() / _FULL_WEIGHT
     places, bounds = arrays.from_lists(bags["sentences"].combine_chunks())
     cues, _ = arrays.from_lists(bags["cues"].combine_chunks())
     shares, _ = arrays.from_lists(bags["shares"].combine_chunks())
@@ -205,7 +238,7 @@ def _fit_noisy_or(bags: pa.Table, prior: ToxicityModel) -> ToxicityModel:
         logits = _BIAS + np.bincount(sentence_of, weights[cues] * shares, len(cued))
         # Minus the log-probability that a bag is clean.
         hazards = _LEAK + np.bincount(bag_of, np.logaddexp(0, logits), len(toxic))
-        by_bag = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
+        by_bag = counts * np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_bag[bag_of] * arrays.sigmoid(logits)
         by_cue = np.bincount(cues, by_sentence[sentence_of] * shares, len(weights))
         return by_cue + _PRIOR_PRECISION * (weights - prior.weights)
@@ -222,22 +255,20 @@ def train_toxicity_model(
     text: str = "text",
     max_documents: int = 20_000,
     max_bytes: int = 64 << 20,
-    max_cues: int = 4096,
 ) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` marks with 0 or 1.
 
-    The fit uses a sample by hash of at most ``max_documents`` whole texts and ``max_bytes``. Rows
-    with a null key, label or text are left out, and copies of a text count once. Without any toxic
-    example the model flags nothing.
+    The fit uses a sample by hash of at most ``max_documents`` whole texts and ``max_bytes``, none
+    above a sixteenth of that, and all the cues in it. Rows with a null key, label or text are left
+    out, and the copies of a text together weigh as one. Without any toxic example, as in an empty
+    table, the model flags nothing.
     """
     marked = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") == 1).alias("toxic"))
     marked = marked.dropna().orderBy(F.xxhash64("key"), "toxic").limit(max_documents)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     labelled = materialize(texts.join(F.broadcast(marked), "key").drop("key"))
-    sample = bounded_sample(labelled, max_documents, max_bytes)
-    sample = _one_per_family(materialize(sample))
-
-    prior = _find_cues(sample, max_cues)
+    sample = _weighted(bounded_sample(labelled, max_documents, max_bytes))
+    prior = _find_cues(sample)
 
     def bag(texts: pa.Array) -> Columns:
         sentences = _Sentences(texts)

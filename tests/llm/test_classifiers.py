@@ -2,12 +2,16 @@
 
 import math
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbwatt.llm import language, quality, queries, toxicity
+from kerbwatt.llm.tables import read_table
 from kerbwatt.runtime import literal_table
 from tests.comparing import rows_of
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, stored, words
@@ -23,7 +27,8 @@ PHRASES = [
 
 @pytest.fixture(scope="module")
 def two_languages(spark):
-    return language.train_language_model(literal_table(spark, PHRASES, "lang string, text string"))
+    phrases = literal_table(spark, PHRASES, "lang string, text string")
+    return language.train_language_model(phrases, hash_bits=22)
 
 
 def ngrams(text):
@@ -37,13 +42,45 @@ def test_the_posterior_is_that_of_naive_bayes_on_plain_ngrams(spark, two_languag
         name: Counter(gram for lang, text in PHRASES[:3] if lang == name for gram in ngrams(text))
         for name in ("de", "en")
     }
-    known = [gram for gram in ngrams("A") if any(gram in seen for seen in counts.values())]
-    de, en = (
-        prior * math.prod((seen[gram] + 0.05) / (seen.total() + 0.05 * 2**18) for gram in known)
-        for prior, seen in zip((1, 2), counts.values())
-    )
-    found = language.with_language(documents(spark, ["xyz", "A"]).coalesce(1), two_languages)
-    assert found.collect()[1].lang_score == pytest.approx(max(de, en) / (de + en))
+    chance = random.Random(1)
+    texts = ["".join(chance.choices("Thedäi  ,1", k=chance.randrange(9))) + "a" for _ in range(200)]
+    for row in language.with_language(documents(spark, texts), two_languages).collect():
+        known = [gram for gram in ngrams(row.text) if any(gram in seen for seen in counts.values())]
+        de, en = (
+            prior * math.prod((seen[gram] + 0.05) / (seen.total() + 0.05 * 2**22) for gram in known)
+            for prior, seen in zip((1, 2), counts.values())
+        )
+        wanted = "de" if de > en else "en", pytest.approx(max(de, en) / (de + en))
+        assert (row.lang_pred, row.lang_score) == wanted
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7])
+def test_a_text_read_in_pieces_has_the_ngrams_of_the_whole(monkeypatch, piece_bytes):
+    def counted(text):
+        stretches = language._stretches(pa.array([text]), 4)
+        return Counter(np.concatenate([b for _, part in stretches for b in part.buckets(4, 22)]))
+
+    chance = random.Random(piece_bytes)
+    texts = ["".join(chance.choices("aBé日  ,\n", k=chance.randrange(30))) for _ in range(100)]
+    wanted = list(map(counted, texts))
+    monkeypatch.setattr(language, "PIECE_BYTES", piece_bytes)
+    assert list(map(counted, texts)) == wanted
+
+
+def test_a_very_long_text_is_scored_in_bounded_memory(two_languages):
+    texts = pa.array(["Which word is that? " * 2_000_000])
+    tracemalloc.start()
+    found = two_languages.predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["lang_pred"].to_pylist() == ["en"] and peak < texts.nbytes
+
+
+def test_the_hash_size_is_honoured_for_many_languages_or_refused(spark):
+    many = spark.range(200).selectExpr("string(id) AS lang", "'some words' AS text")
+    assert language.train_language_model(many, hash_bits=16).log_probabilities.shape == (200, 2**16)
+    with pytest.raises(ValueError, match="fewer hash bits"):
+        language.train_language_model(many, hash_bits=20)
 
 
 def test_languages_of_odd_rows(spark, two_languages):
@@ -63,7 +100,8 @@ def test_tied_languages_go_by_name_and_no_training_gives_und(spark):
         model = language.train_language_model(training)
         found = language.with_language(tied, model)
         assert rows_of(found, "lang_pred", "lang_score") == [wanted] * 2
-    assert language.keep_languages(tied, model).collect() == []
+    kept = language.keep_languages(documents(spark, [None, "12", "é"]), model)
+    assert rows_of(kept, "text") == [("é",)]
 
 
 def test_held_out_languages(spark, corpus):
@@ -144,6 +182,52 @@ def test_training_copes_with_odd_rows_that_are_all_toxic(spark):
     assert all(0 <= row.toxicity <= 1 for row in toxicity.with_toxicity(rows, model).collect())
 
 
+def test_only_verified_copies_share_their_weight_and_no_row_is_lost(spark):
+    chance = random.Random(6)
+    footer, copied = (" ".join(words(chance, 300)) for _ in range(2))
+    texts = [f"{' '.join(words(chance, 100))} {footer}" for _ in range(50)]
+    texts += [f"{copied} {number}" for number in range(8)]
+    sample = documents(spark, texts).selectExpr("doc_id", "text", "true AS toxic")
+    weights = [weight for _, weight in rows_of(toxicity._weighted(sample), "doc_id", "weight")]
+    assert np.divide(weights, toxicity._FULL_WEIGHT).tolist() == [1] * 50 + [1 / 8] * 8
+
+
+def test_the_fit_is_the_peak_of_the_plain_noisy_or_posterior():
+    chance, start = random.Random(7), np.array([9.0, 5.0, 2.0])
+    bags = []
+    for _ in range(200):
+        uses = sorted(divmod(chance.randrange(9), 3) for _ in range(chance.randrange(4)))
+        is_toxic = any(chance.random() < (0.8, 0.3, 0.02)[cue] for _, cue in uses)
+        bag = {"sentences": [at for at, _ in uses], "cues": [cue for _, cue in uses]}
+        weight = toxicity._FULL_WEIGHT // chance.choice([1, 2])
+        bags.append(bag | {"shares": [1.0] * len(uses), "toxic": is_toxic, "weight": weight})
+
+    def log_posterior(weights):
+        total = -toxicity._PRIOR_PRECISION / 2 * ((weights - start) ** 2).sum()
+        for bag in bags:
+            logits = dict.fromkeys(bag["sentences"], toxicity._BIAS)
+            for sentence, cue in zip(bag["sentences"], bag["cues"]):
+                logits[sentence] += weights[cue]
+            clean = math.exp(-toxicity._LEAK) / math.prod(1 + math.exp(x) for x in logits.values())
+            total += bag["weight"] / toxicity._FULL_WEIGHT * math.log(abs(bag["toxic"] - clean))
+        return total
+
+    prior = toxicity.ToxicityModel(np.arange(3), np.ones(3), start)
+    fitted = toxicity._fit_noisy_or(pa.Table.from_pylist(bags), prior).weights
+    nearby = np.maximum(fitted + 0.05 * np.vstack([np.eye(3), -np.eye(3)]), 0)
+    assert log_posterior(fitted) >= max(map(log_posterior, nearby))
+
+
+def test_held_out_labels_have_no_effect_on_any_score(spark, small_city, tmp_path):
+    for table, column, other in [("documents", "lang", "xx"), ("labels", "toxic", 1)]:
+        rows = stored(small_city, table)
+        rows.loc[[zlib.crc32(str(key).encode()) % 5 == 0 for key in rows.doc_id], column] = other
+        rows.to_parquet(tmp_path / f"{table}.parquet")
+    for query in (queries.toxicity_scores, queries.predicted_languages):
+        before, after = (query(spark, folder) for folder in (small_city, str(tmp_path)))
+        assert rows_of(before, "doc_id", "score") == rows_of(after, "doc_id", "score")
+
+
 def test_held_out_toxicity(spark, corpus):
     found = queries.toxicity_scores(spark, corpus).toPandas().merge(stored(corpus, "labels"))
     unseen = found[found.held_out]
@@ -172,6 +256,39 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, corpus):
     assert recall[0] >= 0.9 and recall[1] >= 0.99
 
 
+def test_a_step_of_expectation_maximisation_equals_plain_loops():
+    votes = np.random.default_rng(5).integers(0, 3, (300, 2))
+    labellers, imagined = [quality.Labeller(name) for name in "ab"], 1 + len(votes) / 100
+    tally = np.unique(votes, axis=0, return_counts=True)
+    before, after = (quality.fit_label_model(labellers, *tally, steps=n) for n in (1, 2))
+    counts = imagined * np.array([[[0.5, 0.49, 0.01]] * 2, [[0.5, 0.01, 0.49]] * 2])
+    for first, second in votes:
+        shares = 1 - before.good_share, before.good_share
+        joint = shares * before.rates[:, 0, first] * before.rates[:, 1, second]
+        counts[:, 0, first] += joint / joint.sum()
+        counts[:, 1, second] += joint / joint.sum()
+    assert after.rates == pytest.approx(counts / counts.sum(axis=2, keepdims=True))
+
+
+def test_measures_of_repetition_equal_plain_counting():
+    chance = random.Random(8)
+    texts = [chance.choices(["a", "bb", "long"], k=chance.randint(3, 30)) for _ in range(100)]
+    found = quality._Surface(pa.array(map(" ".join, texts))).measures()
+    for row, some in enumerate(texts):
+        trigrams = list(zip(some, some[1:], some[2:]))
+        wanted = {
+            "echoed": sum(a == b for a, b in zip(some, some[1:])),
+            "recycled": len(trigrams) - len(set(trigrams)),
+            "short": sum(a != b and len(b) <= 3 for a, b in zip(["", *some], some)),
+        }
+        assert {name: round(found[name][row] * len(some)) for name in wanted} == wanted
+
+
+def test_one_huge_word_is_junk(spark, corpus):
+    model = quality.train_quality_model(read_table(spark, corpus, "documents"))
+    assert quality.keep_good_documents(documents(spark, ["x" * 9_000]), model).isEmpty()
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     chance = random.Random(4)
     vocabulary = words(chance, 200) + ["the", "of", "a", "in"] * 25
