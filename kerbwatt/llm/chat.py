@@ -2,8 +2,9 @@
 
 A window is the conversation's system turn, a little repeated history, and as many new turns as the
 prefix sums of their tokens allow. Only new assistant turns are under the loss mask, so each is
-learnt once. A conversation is cut into sections by turn number, which are windowed apart and
-streamed, so even one that holds much of the table is neither one task nor held in memory.
+learnt once. A conversation of very many windows is first cut into sections by distributed prefix
+sums of its tokens. They are windowed apart and streamed, so even one that holds much of the table
+is neither one task nor held in memory. Turn numbers only ever give the order.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm import chat_template
 from kerbwatt.llm.tasks import batch_builder, valid_text
-from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.joins import lookup, sized
+from kerbwatt.operators.ordering import with_running_totals
 from kerbwatt.runtime import materialize
 
 WINDOW_SCHEMA = (
@@ -39,15 +41,22 @@ _SYSTEM, _HISTORY, _NEW = range(3)
 _ROWS_PER_BATCH = 256
 _LAST_TURN = 2**63 - 1
 
+# A turn carries its escaped text as ``said``, and its ``original`` only if that differs.
+_TEXT = "coalesce(original, said)"
+
 
 @dataclass(frozen=True)
 class Budget:
-    """A window has ``tokens`` at most, of which ``history_tokens`` go to ``history_turns``."""
+    """A window has ``tokens`` at most, of which ``history_tokens`` go to ``history_turns``.
+
+    A new window also begins wherever a conversation has passed another ``section_tokens``. By
+    default that leaves one window in five hundred or more less than full.
+    """
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    section_turns: int = 1024
+    section_tokens: int = 1 << 20
 
 
 class _Turn(NamedTuple):
@@ -125,6 +134,22 @@ def _stream_rows(
     return rows.mapInArrow(run, schema)
 
 
+def _in_sections(turns: DataFrame, section_tokens: int) -> DataFrame:
+    """Add ``section``: the tokens before a turn in its conversation, in ``section_tokens``.
+
+    Only the starts of the texts are sorted, so turns that tie in those too stay together.
+    """
+    keys = ["conv_id", "turn", "role", "start"]
+    keyed = turns.withColumn("start", F.expr(f"left({_TEXT}, 64)"))
+    steps = materialize(keyed.groupBy(*keys).agg(F.sum("tokens").alias("step")))
+    steps = with_running_totals(steps, keys, {"reached": "step"})
+    origins = steps.groupBy("conv_id").agg(F.expr("min(reached - step) AS origin"))
+    sections = lookup(steps, origins, ["conv_id"], match_nulls=True).selectExpr(
+        *keys, f"(reached - step - origin) div {section_tokens} AS section"
+    )
+    return materialize(lookup(keyed, sections, keys, match_nulls=True).drop("start"))
+
+
 def _with_context(turns: DataFrame, history_turns: int) -> DataFrame:
     """Give each later section copies of its conversation's first turn and the turns before it."""
     in_order = Window.partitionBy("conv_id").orderBy("section")
@@ -133,17 +158,15 @@ def _with_context(turns: DataFrame, history_turns: int) -> DataFrame:
         {"next": F.lead("section").over(in_order), "opens": F.row_number().over(in_order) == 1}
     )
     continued = materialize(sections.where("next IS NOT NULL"))
-    if continued.isEmpty():
-        return turns
     rows = lookup(turns, continued, ["conv_id", "section"], "inner", match_nulls=True)
     section = Window.partitionBy("conv_id", "section")
-    place = F.row_number().over(section.orderBy("turn", "role", "text"))
+    place = F.row_number().over(section.orderBy("turn", "role", F.expr(_TEXT)))
     rows = rows.withColumns(
         {"opens": F.col("opens") & (place == 1), "after": F.count("*").over(section) - place}
     )
     history = rows.where(f"after < {history_turns} AND NOT (opens AND role = 'system')")
     history = history.withColumns({"section": F.col("next"), "part": F.lit(_HISTORY)})
-    openings = rows.where("opens").select("conv_id", "turn", "role", "text")
+    openings = rows.where("opens").select(*turns.columns).drop("section", "part")
     later = continued.selectExpr("conv_id", "next AS section", f"{_SYSTEM} AS part")
     systems = lookup(later, openings, ["conv_id"], "inner", match_nulls=True)
     return turns.unionByName(history.select(*turns.columns)).unionByName(systems)
@@ -162,7 +185,7 @@ def format_conversations(
     A turn is never cut: one too long for the budget gets a window of its own, whose ``n_tokens``
     shows the excess. A null text or role is empty, a null turn number comes last, and a null id is
     a conversation like any other. Turns with equal numbers go by role and then text, repeated rows
-    each count, and other columns are ignored.
+    each count, other columns are ignored, and an empty table has no windows.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     turns = conversations.select(
@@ -170,13 +193,25 @@ def format_conversations(
         turn.alias("turn"),
         *(F.coalesce(valid_text(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    section = F.expr(f"turn div {budget.section_turns}")
-    turns = turns.withColumns({"section": section, "part": F.lit(_NEW)})
-    rendered = chat_template.rendered_turn(F.col("role"), F.col("text"))
-    turns = _with_context(turns, budget.history_turns)
-    turns = turns.withColumn("tokens", count_tokens(rendered)).repartition("conv_id", "section")
-    turns = turns.sortWithinPartitions("conv_id", "section", "part", "turn", "role", "text")
-    turns = turns.withColumn("rendered", rendered)
+    rendered = chat_template.rendered_turn(F.col("role"), F.col("said"))
+    turns = turns.withColumns({"said": chat_template.escaped(F.col("text")), "part": F.lit(_NEW)})
+    turns = turns.withColumns(
+        {"original": F.nullif("text", "said"), "tokens": count_tokens(rendered)}
+    )
+    turns = materialize(turns.drop("text"))
+
+    lengths = turns.groupBy("conv_id").agg(F.sum("tokens").alias("length"))
+    huge = sized(lengths.where(F.col("length") > budget.section_tokens).select("conv_id"))
+    placed = turns.withColumn("section", F.lit(0).cast("long"))
+    if not huge.isEmpty():
+        cut = lookup(turns, huge, ["conv_id"], "left_semi", match_nulls=True)
+        cut = _with_context(_in_sections(cut, budget.section_tokens), budget.history_turns)
+        placed = lookup(placed, huge, ["conv_id"], "left_anti", match_nulls=True).unionByName(cut)
+    turns = (
+        placed.repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", "part", "turn", "role", F.expr(_TEXT))
+        .withColumn("rendered", rendered)
+    )
 
     def convert(rows: Iterator[tuple]) -> Iterator[dict]:
         for _, section in groupby(map(_Turn._make, rows), attrgetter("conv_id", "section")):

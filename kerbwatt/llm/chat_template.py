@@ -43,12 +43,12 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
-def rendered_turn(role: Column, text: Column) -> Column:
-    """A turn with its markers."""
+def rendered_turn(role: Column, said: Column) -> Column:
+    """A turn with its markers, from its :func:`escaped` text."""
     named_role = F.concat(F.lit(_ROLE), escaped(role), F.lit(_ROLE_END))
-    rendered = F.concat(named_role, escaped(text), F.lit(_TURN_END))
+    rendered = F.concat(named_role, said, F.lit(_TURN_END))
     for name, (opening, closing) in MARKERS.items():
-        known = F.concat(F.lit(opening), escaped(text), F.lit(closing))
+        known = F.concat(F.lit(opening), said, F.lit(closing))
         rendered = F.when(role == name, known).otherwise(rendered)
     return rendered
 

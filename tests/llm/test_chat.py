@@ -31,6 +31,48 @@ def digests(ordered_rows):
         yield conv_id, len(turns), sha256(said), len(targets), sha256(targets)
 
 
+def marked_length(turn):
+    return len("".join([*chat_template.MARKERS[turn[0]], turn[1]]))
+
+
+def plain_windows(turns, budget):
+    """Each window's turns, chosen by trying every longer one."""
+
+    def size(some):
+        return sum(map(marked_length, some))
+
+    start, opens = 0, turns[0][0] == "system"
+    while start < len(turns):
+        system = turns[:1] if opens and start else []
+        history = turns[max(start - budget.history_turns, opens) : start]
+        while history and (
+            size(history) > budget.history_tokens
+            or 1 + size([*system, *history, turns[start]]) > budget.tokens
+        ):
+            history = history[1:]
+        ends = range(start + 1, len(turns) + 1)
+        fitting = [end for end in ends if size(system + history + turns[start:end]) < budget.tokens]
+        end = max(fitting, default=start + 1)
+        yield system + history + turns[start:end]
+        start = end
+
+
+@pytest.mark.parametrize("spacing", [1, 1024])
+def test_windows_equal_plain_packing_however_turns_are_numbered(spark, spacing):
+    chance, budget = random.Random(15), Budget(tokens=200, history_turns=3, history_tokens=90)
+    roles = list(chat_template.MARKERS)
+    talks = [
+        [(chance.choice(roles), "." * int(chance.expovariate(1 / 40))) for _ in range(1 + size)]
+        for size in range(40)
+    ]
+    rows = [(n, i * spacing, *turn) for n, talk in enumerate(talks) for i, turn in enumerate(talk)]
+    rows[-1] = (39, None, *talks[-1][-1])
+    windows = format_conversations(conversations(spark, rows), F.length, budget)
+    texts = [text for *_, text in rows_of(windows, "conv_id", "window", "text")]
+    found = [list(chat_template.parse(text)) for text in texts]
+    assert found == [window for talk in talks for window in plain_windows(talk, budget)]
+
+
 def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
     said = zip(["system", *["user", "assistant"] * 2], ["s", "q1", "a1", "q2", "a2"])
     table = conversations(spark, [(1, turn, *pair) for turn, pair in enumerate(said)])
@@ -51,7 +93,7 @@ def test_a_huge_conversation_is_split_and_keeps_its_context(spark, opening):
     chance = random.Random(16)
     roles = [opening] + ["assistant", "user", "assistant", "system"] * 150
     rows = [(1, n, role, f"{n}" + "." * chance.randrange(40)) for n, role in enumerate(roles)]
-    budget = Budget(tokens=400, history_turns=2, history_tokens=150, section_turns=50)
+    budget = Budget(tokens=400, history_turns=2, history_tokens=150, section_tokens=2_000)
     shuffled = conversations(spark, chance.sample(rows, len(rows)))
     windows = format_conversations(shuffled, F.length, budget)
     assert rows_of(audit_windows(windows), *DIGESTS) == list(digests(rows))
@@ -62,7 +104,7 @@ def test_a_huge_conversation_is_split_and_keeps_its_context(spark, opening):
         context = said[:1] * (opening == "system") + said[done - 2 : done] if done else []
         assert turns == context + said[done : done + window.n_new]
         assert window.n_tokens == len(window.text) - len("<s>") + 1 <= budget.tokens
-        assert window.section == done // 50
+        assert window.section == sum(map(marked_length, said[:done])) // 2_000
         done += window.n_new
 
 
