@@ -6,9 +6,9 @@ always shares a fingerprint with its item and an edited one has a near one. A mu
 search returns all of those, and each is then verified on weighted word shingles. For
 documents too short to hold all of it, an item is also indexed by the window of its shortest copy.
 
-The benchmark is broadcast and the corpus is only mapped over. A benchmark too large for one index
-is cut into parts of bounded size, which executors index side by side. Each part then takes a pass of
-its own, and is released before the next is loaded.
+The corpus is only mapped over, once. The benchmark is cut into parts of bounded size, which
+executors index side by side and store in the shared folder. A task splits a run of its documents
+into words, and then searches them with one part after another, holding a single index at a time.
 """
 
 from __future__ import annotations
@@ -17,35 +17,35 @@ import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache
+from itertools import batched
+from pathlib import PurePosixPath
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays
 from kerbwatt.llm.simhash import HammingIndex, WindowHasher
 from kerbwatt.llm.tables import with_ids
-from kerbwatt.llm.tasks import (
-    Columns,
-    batch_builder,
-    map_text_blocks,
-    share,
-    text_function,
-    with_fields,
-)
+from kerbwatt.llm.tasks import Columns, batch_builder, map_text_blocks, text_function, with_fields
 from kerbwatt.llm.texts import TextBlock, Words, run_hashes
 from kerbwatt.operators.joins import lookup
 from kerbwatt.runtime import literal_table, materialize, scratch_location
 
 _MATCHES = "doc_id long, item_id long, similarity double, start long, end long"
-_CHUNKS = "part int, place long, data binary"
+_CHUNKS = "data binary"
 _CHUNK_BYTES = 1 << 18
 _WORDS_AT_ONCE = 1 << 15
 _FULL_WEIGHT = 1 << 16
 
+# Searching this many blocks of text takes far longer than loading an index for them.
+_BLOCKS_PER_LOAD = 16
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -60,7 +60,7 @@ class Overlap:
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
-    words_per_pass: int = 200_000
+    words_per_index: int = 200_000
 
 
 def _words(texts: pa.Array) -> Words:
@@ -166,9 +166,9 @@ class BenchmarkIndex:
                 both -= weights[first]
         return best[0], -best[1]
 
-    def matches(self, documents: pa.RecordBatch) -> Columns:
+    def matches(self, doc_ids: pa.Array, words: Words) -> Columns:
         """The best verified passage for each pair of a document and an item."""
-        words, best = _words(documents["text"]), {}
+        best = {}
         for text, number, begin in self._candidates(words):
             known = best.get((text, number), (0.0,))[0]
             if known == 1:
@@ -183,7 +183,7 @@ class BenchmarkIndex:
                 origin, start, end = words.block.characters_before(np.array(places))
                 best[text, number] = similarity, start - origin, end - origin
         return {
-            "doc_id": documents["doc_id"].take(np.array([text for text, _ in best], np.intp)),
+            "doc_id": doc_ids.take(np.array([text for text, _ in best], np.intp)),
             "item_id": [self.item_ids[number] for _, number in best],
             "similarity": [similarity for similarity, _, _ in best.values()],
             "start": [start for _, start, _ in best.values()],
@@ -212,33 +212,37 @@ def _hashed_items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return materialize(items.join(common, "row", "left").select("item_id", "words", "common"))
 
 
-def _indexes(benchmark: DataFrame, overlap: Overlap) -> Iterator[BenchmarkIndex]:
-    """Indexes of about ``words_per_pass`` words that together hold every item, one at a time."""
+def _index_files(benchmark: DataFrame, overlap: Overlap) -> list[str]:
+    """Index all items in parts of about ``words_per_index`` words, and have executors fetch those.
+
+    Returns the names by which ``SparkFiles`` finds them.
+    """
     items = _hashed_items(benchmark, overlap)
     n_words = items.select(F.sum(F.size("words"))).first()[0] or 0
-    passes = -(-n_words // overlap.words_per_pass)
-    if not passes:
-        return
+    n_parts = -(-n_words // overlap.words_per_index)
+    if not n_parts:
+        return []
     spark, build = benchmark.sparkSession, batch_builder(_CHUNKS)
 
     def index_part(part: pa.Table) -> pa.Table:
         data = pickle.dumps(BenchmarkIndex(part, overlap))
-        places = np.arange(0, len(data), _CHUNK_BYTES)
-        chunks = [data[place : place + _CHUNK_BYTES] for place in places]
-        numbers = [part["part"][0].as_py()] * len(chunks)
-        batch = build({"part": numbers, "place": places, "data": chunks})
-        return pa.Table.from_batches(pa.table(batch).to_batches(max_chunksize=16))
-
-    def load(chunks: pa.Table) -> BenchmarkIndex:
-        return pickle.loads(b"".join(chunks.sort_by("place")["data"].to_pylist()))
+        chunks = [data[place : place + _CHUNK_BYTES] for place in range(0, len(data), _CHUNK_BYTES)]
+        return pa.Table.from_batches(build({"data": list(some)}) for some in batched(chunks, 16))
 
     location = scratch_location(spark)
-    parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), passes).cast("int"))
-    built = parts.repartitionById(passes, "part").groupBy("part").applyInArrow(index_part, _CHUNKS)
-    built.write.partitionBy("part").parquet(location)
-    stored = spark.read.schema(_CHUNKS).parquet(location)
-    for (number,) in sorted(parts.select("part").distinct().collect()):
-        yield load(stored.where(F.col("part") == number).toArrow())
+    parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), n_parts).cast("int"))
+    built = parts.repartitionById(n_parts, "part").groupBy("part").applyInArrow(index_part, _CHUNKS)
+    built.write.option("maxRecordsPerFile", 0).parquet(location)
+    files = spark.read.schema(_CHUNKS).parquet(location).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return sorted(PurePosixPath(file).name for file in files)
+
+
+def _load_index(name: str) -> BenchmarkIndex | None:
+    chunks = pq.ParquetFile(SparkFiles.get(name)).iter_batches(16, use_threads=False)
+    data = b"".join(chunk for batch in chunks for chunk in batch["data"].to_pylist())
+    return pickle.loads(data) if data else None
 
 
 def benchmark_matches(
@@ -254,20 +258,22 @@ def benchmark_matches(
     it in characters from 0. Whole texts are searched. An item with fewer words than a shingle must
     occur verbatim. Null and wordless texts match nothing, items without an id are left out, a
     repeated item counts once, a repeated document is reported again, and other columns are ignored.
+    If either table is empty, so is the result.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-
-    def search(index: BenchmarkIndex) -> DataFrame:
-        shared = share(spark, index)
-        found = map_text_blocks(texts, lambda blocks: map(shared.value.matches, blocks), _MATCHES)
-        try:
-            return materialize(found)
-        finally:
-            shared.destroy()
-
-    passes = map(search, _indexes(benchmark, overlap))
-    return reduce(DataFrame.union, passes, literal_table(spark, [], _MATCHES))
+    files = _index_files(benchmark, overlap)
+    if not files:
+        return literal_table(spark, [], _MATCHES)
+
+    def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        load = lru_cache(maxsize=1)(_load_index)
+        split = ((block["doc_id"], _words(block["text"])) for block in blocks)
+        for run in batched(split, _BLOCKS_PER_LOAD if len(files) > 1 else 1):
+            for index in filter(None, map(load, files)):
+                yield from (index.matches(doc_ids, words) for doc_ids, words in run)
+
+    return materialize(map_text_blocks(texts, search, _MATCHES))
 
 
 def contamination_report(

@@ -1,10 +1,11 @@
 """Benchmark matches against trying every window. All texts and items are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark import Broadcast
+from pyspark.sql import functions as F
 
 from kerbwatt.llm import decontamination, queries
 from kerbwatt.llm.decontamination import (
@@ -44,13 +45,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ known) <= radius)))
 
 
-@pytest.mark.parametrize("words_per_pass", [200_000, 900])
-def test_every_verbatim_copy_is_found_at_any_length_and_offset(spark, words_per_pass):
+@pytest.mark.parametrize("words_per_index", [200_000, 900])
+def test_every_verbatim_copy_is_found_at_any_length_and_offset(spark, words_per_index):
     chance = random.Random(10)
     items = [" ".join(words(chance, size, "qrstuvwxyzé")) for size in [*range(1, 60), 130, 400]]
     heads = [" ".join(words(chance, offset)) + " ñ: " for offset in range(9)]
     texts = [f"{head}{item.upper()}! Fin." for item in items for head in heads]
-    overlap = Overlap(words_per_pass=words_per_pass)
+    overlap = Overlap(words_per_index=words_per_index)
     found = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items)), overlap)
     assert rows_of(found) == [
         (number * len(heads) + place, number, 1.0, len(head), len(head + item))
@@ -124,18 +125,44 @@ def test_a_template_that_items_share_does_not_contaminate(spark):
     assert rows_of(found, "doc_id", "item_id") == [(1, 7)]
 
 
-def test_parts_are_indexed_in_tasks_and_held_one_at_a_time(spark, monkeypatch):
-    events, share, destroy = [], decontamination.share, Broadcast.destroy
-    # Tasks import their own copy of the module, so only this process loses the class.
+def test_weighted_similarity_equals_trying_every_passage(spark):
+    chance = random.Random(22)
+    templates = [words(chance, 25) for _ in range(6)]
+    items = [chance.choice(templates) + words(chance, 90) for _ in range(40)]
+    # Made-up copies, each corrupted in one word.
+    edits = [(item, chance.randrange(len(item))) for item in items]
+    texts = [[*words(chance, 9), *item[:at], "zzz", *item[at + 1 :], "end"] for item, at in edits]
+
+    def shingles(some):
+        return set(zip(*(some[offset:] for offset in range(5))))
+
+    def weight(some):
+        return sum(max(uses[shingle], 1) ** -0.5 for shingle in some)
+
+    uses = Counter(shingle for item in items for shingle in shingles(item))
+    listed = benchmark(spark, enumerate(map(" ".join, items)))
+    found = benchmark_matches(documents(spark, map(" ".join, texts)), listed)
+    found = rows_of(found, "doc_id", "item_id", "similarity")
+    assert len(found) == len(items)
+    for text, number, similarity in found:
+        item = shingles(items[number])
+        passages = (shingles(texts[text][at : at + 115]) for at in range(11))
+        best = max(weight(item & passage) / weight(item | passage) for passage in passages)
+        assert similarity == pytest.approx(best, abs=1e-4)
+
+
+def test_many_parts_take_one_scan_and_are_built_and_loaded_in_tasks(spark, monkeypatch):
+    # Tasks import their own copy of the module, so only this process loses these.
     monkeypatch.setattr(decontamination, "HammingIndex", None)
-    monkeypatch.setattr(decontamination, "share", lambda *args: events.append("in") or share(*args))
-    monkeypatch.setattr(Broadcast, "destroy", lambda held: events.append("out") or destroy(held))
-    chance = random.Random(21)
+    monkeypatch.setattr(decontamination, "SparkFiles", None)
+    chance, reads = random.Random(21), spark.sparkContext.accumulator(0)
     items = [" ".join(words(chance, 30)) for _ in range(30)]
-    listed, overlap = benchmark(spark, enumerate(items)), Overlap(words_per_pass=300)
-    found = benchmark_matches(documents(spark, items), listed, overlap)
+    listed, overlap = benchmark(spark, enumerate(items)), Overlap(words_per_index=60)
+    counted = F.udf(lambda text: reads.add(1) or text)
+    texts = documents(spark, items).withColumn("text", counted("text"))
+    found = benchmark_matches(texts, listed, overlap)
     assert rows_of(found, "doc_id", "item_id") == [(key, key) for key in range(30)]
-    assert events == ["in", "out"] * 3
+    assert reads.value == len(items)
 
 
 def test_odd_rows_and_empty_tables(spark):
