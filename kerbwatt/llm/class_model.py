@@ -254,8 +254,8 @@ def score_texts(
 
     ``n_tokens`` includes the end, ``n_known`` counts the tokens seen in training, and
     ``base_score`` is the log10 probability under add-one word frequencies, for comparison. A null
-    text is empty: one token. Every row is scored, also with a null or repeated id, and other
-    columns are ignored.
+    text is empty: one token. Every row is scored, also with a null or repeated id, other columns
+    are ignored, and an empty table gives no rows.
     """
     head, log_steps = model.head, model.head.log_steps
 

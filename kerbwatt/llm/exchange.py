@@ -12,6 +12,8 @@ which after each sweep send each other the classes of just the words that they h
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -27,6 +29,8 @@ from kerbwatt.llm import arrays
 from kerbwatt.llm.tasks import Columns, batch_builder, block_slices
 from kerbwatt.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 # Word 0 marks the start and end of a text, and has class 0 to itself.
 BOUNDARY = 0
 
@@ -37,6 +41,10 @@ _MAIL_SCHEMA = "shard int, sender int, data binary"
 _PAIRS, _KNOWN = -1, -2
 _PAIRS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 64
+# The class counts of at most this many shards are added in one process.
+_FAN_IN = 256
+# The classes have settled once moving both halves adds less than this share of the gain so far.
+_SETTLED = 0.01
 
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 _Mail = Iterator[tuple[int, int, bytes]]
@@ -243,20 +251,24 @@ def cluster_words(
     """A table of each ``word`` number and its ``class``, and how often each class follows each.
 
     ``pieces`` holds rows of ``deal_pairs`` for the same ``n_words`` and ``n_shards``. Sweeps move
-    alternate halves of the words, and the best result is returned.
+    alternate halves of the words until the likelihood settles, and the best result is returned. If
+    it is still rising after ``sweeps``, a warning says by how much. Of equally good classes a word
+    takes the one with the lowest number.
     """
     spark = pieces.sparkSession
     stored = _shards(pieces, n_words, n_shards).rdd
+    depth = 1 + int(math.log(n_shards, _FAN_IN))
 
     def post(shards: RDD, work: Callable[[_Shard], _Mail]) -> DataFrame:
         return _delivered(spark.createDataFrame(shards.flatMap(work), _MAIL_SCHEMA), n_shards)
 
     def recount(shards: RDD) -> np.ndarray:
-        return shards.map(_Shard.class_pairs).reduce(np.add)
+        return shards.map(_Shard.class_pairs).treeReduce(np.add, depth)
 
     shards = stored.map(lambda shard: _Shard(shard.rows, [], n_shards, n_classes))
     counts = recount(shards)
     best = post(shards, _Shard.answers), counts
+    reached, rising = [log_likelihood(counts)] * 2, 0.0
     for sweep in range(sweeps):
         mail = materialize(post(shards, methodcaller("sweep", sweep % 2, counts)))
         # Both tables have a partition per shard. A join would shuffle all pairs in every sweep.
@@ -266,6 +278,12 @@ def cluster_words(
         counts = recount(shards)
         if log_likelihood(counts) > log_likelihood(best[1]):
             best = mail, counts
+        reached.append(log_likelihood(counts))
+        rising = np.ptp(reached[-3:]) / max(np.ptp(reached), 1e-9)
+        if sweep and rising < _SETTLED:
+            break
+    if rising >= _SETTLED:
+        log.warning("the last two of %d sweeps still made %.1f%% of the gain", sweeps, 100 * rising)
 
     build = batch_builder("word long, class long")
 

@@ -3,13 +3,15 @@
 import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from kerbwatt.llm import exchange, queries, specs
-from kerbwatt.llm.class_model import score_texts, train_class_model
+from kerbwatt.llm.class_model import END, score_texts, train_class_model
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpora import documents, odd_documents, run_sql, stored
 
@@ -75,6 +77,35 @@ def test_parts_of_speech_become_classes_that_prefer_grammatical_texts(spark, gra
     assert right.score > right.base_score > wrong.score > -math.inf
 
 
+def test_scores_equal_a_plain_class_bigram_model_and_an_early_stop_is_reported(spark, caplog):
+    chance = random.Random(19)
+    vocabulary = [f"w{number}" for number in range(40)]
+    texts = [chance.choices(vocabulary, range(1, 41), k=chance.randrange(12)) for _ in range(300)]
+    rows = documents(spark, map(" ".join, texts))
+    model = train_class_model(rows, n_classes=5, min_count=1, sweeps=2)
+    assert "sweeps still made" in caplog.text
+
+    class_of = model.word_classes()
+    bigrams = [list(pairwise([END, *text, END])) for text in texts]
+    counts = Counter(word for text in bigrams for _, word in text)
+    steps = Counter((class_of[a], class_of[b]) for text in bigrams for a, b in text)
+    # Each ending stands in its class for the unseen words.
+    mass = Counter(model.head.classes[model.head.n_own :].tolist())
+    for word, count in counts.items():
+        mass[class_of[word]] += count + 1
+
+    def probability(previous, word):
+        here, there = class_of[previous], class_of[word]
+        seen = [count for (first, _), count in steps.items() if first == here]
+        novel = (len(seen) + 1) * mass[there] / mass.total()
+        step = (steps[here, there] + novel) / (sum(seen) + len(seen) + 1)
+        return step * (counts[word] + 1) / mass[there]
+
+    wanted = [sum(math.log10(probability(*pair)) for pair in text) for text in bigrams]
+    found = rows_of(score_texts(rows, model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(wanted)
+
+
 def test_all_next_words_have_probability_one(grammar_model):
     head = grammar_model.head
     counts = np.ones(len(head.classes))
