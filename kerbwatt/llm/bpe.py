@@ -111,7 +111,8 @@ def with_token_ids(documents: DataFrame, codec: BytePairCodec, text: str = "text
     """Add ``token_ids`` and ``n_tokens`` for each whole text, however long.
 
     A null text is empty and has no tokens. Of merges with equal rank the leftmost goes first.
-    Every row stays, repeated or not, and columns of those names are replaced.
+    Every row stays, repeated or not, and columns of those names are replaced. An empty table
+    stays empty.
     """
     shared = share(documents.sparkSession, codec)
 

@@ -267,7 +267,7 @@ def near_duplicate_groups(
     ``component_id`` is the least id that a chain of links leads to, and only that document is
     kept. Texts of any length are compared whole; one with too few words is a single shingle. A null
     or wordless text is linked with nothing. Rows without an id are left out, a repeated id counts
-    once with its greatest text, and other columns are ignored.
+    once with its greatest text, and other columns are ignored. An empty table has no groups.
     """
     texts = one_text_per_id(documents, key, text)
     sign = text_function(likeness.sign, "n_shingles long, digest binary, buckets array<long>")

@@ -147,6 +147,6 @@ def with_token_counts(
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` for each whole text, without a shuffle.
 
     Null and blank texts count 0, and words of any length are counted in full. Every row stays,
-    repeated or not, and columns of those names are replaced.
+    repeated or not, and columns of those names are replaced. An empty table stays empty.
     """
     return with_fields(documents, token_counts(documents.sparkSession, counter, text))

@@ -66,11 +66,14 @@ def test_shards_and_blocks_stay_bounded_when_one_vector_is_hot(spark):
     assert found.count() == 400
 
 
-def test_the_beam_widens_in_a_shard_that_is_hard_to_search(spark):
-    points = np.random.default_rng(16).normal(size=(6_000, 64))
+@pytest.mark.parametrize(
+    ("size", "links", "shards"), [(6_000, 4, 1), (24_000, 16, 3)], ids=["sparse graph", "merged"]
+)
+def test_recall_in_shards_that_are_far_larger_than_the_beam(spark, size, links, shards):
+    points = np.random.default_rng(16).normal(size=(size, 64))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     table = vectors(spark, enumerate(points.tolist()))
-    index = build_index(table, links=4, min_shards=1)
+    index = build_index(table, links=links, min_shards=shards)
     found = nearest_neighbours(index, table.where("vec_id < 200"), 20)
     nearest = np.argsort(-points[:200] @ points.T, axis=1)[:, 1:21].tolist()
     wanted = {(query, key) for query, keys in enumerate(nearest) for key in keys}
