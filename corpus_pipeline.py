@@ -10,6 +10,8 @@ neither deduplicated nor decontaminated. The last stage replaces ``token_ids`` a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.llm.bpe import BytePairCodec, with_token_ids
@@ -20,12 +22,14 @@ from kerbwatt.llm.quality import keep_good_documents, train_quality_model
 from kerbwatt.llm.tables import read_documents, read_table
 from kerbwatt.llm.vocabulary import read_ranks
 from kerbwatt.runtime import scratch_location
+from kerbwatt.sources.paths import last_match
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the corpus's labelled languages.
 
-    Rows with a null ``lang`` are judged but not learnt from. If all are null, none is kept.
+    Rows with a null ``lang`` are judged but not learnt from. If all are null, a warning is logged
+    and every text with a letter is kept.
     """
     return keep_languages(docs, train_language_model(docs))
 
@@ -59,15 +63,25 @@ STAGES = [
 ]
 
 
+def finished(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """What a stage stored under ``location``, if an attempt at it ran to its end."""
+    marker = last_match(spark, f"{location}/{name}", "*/_SUCCESS")
+    return marker and spark.read.parquet(marker.removesuffix("/_SUCCESS"))
+
+
 def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
     """Apply all stages to a folder's documents, and return the encoded survivors.
 
-    Each stage is written as Parquet to a new folder of its name under ``location``, by default a
-    fresh one in the shared checkpoint folder, and is read back from there.
+    Each attempt at a stage is written as Parquet to a new folder under ``<location>/<name>``, and
+    is read back from there. A run on the location of a stopped one skips the stages that finished,
+    so give other documents another location. By default it is a fresh one in the shared folder.
     """
     location = location or scratch_location(spark)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{location}/{name}")
-        docs = spark.read.parquet(f"{location}/{name}")
+        if finished(spark, location, name) is None:
+            writer = stage(spark, docs, sf_dir).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(f"{location}/{name}/{uuid.uuid4().hex}")
+        docs = finished(spark, location, name)
     return docs
