@@ -1,15 +1,18 @@
 """The whole pipeline on a sample corpus."""
 
+import pytest
+
 import corpus_pipeline
 from kerbwatt.llm.bpe import BytePairCodec, with_decoded_text
+from tests.comparing import rows_of
 from tests.llm.corpora import odd_documents, stored
 
 
 def test_each_stage_removes_its_own_kind_of_document(spark, corpus, ranks, tmp_path):
     encoded = corpus_pipeline.run(spark, corpus, str(tmp_path))
     documents, labels = stored(corpus, "documents"), stored(corpus, "labels")
-    folders = [f"{tmp_path}/{name}" for name, _ in corpus_pipeline.STAGES[:-1]]
-    stages = [spark.read.parquet(folder).toPandas() for folder in folders]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [corpus_pipeline.finished(spark, str(tmp_path), name).toPandas() for name in names]
     for before, after in zip([documents, *stages], stages):
         assert list(after.columns) == list(documents.columns)
         assert set(after.doc_id) <= set(before.doc_id)
@@ -34,3 +37,34 @@ def test_stages_cope_with_odd_rows_and_with_none(spark, corpus, tmp_path):
             docs = spark.read.parquet(f"{tmp_path}/{label}/{name}")
         lengths = [row.n_tokens for row in docs.where("doc_id <= 5").collect()]
         assert lengths == ([4] if label == "odd" else [])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language", [4, 4, 5]),
+        ("quality", [4, 4, 5]),
+        ("near_duplicates", [0, 1, 2, 3, 4]),
+        ("decontamination", [0, 1, 2, 3, 4, 4, 5]),
+        ("byte_pair_encoding", [0, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_meets_the_odd_rows_itself(spark, corpus, name, kept):
+    odd = odd_documents(spark, "kept", "token_ids").selectExpr("*", "string(NULL) AS lang")
+    found = dict(corpus_pipeline.STAGES)[name](spark, odd, corpus).collect()
+    assert sorted(row.doc_id for row in found if row.doc_id in range(6)) == kept
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name, condition):
+        return name, lambda _spark, docs, _folder: ran.append(name) or docs.where(condition)
+
+    first = stage("first", "doc_id < 5")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "1 / (doc_id - 3) > 0")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 3")])
+    assert rows_of(corpus_pipeline.run(spark, corpus, str(tmp_path)), "doc_id") == [(4,)]
+    assert ran == ["first", "second", "second"]
