@@ -10,8 +10,10 @@ so its pairs are never listed, and yet every one of them is decided:
    comparison with each other; that settles most circles.
 4. In the other circles, a member outside the largest family is ruled out if too few of its
    shingles occur anywhere in another family. This exact bound clears shared boilerplate.
-5. The outsiders that remain meet all other members in tiles of bounded size, and each tile
-   reports only enough links to connect its families.
+5. A circle with very many outsiders left, such as the pages of one template, is split into cells
+   by their rarest differences from the hub. Members that could be linked share a cell.
+6. Outsiders meet the other members of their cell in tiles of bounded size, and each tile reports
+   only enough links to connect its families.
 
 Only candidates have their texts fetched again, and step 3 reduces those to differences from a hub.
 """
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays, sketches
 from kerbwatt.llm.components import connected_components
+from kerbwatt.llm.prefix_cells import split_crowds
 from kerbwatt.llm.tables import has_repeated_ids, one_text_per_id, with_ids
 from kerbwatt.llm.tasks import Columns, batch_builder, text_function, with_fields
 from kerbwatt.llm.texts import TextBlock
@@ -44,6 +47,8 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 # In sizing a tile, each document counts as this many shingles besides its own.
 _SHINGLES_PER_ROW = 1024
 _MATRIX_COLUMNS = 2048
+# Splitting copies every member several times, so it cannot pay for fewer tiles a side than this.
+_CROWDED_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,12 @@ class Likeness:
         numerator, denominator = self._ratio
         return common * denominator >= (both_sizes - common) * numerator
 
+    def slack(self, size: Column, smallest: Column) -> Column:
+        """How many of a set's shingles a linked set, of no fewer than ``smallest``, can lack."""
+        numerator, denominator = self._ratio
+        beside_smallest = (denominator * size - numerator * smallest) / (numerator + denominator)
+        return F.floor(F.least(size * (denominator - numerator) / denominator, beside_smallest))
+
     def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 64-bit shingle hashes of each text, and their bounds."""
         words = TextBlock(pc.ascii_lower(texts)).spaced_words()
@@ -182,24 +193,45 @@ def _within_reach(members: DataFrame, likeness: Likeness) -> DataFrame:
     return materialize(outsiders).unionByName(members.where("NOT outsider"))
 
 
+def _in_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add the ``cell``, which is the whole circle unless that is crowded with outsiders."""
+    sizes = F.count_if("outsider").alias("outsiders"), F.min("size").alias("smallest")
+    circles = members.groupBy("hub").agg(*sizes)
+    crowded = materialize(circles.where(F.col("outsiders") > _CROWDED_TILES * likeness.tile_rows))
+    whole = members.withColumn("cell", F.col("hub"))
+    if crowded.isEmpty():
+        return whole
+    sets = _attach(members, crowded, "hub").select(
+        F.col("hub").alias("crowd"),
+        "doc_id",
+        "outsider",
+        F.col("added").alias("elements"),
+        likeness.slack(F.col("size"), F.col("smallest")).alias("slack"),
+    )
+    cells = materialize(split_crowds(sets, likeness.tile_rows).withColumnRenamed("crowd", "hub"))
+    split = _attach(members, cells, "hub", "doc_id")
+    return _attach(whole, crowded, "hub", how="left_anti").unionByName(split)
+
+
 def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Copy members into tiles, so that each outsider shares one with every other member."""
+    """Copy members into tiles, so that each outsider shares one with all others of its cell."""
     weight = (F.size("added") + F.size("missing")) / _SHINGLES_PER_ROW + 1
 
     def chunks_for(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.expr(side), weight).otherwise(0)) / tile_rows)
 
-    plans = members.groupBy("hub").agg(
+    plans = members.groupBy("hub", "cell").agg(
         chunks_for("outsider").alias("outer"), chunks_for("NOT outsider").alias("inner")
     )
     draw = F.xxhash64("doc_id")
     outer, inner, outsider = F.col("outer"), F.col("inner"), F.col("outsider")
     chunk = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
-    copies = _attach(members, plans.where(outer > 0), "hub")
+    copies = _attach(members, plans.where(outer > 0), "hub", "cell")
     copies = copies.select("*", chunk.alias("chunk"), F.explode(partners).alias("partner"))
     return copies.selectExpr(
         "hub",
+        "cell",
         "least(chunk, partner) AS low",
         "greatest(chunk, partner) AS high",
         "chunk",
@@ -255,8 +287,8 @@ def _links_in_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
         ends = left["family"].to_numpy()[rows], right["family"].to_numpy()[columns]
         return pa.table(build(_spanning_links(*ends)))
 
-    tiles = _tiles(members, likeness.tile_rows).groupBy("hub", "low", "high")
-    return tiles.applyInArrow(link, "a long, b long")
+    tiles = _tiles(_in_cells(members, likeness), likeness.tile_rows)
+    return tiles.groupBy("hub", "cell", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(

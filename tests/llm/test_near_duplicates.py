@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from kerbwatt.llm import near_duplicates, queries, sketches, specs
 from kerbwatt.llm.arrays import bounds_of
 from kerbwatt.llm.components import connected_components
 from kerbwatt.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
+from kerbwatt.llm.prefix_cells import split_crowds
 from kerbwatt.runtime import literal_table
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.corpora import documents, odd_documents, run_sql, stored, words
@@ -71,6 +74,35 @@ def test_shared_boilerplate_is_cleared_without_comparing_its_documents(spark, mo
     assert copies == [0]
 
 
+def test_pages_of_one_template_equal_comparing_all_pairs(spark):
+    chance = random.Random(9)
+    template, slots = words(chance, 100), [words(chance, 7) for _ in range(7)]
+    pages = [list(template) for _ in range(500)]
+    for page in pages:
+        page[8:90:12] = map(chance.choice, slots)
+    rows = documents(spark, map(" ".join, pages))
+    found = near_duplicate_groups(rows, Likeness(threshold=0.85, tile_rows=16)).toArrow()
+    assert_same_table(found, run_sql(specs.NEAR_DUPLICATE_GROUPS, documents=rows.toArrow()))
+    assert not all(found["kept"].to_pylist())
+
+
+def test_cells_keep_close_sets_together_in_far_fewer_tiles(spark):
+    values = np.random.default_rng(10).integers(0, 12, (40_000, 12))
+    shingles = (5 * (values + 12 * np.arange(12)))[:, :, None] + np.arange(5)
+    sets = pd.DataFrame({"elements": list(shingles.reshape(-1, 60)), "slack": 24, "outsider": True})
+    sets = sets.assign(doc_id=sets.index, crowd=(sets.index >= 8_000).astype(int))
+    cells = split_crowds(spark.createDataFrame(pa.table(sets)), tile_rows=128).toArrow().to_pandas()
+
+    small = cells[cells.crowd == 0].groupby("doc_id").cell.agg(set)
+    for first in range(8_000):
+        for second in np.flatnonzero((values[:first] != values[first]).sum(axis=1) <= 4):
+            assert small[first] & small[second]
+    sizes = cells.groupby(["crowd", "cell"]).size()
+    copies = (sizes * np.ceil(sizes / 128)).groupby("crowd").sum() / [8_000, 32_000]
+    # Unsplit, each set would be in 63 tiles of the small crowd, or 250 of the large one.
+    assert copies[0] < 25 and copies[1] < 2 * copies[0], copies
+
+
 def test_the_threshold_is_exact_and_only_ascii_is_folded(spark):
     some = words(random.Random(8), 104)
     texts = [" ".join(some), "\t".join(some[:84]).upper(), " ".join(some[21:])]
