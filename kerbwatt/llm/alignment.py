@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -36,6 +37,10 @@ ID_BITS = 20
 # A worker remembers the tokens of this many recent words, if they are no longer than this.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 48
 
+# How a byte-level BPE splits text, and the first character on which regex engines may disagree.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BEYOND_LATIN = "\u0250"
+
 _SPACE = ord(" ")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -51,6 +56,19 @@ def _byte_level_entries(vocabulary: dict[str, int]) -> list[bytes]:
     return entries
 
 
+def _merges_by_rank(byte_level_json: str) -> bool:
+    """Whether a tokenizer is a plain byte-level BPE whose ids are the order of its merges."""
+    parts = json.loads(byte_level_json)
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    merged = (model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"])
+    return (
+        all(number == rank for rank, number in enumerate(merged, start=256))
+        and all(token["special"] for token in parts["added_tokens"])
+        and (split.get("type"), split.get("use_regex")) == ("ByteLevel", True)
+        and not parts["normalizer"]
+    )
+
+
 def _piece_bytes(model: SentencePieceProcessor, number: int) -> bytes:
     piece = model.id_to_piece(number)
     if model.is_byte(number):
@@ -90,25 +108,31 @@ class _Encoder:
     """Both tokenizers in one worker, with the tokens of the words that it has met lately."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         first = Tokenizer.from_str(byte_level_json)
         first.encode_special_tokens = True
         second = SentencePieceProcessor(model_proto=piece_model)
 
+        entries = _byte_level_entries(first.get_vocab())
+        ranks = {entry: number for number, entry in enumerate(entries)}
+        quick = tiktoken.Encoding("A", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        longest_quick = _REMEMBERED_BYTES if _merges_by_rank(byte_level_json) else 0
+
         def encode_first(words: list[str]) -> list[list[int]]:
-            return [each.ids for each in first.encode_batch_fast(words, add_special_tokens=False)]
+            """Short Latin words, nearly all, get the same ids from tiktoken in far less time."""
+            return [
+                quick.encode_ordinary(word)
+                if len(word) <= longest_quick and max(word) < _BEYOND_LATIN
+                else first.encode(word, add_special_tokens=False).ids
+                for word in words
+            ]
 
         def encode_second(words: list[str]) -> list[list[int]]:
             return second.encode([word[1:] for word in words], num_threads=1)
 
         pieces = [_piece_bytes(second, number) for number in range(second.vocab_size())]
-        self.sides = (
-            _Side(encode_first, pa.array(_byte_level_entries(first.get_vocab()))),
-            _Side(encode_second, pa.array(pieces)),
-        )
+        self.sides = _Side(encode_first, pa.array(entries)), _Side(encode_second, pa.array(pieces))
         # Only if no token reaches from one word into the next can words be encoded on their own.
-        entries = (entry for side in self.sides for entry in side.entries.to_pylist())
-        self.by_word = not any(map(_spans_words, entries))
+        self.by_word = not any(map(_spans_words, entries + pieces))
         self._known = self._encoded(pa.array([], pa.binary()))
 
     def _encoded(self, words: pa.BinaryArray) -> pa.Table:

@@ -110,10 +110,17 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(tokenizers, plain_gro
     for size in (0, 1, 1_500, 1_500):
         texts = ["".join(chance.choices(PIECES, k=chance.randint(0, 12))) for _ in range(size)]
         for block in (texts, [None, "", "a ▁ b", *texts], [None, ""], ["▁"]):
-            found = AlignedBlock(pa.array(block, pa.string()), tokenizers).group_texts()
+            found = AlignedBlock(pa.array(["é", *block])[1:], tokenizers).group_texts()
             assert found.to_pylist() == [written(plain_groups(text)) for text in block]
 
 
+def test_single_and_joined_entries_encode_as_in_the_tokenizer(tokenizers, plain_groups, ranks):
+    entries = [token.decode(errors="ignore") for token in ranks]
+    texts = entries + [*map(str.__add__, entries[::5], random.Random(4).sample(entries, 10_000))]
+    found = AlignedBlock(pa.array(texts), tokenizers).group_texts()
+    assert found.to_pylist() == [written(plain_groups(text)) for text in texts]
+
+
 def test_one_huge_group_is_counted_without_listing_its_links(tokenizers, plain_groups):
     text = "a" + "=" * 200_001
     block = AlignedBlock(pa.array([text]), tokenizers)
