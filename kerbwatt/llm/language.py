@@ -65,10 +65,11 @@ class _Letters:
             yield (hashes[1 + self._context :] >> (32 - bits)).astype(np.intp)
 
 
-def _stretches(texts: pa.Array, max_order: int) -> Iterator[tuple[slice, _Letters]]:
+def _stretches(texts: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, _Letters]]:
     """Rows and their letters: all short texts at once, and then each long one piece by piece."""
     is_long = pc.binary_length(texts).fill_null(0).to_numpy() > PIECE_BYTES
-    yield slice(None), _Letters(pc.if_else(is_long, None, texts))
+    if not is_long.all():
+        yield np.flatnonzero(~is_long), _Letters(texts.filter(~is_long))
     for row in np.flatnonzero(is_long).tolist():
         data, context = texts[row].as_buffer(), ""
         decoder = codecs.getincrementaldecoder("utf-8")()
@@ -76,7 +77,7 @@ def _stretches(texts: pa.Array, max_order: int) -> Iterator[tuple[slice, _Letter
             end = start + PIECE_BYTES
             piece = pa.array([context + decoder.decode(data[start:end].to_pybytes())])
             letters = _Letters(piece, len(context), goes_on=end < len(data))
-            yield slice(row, row + 1), letters
+            yield np.array([row]), letters
             context = "".join(map(chr, letters.points[-max_order - 1 :])).lstrip()
 
 

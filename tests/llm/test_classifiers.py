@@ -67,6 +67,14 @@ def test_a_text_read_in_pieces_has_the_ngrams_of_the_whole(monkeypatch, piece_by
     assert list(map(counted, texts)) == wanted
 
 
+def test_a_slice_of_a_batch_is_judged_like_the_whole(two_languages, monkeypatch):
+    monkeypatch.setattr(language, "PIECE_BYTES", 25)
+    texts = pa.array(["ä" * 5, None, "über", PHRASES[2][1], "which", "schläft"])
+    whole = two_languages.predict(texts)["lang_score"]
+    for rows in (slice(2, 3), slice(2, 6), slice(4, 6)):
+        assert two_languages.predict(texts[rows])["lang_score"] == pytest.approx(whole[rows])
+
+
 def test_a_very_long_text_is_scored_in_bounded_memory(two_languages):
     texts = pa.array(["Which word is that? " * 2_000_000])
     tracemalloc.start()
