@@ -32,7 +32,14 @@ from pyspark.sql import functions as F
 from kerbwatt.llm import arrays
 from kerbwatt.llm.simhash import HammingIndex, WindowHasher
 from kerbwatt.llm.tables import with_ids
-from kerbwatt.llm.tasks import Columns, batch_builder, map_text_blocks, text_function, with_fields
+from kerbwatt.llm.tasks import (
+    Columns,
+    batch_builder,
+    map_text_blocks,
+    release_memory,
+    text_function,
+    with_fields,
+)
 from kerbwatt.llm.texts import TextBlock, Words, run_hashes
 from kerbwatt.operators.joins import lookup
 from kerbwatt.runtime import literal_table, materialize, scratch_location
@@ -232,7 +239,9 @@ def _index_files(benchmark: DataFrame, overlap: Overlap) -> list[str]:
     location = scratch_location(spark)
     parts = items.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), n_parts).cast("int"))
     built = parts.repartitionById(n_parts, "part").groupBy("part").applyInArrow(index_part, _CHUNKS)
-    built.write.option("maxRecordsPerFile", 0).parquet(location)
+    # One file per part, in pages of a few chunks; Parquet would first look at a page's size at 100.
+    options = {"maxRecordsPerFile": 0, "parquet.page.size.row.check.min": 4}
+    built.write.options(**options).parquet(location)
     files = spark.read.schema(_CHUNKS).parquet(location).inputFiles()
     for file in files:
         spark.sparkContext.addFile(file)
@@ -240,8 +249,11 @@ def _index_files(benchmark: DataFrame, overlap: Overlap) -> list[str]:
 
 
 def _load_index(name: str) -> BenchmarkIndex | None:
-    chunks = pq.ParquetFile(SparkFiles.get(name)).iter_batches(16, use_threads=False)
-    data = b"".join(chunk for batch in chunks for chunk in batch["data"].to_pylist())
+    data = bytearray()
+    with pq.ParquetFile(SparkFiles.get(name), buffer_size=_CHUNK_BYTES, pre_buffer=False) as file:
+        for batch in file.iter_batches(4, use_threads=False):
+            data += b"".join(batch["data"].to_pylist())
+    release_memory()
     return pickle.loads(data) if data else None
 
 
@@ -272,6 +284,7 @@ def benchmark_matches(
         for run in batched(split, _BLOCKS_PER_LOAD if len(files) > 1 else 1):
             for index in filter(None, map(load, files)):
                 yield from (index.matches(doc_ids, words) for doc_ids, words in run)
+        load.cache_clear()
 
     return materialize(map_text_blocks(texts, search, _MATCHES))
 

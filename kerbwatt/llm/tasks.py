@@ -28,7 +28,7 @@ Columns = Mapping[str, Any]
 # Working arrays are tens of times larger than their text; at this size they stay in cache.
 BLOCK_BYTES = 1 << 19
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 
@@ -50,7 +50,7 @@ def _ship_package(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Ship the library and, unless the session sets its own limit, keep Arrow batches to 8 MB.
+    """Ship the library and, unless the session sets its own limit, keep Arrow batches to 4 MB.
 
     Each task holds several copies of a batch outside the heap, and texts fill Spark's 64 MB.
     """
@@ -95,6 +95,12 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(text)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     compute: Callable[..., Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
@@ -110,6 +116,7 @@ def text_function(
             columns = batch.flatten()
             for rows in text_slices(columns, block_bytes):
                 yield build(compute(*(texts[rows] for texts in columns))).to_struct_array()
+            release_memory()
 
     function = F.arrow_udf(evaluate, StructType.fromDDL(schema))
 
@@ -136,9 +143,12 @@ def map_text_blocks(
     build = batch_builder(schema)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (
-            batch[part] for batch in batches for part in text_slices([batch["text"]], block_bytes)
-        )
-        return map(build, compute(blocks))
+        def blocks() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (batch[part] for part in text_slices([batch["text"]], block_bytes))
+                release_memory()
+
+        yield from map(build, compute(blocks()))
+        release_memory()
 
     return rows.withColumn("text", valid_text("text")).mapInArrow(evaluate, schema)
