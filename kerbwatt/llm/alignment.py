@@ -19,12 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from kerbwatt.llm.arrays import as_lists, bounds_of, from_lists, owners_of, ranges, row_sums
+from kerbwatt.llm.bpe import SPLIT_PATTERN
 from kerbwatt.llm.tasks import share, text_function, with_fields
 from kerbwatt.llm.vocabulary import FOLDER_VARIABLE
 
@@ -37,8 +38,7 @@ ID_BITS = 20
 # A worker remembers the tokens of this many recent words, if they are no longer than this.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 800_000, 48
 
-# How a byte-level BPE splits text, and the first character on which regex engines may disagree.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# From this character on, regex engines with other Unicode versions may split text differently.
 _BEYOND_LATIN = "\u0250"
 
 _SPACE = ord(" ")
@@ -114,7 +114,7 @@ class _Encoder:
 
         entries = _byte_level_entries(first.get_vocab())
         ranks = {entry: number for number, entry in enumerate(entries)}
-        quick = tiktoken.Encoding("A", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        quick = Encoding("A", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         longest_quick = _REMEMBERED_BYTES if _merges_by_rank(byte_level_json) else 0
 
         def encode_first(words: list[str]) -> list[list[int]]:
