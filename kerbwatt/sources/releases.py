@@ -42,7 +42,7 @@ class Release:
 
     @classmethod
     def read(cls, spark: SparkSession, location: str, number: int | None = None) -> Release:
-        """A release of a location, by default the latest. Before the first, that is an empty one."""
+        """A release of a location, by default the latest. Before the first, that is empty."""
         if number is not None:
             record = last_match(spark, f"{location}/releases", f"{number:09}.json")
             if record is None:

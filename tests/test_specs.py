@@ -18,7 +18,9 @@ def test_query_meets_its_specification(spark, city, name):
     assert_meets_spec(QUERIES[name](spark, city), name, city)
 
 
-@pytest.mark.parametrize("name", ["geocode_charging_sites", "load_demography", "top_zones_month"])
+@pytest.mark.parametrize(
+    "name", ["geocode_charging_sites", "load_demography", "top_zones_month", "drill_across_facts"]
+)
 def test_query_meets_its_specification_on_odd_tables(spark, name):
     odd = sample_folder("odd")
     if not os.path.isdir(odd):
