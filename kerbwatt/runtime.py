@@ -132,5 +132,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need not have the package."""
+    """Send a module's functions along with the tasks, so executors need not have the package.
+
+    Task code must name such functions directly: through their module, all it imports would go too.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

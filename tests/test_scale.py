@@ -1,20 +1,24 @@
 """The properties of query plans that only matter at sizes too large to test."""
 
 import re
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from kerbwatt import cli, runtime
-from kerbwatt.operators import grids, joins
+from kerbwatt.operators import covering, grids, joins
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
 from kerbwatt.operators.reshape import explode_range
 from kerbwatt.plans.analysis.geocoding import usable_points
 from kerbwatt.plans.silver import layer
 from kerbwatt.plans.silver.layer import Silver
+from kerbwatt.sources import csv_ranges, sheets
 from tests.comparing import assert_meets_spec, executed_plan, final_plan
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -152,6 +156,13 @@ def test_one_huge_range_is_expanded_by_many_tasks(spark):
     assert sum(sizes) == 2_000_000 > 4 * max(sizes)
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    grammar = csv_ranges.Grammar(";")
+    code = csv_ranges._follow, csv_ranges._split, grammar, sheets._decode_files, covering._settle
+    load = "import pickle, sys; sys.modules['kerbwatt'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(code), check=True)
+
+
 def session_without_checkpoint_folder(master, settings):
     chosen = []
     context = SimpleNamespace(
