@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm import arrays
-from kerbwatt.llm.exchange import BOUNDARY, PIECES_SCHEMA, cluster_words, deal_pairs
+from kerbwatt.llm.exchange import BOUNDARY, PIECES_SCHEMA, Grid, cluster_words, deal_pairs
 from kerbwatt.llm.tasks import Columns, batch_builder, map_text_blocks, share
 from kerbwatt.llm.texts import TextBlock
 from kerbwatt.operators.joins import lookup
@@ -34,7 +34,7 @@ END = "\n"
 _ENDINGS, _ENDING_BYTES = 512, 3
 _BLOCK_BYTES = 1 << 22
 _PARTIAL_ROWS = 1 << 20
-_MIN_SHARDS = 8
+_MIN_SIDE = 3
 
 
 class _Tokens:
@@ -204,8 +204,8 @@ def train_class_model(
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and then ``END``; a
     null text is empty and a repeated row counts again. Every word seen ``min_count`` times is a
-    unit of its own, however many there are. Pairs are held in one shard for every ``shard_tokens``
-    tokens. ``broadcast_words`` affects only the plan.
+    unit of its own, however many there are. Pairs are held in a square grid with at least one cell
+    for every ``shard_tokens`` tokens. ``broadcast_words`` affects only the plan.
     """
     texts = documents.select(F.col(text).alias("text"))
     vocabulary = materialize(_count_words(texts))
@@ -216,7 +216,8 @@ def train_class_model(
     rare = vocabulary.where(~is_end & (F.col("n") < min_count))
     own = vocabulary.where(~is_end & (F.col("n") >= min_count))
     n_own, own = 1 + own.count(), with_row_numbers(own, [F.desc("n"), "word"], "unit")
-    n_units, n_shards = n_own + _ENDINGS, max(_MIN_SHARDS, -(-n_tokens // shard_tokens))
+    n_units, side = n_own + _ENDINGS, math.ceil(math.sqrt(n_tokens / shard_tokens))
+    grid = Grid(n_units, n_classes, max(side, _MIN_SIDE))
 
     top = own.where((F.col("unit") <= broadcast_words) & (F.octet_length("word") <= 64))
     top = top.toArrow().sort_by("unit")
@@ -226,11 +227,11 @@ def train_class_model(
 
     def deal(_ids: pa.Array, _bounds: np.ndarray, values: dict[str, np.ndarray]) -> Columns:
         # Every text ends in the boundary unit, which thereby also precedes the next.
-        return deal_pairs(np.roll(values["unit"], 1), values["unit"], n_units, n_shards)
+        return deal_pairs(np.roll(values["unit"], 1), values["unit"], grid)
 
     texts = texts.withColumn("doc_id", F.lit(None).cast("long"))
     pieces = _map_tokens(texts, words, {"unit": units}, own, deal, PIECES_SCHEMA)
-    assigned, pairs = cluster_words(pieces, n_units, n_classes, sweeps, n_shards)
+    assigned, pairs = cluster_words(pieces, grid, sweeps)
     assigned = materialize(assigned.withColumnRenamed("word", "unit"))
 
     first = assigned.where(f"unit <= {broadcast_words} OR unit >= {n_own}")

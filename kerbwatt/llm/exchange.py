@@ -2,22 +2,25 @@
 
 The aim is the likelihood of a class bigram model (Brown et al., 1992). The exchange algorithm
 (Kneser and Ney, 1993) takes each word out of its class and puts it where that likelihood is
-highest. Here the words are dealt to shards. In a sweep every shard moves some of its own words
-against its own copy of the class counts, which are then recounted exactly; moving only some keeps
-the shards from undoing each other's work (Uszkoreit and Brants, 2008).
-
-Pairs and classes are tables, and no process holds all of either. The pairs stay in their shards,
-which after each sweep send each other the classes of just the words that they have as neighbours.
+highest. Here the words are dealt to owners. In a sweep every owner moves some of its words against
+its own copy of the class counts, which are then recounted exactly; moving only some keeps the
+owners from undoing each other's work (Uszkoreit and Brants, 2008).
+
+Pairs and classes are tables, and no process holds all of either. Each pair is stored once and stays
+in its cell of a square grid, so the neighbours of a hot word are spread over a row and a column.
+Cells tally a word's neighbours by class, and its owner adds the tallies up and answers with the new
+class. Among ``side ** 2`` cells, a task therefore sends and receives only ``2 * side`` messages.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import pairwise
-from operator import methodcaller
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import attrgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +37,59 @@ log = logging.getLogger(__name__)
 # Word 0 marks the start and end of a text, and has class 0 to itself.
 BOUNDARY = 0
 
-PIECES_SCHEMA = "shard int, data binary"
+PIECES_SCHEMA = "cell int, data binary"
 
-_MAIL_SCHEMA = "shard int, sender int, data binary"
-# In place of a sender, these mark the rows with a shard's pairs and with the words it knows.
-_PAIRS, _KNOWN = -1, -2
+_CELL_SCHEMA = "cell int, pairs binary, ranks array<binary>"
+# A message is about the words at one ``end`` of a cell's pairs: 0 for the first, 1 for the second.
+_TALLY_SCHEMA = "cell int, sender int, end int, words binary, neighbours binary"
+_ANSWER_SCHEMA = "cell int, sender int, end int, half int, classes binary"
+# In place of an end, this marks an owner's record of all its words in a half.
+_OWNED = -1
 _PAIRS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 64
-# The class counts of at most this many shards are added in one process.
+# The class counts of at most this many cells are added in one process.
 _FAN_IN = 256
 # The classes have settled once moving both halves adds less than this share of the gain so far.
 _SETTLED = 0.01
 
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
-_Mail = Iterator[tuple[int, int, bytes]]
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Where the pairs of ``n_words`` word numbers lie, and which task moves each word.
+
+    A pair lies in row ``first % side`` and column ``second % side``, where a word is known by its
+    rank, ``word // side``. There is an owner for each cell. A word belongs to the owner
+    ``word % n_cells``, which knows it by its place, ``word // n_cells``.
+    """
+
+    n_words: int
+    n_classes: int
+    side: int
+
+    @property
+    def n_cells(self) -> int:
+        """The number of cells, and of owners."""
+        return self.side**2
+
+    @property
+    def n_ranks(self) -> int:
+        """The most words that a row or column has."""
+        return -(-self.n_words // self.side)
+
+    def owned_by(self, owner: int) -> np.ndarray:
+        """An owner's words, by place."""
+        return np.arange(owner, self.n_words, self.n_cells)
+
+    def first_classes(self, words: np.ndarray) -> np.ndarray:
+        """The classes before any sweep, to which the words are dealt in turn."""
+        return np.where(words == BOUNDARY, 0, 1 + (words - 1) % (self.n_classes - 1))
+
+
+def in_half(words: np.ndarray, half: int) -> np.ndarray:
+    """Flags the words that may move in the sweeps of one half. The boundary never does."""
+    return (arrays.mix(words.view(np.uint64)) & 1 == half) & (words != BOUNDARY)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -128,25 +170,21 @@ def exchange(
         counts += sign * by_class(assigned[trailers], earlier, n_earlier, n_classes).T
 
 
-def deal_pairs(first: np.ndarray, second: np.ndarray, n_words: int, n_shards: int) -> Columns:
-    """Count pairs of word numbers into rows of ``PIECES_SCHEMA``, for the shards of both words.
-
-    The word ``place * n_shards + shard`` has slot ``2 * place`` of its shard for the words that
-    follow it, and the next slot for those that precede it.
-    """
-    n_slots = 2 * -(-n_words // n_shards)
-    places, shards = np.divmod(np.stack([first, second]), n_shards)
-    keys = (shards * n_slots + 2 * places + [[0], [1]]) * n_words + np.stack([second, first])
+def deal_pairs(first: np.ndarray, second: np.ndarray, grid: Grid) -> Columns:
+    """Count pairs of word numbers into rows of ``PIECES_SCHEMA``, one for each cell that gets any."""
+    ranks, (rows, columns) = np.divmod(np.stack([first, second]), grid.side)
+    keys = ((rows * grid.side + columns) * grid.n_ranks + ranks[0]) * grid.n_ranks + ranks[1]
     keys, n = np.unique(keys, return_counts=True)
-    slots, others = np.divmod(keys, n_words)
-    shards, starts = np.unique(slots // n_slots, return_index=True)
-    parts = [slice(*ends) for ends in pairwise([*starts, len(keys)])]
-    data = [_pack_pairs(slots[part] % n_slots, others[part], n[part]) for part in parts]
-    return {"shard": shards, "data": data}
+    keys, seconds = np.divmod(keys, grid.n_ranks)
+    cells, firsts = np.divmod(keys, grid.n_ranks)
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    parts = [slice(*ends) for ends in pairwise([*starts, len(cells)])]
+    data = [_pack_pairs(firsts[part], seconds[part], n[part]) for part in parts]
+    return {"cell": cells[starts], "data": data}
 
 
-def _pack_pairs(slots: np.ndarray, others: np.ndarray, n: np.ndarray) -> bytes:
-    return arrays.pack(np.stack([np.diff(slots, prepend=0), others, n]))
+def _pack_pairs(words: np.ndarray, others: np.ndarray, n: np.ndarray) -> bytes:
+    return arrays.pack(np.stack([np.diff(words, prepend=0), others, n]))
 
 
 def _unpack_pairs(data: bytes) -> _Pairs:
@@ -154,144 +192,189 @@ def _unpack_pairs(data: bytes) -> _Pairs:
     return np.cumsum(steps), others, n
 
 
-def _delivered(mail: DataFrame, n_shards: int) -> DataFrame:
-    """All ``rows`` for each shard as one row, in the partition that has its number."""
-    groups = mail.repartitionById(n_shards, "shard").groupBy("shard")
-    return groups.agg(F.collect_list(F.struct("shard", "sender", "data")).alias("rows"))
+def _added(parts: list[_Pairs]) -> _Pairs:
+    """The distinct pairs of several lists in order, each with the sum of its counts."""
+    words, others, n = map(np.concatenate, zip(*parts))
+    width = int(others.max(initial=0)).bit_length()
+    keys = words << width | others
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys = keys[starts]
+    return keys >> width, keys & ((1 << width) - 1), np.add.reduceat(n[order], starts)
 
 
-def _shards(pieces: DataFrame, n_words: int, n_shards: int) -> DataFrame:
-    """A row per shard: its pairs, the words in them, and what each shard asks it for."""
-    build = batch_builder(_MAIL_SCHEMA)
+def _delivered(mail: DataFrame, grid: Grid) -> DataFrame:
+    """All ``rows`` for each cell or owner as one row, in the partition that has its number."""
+    groups = mail.repartitionById(grid.n_cells, "cell").groupBy("cell")
+    return groups.agg(F.collect_list(F.struct(*mail.columns)).alias("rows"))
 
-    def merged(held: list[np.ndarray]) -> np.ndarray:
-        keys, n = np.hstack(held)
-        order = np.argsort(keys, kind="stable")
-        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        return np.stack([keys[order[firsts]], np.add.reduceat(n[order], firsts)])
+
+def _stored_cells(pieces: DataFrame, grid: Grid) -> DataFrame:
+    """A row per cell: the ``ranks`` at either end of its ``pairs``, which point into them."""
+    build = batch_builder(_CELL_SCHEMA)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, fresh = [], 0
         for batch in batches:
-            for shard, data in zip(batch["shard"].to_pylist(), batch["data"].to_pylist()):
-                slots, others, n = _unpack_pairs(data)
-                held.append(np.stack([slots * n_words + others, n]))
-                if (fresh := fresh + len(n)) > max(_PAIRS_AT_ONCE, held[0].shape[1]):
-                    held, fresh = [merged(held)], 0
-        keys, n = merged(held)
+            for cell, data in zip(batch["cell"].to_pylist(), batch["data"].to_pylist()):
+                held.append(_unpack_pairs(data))
+                if (fresh := fresh + len(held[-1][0])) > max(_PAIRS_AT_ONCE, len(held[0][0])):
+                    held, fresh = [_added(held)], 0
+        *ends, n = _added(held)
         held.clear()
-        mine = np.arange(shard, n_words, n_shards)
-        known, places = np.unique(np.append(keys % n_words, mine), return_inverse=True)
-        data = [_pack_pairs(keys // n_words, places[: len(n)], n), arrays.pack(known)]
-        yield build({"shard": [shard] * 2, "sender": [_PAIRS, _KNOWN], "data": data})
-        asked = known[np.argsort(known % n_shards, kind="stable")]
-        owners, starts = np.unique(asked % n_shards, return_index=True)
-        data = [arrays.pack(part) for part in np.split(asked // n_shards, starts[1:])]
-        yield build({"shard": owners, "sender": [shard] * len(owners), "data": data})
-
-    # An empty piece for every shard, as words without any pair need a class too.
+        ranks, pointers = zip(*(np.unique(end, return_inverse=True) for end in ends))
+        ranks = [arrays.pack(np.diff(of_end, prepend=0)) for of_end in ranks]
+        yield build({"cell": [cell], "pairs": [_pack_pairs(*pointers, n)], "ranks": [ranks]})
+
+    # An empty piece for every cell, so that every owner gets its messages.
     empty = _pack_pairs(*np.zeros((3, 0), np.int64))
-    seeds = pieces.sparkSession.range(n_shards).selectExpr("int(id)", f"X'{empty.hex()}'")
-    rows = pieces.union(seeds).repartitionById(n_shards, "shard").mapInArrow(assemble, _MAIL_SCHEMA)
-    return materialize(_delivered(rows, n_shards))
-
-
-class _Shard:
-    """A shard in a task. Words are numbered by their place in ``known``, as are ``classes``."""
-
-    def __init__(self, stored: list[Row], mail: list[Row], n_shards: int, n_classes: int):
-        self.number, self._requests = stored[0].shard, {row.sender: row.data for row in stored}
-        self._packed = self._requests.pop(_PAIRS)
-        self.known = arrays.unpack(self._requests.pop(_KNOWN))
-        owners = (self.known % n_shards).astype(np.min_scalar_type(n_shards))
-        self.mine, self.n_classes = np.flatnonzero(owners == self.number), n_classes
-        self.classes = np.where(self.known == BOUNDARY, 0, 1 + (self.known - 1) % (n_classes - 1))
-        if mail:
-            told = [arrays.unpack(row.data) for row in sorted(mail, key=lambda row: row.sender)]
-            self.classes[np.argsort(owners, kind="stable")] = np.concatenate(told)
-
-    @cached_property
-    def _pairs(self) -> _Pairs:
-        return _unpack_pairs(self._packed)
-
-    def _side(self, side: int) -> _Pairs:
-        slots, others, n = self._pairs
-        rows = np.flatnonzero(slots & 1 == side)
-        return self.mine[slots[rows] >> 1], others[rows], n[rows]
+    seeds = pieces.sparkSession.range(grid.n_cells).selectExpr("int(id)", f"X'{empty.hex()}'")
+    dealt = pieces.union(seeds).repartitionById(grid.n_cells, "cell")
+    return materialize(dealt.mapInArrow(assemble, _CELL_SCHEMA))
+
+
+class _Cell:
+    """A cell in a task: for either end of its pairs, the distinct words and their classes."""
+
+    def __init__(self, stored: Row, answers: list[Row], grid: Grid):
+        self.number, self.grid, self.lines = stored.cell, grid, divmod(stored.cell, grid.side)
+        *self.pointers, self.n = _unpack_pairs(stored.pairs)
+        ranks = (np.cumsum(arrays.unpack(steps)) for steps in stored.ranks)
+        self.words = [of_end * grid.side + line for of_end, line in zip(ranks, self.lines)]
+        self.classes = [grid.first_classes(words) for words in self.words]
+        answers = sorted(answers, key=attrgetter("end", "half", "sender"))
+        for (end, half), rows in groupby(answers, attrgetter("end", "half")):
+            if end != _OWNED:
+                told = [arrays.unpack(row.classes) for row in rows]
+                self.classes[end][self._moving(end, half)] = np.concatenate(told)
+
+    def _moving(self, end: int, half: int) -> np.ndarray:
+        """Which words of an end are in a half, in the order of the messages: owner by owner."""
+        moving = np.flatnonzero(in_half(self.words[end], half))
+        owners = self.words[end][moving] // self.grid.side % self.grid.side
+        return moving[np.argsort(owners.astype(np.min_scalar_type(self.grid.side)), kind="stable")]
 
     def class_pairs(self) -> np.ndarray:
-        """How often each class follows each other, in the pairs that its own words begin."""
-        words, others, n = self._side(0)
-        cells = self.classes[words] * self.n_classes + self.classes[others]
-        return np.bincount(cells, n, self.n_classes**2).astype(float).reshape(self.n_classes, -1)
-
-    def sweep(self, half: int, counts: np.ndarray) -> _Mail:
-        """Move one half of its words, and tell the other shards."""
-        following, preceding, counts = self._side(0), self._side(1), counts.copy()
-        sizes, numbers = np.bincount(following[0], following[2]), self.known.view(np.uint64)
-        words = np.flatnonzero(sizes)
-        words = words[(arrays.mix(numbers[words]) % 2 == half) & (numbers[words] != BOUNDARY)]
-        # Words move together only while they make up about a hundredth of an average class.
-        limit = 1 + int(counts.sum()) // (100 * self.n_classes)
-        sizes = np.maximum(sizes[words].astype(np.int64), limit // _WORDS_AT_ONCE)
-        for part in block_slices(sizes, limit):
-            exchange(words[part], following, preceding, self.classes, counts)
-        return self.answers()
-
-    def answers(self) -> _Mail:
-        """For each shard that asks, the classes of those words; for itself, of all its words."""
-        classes = self.classes[self.mine]
-        for asker, places in self._requests.items():
-            yield asker, self.number, arrays.pack(classes[arrays.unpack(places)])
-
-
-def cluster_words(
-    pieces: DataFrame, n_words: int, n_classes: int, sweeps: int = 8, n_shards: int = 8
-) -> tuple[DataFrame, np.ndarray]:
-    """A table of each ``word`` number and its ``class``, and how often each class follows each.
+        """How often each class follows each other in its pairs."""
+        size = self.grid.n_classes
+        first, second = map(np.take, self.classes, self.pointers)
+        return np.bincount(first * size + second, self.n, size**2).astype(float).reshape(size, size)
+
+    def _neighbours(self, end: int, moving: np.ndarray) -> _Pairs:
+        """The neighbours of some words, summed by class.
+
+        One that has the same owner may move at the same time, so it is kept apart, as ``n_classes``
+        plus its place. Only cells on the diagonal have such pairs.
+        """
+        seats = np.full(len(self.words[end]), -1)
+        seats[moving] = np.arange(len(moving))
+        rows = np.flatnonzero((seats >= 0)[self.pointers[end]])
+        near, far = self.pointers[end][rows], self.pointers[1 - end][rows]
+        others = self.classes[1 - end][far]
+        if self.lines[0] == self.lines[1]:
+            places, owners = np.divmod(self.words[1 - end][far], self.grid.n_cells)
+            is_sibling = owners == self.words[end][near] % self.grid.n_cells
+            others = np.where(is_sibling, self.grid.n_classes + places, others)
+        return _added([(seats[near], others, self.n[rows])])
+
+    def tallies(self, half: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
+        """For each owner of its row and column: the words of a half, their classes and neighbours."""
+        for end, line in enumerate(self.lines):
+            moving = self._moving(end, half)
+            seats, others, n = self._neighbours(end, moving)
+            places, owners = np.divmod(self.words[end][moving], self.grid.n_cells)
+            for owner in range(line, self.grid.n_cells, self.grid.side):
+                start, stop = np.searchsorted(owners, [owner, owner + 1])
+                rows = slice(*np.searchsorted(seats, [start, stop]))
+                steps = np.diff(places[start:stop], prepend=0)
+                words = arrays.pack(np.stack([steps, self.classes[end][moving[start:stop]]]))
+                neighbours = _pack_pairs(seats[rows] - start, others[rows], n[rows])
+                yield owner, self.number, end, words, neighbours
+
+
+def _sweep(
+    tallies: Row, grid: Grid, half: int, counts: np.ndarray
+) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """Move one half of an owner's words, and answer each tally with the classes of its words."""
+    owner, owned, counts = tallies.cell, grid.owned_by(tallies.cell), counts.copy()
+    # Ahead of the owner's words, each class is listed as a word that stands for all others in it.
+    classes = np.append(np.arange(grid.n_classes), grid.first_classes(owned))
+    asked, parts = [], ([], [])
+    for row in tallies.rows:
+        steps, homes = arrays.unpack(row.words).reshape(2, -1)
+        asked.append(grid.n_classes + np.cumsum(steps))
+        classes[asked[-1]] = homes
+        seats, others, n = _unpack_pairs(row.neighbours)
+        parts[row.end].append((asked[-1][seats], others, n))
+    following, preceding = map(_added, parts)
+
+    sizes = np.bincount(following[0], following[2])
+    words = np.flatnonzero(sizes)
+    # Words move together only while they make up about a hundredth of an average class.
+    limit = 1 + int(counts.sum()) // (100 * grid.n_classes)
+    sizes = np.maximum(sizes[words].astype(np.int64), limit // _WORDS_AT_ONCE)
+    for part in block_slices(sizes, limit):
+        exchange(words[part], following, preceding, classes, counts)
+
+    for row, words in zip(tallies.rows, asked):
+        yield row.sender, owner, row.end, half, arrays.pack(classes[words])
+    yield owner, owner, _OWNED, half, arrays.pack(classes[grid.n_classes :][in_half(owned, half)])
+
+
+def _word_classes(answers: DataFrame, grid: Grid) -> DataFrame:
+    """Each ``word`` and its ``class``, from the owners' records."""
+    build = batch_builder("word long, class long")
 
-    ``pieces`` holds rows of ``deal_pairs`` for the same ``n_words`` and ``n_shards``. Sweeps move
-    alternate halves of the words until the likelihood settles, and the best result is returned. If
-    it is still rising after ``sweeps``, a warning says by how much. Of equally good classes a word
-    takes the one with the lowest number.
-    """
-    spark = pieces.sparkSession
-    stored = _shards(pieces, n_words, n_shards).rdd
-    depth = 1 + int(math.log(n_shards, _FAN_IN))
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owner in batch.to_pylist():
+                words = grid.owned_by(owner["cell"])
+                classes = grid.first_classes(words)
+                for record in owner["rows"]:
+                    classes[in_half(words, record["half"])] = arrays.unpack(record["classes"])
+                yield build({"word": words, "class": classes})
 
-    def post(shards: RDD, work: Callable[[_Shard], _Mail]) -> DataFrame:
-        return _delivered(spark.createDataFrame(shards.flatMap(work), _MAIL_SCHEMA), n_shards)
+    records = answers.withColumn("rows", F.filter("rows", lambda row: row["end"] == _OWNED))
+    return records.mapInArrow(listed, "word long, class long")
 
-    def recount(shards: RDD) -> np.ndarray:
-        return shards.map(_Shard.class_pairs).treeReduce(np.add, depth)
 
-    shards = stored.map(lambda shard: _Shard(shard.rows, [], n_shards, n_classes))
-    counts = recount(shards)
-    best = post(shards, _Shard.answers), counts
-    reached, rising = [log_likelihood(counts)] * 2, 0.0
+def cluster_words(pieces: DataFrame, grid: Grid, sweeps: int = 8) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``word`` number and its ``class``, and how often each class follows each.
+
+    ``pieces`` holds rows of ``deal_pairs`` for the same grid. Sweeps move alternate halves of the
+    words until the likelihood settles, and the best result is returned. If it is still rising after
+    ``sweeps``, a warning says by how much. Of equally good classes a word takes the one with the
+    lowest number, and a word that is in no pair keeps its first class.
+    """
+    spark = pieces.sparkSession
+    stored = _stored_cells(pieces, grid).rdd
+    depth = 1 + int(math.log(grid.n_cells, _FAN_IN))
+
+    def told(answers: DataFrame) -> tuple[RDD, np.ndarray]:
+        # Both tables have a partition per cell. A join would shuffle all pairs in every sweep.
+        cells = stored.zip(answers.rdd).map(lambda both: _Cell(both[0], both[1].rows, grid))
+        return cells, cells.map(_Cell.class_pairs).treeReduce(np.add, depth)
+
+    no_rows = f"CAST(array() AS array<struct<{_ANSWER_SCHEMA}>>) AS rows"
+    answers = spark.range(grid.n_cells).selectExpr("int(id) AS cell", no_rows)
+    answers = answers.repartitionById(grid.n_cells, "cell")
+    cells, counts = told(answers)
+    best, reached, rising = (answers, counts), [log_likelihood(counts)] * 2, 0.0
     for sweep in range(sweeps):
-        mail = materialize(post(shards, methodcaller("sweep", sweep % 2, counts)))
-        # Both tables have a partition per shard. A join would shuffle all pairs in every sweep.
-        shards = stored.zip(mail.rdd).map(
-            lambda both: _Shard(both[0].rows, both[1].rows, n_shards, n_classes)
-        )
-        counts = recount(shards)
+        half = sweep % 2
+        tallies = spark.createDataFrame(cells.flatMap(methodcaller("tallies", half)), _TALLY_SCHEMA)
+        move = partial(_sweep, grid=grid, half=half, counts=counts)
+        moved = spark.createDataFrame(_delivered(tallies, grid).rdd.flatMap(move), _ANSWER_SCHEMA)
+        resting = answers.select(F.inline("rows")).where(F.col("half") != half)
+        answers = materialize(_delivered(moved.union(resting), grid))
+        cells, counts = told(answers)
         if log_likelihood(counts) > log_likelihood(best[1]):
-            best = mail, counts
+            best = answers, counts
         reached.append(log_likelihood(counts))
         rising = np.ptp(reached[-3:]) / max(np.ptp(reached), 1e-9)
         if sweep and rising < _SETTLED:
             break
     if rising >= _SETTLED:
         log.warning("the last two of %d sweeps still made %.1f%% of the gain", sweeps, 100 * rising)
-
-    build = batch_builder("word long, class long")
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = np.arange(row["shard"], n_words, n_shards)
-                yield build({"word": words, "class": arrays.unpack(row["data"])})
-
-    own_mail = best[0].select(F.inline("rows")).where("shard = sender")
-    return own_mail.mapInArrow(listed, "word long, class long"), best[1]
+    return _word_classes(best[0], grid), best[1]

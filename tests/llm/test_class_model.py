@@ -46,6 +46,65 @@ def test_words_that_move_together_keep_the_counts_exact():
     assert (counts == np.eye(4)[classes].T @ bigrams @ np.eye(4)[classes]).all()
 
 
+def dealt(spark, tokens, grid, blocks=3):
+    """The pairs of a ring of word numbers, counted in several blocks."""
+    parts = np.array_split(np.stack([np.roll(tokens, 1), tokens]), blocks, axis=1)
+    pieces = pa.concat_tables(pa.table(exchange.deal_pairs(*part, grid)) for part in parts)
+    return spark.createDataFrame(pieces, exchange.PIECES_SCHEMA)
+
+
+@pytest.mark.parametrize("side", [1, 3])
+def test_sweeps_over_the_grid_equal_trying_every_class_on_the_whole_table(spark, side):
+    chance, n_words, n_classes = np.random.default_rng(20), 60, 4
+    tokens = chance.integers(0, 19, 6_000) + np.cumsum(chance.random(6_000) < 0.9) % 3 * 19
+    bigrams = np.zeros((n_words, n_words))
+    np.add.at(bigrams, (np.roll(tokens, 1), tokens), 1)
+    grid, words = exchange.Grid(n_words, n_classes, side), np.arange(n_words)
+
+    def class_pairs(assigned):
+        return np.eye(n_classes)[assigned].T @ bigrams @ np.eye(n_classes)[assigned]
+
+    def likelihood(assigned):
+        return exchange.log_likelihood(class_pairs(assigned))
+
+    history = [grid.first_classes(words)]
+    for half in 0, 1, 0:
+        merged = history[-1].copy()
+        for owned in map(grid.owned_by, range(grid.n_cells)):
+            seen = history[-1]
+            for word in owned[exchange.in_half(owned, half) & np.isin(owned, tokens)]:
+                seen = max((np.where(words == word, to, seen) for to in (1, 2, 3)), key=likelihood)
+            merged[owned] = seen[owned]
+        history.append(merged)
+    wanted = max(history, key=likelihood)
+
+    found, counts = exchange.cluster_words(dealt(spark, tokens, grid), grid, sweeps=3)
+    assert (wanted != history[0]).any()
+    assert rows_of(found, "word", "class") == list(enumerate(wanted))
+    assert (counts == class_pairs(wanted)).all()
+
+
+def test_a_word_that_is_a_third_of_the_text_is_spread_out_and_sent_as_tallies(spark):
+    tokens = np.random.default_rng(21).integers(2, 40_000, 240_000)
+    tokens[::3] = hot = 1
+    grid = exchange.Grid(40_000, 8, side=4)
+    rows = exchange._stored_cells(dealt(spark, tokens, grid), grid).collect()
+    cells = [exchange._Cell(row, [], grid) for row in rows]
+    assert sum(cell.n.sum() for cell in cells) == len(tokens)
+    followers = [(cell.words[0][cell.pointers[0]] == hot).sum() for cell in cells]
+    assert sum(followers) == len(set(tokens[1::3]))
+    assert max(followers) < 1.1 * sum(followers) / grid.side
+
+    received = Counter()
+    for cell in cells:
+        tallies = list(cell.tallies(int(exchange.in_half(np.array([hot]), 1)[0])))
+        assert len(tallies) == 2 * grid.side
+        for owner, *_, neighbours in tallies:
+            received[owner] += len(exchange._unpack_pairs(neighbours)[0])
+    # Of its nearly 70,000 pairs, only those with its owner's other words arrive one by one.
+    assert received.pop(hot) < max(received.values()) + 2 * len(grid.owned_by(hot))
+
+
 def test_thousands_of_words_with_one_ending_are_classed_by_their_contexts(spark):
     chance = random.Random(18)
     kinds = [[f"{kind}{number}ing" for number in range(1_200)] for kind in "abc"]
