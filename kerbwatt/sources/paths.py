@@ -24,6 +24,11 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def escaped(location: str) -> str:
+    """The glob pattern that matches just this location, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in order."""
     file_system, path = _resolve(spark, pattern)
@@ -32,8 +37,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path in a folder that sorts last of those whose names match a glob pattern."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    file_system, path = _resolve(spark, f"{escaped(folder)}/{pattern}")
     matches = file_system.globStatus(path)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 

@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from kerbwatt.functions.aggregates import tally
 from kerbwatt.functions.text import quoted
 from kerbwatt.operators.columns import named, nullify_non_finite
-from kerbwatt.operators.screening import Audit, Screened
+from kerbwatt.operators.screening import Audit, DataQualityError, Screened
 from kerbwatt.runtime import concurrently, once, scratch_location
 from kerbwatt.sources.layout import Layout
-from kerbwatt.sources.paths import absolute, exists, glob
+from kerbwatt.sources.paths import absolute, escaped, exists, glob
 from kerbwatt.sources.releases import Release, StoredTable
 
 log = logging.getLogger(__name__)
@@ -94,8 +94,8 @@ class Warehouse:
         """Whatever a table's folder holds now, read without the catalog and its buckets."""
         table = self.contents.tables.get(name)
         if table is None:
-            return self.spark.read.parquet(self.path(name))
-        stored = self.spark.read.schema(table.fields).parquet(self.path(name))
+            return self.spark.read.parquet(escaped(self.path(name)))
+        stored = self.spark.read.schema(table.fields).parquet(escaped(self.path(name)))
         return stored.selectExpr(*map(quoted, table.fields.names))
 
     def by_name(self, name: str) -> DataFrame:
@@ -162,7 +162,10 @@ class Warehouse:
         log.info("release %d of %s is published", release.number, self.location)
 
     def restore(self, number: int) -> None:
-        """Publish the contents of an earlier release anew. No data is copied."""
+        """Publish the contents of an earlier release anew. No data is copied or deleted.
+
+        Names that it does not have leave the catalog, so that SQL cannot mix the two releases.
+        """
         earlier = Release.read(self.spark, self.location, number)
         folders = (f"{self.location}/{table.folder}" for table in earlier.tables.values())
         if lost := [folder for folder in folders if not exists(self.spark, folder)]:
@@ -170,7 +173,13 @@ class Warehouse:
         with _publishing:
             latest = Release.read(self.spark, self.location)
             self._publish(replace(earlier, number=latest.number + 1))
-            self.register()
+            for name in latest.views.keys() - earlier.views.keys():
+                self.spark.catalog.dropTempView(name)
+            names = {*latest.tables, *latest.views, *earlier.tables, *earlier.views}
+            present = {name for name in names if name in self}
+            self.register(present)
+            for name in names - present:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
     def register(self, names: Iterable[str] | None = None) -> None:
         """Point the catalog's names at this release. Views also get their bare name in the session.
@@ -209,7 +218,7 @@ class Warehouse:
         numbers = range(latest, max(latest - max(keep, 1), 0), -1)
         kept = (Release.read(self.spark, self.location, number) for number in numbers)
         needed = tuple(table.folder for release in kept for table in release.tables.values())
-        folders = glob(self.spark, f"{self.location}/tables/*/*")
+        folders = glob(self.spark, f"{escaped(self.location)}/tables/*/*")
         return [folder for folder in folders if not folder.endswith(needed)]
 
     def replace(

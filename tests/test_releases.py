@@ -82,6 +82,27 @@ def test_an_earlier_release_can_be_read_restored_and_moved(spark, tmp_path):
         Release(number=2).write(spark, warehouse.location)
 
 
+def test_names_that_a_restored_release_lacks_leave_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "shrinking")
+    warehouse.replace("a", spark.range(3))
+    load(warehouse, 2)
+    warehouse.restore(1)
+    names = spark.sql("SHOW TABLES IN shrinking").where("NOT isTemporary")
+    assert rows_of(names, "tableName") == [("a",)]
+    assert not spark.catalog.tableExists("both")
+    warehouse.restore(2)
+    assert rows_of(spark.table("shrinking.both")) == [(4,)]
+
+
+def test_a_copy_whose_name_reads_like_a_pattern_never_lists_the_originals_folders(spark, tmp_path):
+    original = Warehouse(spark, str(tmp_path / "city1"), "original")
+    original.replace("a", spark.range(1))
+    copied = Warehouse(spark, str(shutil.copytree(tmp_path / "city1", tmp_path / "city[1]")))
+    original.replace("a", spark.range(2))
+    assert copied.unused_folders(keep=1) == []
+    assert copied["a"].count() == 1 and "/city1/" not in copied["a"].inputFiles()[0]
+
+
 def test_a_plain_table_folder_is_read_until_it_is_replaced_and_is_left_alone(spark, tmp_path):
     spark.sql("CREATE NAMESPACE plain")
     spark.range(2).write.saveAsTable("plain.a", path=str(tmp_path / "a"))
