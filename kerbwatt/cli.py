@@ -106,13 +106,14 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _land(options: argparse.Namespace) -> None:
-    strict = _settings(options).strict
-    land_files(build_session(options.master), options.published, options.data_dir, strict)
+    chosen, spark = _settings(options), build_session(options.master)
+    land_files(spark, options.published, options.data_dir, chosen.strict, max_loss=chosen.max_loss)
 
 
 def _land_feeds(options: argparse.Namespace) -> None:
     raw = Warehouse(build_session(options.master), options.data_dir, RAW_NAMESPACE)
-    report = land_feeds(options.published, raw, _settings(options).strict)
+    chosen = _settings(options)
+    report = land_feeds(options.published, raw, chosen.strict, chosen.max_loss)
     report.select("file_name", "row_count", "quarantined_rows").distinct().show(100, truncate=False)
 
 

@@ -167,7 +167,8 @@ class Silver:
         """For each name, a step that stores the table and its findings once, and returns the table.
 
         A strict run audits all the tables here, before any is written. A step raises an error if
-        more rows fail an expectation than the settings tolerate, so the draft is not published.
+        more rows fail an expectation, or have gone, than the settings tolerate, so the draft is not
+        published.
         """
         tolerances = self.settings.tolerances
         known = {rule for table in TABLES.values() for rule in table.expectations.rules}
@@ -182,6 +183,7 @@ class Silver:
             table = TABLES[name]
             stored = draft.load(name, audits[name](), table.layout, table.expectations.measures())
             table.expectations.enforce(name, draft.figures(name), tolerances)
+            draft.refuse_loss(name, self.settings.max_loss)
             return stored
 
         return {name: once(partial(load, name)) for name in names}

@@ -66,6 +66,8 @@ class Settings:
         strict: Stop before writing if any input row would be quarantined.
         tolerances: By expectation, the share of a table's rows that may fail it. A load that
             exceeds one is not published; an expectation that is not listed only warns.
+        max_loss: The share by which a raw table, silver table or fact may have fewer rows than in
+            the release in force. A load that shrinks one further is not published.
         weights: Score weight by criterion name; a criterion that is not listed weighs 1.
         income_header: SQL-safe header of the demographic column with mean household income.
     """
@@ -81,8 +83,11 @@ class Settings:
     economics: Economics = Economics()
     zone_name_corrections: Mapping[str, str] = field(default_factory=ZONE_NAME_CORRECTIONS.copy)
     section_patches: tuple[SectionPatch, ...] = SECTION_PATCHES
+    max_loss: float = 1.0
 
     def __post_init__(self) -> None:
+        if not 0 <= self.max_loss <= 1:
+            raise ValueError(f"max_loss must be a share from 0 to 1, not {self.max_loss!r}")
         if not self.first_year <= self.year < self.horizon_year:
             raise ValueError("years must satisfy first_year <= year < horizon_year")
 

@@ -250,6 +250,19 @@ class Warehouse:
             draft._changes.tables[name] = table
         return self.by_name(name)
 
+    def refuse_loss(self, name: str, max_loss: float) -> None:
+        """Stop a draft whose table has shrunk by more than this share since the release in force.
+
+        A file that was cut short between two records breaks no rule about rows, and shows only
+        here. Both sizes were recorded by the writes, so nothing is read.
+        """
+        if earlier := self._published.tables.get(name):
+            had, has = earlier.figures["rows"], self.figures(name)["rows"]
+            if had and (had - has) / had > max_loss:
+                raise DataQualityError(
+                    f"{name} would go from {had} to {has} rows, and may lose {max_loss:.1%}"
+                )
+
     def publish_view(self, name: str, query: str) -> DataFrame:
         """Replace a view. Its query refers to tables and views of the warehouse as ``{name}``."""
         with self.release() as draft:
