@@ -1,6 +1,8 @@
 """Audits of primary and foreign keys. Files enforce no constraints, so they are checked as data.
 
 Any number of keys are checked together, in one shuffle that carries one row per distinct value.
+Surrogate ids would fill that shuffle with every row, so a checksum first clears those that number
+their table from 1 to N. Only ids that it does not clear are counted value by value.
 """
 
 from __future__ import annotations
@@ -12,9 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total
+from kerbwatt.functions.text import quoted
 from kerbwatt.operators.columns import stack
 from kerbwatt.runtime import literal_table
 
+_SUMMARY_SCHEMA = (
+    "table_name string, key_kind string, row_count bigint, null_rows bigint, "
+    "repeated_keys bigint, surplus_rows bigint, passed boolean"
+)
+
 
 class UniqueKey(NamedTuple):
     """Columns that should identify a row. ``kind`` tells the keys of one table apart."""
@@ -75,6 +83,45 @@ def summarise_keys(key_values: DataFrame) -> DataFrame:
     )
 
 
+def numbers_the_rows(column: str) -> Column:
+    """An aggregate that says whether an integer column holds 1 to N, for N rows, once each.
+
+    Every id adds the hashes of itself and of the number before it to an exclusive-or, in which all
+    but those of 0 and N cancel just if no number is missing. Any other ids pass by a chance of 1 in
+    2 ** 64. The state is two numbers, so the tasks that write a table can work it out.
+    """
+    this = f"bigint({quoted(column)})"
+    checksum = f"bit_xor(xxhash64({this}) ^ xxhash64(try_subtract({this}, 1)))"
+    return F.expr(f"coalesce({checksum}, 0) = (xxhash64(count(*)) ^ xxhash64(0L))")
+
+
+def numbered_keys(
+    tables: Mapping[str, DataFrame], surrogates: Sequence[UniqueKey]
+) -> dict[UniqueKey, int]:
+    """Those keys of one integer column that number their table's rows, each with how many."""
+    if not surrogates:
+        return {}
+    verdicts = stack(
+        tables[key.table]
+        .agg(F.lit(place), F.count(F.lit(1)), numbers_the_rows(*key.columns))
+        .toDF("place", "row_count", "is_numbered")
+        for place, key in enumerate(surrogates)
+    )
+    return {surrogates[place]: rows for place, rows, passed in verdicts.collect() if passed}
+
+
+def audit_unique_keys(
+    tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey], surrogates: Sequence[UniqueKey]
+) -> DataFrame:
+    """What :func:`summarise_keys` gives for the keys, of which ``surrogates`` should be 1 to N."""
+    cleared, spark = numbered_keys(tables, surrogates), tables[keys[0].table].sparkSession
+    outcomes = [(key.table, key.kind, rows, 0, 0, 0, True) for key, rows in cleared.items()]
+    reports = [literal_table(spark, outcomes, _SUMMARY_SCHEMA)]
+    if others := [key for key in keys if key not in cleared]:
+        reports.append(summarise_keys(count_key_values(tables, others)))
+    return stack(reports)
+
+
 def count_foreign_values(tables: Mapping[str, DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
     """``table_name``, ``column_name``, ``key_value``, its rows ``n``, and whether it ``offends``.
 

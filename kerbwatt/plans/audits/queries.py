@@ -67,8 +67,8 @@ def check_primary_keys(
     :func:`key_violations` lists the offending values.
     """
     tables = star.key_columns(Silver(spark, data_dir, settings))
-    values = keys.count_key_values(star.by_query(tables), star.unique_keys(tables))
-    return keys.summarise_keys(values)
+    named, surrogates = star.by_query(tables), star.surrogate_keys(tables)
+    return keys.audit_unique_keys(named, star.unique_keys(tables), surrogates)
 
 
 def check_foreign_keys(

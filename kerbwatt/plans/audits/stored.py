@@ -24,7 +24,7 @@ def key_report(tables: StarTables) -> DataFrame:
     """One row per primary key and reference: its rows, nulls, bad values and the rows with one."""
     named = star.by_query(tables)
     primary_keys = [key for key in star.unique_keys(tables) if key.kind == "primary"]
-    primary = keys.summarise_keys(keys.count_key_values(named, primary_keys)).withColumns(
+    primary = keys.audit_unique_keys(named, primary_keys, star.surrogate_keys(tables)).withColumns(
         {
             "column_name": recode("table_name", {each.query: each.primary_key for each in tables}),
             "bad_keys": F.col("repeated_keys"),

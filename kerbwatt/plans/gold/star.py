@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.aggregates import total
-from kerbwatt.operators.keys import ForeignKey, UniqueKey, offending_keys
+from kerbwatt.operators.keys import (
+    ForeignKey,
+    UniqueKey,
+    numbered_keys,
+    numbers_the_rows,
+    offending_keys,
+)
 from kerbwatt.plans.gold.facts import FLEET_HISTORY_TABLE, MONTH, WIDE_TABLE, ZONE
 from kerbwatt.plans.gold.forecast import fleet_forecast, yearly_fleet
 from kerbwatt.plans.gold.layer import Gold
@@ -86,6 +92,9 @@ PAYBACK_VIEW = "v_modelo_economico"
 VIEWS = (SCORECARD_VIEW, PAYBACK_VIEW)
 VIOLATIONS = "key_violations"
 
+# The figure of a stored fact that is 1 if the tasks that wrote it found its ids to be 1 to N.
+NUMBERED = "numbered"
+
 DIMENSION_OF = {ZONE: GEOGRAPHY, MONTH: CALENDAR}
 
 # A bucket's file of one month of the wide fact then has about 100 MB.
@@ -107,6 +116,11 @@ def unique_keys(tables: Collection[StarTable]) -> list[UniqueKey]:
     return primary + [UniqueKey(each.query, "grain", each.grain) for each in tables if each.grain]
 
 
+def surrogate_keys(tables: Collection[StarTable]) -> list[UniqueKey]:
+    """The primary keys of the facts among the tables."""
+    return [UniqueKey(each.query, "primary", (each.primary_key,)) for each in tables if each.links]
+
+
 def foreign_keys(tables: Collection[StarTable]) -> list[ForeignKey]:
     """The links of the tables to the zone and month dimensions."""
     return [
@@ -121,9 +135,17 @@ def by_query(tables: Mapping[StarTable, DataFrame]) -> dict[str, DataFrame]:
     return {table.query: rows for table, rows in tables.items()}
 
 
-def violations(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
-    """Every value that breaks a key of the tables, among which must be their dimensions."""
-    return offending_keys(by_query(tables), unique_keys(tables), foreign_keys(tables))
+def violations(
+    tables: Mapping[StarTable, DataFrame], cleared: Collection[UniqueKey] | None = None
+) -> DataFrame:
+    """Every value that breaks a key of the tables, among which must be their dimensions.
+
+    Keys that are ``cleared`` are not counted. By default, a scan of the facts' ids finds those.
+    """
+    if cleared is None:
+        cleared = numbered_keys(by_query(tables), surrogate_keys(tables))
+    doubtful = [key for key in unique_keys(tables) if key not in cleared]
+    return offending_keys(by_query(tables), doubtful, foreign_keys(tables))
 
 
 def _dimension_keys(gold: Gold, dimension: StarTable) -> DataFrame:
@@ -180,7 +202,10 @@ class _FactLoad:
         if table in DIMENSION_OF.values():
             return _dimension_keys(self.gold, table)
         rows, buckets = concurrently(self.gold.spark, [partial(self._rows, table), self.buckets])
-        return self.draft.replace(table.name, rows, table.layout(buckets))
+        measures = {NUMBERED: numbers_the_rows(table.primary_key).cast("int")}
+        stored = self.draft.replace(table.name, rows, table.layout(buckets), measures)
+        self.draft.refuse_loss(table.name, self.gold.settings.max_loss)
+        return stored
 
     def store(self, tables: Collection[StarTable]) -> dict[StarTable, DataFrame]:
         """These facts as stored and, of dimensions, their keys."""
@@ -197,11 +222,15 @@ class _FactLoad:
 def verify_keys(
     warehouse: Warehouse, tables: Mapping[StarTable, DataFrame], name: str = VIOLATIONS
 ) -> None:
-    """Store the values that break a key as table ``name`` and log them. No row is removed."""
+    """Store the values that break a key of tables just stored as ``name``, and log them.
+
+    Ids that were found to be 1 to N during the write are not read again. No row is removed.
+    """
+    numbered = [each for each in tables if each.links and warehouse.figures(each.name)[NUMBERED]]
     keys = [f"{table}.{key}" for table, key, *_ in unique_keys(tables) + foreign_keys(tables)]
     key = "concat(table_name, '.', key_name)"
     broken = {each: total("row_count", where=F.expr(f"{key} = '{each}'")) for each in keys}
-    warehouse.replace(name, violations(tables), measures=broken)
+    warehouse.replace(name, violations(tables, surrogate_keys(numbered)), measures=broken)
     for each in keys:
         if rows := warehouse.figures(name)[each]:
             log.warning("%d rows break key %s, see %s", rows, each, name)

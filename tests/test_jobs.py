@@ -9,7 +9,7 @@ from kerbwatt.operators.columns import MissingColumnsError
 from kerbwatt.operators.screening import DataQualityError
 from kerbwatt.plans.audits.queries import quarantine_summary
 from kerbwatt.plans.gold import star
-from kerbwatt.plans.gold.queries import fact_scores
+from kerbwatt.plans.gold.queries import fact_scores, fact_traffic
 from kerbwatt.plans.jobs import increments, publish, refresh
 from kerbwatt.plans.silver import layer, queries
 from kerbwatt.plans.silver.layer import Silver
@@ -118,6 +118,14 @@ def test_a_load_beyond_a_tolerance_is_not_published(spark, small_city, city, tmp
     assert_meets_spec(Warehouse(spark, str(tmp_path))[layer.CHARGERS], "dim_chargers", small_city)
 
 
+@pytest.mark.parametrize("load", [queries.silver_traffic, fact_traffic])
+def test_a_load_that_loses_too_many_rows_is_not_published(spark, small_city, city, tmp_path, load):
+    load(spark, city, str(tmp_path), Settings(max_loss=0))
+    with pytest.raises(DataQualityError, match="may lose 50.0%"):
+        load(spark, small_city, str(tmp_path), Settings(max_loss=0.5))
+    assert Warehouse(spark, str(tmp_path)).contents.number == 1
+
+
 def test_a_reloaded_demography_gains_a_new_indicator_and_loses_a_spoilt_one(
     spark, small_city, tmp_path_factory
 ):

@@ -2,14 +2,17 @@
 
 import re
 import shutil
+from itertools import combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbwatt.operators import keys
 from kerbwatt.operators.screening import Screened
 from kerbwatt.plans.gold import star
 from kerbwatt.plans.gold.access import StoredFacts
 from kerbwatt.plans.jobs.refresh import build_star_schema
+from kerbwatt.runtime import literal_table
 from kerbwatt.sources.releases import Release
 from kerbwatt.sources.warehouse import Warehouse
 from tests.comparing import final_plan, rows_of, scanned_rows
@@ -139,6 +142,31 @@ def stored_star(spark, small_city, tmp_path_factory):
     return Warehouse(spark, location, "reading_star")
 
 
+def test_the_checksum_clears_just_the_ids_from_one_to_n(spark):
+    values = [None, -(2**63), -1, 0, 1, 2, 3, 4, 5, 2**63 - 1]
+    cases = [ids for size in range(1, 6) for ids in combinations_with_replacement(values, size)]
+    rows = [(number, value) for number, ids in enumerate(cases) for value in ids]
+    verdicts = literal_table(spark, rows, "number int, id bigint").groupBy("number")
+    verdicts = verdicts.agg(keys.numbers_the_rows("id"))
+    cleared = [cases[number] for number, is_cleared in rows_of(verdicts) if is_cleared]
+    assert cleared == [tuple(range(1, size + 1)) for size in range(1, 6)]
+
+
+def test_sound_ids_are_cleared_as_they_are_written_and_damaged_ones_are_counted(stored_star):
+    assert [stored_star.figures(table.name)[star.NUMBERED] for table in FACTS] == [1] * 7
+    tables = star.by_query({table: stored_star[table.name] for table in FACTS})
+    ids = star.surrogate_keys(FACTS)
+    assert not keys.audit_unique_keys(tables, ids, ids).inputFiles()
+
+    wide, scores = tables[star.WIDE.query], tables[star.SCORES.query]
+    tables[star.WIDE.query] = wide.replace({1: 2, 4: 3}, subset="id_fact")
+    tables[star.SCORES.query] = scores.where("id_fact != 5")
+    tables[star.TRAFFIC.query] = tables[star.TRAFFIC.query].limit(0)
+    report = rows_of(keys.audit_unique_keys(tables, ids, ids))
+    assert report == rows_of(keys.summarise_keys(keys.count_key_values(tables, ids)))
+    assert [table for table, *_, passed in report if not passed] == [star.WIDE.query]
+
+
 def test_stored_facts_join_and_group_by_zone_without_an_exchange(stored_star, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     joined = stored_star.by_name(star.SCORECARD_VIEW)
