@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.plans.analysis import queries as analysis
 from kerbwatt.plans.audits import queries as audits
+from kerbwatt.plans.audits.changes import NATURAL_KEYS, ReleaseChanges
 from kerbwatt.plans.bronze import queries as bronze
 from kerbwatt.plans.bronze.feeds import land_feeds
 from kerbwatt.plans.bronze.landing import land_files
@@ -137,6 +138,16 @@ def _release(options: argparse.Namespace) -> None:
         print(f"{name:50} {warehouse.figures(name)['rows']:>12} {warehouse.path(name)}")
 
 
+def _diff(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    changes = ReleaseChanges(spark, options.location, options.before, options.after)
+    if options.name:
+        changes.rows(options.name).orderBy("key").show(options.show, truncate=False, vertical=True)
+    else:
+        summary = changes.summary().orderBy("table_name", "change", "column_name")
+        summary.show(options.show, truncate=False)
+
+
 def _publish(options: argparse.Namespace) -> None:
     database = _database()
     warehouse = Warehouse(build_session(options.master), options.location)
@@ -199,6 +210,13 @@ def _parser() -> argparse.ArgumentParser:
         "--unused", type=int, metavar="N", help="list the folders that the last N releases lack"
     )
 
+    diff = command("diff", _diff, "show what changed in the star between two releases")
+    diff.add_argument("location")
+    diff.add_argument("name", nargs="?", choices=NATURAL_KEYS, help="list the rows of this table")
+    diff.add_argument("--after", type=int, metavar="N", help="by default the latest release")
+    diff.add_argument("--before", type=int, metavar="N", help="by default the one before that")
+    diff.add_argument("--show", type=int, default=100, help="rows to show")
+
     copy = command("publish", _publish, "copy a loaded warehouse to the database KERBWATT_JDBC_URL")
     copy.add_argument("location")
 
