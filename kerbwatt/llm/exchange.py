@@ -15,16 +15,14 @@ class. Among ``side ** 2`` cells, a task therefore sends and receives only ``2 *
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
-from operator import attrgetter, methodcaller
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -42,13 +40,12 @@ PIECES_SCHEMA = "cell int, data binary"
 _CELL_SCHEMA = "cell int, pairs binary, ranks array<binary>"
 # A message is about the words at one ``end`` of a cell's pairs: 0 for the first, 1 for the second.
 _TALLY_SCHEMA = "cell int, sender int, end int, words binary, neighbours binary"
+_REPORT_SCHEMA = f"class_pairs array<double>, tallies array<struct<{_TALLY_SCHEMA}>>"
 _ANSWER_SCHEMA = "cell int, sender int, end int, half int, classes binary"
 # In place of an end, this marks an owner's record of all its words in a half.
 _OWNED = -1
 _PAIRS_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 64
-# The class counts of at most this many cells are added in one process.
-_FAN_IN = 256
 # The classes have settled once moving both halves adds less than this share of the gain so far.
 _SETTLED = 0.01
 
@@ -192,16 +189,24 @@ def _unpack_pairs(data: bytes) -> _Pairs:
     return np.cumsum(steps), others, n
 
 
+def _by_key(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, with their counts. Sorting both as one number is several times faster."""
+    width = int(n.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + width > 63:
+        order = np.argsort(keys)
+        return keys[order], n[order]
+    both = np.sort(keys << width | n)
+    return both >> width, both & ((1 << width) - 1)
+
+
 def _added(parts: list[_Pairs]) -> _Pairs:
     """The distinct pairs of several lists in order, each with the sum of its counts."""
     words, others, n = map(np.concatenate, zip(*parts))
     width = int(others.max(initial=0)).bit_length()
-    keys = words << width | others
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys, n = _by_key(words << width | others, n)
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
     keys = keys[starts]
-    return keys >> width, keys & ((1 << width) - 1), np.add.reduceat(n[order], starts)
+    return keys >> width, keys & ((1 << width) - 1), np.add.reduceat(n, starts)
 
 
 def _delivered(mail: DataFrame, grid: Grid) -> DataFrame:
@@ -256,10 +261,10 @@ class _Cell:
         return moving[np.argsort(owners.astype(np.min_scalar_type(self.grid.side)), kind="stable")]
 
     def class_pairs(self) -> np.ndarray:
-        """How often each class follows each other in its pairs."""
+        """How often each class follows each other in its pairs, row after row."""
         size = self.grid.n_classes
         first, second = map(np.take, self.classes, self.pointers)
-        return np.bincount(first * size + second, self.n, size**2).astype(float).reshape(size, size)
+        return np.bincount(first * size + second, self.n, size**2).astype(float)
 
     def _neighbours(self, end: int, moving: np.ndarray) -> _Pairs:
         """The neighbours of some words, summed by class.
@@ -293,6 +298,18 @@ class _Cell:
                 yield owner, self.number, end, words, neighbours
 
 
+def _report(told: tuple[Row, Row], grid: Grid, half: int | None) -> tuple[list, list]:
+    """From one reading of a cell and its answers: its class counts, and its tallies for a half."""
+    cell = _Cell(told[0], told[1].rows, grid)
+    return cell.class_pairs().tolist(), [] if half is None else list(cell.tallies(half))
+
+
+def _total_class_pairs(reports: DataFrame, grid: Grid) -> np.ndarray:
+    entries = reports.select(F.posexplode("class_pairs").alias("place", "n"))
+    totals = entries.groupBy("place").agg(F.sum("n").alias("n")).toArrow().sort_by("place")
+    return totals["n"].to_numpy().reshape(grid.n_classes, grid.n_classes)
+
+
 def _sweep(
     tallies: Row, grid: Grid, half: int, counts: np.ndarray
 ) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -349,32 +366,30 @@ def cluster_words(pieces: DataFrame, grid: Grid, sweeps: int = 8) -> tuple[DataF
     """
     spark = pieces.sparkSession
     stored = _stored_cells(pieces, grid).rdd
-    depth = 1 + int(math.log(grid.n_cells, _FAN_IN))
-
-    def told(answers: DataFrame) -> tuple[RDD, np.ndarray]:
-        # Both tables have a partition per cell. A join would shuffle all pairs in every sweep.
-        cells = stored.zip(answers.rdd).map(lambda both: _Cell(both[0], both[1].rows, grid))
-        return cells, cells.map(_Cell.class_pairs).treeReduce(np.add, depth)
-
     no_rows = f"CAST(array() AS array<struct<{_ANSWER_SCHEMA}>>) AS rows"
     answers = spark.range(grid.n_cells).selectExpr("int(id) AS cell", no_rows)
     answers = answers.repartitionById(grid.n_cells, "cell")
-    cells, counts = told(answers)
-    best, reached, rising = (answers, counts), [log_likelihood(counts)] * 2, 0.0
-    for sweep in range(sweeps):
-        half = sweep % 2
-        tallies = spark.createDataFrame(cells.flatMap(methodcaller("tallies", half)), _TALLY_SCHEMA)
-        move = partial(_sweep, grid=grid, half=half, counts=counts)
-        moved = spark.createDataFrame(_delivered(tallies, grid).rdd.flatMap(move), _ANSWER_SCHEMA)
-        resting = answers.select(F.inline("rows")).where(F.col("half") != half)
-        answers = materialize(_delivered(moved.union(resting), grid))
-        cells, counts = told(answers)
-        if log_likelihood(counts) > log_likelihood(best[1]):
-            best = answers, counts
-        reached.append(log_likelihood(counts))
-        rising = np.ptp(reached[-3:]) / max(np.ptp(reached), 1e-9)
-        if sweep and rising < _SETTLED:
-            break
+    reached = []
+    for sweep in range(sweeps + 1):
+        half = sweep % 2 if sweep < sweeps else None
+        # Both tables have a partition per cell. A join would shuffle all pairs in every sweep.
+        cells = stored.zip(answers.rdd).map(partial(_report, grid=grid, half=half))
+        reports = spark.createDataFrame(cells, _REPORT_SCHEMA, verifySchema=False).persist()
+        try:
+            counts = _total_class_pairs(reports, grid)
+            reached.append(log_likelihood(counts))
+            if np.argmax(reached) == sweep:
+                best = answers, counts
+            rising = np.ptp(reached[-3:]) / max(np.ptp(reached), 1e-9)
+            if half is None or (sweep > 1 and rising < _SETTLED):
+                break
+            tallies = _delivered(reports.select(F.inline("tallies")), grid).rdd
+            moved = tallies.flatMap(partial(_sweep, grid=grid, half=half, counts=counts))
+            resting = answers.select(F.inline("rows")).where(F.col("half") != half)
+            mail = spark.createDataFrame(moved, _ANSWER_SCHEMA).union(resting)
+            answers = materialize(_delivered(mail, grid))
+        finally:
+            reports.unpersist()
     if rising >= _SETTLED:
         log.warning("the last two of %d sweeps still made %.1f%% of the gain", sweeps, 100 * rising)
     return _word_classes(best[0], grid), best[1]

@@ -46,6 +46,13 @@ def test_words_that_move_together_keep_the_counts_exact():
     assert (counts == np.eye(4)[classes].T @ bigrams @ np.eye(4)[classes]).all()
 
 
+@pytest.mark.parametrize("large", [5, 2**30])
+def test_equal_pairs_are_added_up_whatever_their_size(large):
+    parts = [([large, 1], [large, 2], [large, 3]), ([1, large], [0, large], [7, large])]
+    added = exchange._added([tuple(map(np.array, part)) for part in parts])
+    assert np.stack(added, axis=1).tolist() == [[1, 0, 7], [1, 2, 3], [large, large, 2 * large]]
+
+
 def dealt(spark, tokens, grid, blocks=3):
     """The pairs of a ring of word numbers, counted in several blocks."""
     parts = np.array_split(np.stack([np.roll(tokens, 1), tokens]), blocks, axis=1)
