@@ -168,7 +168,7 @@ def exchange(
 
 
 def deal_pairs(first: np.ndarray, second: np.ndarray, grid: Grid) -> Columns:
-    """Count pairs of word numbers into rows of ``PIECES_SCHEMA``, one for each cell that gets any."""
+    """Count pairs of word numbers into rows of ``PIECES_SCHEMA``, at most one for each cell."""
     ranks, (rows, columns) = np.divmod(np.stack([first, second]), grid.side)
     keys = ((rows * grid.side + columns) * grid.n_ranks + ranks[0]) * grid.n_ranks + ranks[1]
     keys, n = np.unique(keys, return_counts=True)
@@ -284,7 +284,7 @@ class _Cell:
         return _added([(seats[near], others, self.n[rows])])
 
     def tallies(self, half: int) -> Iterator[tuple[int, int, int, bytes, bytes]]:
-        """For each owner of its row and column: the words of a half, their classes and neighbours."""
+        """Per owner of its row and column: the words of a half, their classes and neighbours."""
         for end, line in enumerate(self.lines):
             moving = self._moving(end, half)
             seats, others, n = self._neighbours(end, moving)
