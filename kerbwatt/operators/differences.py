@@ -51,7 +51,7 @@ def differences(
     """The rows that differ: ``key``, the whole rows ``before`` and ``after``, and what changed.
 
     ``columns`` names those that differ, and ``added``, ``removed`` and ``changed`` count rows, as
-    one line stands for all copies of a row. Null is a key value like any other. Where a key repeats,
+    one line stands for all copies of a row. Null is a key value like any other. If a key repeats,
     equal rows cancel first and the rest are paired in the order of their values. A column that one
     version lacks is null there, and one that changed its kind of type is compared as text. Doubles
     are equal within ``tolerance`` times the larger of them, or times 1 if both are smaller.

@@ -1,4 +1,4 @@
-"""What a load changed in the star and in the payback per zone, to be read before it is relied on."""
+"""What a load changed in the star and in the payback per zone."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ class ReleaseChanges:
         return differences(*(held.get(side, empty) for side in sides), NATURAL_KEYS[name])
 
     def summary(self) -> DataFrame:
-        """Per ``table_name``, its rows added, removed and changed, and the changes to each column."""
+        """Per ``table_name``, its rows added, removed and changed, and the changes by column."""
         counts = [
             count_differences(self.rows(name)).withColumn("table_name", F.lit(name))
             for name in filter(self._may_differ, NATURAL_KEYS)
