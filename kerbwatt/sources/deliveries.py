@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first
 from kerbwatt.runtime import literal_table
-from kerbwatt.sources.paths import glob
+from kerbwatt.sources.paths import escaped, glob
 
 _FOLDER = re.compile(r"/version=(\d+)/delivery=([\w.-]+)/snapshot=(true|false)/attempt=\w+$")
 
@@ -47,7 +47,7 @@ class _DeliveryTable:
 
     def _list(self, version: int | str) -> list[_Commit]:
         commits = []
-        for marker in glob(self.spark, f"{self.path}/version={version}/*/*/*/_SUCCESS"):
+        for marker in glob(self.spark, f"{escaped(self.path)}/version={version}/*/*/*/_SUCCESS"):
             folder = marker.removesuffix("/_SUCCESS")
             number, delivery, snapshot = _FOLDER.search(folder).groups()
             commits.append(_Commit(int(number), delivery, snapshot == "true", folder))
@@ -65,7 +65,7 @@ class _DeliveryTable:
         stored = literal_table(self.spark, [], schema)
         if commits:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            stored = reader.parquet(*(commit.folder for commit in commits))
+            stored = reader.parquet(*(escaped(commit.folder) for commit in commits))
         return stored.where(condition).select(*self.columns, "version")
 
     def _write(self, version: int, delivery: str, rows: DataFrame, snapshot: bool = False) -> None:
