@@ -15,7 +15,7 @@ from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.plans.silver.sections import section_claims
 from kerbwatt.runtime import spread
 from kerbwatt.settings import DEFAULTS, Settings
-from kerbwatt.sources.delimited import write_csv
+from kerbwatt.sources.delimited import write_csv_folders
 from kerbwatt.sources.raw import RawTables
 from kerbwatt.sources.warehouse import Warehouse
 
@@ -119,8 +119,8 @@ def silver_demography(
     silver = Silver(spark, data_dir, settings)
     zones = _store(layer.DEMOGRAPHY, silver, location)
     if csv_folder:
-        write_csv(demography.section_columns(silver.sections().rows), f"{csv_folder}/sections")
-        write_csv(zones, f"{csv_folder}/zones")
+        sections = demography.section_columns(silver.sections().rows)
+        write_csv_folders({"sections": sections, "zones": zones}, csv_folder)
     return zones
 
 

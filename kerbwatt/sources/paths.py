@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -71,14 +73,45 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path) and file_system.listFiles(path, True).hasNext()
 
 
-def replaceable(spark: SparkSession, location: str) -> str:
-    """The location, once it is known to be new or to hold nothing but an earlier Spark output.
-
-    Overwriting empties a folder, so a mistyped location must not get that far.
-    """
+def _require_replaceable(spark: SparkSession, location: str) -> None:
+    """A mistyped location must not displace anything but an earlier Spark output."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
-        written = file_system.globStatus(path.suffix(f"/{_SPARK_OUTPUT}")) or ()
+        written = glob(spark, f"{escaped(location)}/{_SPARK_OUTPUT}")
         if len(file_system.listStatus(path)) > len(written):
             raise FileExistsError(f"{location} holds files that Spark did not write")
-    return location
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, location: str, names: Collection[str]) -> Iterator[str]:
+    """A draft in which to write folders of these names, which then replace those of a location.
+
+    If the block or a rename fails, all folders are as they were. The replaced ones are kept as
+    ``_earlier/<time>/<name>``, which Spark's readers skip; only the draft is ever removed.
+    """
+    for name in names:
+        _require_replaceable(spark, f"{location}/{name}")
+    attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    draft = f"{location}/_draft-{attempt}"
+    try:
+        yield draft
+        with ExitStack() as undo:
+            for name in names:
+                current = f"{location}/{name}"
+                moves = [(f"{draft}/{name}", current)]
+                if exists(spark, current):
+                    moves.insert(0, (current, f"{location}/_earlier/{attempt}/{name}"))
+                for source, target in moves:
+                    _move(spark, source, target)
+                    undo.callback(_move, spark, target, source)
+            undo.pop_all()
+    finally:
+        file_system, path = _resolve(spark, draft)
+        file_system.delete(path, True)

@@ -83,3 +83,13 @@ def scanned_rows(result):
     result.collect()
     scans = result._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def indexed_columns(spark, database, table):
+    """By the database's own account, each column with an index and whether that is unique."""
+    with database._transaction(spark) as connection:
+        names = database.schema.upper(), table.upper()
+        indexes, found = connection.getMetaData().getIndexInfo(None, *names, False, True), {}
+        while indexes.next():
+            found[indexes.getString("COLUMN_NAME")] = not indexes.getBoolean("NON_UNIQUE")
+        return found

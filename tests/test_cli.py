@@ -10,7 +10,7 @@ from kerbwatt.plans.silver.layer import Silver
 from kerbwatt.settings import SectionPatch, Settings
 from kerbwatt.sources.database import Database
 from kerbwatt.sources.warehouse import Warehouse
-from tests.comparing import assert_meets_spec, rows_of
+from tests.comparing import assert_meets_spec, indexed_columns, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +54,12 @@ def test_a_loaded_warehouse_can_be_queried_and_published(spark, small_city, tmp_
         ("v_modelo_economico", "fk_cod_bar", "charger_payback"),
     ]:
         assert_meets_spec(database.read(spark, table, key), spec, small_city)
+    for table, is_unique in {
+        "dim_geografia": {"cod_bar": True},
+        "dim_vehiculos_historico": {"ejercicio": False, "cod_barrio": False},
+        "fact_scoring": {"id_fact": True, "fk_cod_bar": False, "fk_id_tiempo": False},
+    }.items():
+        assert indexed_columns(spark, database, table) == is_unique
 
 
 def test_feeds_are_landed_shown_and_taken_back(tmp_path_factory, capsys):

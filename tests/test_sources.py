@@ -1,5 +1,6 @@
 """Readers and writers: CSV, the warehouse, delivery tables and JDBC."""
 
+import itertools
 import math
 
 import pytest
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from kerbwatt.operators.columns import MissingColumnsError
 from kerbwatt.runtime import literal_table
-from kerbwatt.sources.database import Database
-from kerbwatt.sources.delimited import read_csv, write_csv
+from kerbwatt.sources import paths
+from kerbwatt.sources.database import Database, Keys
+from kerbwatt.sources.delimited import read_csv, write_csv, write_csv_folders
 from kerbwatt.sources.deliveries import AppendTable, KeyedTable
 from kerbwatt.sources.layout import Layout
 from kerbwatt.sources.raw import RawTables, required_columns
 from kerbwatt.sources.warehouse import Warehouse
-from tests.comparing import rows_of
+from tests.comparing import indexed_columns, rows_of
 
 PAIR = "code bigint, name string"
 
@@ -131,6 +133,48 @@ def failing_rows(spark):
     return spark.range(4).selectExpr("id AS code", "if(id = 3, raise_error('stop'), 'x') AS name")
 
 
+@pytest.mark.parametrize("failing_move", [None, 0, 1, 2, 3, 4])
+def test_a_failed_export_leaves_all_earlier_folders(spark, tmp_path, monkeypatch, failing_move):
+    old, new = (literal_table(spark, [(1, name)], PAIR) for name in ("old", "new"))
+    write_csv_folders({"zones": old, "sites": old}, str(tmp_path))
+    move, moves = paths._move, itertools.count()
+
+    def files():
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    def stop_at_one_move(*arguments):
+        if next(moves) == failing_move:
+            raise OSError("stop")
+        move(*arguments)
+
+    before, last = files(), failing_rows(spark) if failing_move is None else new
+    monkeypatch.setattr(paths, "_move", stop_at_one_move)
+    with pytest.raises(Exception, match="stop"):
+        write_csv_folders({"zones": new, "added": new, "sites": last.coalesce(1)}, str(tmp_path))
+    assert files() == before
+
+
+def test_an_export_can_be_made_from_the_one_it_replaces_and_keeps_that(spark, tmp_path):
+    location = tmp_path / "exports [2025]"
+
+    def read(folder):
+        return spark.read.csv(paths.escaped(str(folder)), PAIR, header=True)
+
+    write_csv(literal_table(spark, [(1, "Sol")], PAIR), str(location / "zones"))
+    write_csv(read(location / "zones").withColumn("code", F.lit(2)), str(location / "zones"))
+    assert rows_of(read(location / "zones")) == [(2, "Sol")]
+    assert [rows_of(read(folder)) for folder in location.glob("_earlier/*/*")] == [[(1, "Sol")]]
+    assert {folder.name for folder in location.iterdir()} == {"zones", "_earlier"}
+
+
+def test_a_delivery_table_takes_its_location_literally(spark, tmp_path):
+    for name in ("sites 1", "sites [12]", "sites *"):
+        for _ in range(2):
+            table = AppendTable(spark, str(tmp_path / name), PAIR)
+            table.append("monday", literal_table(spark, [(1, name)], PAIR))
+        assert rows_of(table.read()) == [(1, name)]
+
+
 def test_a_delivery_is_appended_once_and_only_in_full(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIR)
     with pytest.raises(Exception, match="stop"):
@@ -220,6 +264,22 @@ def test_a_failed_publication_keeps_all_old_tables_and_no_staging(spark, monkeyp
         database.replace_all({"zones": new, "sites": new})
 
 
+def test_keys_come_with_every_publication_and_bad_ones_keep_the_old_table(spark):
+    database, keys = Database.in_process(), Keys("id", ["zone", "year"])
+    schema = "id bigint, zone bigint, year int"
+    for year in (2024, 2025):
+        good = [(1, 14, year), (2, 14, year), (3, None, year)]
+        database.replace("sites", literal_table(spark, good, schema), keys)
+    for bad_id, complaint in {1: "duplicate key", None: "Null data"}.items():
+        with pytest.raises(Exception, match=complaint):
+            database.replace("sites", literal_table(spark, [*good, (bad_id, 7, 0)], schema), keys)
+    with pytest.raises(MissingColumnsError, match="year"):
+        database.replace("sites", literal_table(spark, good, schema).drop("year"), keys)
+    assert database.tables(spark) == {"sites"}
+    assert rows_of(database.read(spark, "sites", "id")) == good
+    assert indexed_columns(spark, database, "sites") == {"id": True, "zone": False, "year": False}
+
+
 def test_a_database_hides_its_login_and_refuses_odd_names(spark):
     # The address and password are made up for the test.
     database = Database("jdbc:postgresql://db.example/city", properties={"password": "invented"})
