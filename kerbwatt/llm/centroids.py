@@ -11,7 +11,7 @@ from __future__ import annotations
 import io
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,7 +41,8 @@ class Lloyd:
 
     Attributes:
         clusters: The number of centroids.
-        iterations: How often the centroids move before the last assignment.
+        iterations: How often the centroids move before the last assignment. Once they all stay
+            where they are, the remaining moves could change nothing and are not run.
         scale: A component ``x`` becomes the integer ``floor(scale * x)``.
         seed: Centroids start as the vectors with the least SHA-256 of ``<seed>:<id>``.
         block_columns: The width of a tile. It changes the plan, never the result.
@@ -183,7 +184,7 @@ class _Tiles:
             relayed = sums.reduceByKey(operator.add, relays * width)
             sums = relayed.map(lambda relay: (relay[0] % width, relay[1]))
         by_shard = sums.reduceByKey(operator.add, width).map(move).collectAsMap()
-        return [by_shard[columns] for columns in range(width)]
+        return [by_shard.get(columns, stays) for columns, stays in enumerate(slices.value)]
 
 
 def _members(block: tuple[list[int], tuple[np.ndarray, np.ndarray]]) -> tuple[list, list, list]:
@@ -192,12 +193,19 @@ def _members(block: tuple[list[int], tuple[np.ndarray, np.ndarray]]) -> tuple[li
     return ids, labels.tolist(), fitting
 
 
+def _seeds(points: DataFrame, lloyd: Lloyd) -> list[list[int]]:
+    draw = F.sha2(F.concat(F.lit(f"{lloyd.seed}:"), F.col("vec_id").cast("string")), 256)
+    drawn = points.orderBy(draw.asc_nulls_last(), "scaled").limit(lloyd.clusters).collect()
+    return [[math.floor(x) for x in seed.scaled] for seed in drawn]
+
+
 def cluster_vectors(
     vectors: DataFrame,
     dimensions: int,
     lloyd: Lloyd = Lloyd(),
     key: str = "vec_id",
     vector: str = "embedding",
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster all vectors that have ``dimensions`` components, each finite once it is scaled.
 
@@ -209,23 +217,29 @@ def cluster_vectors(
     Repeated rows each count and each come back. Rows without an id are the last to seed. With fewer
     vectors than clusters there are fewer centroids, and with none the result is empty. Other
     columns are ignored. Only the centroids, ``clusters * dimensions`` integers, are collected.
+
+    ``start`` takes the centroids of an earlier clustering in place of the seeds. That resumes it
+    exactly or, with no iterations, assigns new vectors to its clusters.
     """
+    if start is not None and {len(centroid) for centroid in start} != {dimensions}:
+        raise ValueError(f"start from one or more centroids of {dimensions} components")
     spark = vectors.sparkSession
     scaled = F.transform(F.col(vector).cast("array<double>"), lambda x: x * float(lloyd.scale))
     points = vectors.select(F.col(key).cast("long").alias("vec_id"), scaled.alias("scaled")).where(
         f"size(scaled) = {dimensions} AND forall(scaled, x -> abs(x) < double('inf'))"
     )
-    draw = F.sha2(F.concat(F.lit(f"{lloyd.seed}:"), F.col("vec_id").cast("string")), 256)
-    seeds = points.orderBy(draw.asc_nulls_last(), "scaled").limit(lloyd.clusters).collect()
-    if not seeds:
+    seeds = _seeds(points, lloyd) if start is None else start
+    if len(seeds) == 0:
         return Clustering([], literal_table(spark, [], "vec_id long, cluster int, distance long"))
 
     cuts = range(lloyd.block_columns, dimensions, lloyd.block_columns)
-    slices = np.hsplit(_as_python_integers(np.floor([seed.scaled for seed in seeds])), cuts)
+    slices = np.hsplit(_as_python_integers(np.array(seeds, object)), cuts)
     blocks = _row_blocks(points, lloyd.block_rows).rdd.zipWithUniqueId()
     tiles = _Tiles(blocks.map(lambda block: (block[1], block[0].matrix)), dimensions, cuts)
     for _ in range(lloyd.iterations):
-        slices = tiles.moved(share(spark, slices))
+        before, slices = slices, tiles.moved(share(spark, slices))
+        if all(map(np.array_equal, before, slices)):
+            break
 
     ids = blocks.map(lambda block: (block[1], block[0].ids)).partitionBy(tiles.tasks)
     assigned = ids.join(tiles.nearest(share(spark, slices)), tiles.tasks).values().map(_members)

@@ -72,6 +72,33 @@ def test_fewer_vectors_than_clusters(spark, count):
     assert rows_of(found.with_inertia(), "cluster_inertia", "inertia") == [(0, 0)] * count
 
 
+def test_a_clustering_is_resumed_from_its_centroids_and_stops_once_they_stay(spark, monkeypatch):
+    rows = [(key, [float(key**2)] * 5) for key in range(12)]
+    steps = [plain_lloyd(rows, Lloyd(2, iterations))[0] for iterations in range(20)]
+    move, moves = centroids._Tiles.moved, []
+
+    def counted(tiles, slices):
+        moves.append(move(tiles, slices))
+        return moves[-1]
+
+    monkeypatch.setattr(centroids._Tiles, "moved", counted)
+    found = cluster_vectors(vectors(spark, rows), 5, Lloyd(2, 49), start=steps[1])
+    assert (found.centroids, rows_of(found.members)) == plain_lloyd(rows, Lloyd(2, 50))
+    assert len(moves) == steps.index(found.centroids)
+
+
+def test_new_vectors_are_assigned_to_given_centroids(spark):
+    start = [[0] * 5, [128] * 5, [2**70 + 1] * 5]
+    rows = [(1, [0.0] * 5), (2, [1.0] * 5), (3, [1.5] * 5), (4, None)]
+    found = cluster_vectors(vectors(spark, rows), 5, Lloyd(iterations=0), start=start)
+    assert rows_of(found.members) == [(1, 0, 0), (2, 0, 5 * 64**2), (3, 1, 5 * 32**2)]
+    of_none = cluster_vectors(vectors(spark, []), 5, start=start)
+    assert of_none.centroids == found.centroids == start and of_none.members.isEmpty()
+    for unfit in ([], [[0] * 4]):
+        with pytest.raises(ValueError, match="5 components"):
+            cluster_vectors(vectors(spark, rows), 5, start=unfit)
+
+
 def test_the_query_meets_its_sql(spark, corpus):
     wanted = run_sql(specs.EMBEDDING_CLUSTERS, embeddings=stored(corpus, "embeddings"))
     assert_same_table(queries.embedding_clusters(spark, corpus).toArrow(), wanted)
