@@ -2,7 +2,8 @@
 
 There is no join. Both versions are stacked and equal rows cancel in one aggregation, so copies are
 combined before any shuffle and only the rows that differ are sorted. Versions that are stored in
-equal buckets of a key column are compared bucket by bucket, with no shuffle at all.
+equal buckets of a key column are compared bucket by bucket, with no shuffle at all. A task then
+holds a whole bucket, so versions with large buckets are better dealt to a stated number of tasks.
 """
 
 from __future__ import annotations
@@ -46,7 +47,11 @@ def _name_if_changed(field: StructField, tolerance: float) -> str:
 
 
 def differences(
-    before: DataFrame, after: DataFrame, key: Sequence[str], tolerance: float = SUMMATION_NOISE
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    tolerance: float = SUMMATION_NOISE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows that differ: ``key``, the whole rows ``before`` and ``after``, and what changed.
 
@@ -55,10 +60,14 @@ def differences(
     equal rows cancel first and the rest are paired in the order of their values. A column that one
     version lacks is null there, and one that changed its kind of type is compared as text. Doubles
     are equal within ``tolerance`` times the larger of them, or times 1 if both are smaller.
+
+    Given a number of ``tasks``, the rows are first dealt to them by key, in the only shuffle.
     """
     for name, rows in ("the earlier version", before), ("the later version", after):
         require_columns(rows.columns, key, name)
     signed, key = _signed(before, after), list(map(quoted, key))
+    if tasks:
+        signed = signed.repartition(tasks, *key)
     fields = signed.drop("_sign").schema
     names = list(map(quoted, fields.names))
     # Spark sees that both sides of a union have the same buckets only under new column names.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ NATURAL_KEYS = {
     star.PAYBACK_VIEW: (ZONE,),
 }
 
+# A task holds the rows that it compares in a hash table and in two sorts.
+ROWS_PER_TASK = 100_000
+
 _SURROGATE_IDS = [key.columns[0] for key in star.surrogate_keys(star.TABLES)]
 _SUMMARY_SCHEMA = "table_name string, change string, column_name string, row_count bigint"
 
@@ -58,6 +63,14 @@ class ReleaseChanges:
             return (old.tables, old.views) != (new.tables, new.views)
         return old.tables.get(name) != new.tables.get(name)
 
+    def _tasks(self, name: str) -> int | None:
+        """How many tasks compare a table, by its recorded sizes; ``None`` if its buckets do."""
+        stored = (side.contents.tables.get(name) for side in (self.before, self.after))
+        versions = list(filter(None, stored))
+        needed = math.ceil(sum(table.figures["rows"] for table in versions) / ROWS_PER_TASK)
+        even_buckets = (0 if table.layout.skewed else table.layout.buckets for table in versions)
+        return needed if needed > max(min(even_buckets, default=0), 1) else None
+
     def rows(self, name: str) -> DataFrame:
         """The rows of a table or view that differ, as ``differences`` gives them."""
         sides = self.before, self.after
@@ -65,7 +78,8 @@ class ReleaseChanges:
         if not held:
             raise FileNotFoundError(f"neither release of {self.after.location} has {name}")
         empty = next(iter(held.values())).limit(0)
-        return differences(*(held.get(side, empty) for side in sides), NATURAL_KEYS[name])
+        versions = (held.get(side, empty) for side in sides)
+        return differences(*versions, NATURAL_KEYS[name], tasks=self._tasks(name))
 
     def summary(self) -> DataFrame:
         """Per ``table_name``, its rows added, removed and changed, and the changes by column."""

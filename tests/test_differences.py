@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbwatt import cli
 from kerbwatt.operators.columns import MissingColumnsError
@@ -96,3 +97,20 @@ def test_releases_are_compared_by_natural_keys_bucket_by_bucket(spark, tmp_path,
     assert unchanged.isEmpty() and not unchanged.inputFiles()
     cli.main(["diff", location, name])
     assert "9000.0" in capsys.readouterr().out
+
+
+def test_large_buckets_are_compared_by_as_many_tasks_as_their_rows_need(spark, tmp_path):
+    warehouse, name = Warehouse(spark, str(tmp_path), "comparing_large"), star.TRAFFIC.name
+    for load in 1, 2:
+        traffic = spark.range(300_000).selectExpr(
+            "id + 1 AS id_fact_trafico",
+            "id AS fk_cod_bar",
+            "202501 AS fk_id_tiempo",
+            f"{load}e3 AS trafico_medio_laborable",
+        )
+        warehouse.replace(name, traffic, star.TRAFFIC.layout(buckets=2))
+
+    changed = ReleaseChanges(spark, warehouse.location).rows(name)
+    per_task = changed.groupBy(F.spark_partition_id()).sum("changed")
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 55_000
