@@ -206,5 +206,16 @@ def test_a_hot_zone_is_written_by_many_tasks_and_a_key_skips_most_pages(spark, c
     assert scanned_rows(StoredFacts(warehouse).row(star.CHARGERS.name, 777_777)) < 3_000_000 / 5
 
 
+def test_a_monthly_fact_is_written_by_more_tasks_than_buckets_into_no_more_files(spark):
+    months = spark.range(4_800).selectExpr(
+        "id AS id_fact_trafico", "id div 12 AS fk_cod_bar", "int(202501 + id % 12) AS fk_id_tiempo"
+    )
+    stored = Warehouse(spark).replace(star.TRAFFIC.name, months, star.TRAFFIC.layout(buckets=2))
+    writers = [re.search(r"/part-(\d+)", path)[1] for path in stored.inputFiles()]
+    assert len(writers) == 2 * 12 and len(set(writers)) > 2
+    assert rows_of(stored) == rows_of(months)
+    assert stored.where("fk_cod_bar = 14").count() == 12
+
+
 def test_buckets_double_as_the_city_grows():
     assert [star.zone_buckets(zones) for zones in (0, 10**6, 3 * 10**6, 10**9)] == [4, 4, 8, 2048]
