Shuffle less in the nearest-site search of charger_access

Symptom: charger_access shuffled 643 MB for 0.02 GB of input (1.1 million addresses, 100,000 site listings).
Evidence: 257 MB were pairs of cubes sent to a window that dropped 95% of them, and 149 MB were five shuffles of the addresses to merge positions, measure them and join the distance back.
Fix: Pairs of inner cubes are pruned in the task that makes them, under one number per cube, and addresses carry their own columns through a single join that Spark can split on a hot position.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1334 -> 1115 s, shuffle 8.09 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5568 -> 3792 s, shuffle 50.48 -> 15.97 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 1341 -> 1115 s, shuffle 8.09 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -14,8 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatt.operators.joins import lookup
-from kerbwatt.runtime import concurrently, measured
+from kerbwatt.functions.numbers import finite
+from kerbwatt.functions.text import quoted
+from kerbwatt.runtime import concurrently, measured, scatter
 
 EARTH_RADIUS_M = 6_371_000
 AXES = "xyz"
@@ -40,8 +41,11 @@ def chord(metres: float) -> float:
 
 
 def _cube(edge: float) -> str:
-    """SQL for the cube that holds a point. Edges are powers of two, so the cubes nest."""
-    return f"struct({', '.join(f'floor({axis} * {1 / edge!r}D)' for axis in AXES)})"
+    """SQL for the id of the cube that holds a point. Edges are powers of two, so the cubes nest.
+
+    Cubes that happen to share an id pool their candidates, which cannot lose a nearest site.
+    """
+    return f"xxhash64({', '.join(f'floor({axis} * {1 / edge!r}D)' for axis in AXES)})"
 
 
 def _squared(along_axis: str) -> str:
@@ -63,34 +67,43 @@ def _boxes(points: DataFrame, side: str, outer: float, inner: float) -> DataFram
 def _narrow(pairs: DataFrame, places: DataFrame, sites: DataFrame) -> DataFrame:
     """From pairs of cubes, the pairs of their inner cubes that can still matter.
 
-    Each has the ``work`` of comparing its points, that of its whole cube of places, and its extent.
+    Each has the ``work`` of comparing its points and its extent. Its cube of ``places`` keeps
+    ``cube_sites`` in all, and has a site within the squared distance ``reach`` of every place.
+    Inner cubes are compared in the task of their outer cube, so the pairs that lose never leave it.
     """
     closest = _squared("greatest(0, site_min_{0} - place_max_{0}, place_min_{0} - site_max_{0})")
     farthest = _squared("greatest(site_max_{0} - place_min_{0}, place_max_{0} - site_min_{0})")
     extent = _widest("place_max_{0} - place_min_{0}, site_max_{0} - site_min_{0}")
+    spans = closest, farthest, extent
+    candidates = pairs.select("place", "site", "reach").join(sites.hint("merge"), "site")
     inner = (
-        pairs.select("place", "site")
-        .join(sites.hint("merge"), "site")
-        .join(places.hint("merge"), "place")
-        .selectExpr("inner_place", "inner_site", closest, farthest, "1D * places * sites", extent)
-        .toDF("place", "site", "closest", "farthest", "work", "extent")
+        scatter(candidates, "place")
+        .join(scatter(places, "place").hint("merge"), "place")
+        .where(f"{closest} <= reach")
+        .selectExpr("place", "inner_place", "inner_site", "places", "sites", *spans)
+        .toDF("outer", "place", "site", "places", "sites", "closest", "farthest", "extent")
     )
-    of_place = Window.partitionBy("place")
+    of_place = Window.partitionBy("outer", "place")
     kept = inner.withColumn("reach", F.min("farthest").over(of_place)).where("closest <= reach")
-    return kept.withColumn("cube_work", F.sum("work").over(of_place))
+    return kept.withColumn("cube_sites", F.sum("sites").over(of_place)).selectExpr(
+        "place", "site", "1D * places * sites AS work", "extent", "places", "cube_sites", "reach"
+    )
 
 
 def candidate_cubes(
     spots: DataFrame, targets: DataFrame, points: int, extent: float
 ) -> tuple[DataFrame, float]:
     """The pairs of cubes whose points are to be compared, and the edge of those cubes."""
-    root = "struct(0L, 0L, 0L)"
-    pairs = spots.sparkSession.range(1).selectExpr(f"{root} AS place", f"{root} AS site")
+    root = "xxhash64(0L, 0L, 0L)"
+    start = f"{root} AS place", f"{root} AS site", "double('Infinity') AS reach"
+    pairs = spots.sparkSession.range(1).selectExpr(*start)
+    # A crowded cube with few sites needs no splitting: its places can be shared out among tasks.
+    most = F.expr(f"max(if(cube_sites > {PAIRS_PER_POINT}, 1D * places * cube_sites, 0))")
+    totals = {"work": F.sum("work"), "most": most, "extent": F.max("extent")}
     edge, parts = math.inf, 16
     while True:
         outer, edge = edge, min(edge, 2.0 ** math.ceil(math.log2(extent or 1))) / parts
         boxes = _boxes(spots, "place", outer, edge), _boxes(targets, "site", outer, edge)
-        totals = {"work": F.sum("work"), "most": F.max("cube_work"), "extent": F.max("extent")}
         pairs, left = measured(_narrow(pairs, *boxes), **totals)
         is_cheap = left["work"] <= PAIRS_PER_POINT * points and left["most"] <= _PAIRS_PER_CUBE
         # Below a micrometre, doubles no longer tell positions on Earth apart.
@@ -102,26 +115,36 @@ def candidate_cubes(
 def with_nearest_distance(places: DataFrame, sites: DataFrame, name: str) -> DataFrame:
     """Add the great-circle distance in metres to the nearest site; null if there is none.
 
-    Both tables have ``lat`` and ``lon`` in degrees. ``places`` should be materialized.
+    Both tables have ``lat`` and ``lon`` in degrees. The columns of ``places`` travel with their
+    row instead of being joined back, so it should have only those that are wanted.
     """
-    spread = {"points": F.count(F.lit(1)), "extent": F.expr(_widest("max({0}) - min({0})"))}
-    sides = (in_space(rows.select("lat", "lon").dropna().distinct()) for rows in (places, sites))
+    carried = {f"_carried_{number}": column for number, column in enumerate(places.columns)}
+    renamed = (f"{quoted(column)} AS {alias}" for alias, column in carried.items())
+    numbered = in_space(places.selectExpr("lat", "lon", *renamed)).select(
+        F.monotonically_increasing_id().alias("row"),
+        *(finite(axis).alias(axis) for axis in AXES),
+        *carried,
+    )
+    sides = numbered, in_space(sites.select("lat", "lon").dropna().distinct())
+    spread = {"points": F.count("x"), "extent": F.expr(_widest("max({0}) - min({0})"))}
     (spots, here), (targets, there) = concurrently(
         places.sparkSession, [partial(measured, rows, **spread) for rows in sides]
     )
     if not here["points"] or not there["points"]:
         return places.withColumn(name, F.lit(None).cast("double"))
-    extent = max(here["extent"], there["extent"])
-    pairs, edge = candidate_cubes(spots, targets, here["points"] + there["points"], extent)
+    points, extent = here["points"] + there["points"], max(here["extent"], there["extent"])
+    pairs, edge = candidate_cubes(spots.where("x IS NOT NULL"), targets, points, extent)
 
     candidates = targets.selectExpr(f"{_cube(edge)} AS site", "struct(x, y, z) AS target")
     candidates = pairs.join(candidates.hint("merge"), "site")
-    squared = _squared("{0} - target.{0}")
-    arc = f"2 * {EARTH_RADIUS_M} * asin(least(1, sqrt(min({squared})) / 2 / {EARTH_RADIUS_M}))"
-    nearest = (
+    sine = f"sqrt(min({_squared('{0} - target.{0}')})) / 2 / {EARTH_RADIUS_M}"
+    arc = F.expr(f"2 * {EARTH_RADIUS_M} * asin(if({sine} > 1, 1, {sine}))")
+    # Grouping by the row alone, and not by its cube too, lets Spark split a crowded cube.
+    return (
         spots.selectExpr("*", f"{_cube(edge)} AS place")
-        .join(candidates.hint("merge"), "place")
-        .groupBy("lat", "lon")
-        .agg(F.expr(arc).alias(name))
+        .join(candidates.hint("merge"), "place", "left")
+        .groupBy("row")
+        .agg(*(F.any_value(alias).alias(alias) for alias in carried), arc.alias("arc"))
+        .select(*carried, "arc")
+        .toDF(*places.columns, name)
     )
-    return lookup(places, nearest.hint("merge"), ["lat", "lon"])

@@ -90,7 +90,7 @@ def access_by_zone(geocoded: DataFrame, points: DataFrame, radius_m: float) -> D
     """
     addresses, covered = F.count(F.lit(1)), F.count_if(F.col("metres") <= radius_m)
     return (
-        _with_metres(points, geocoded)
+        _with_metres(points.select("cod_bar", "lat", "lon"), geocoded)
         .groupBy("cod_bar")
         .agg(
             addresses.alias("n_direcciones"),
@@ -109,8 +109,9 @@ def proposed_sites(geocoded: DataFrame, points: DataFrame, radius_m: float) -> D
     ``radius_m``. Each proposal has its turn, the addresses that it newly covers, and the share of
     the zone that is covered by then. Addresses without a zone are left out.
     """
+    zoned = points.where("cod_bar IS NOT NULL").select("cod_bar", "point_id", "lat", "lon")
     addresses = materialize(
-        _with_metres(points.where("cod_bar IS NOT NULL"), geocoded).select(
+        _with_metres(zoned, geocoded).select(
             F.col("cod_bar").alias("group"),
             F.col("point_id").alias("id"),
             "lat",

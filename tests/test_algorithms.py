@@ -151,6 +151,32 @@ def test_the_nearest_site_is_found_at_any_distance(spark):
     assert len(found) == len(places) and found[:, 2] == pytest.approx(wanted, abs=1e-6)
 
 
+def test_repeated_places_and_those_without_a_position_keep_their_rows(spark):
+    nan = float("nan")
+    rows = [("a", 0.0, 1.0), ("a", 0.0, 1.0), (None, 0.0, 1.0), ("b", 0.0, -180.0)]
+    rows += [("c", None, 1.0), ("d", 0.0, None), ("e", nan, 1.0), (None, None, None)]
+    places = spark.createDataFrame(rows, "x string, lat double, lon double")
+    sites = literal_table(spark, [(0.0, 0.0), (0.0, 0.0), (None, 1.0)], "lat double, lon double")
+    found = with_nearest_distance(places, sites, "metres")
+    assert found.columns == ["x", "lat", "lon", "metres"]
+    degree, far = (pytest.approx(EARTH_RADIUS_M * np.radians(n)) for n in (1, 180))
+    placed = [(None, degree), ("a", degree), ("a", degree), ("b", far)]
+    unplaced = [(name, None) for name in "cde"]
+    assert rows_of(found, "x", "metres") == [(None, None), *placed, *unplaced]
+
+    for some, others in (places, sites.limit(0)), (places.where("lat IS NULL"), sites):
+        unmeasured = with_nearest_distance(some, others, "metres")
+        assert rows_of(unmeasured, "metres") == [(None,)] * some.count()
+
+
+def test_many_places_at_one_position_need_no_finer_cubes(spark):
+    hot = spark.range(5_000_000).selectExpr("40D AS lat", "0D AS lon")
+    others = spark.range(100).selectExpr("41 + id / 1e5 AS lat", "0D AS lon")
+    sites = literal_table(spark, [(40.0, 0.0), (41.0, 0.0)], "lat double, lon double")
+    _, edge = candidate_cubes(in_space(hot.union(others)), in_space(sites), 5_000_102, 100_000)
+    assert edge > 1_000
+
+
 def test_crowded_cubes_are_split_until_the_work_is_linear(spark):
     size = 20_000
     sides = (

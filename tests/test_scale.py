@@ -14,6 +14,7 @@ from kerbwatt import cli, runtime
 from kerbwatt.operators import covering, grids, joins
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ordering import keep_first, with_row_numbers, with_running_totals
+from kerbwatt.operators.proximity import with_nearest_distance
 from kerbwatt.operators.reshape import explode_range
 from kerbwatt.plans.analysis.geocoding import usable_points
 from kerbwatt.plans.silver import layer
@@ -138,6 +139,30 @@ def test_only_distinct_addresses_in_other_scripts_meet_reflection(spark, small_c
     assert "java_method" not in spellings.rpartition("Exchange")[2]
 
 
+def test_inner_cubes_are_narrowed_in_the_task_that_pairs_them(spark, checkpointed):
+    town_and_outlier = spark.range(2_000).selectExpr("if(id = 0, 1, id / 1e5) AS lat", "0D AS lon")
+    with_nearest_distance(town_and_outlier, town_and_outlier, "metres")
+    _, *refinements = (plan for plan in planned(checkpointed) if "Window" in plan)
+    assert refinements
+    for plan in refinements:
+        assert "Exchange" not in plan[plan.index("Window") : plan.index("Join")]
+
+
+def test_places_meet_their_sites_in_one_join_that_splits_a_hot_position(one_hot_key, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        }
+    )
+    places = one_hot_key.selectExpr("40 + key % 300 / 1e3 AS lat", "key / 3e5 AS lon")
+    plan = final_plan(with_nearest_distance(places, places.where("lon % 0.001 < 1e-5"), "metres"))
+    assert re.search(r"SortMergeJoin\(skew=true\) \[place", plan)
+    assert not re.search(r"hashpartitioning\(.*\blat#|Broadcast", plan)
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(one_hot_key, monkeypatch):
     table = one_hot_key.selectExpr("id AS key", "-id AS value")
     assert "BroadcastHashJoin" in final_plan(lookup(one_hot_key, joins.sized(table), ["key"]))
