Shuffle only the positions that geocode_charging_sites needs

Symptom: geocode_charging_sites shuffled 129 MB for 0.02 GB of input (1.1 million addresses, 100,000 site listings).
Evidence: The mean position of every house and street was shuffled a second time for the lookup (49 MB) though 7% of the houses have a site, and all sites went through every level (22 MB).
Fix: The sites' keys are grouped along with the entrances, so only positions that a site asks for reach the lookup, and only sites still unplaced go on to a coarser level; no broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 653 -> 653 s, shuffle 1.29 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 170 -> 134 MB; at 6 GB of input CPU 2516 -> 2339 s, shuffle 8.39 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 685 -> 618 s, shuffle 1.29 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 170 -> 134 MB.

@@ -7,13 +7,15 @@ exact position from a rough one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.names import basic
 from kerbwatt.functions.numbers import comma_number, integer
 from kerbwatt.functions.text import empty_to_null, trimmed
-from kerbwatt.operators.columns import with_parsed
+from kerbwatt.operators.columns import stack, with_parsed
 from kerbwatt.operators.covering import greedy_cover
 from kerbwatt.operators.folding import with_folded
 from kerbwatt.operators.joins import lookup, unique_rows
@@ -55,6 +57,18 @@ def _with_district_by_name(chargers: DataFrame, zone_list: DataFrame) -> DataFra
     return coded.withColumn("cod_dis", F.coalesce("cod_dis", "code"))
 
 
+def _wanted_positions(points: DataFrame, sites: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mean position of the points under each value of ``keys`` that some site has.
+
+    Most addresses have no site. The sites' keys are grouped along with the points, so the others
+    are dropped before the lookup shuffles them again, and no list of keys is broadcast.
+    """
+    rows = stack([points.select(*keys, "lat", "lon"), sites.selectExpr(*keys, "true AS is_site")])
+    means = F.avg("lat").alias("latitud"), F.avg("lon").alias("longitud")
+    positions = rows.groupBy(*keys).agg(*means, F.bool_or("is_site").alias("is_wanted"))
+    return positions.where("is_wanted AND latitud IS NOT NULL").drop("is_wanted")
+
+
 def geocode(chargers: DataFrame, zone_list: DataFrame, points: DataFrame) -> DataFrame:
     """Every listing of a site with its coordinates and ``precision``; null if no point is related.
 
@@ -63,16 +77,15 @@ def geocode(chargers: DataFrame, zone_list: DataFrame, points: DataFrame) -> Dat
     carried = ("row_id", "id_punto", "direccion_completa")
     listed = materialize(chargers.select(*carried, "cod_dis", "cod_bar", "distrito", "ubicacion"))
     folded = with_folded(listed, basic, district_key="distrito", address="ubicacion")
-    sites = _with_street_and_house(_with_district_by_name(folded, zone_list))
+    addressed = _with_street_and_house(_with_district_by_name(folded, zone_list))
+    sites = materialize(addressed.select(*carried, "cod_dis", "cod_bar", "street", "house"))
+    placed = []
     for precision, keys in _PRECISIONS.items():
-        position = F.struct(
-            F.avg("lat").alias("latitud"),
-            F.avg("lon").alias("longitud"),
-            F.lit(precision).alias("precision"),
-        )
-        sites = lookup(sites, points.groupBy(*keys).agg(position.alias(f"_{precision}")), keys)
-    finest = F.coalesce(*(f"_{precision}" for precision in _PRECISIONS))
-    return sites.withColumn("position", finest).select(*carried, "position.*")
+        tried = materialize(lookup(sites, _wanted_positions(points, sites, keys), keys))
+        placed.append(tried.where("latitud IS NOT NULL").withColumn("precision", F.lit(precision)))
+        # Only the sites that are still without a position go on to a coarser level.
+        sites = tried.where("latitud IS NULL").select(*sites.columns)
+    return stack([*placed, sites]).select(*carried, "latitud", "longitud", "precision")
 
 
 def _with_metres(points: DataFrame, geocoded: DataFrame) -> DataFrame:

@@ -42,6 +42,52 @@ def test_a_site_takes_the_finest_position_known(spark):
     assert [row[-3:] for row in rows_of(placed)] == [site[-1] for site in sites]
 
 
+def geocoded_on_one_street(spark, sites, houses):
+    """Sites in district 1, whose one street has its house ``n`` at latitude ``n``."""
+    schema = "row_id bigint, id_punto bigint, ubicacion string, cod_dis bigint, cod_bar bigint"
+    chargers = literal_table(spark, sites, schema).selectExpr(
+        "*", "ubicacion AS direccion_completa", "string(NULL) AS distrito"
+    )
+    zone_list = literal_table(spark, [("Centro", "1")], "nomdis string, coddis string")
+    entrances = [(f"Calle Luna, {n}", "1", "11", str(n), "1") for n in houses]
+    columns = "ubicacion string, cod_dis string, cod_bar string, lat string, lon string"
+    points = geocoding.usable_points(literal_table(spark, entrances, columns))
+    return geocoding.geocode(chargers, zone_list, points)
+
+
+def test_each_level_looks_up_only_unplaced_sites_and_their_positions(spark, monkeypatch):
+    sizes, lookup = {}, geocoding.lookup
+
+    def counted(rows, table, keys):
+        sizes[tuple(keys)] = rows.count(), table.count()
+        return lookup(rows, table, keys)
+
+    monkeypatch.setattr(geocoding, "lookup", counted)
+    addresses = ["Calle Luna, 1", "Calle Luna, 2", "Calle Luna, 99", "Calle Sol, 1"]
+    sites = [(n, n, address, 1, 11) for n, address in enumerate(addresses)]
+    geocoded_on_one_street(spark, sites, range(1, 50))
+    assert sizes["cod_dis", "street", "house"] == (4, 2)
+    assert sizes["cod_dis", "street"] == (2, 1)
+    assert sizes[("cod_bar",)] == (1, 1)
+    assert sizes[("cod_dis",)] == (0, 0)
+
+
+def test_repeated_and_blank_sites_keep_their_rows_and_move_no_position(spark):
+    sites = 2 * [(1, 7, "Calle Luna, 1", 1, 11), (2, 7, "Calle Luna", 1, None)]
+    sites += [(3, None, None, None, None), (4, None, "", 1, None), (None, 8, "C/ Luna", None, 11)]
+    placed = geocoded_on_one_street(spark, sites, [1, 1, 4])
+    assert rows_of(placed, "row_id", "latitud", "precision") == [
+        (None, 2.0, "barrio"),
+        *2 * [(1, 1.0, "portal")],
+        *2 * [(2, 2.0, "calle")],
+        (3, None, None),
+        (4, 2.0, "distrito"),
+    ]
+    unplaced = geocoded_on_one_street(spark, sites, [])
+    assert rows_of(unplaced, "latitud", "longitud", "precision") == 7 * [(None, None, None)]
+    assert geocoded_on_one_street(spark, [], [1]).isEmpty()
+
+
 def test_dashboard_figures_agree_with_the_tables_behind_them(spark, city):
     figures = queries.dashboard_extracts(spark, city).toPandas()
     assert not figures.duplicated(list(figures.columns.drop("valor"))).any()
